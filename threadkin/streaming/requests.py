@@ -1,0 +1,62 @@
+"""Steps that answer page requests with a user's closest neighbors as they stood at that moment.
+
+A request sees the comments that arrived before its own slot, its ``cutoff``. It waits in a table until
+the comment stream has reached that slot, so neither stream may run ahead of the other to any effect.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from threadkin.functions.times import slot_of
+from threadkin.operators.graph import PAGE_SIZE, STRONGEST_FIRST
+from threadkin.operators.joins import key_filter, lookup_join, tiled_join
+from threadkin.operators.ranking import top_per_group
+from threadkin.storage.store import Table
+from threadkin.streaming.edges import MEMBERS, log_members, on_posts_of
+from threadkin.streaming.job import MicroBatch
+
+WAITING = Table("waiting_requests", "request_id bigint, user_name string, cutoff bigint")
+ANSWERS = Table("answers", "request_id bigint, rank bigint, user_name string, neighbor string, weight bigint")
+
+
+def comments_and_requests(feed: DataFrame, requests: DataFrame) -> DataFrame:
+    """Both streams as one, so that they share a checkpoint. Only requests have a ``request_id``."""
+    return feed.unionByName(requests, allowMissingColumns=True)
+
+
+def answer_requests(history: DataFrame, batch: MicroBatch, feed_has_ended: bool = False) -> None:
+    """Answer the requests whose cutoff the comments have reached; all of them once the feed has ended."""
+    live = batch.read(MEMBERS).unionByName(log_members(batch))
+    arriving = batch.rows.where(F.col("request_id").isNotNull()).select("request_id", "user_name", slot_of("requested_at"))
+    requests = batch.read(WAITING).union(arriving)
+
+    newest = F.greatest(F.max(slot_of("arrived_at")), F.lit(batch.notes.get("feed_slot")).cast("bigint"))
+    batch.notes["feed_slot"] = batch.rows.agg(newest).first()[0]
+    is_due = F.lit(feed_has_ended) | F.coalesce(F.col("cutoff") <= batch.notes["feed_slot"], F.lit(False))
+    batch.replace(WAITING, requests.where(~is_due))
+
+    due = batch.keep(requests.where(is_due))
+    members = history.unionByName(live, allowMissingColumns=True)
+    around = on_posts_of(due, members, batch)(members)
+    # The first cutoff that sees each member; the smallest possible one for members from history.
+    seen_from = F.min(F.coalesce(F.col("slot") + 1, F.lit(-(2**63)))).alias("seen_from")
+    joined = batch.keep(around.groupBy("url", "user_name").agg(seen_from))
+    batch.append(ANSWERS, lookup_join(due, _neighbors_as_of(due, joined), ["user_name", "cutoff"]))
+
+
+def _neighbors_as_of(requests: DataFrame, members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
+    """Top neighbors per user and cutoff. Pairs are formed once per user, however often they ask."""
+    gains = (
+        tiled_join(key_filter(requests, "user_name")(members), members, "url")
+        .where("a.user_name != b.user_name")
+        .selectExpr("a.user_name", "b.user_name AS neighbor", "greatest(a.seen_from, b.seen_from) AS seen_from")
+        .groupBy("user_name", "neighbor", "seen_from")
+        .count()
+    )
+    weights = (
+        lookup_join(gains, requests.select("user_name", "cutoff").distinct(), "user_name")
+        .where("seen_from <= cutoff")
+        .groupBy("user_name", "cutoff", "neighbor")
+        .agg(F.sum("count").alias("weight"))
+    )
+    return top_per_group(weights, ["user_name", "cutoff"], STRONGEST_FIRST, k)
