@@ -29,18 +29,18 @@ class EgoGraphs:
         first = materialize(number_rows(direct, ["center"], _WALK_ORDER, "node_idx", start=1))
         second = tiled_join(first, materialize(lists_of(first)), "user_name")
         # A step leads from the node numbered ``source`` to ``user_name``.
-        self._steps = first.drop("node_idx").union(second.select("center", "node_idx", "neighbor", "b.weight"))
+        self.steps = first.drop("node_idx").union(second.select("center", "node_idx", "neighbor", "b.weight"))
         self._origins = starts.selectExpr("user_name AS center", "-1L AS source", "user_name", "0L AS weight")
 
     def nodes(self) -> DataFrame:
         """``center``, ``user_name``, ``hop`` (0 to 2) and ``node_idx``, the order of first meeting."""
-        first_met = first_per_key(self._origins.union(self._steps), ["center", "user_name"], ["source"])
+        first_met = first_per_key(self._origins.union(self.steps), ["center", "user_name"], ["source"])
         hop = F.least(F.col("source") + 1, F.lit(2)).alias("hop")
         return number_rows(first_met, ["center"], _WALK_ORDER, "node_idx").select("center", "user_name", hop, "node_idx")
 
     def links(self) -> DataFrame:
         """Each walked edge once, in the direction first walked, with node numbers as its ends."""
-        walked = self._steps.join(self.nodes(), ["center", "user_name"])
+        walked = self.steps.join(self.nodes(), ["center", "user_name"])
         return self._first_walks(walked).selectExpr("center", "source", "node_idx AS target", "weight AS value")
 
     def documents(self) -> DataFrame:
@@ -49,7 +49,7 @@ class EgoGraphs:
         A document is a single value, so use this on thinned-out lists and ``nodes`` and ``links`` on full ones.
         """
         nodes = materialize(self.nodes())
-        links = self._first_walks(self._steps.join(nodes, ["center", "user_name"]))
+        links = self._first_walks(self.steps.join(nodes, ["center", "user_name"]))
         node = "struct(node_idx, struct(user_name AS name, hop AS `group`) AS item) AS node"
         link = "struct(source, -weight, struct(source, node_idx AS target, weight AS value) AS item) AS link"
         parts = (

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadkin.concurrency import side_by_side
-from threadkin.functions.json_text import compact_json, parse_document, typed_fields
+from threadkin.functions.json_text import compact_json
 from threadkin.functions.times import epoch_seconds
 from threadkin.sinks.messages import publish
-from threadkin.sources import schemas
 from threadkin.sources.archive import accepted, rejected
 from threadkin.sources.lines import read_lines, read_numbered_lines
-from threadkin.sources.recordings import unpack_seconds
+from threadkin.sources.recordings import message_fields, unpack_seconds
 from threadkin.storage.scratch import materialize
 
 # How many messages of each recorded second are published.
@@ -63,5 +62,9 @@ def publish_recordings(
     side_by_side(
         spark, [partial(publish, accepted(unpacked), destination), partial(broken.write.parquet, quarantine, "append")]
     )
-    sent = accepted(unpacked).select("line_id", "position", parse_document("payload").alias("message"))
-    return sent.select("line_id", "position", *typed_fields("message", schemas.MESSAGE))
+    return message_fields(accepted(unpacked).select("line_id", "position", "payload"))
+
+
+def publish_feed(feed: DataFrame, destination: str) -> None:
+    """Publish decoded comments directly, without recording them first."""
+    publish(feed.select(compact_json(F.struct(*_RECORDED)).alias("payload")), destination)

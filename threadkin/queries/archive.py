@@ -127,12 +127,9 @@ def replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return sent.select("line_id", "position", "id", "author", "created_utc", "url", "title", "body")
 
 
-REPLAY_PUBLISH_SQL = """
-    WITH seconds AS (
-        SELECT line_id, json_extract(TRY_CAST(raw_line AS JSON), '$[*]') AS elements FROM replay_lines
-        WHERE json_type(TRY_CAST(raw_line AS JSON)) = 'ARRAY'),
-    unpacked AS (SELECT line_id, generate_subscripts(elements, 1) - 1 AS position, unnest(elements) AS m FROM seconds)
-    SELECT line_id, position, m ->> 'id' AS id, m ->> 'author' AS author, m ->> 'created_utc' AS created_utc,
-           m ->> 'url' AS url, m ->> 'title' AS title, m ->> 'body' AS body
-    FROM unpacked WHERE position < 1000 AND json_type(m) = 'OBJECT'
-"""
+REPLAY_PUBLISH_SQL = with_terms("""
+    SELECT line_id, position, message ->> 'id' AS id, message ->> 'author' AS author,
+           message ->> 'created_utc' AS created_utc, message ->> 'url' AS url, message ->> 'title' AS title,
+           message ->> 'body' AS body
+    FROM recorded WHERE position < 1000
+""")

@@ -7,10 +7,13 @@ from threadkin.functions.times import DAY_SECONDS, day_of
 from threadkin.operators.activity import withdrawn_ids
 from threadkin.operators.views import as_arrays
 from threadkin.plans import batch_layer as tables
+from threadkin.plans import serving
 from threadkin.plans.batch_layer import build_from_archive, merge_crawl_day
 from threadkin.plans.monthly_views import MonthlyViews
 from threadkin.queries.definitions import edges_of, with_terms
 from threadkin.queries.site import Site
+from threadkin.sinks.serving import Folder
+from threadkin.storage.store import Store
 
 
 def batch_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +163,29 @@ LOOKUP_BY_KEY_SQL = with_terms("""
     UNION ALL SELECT 'post_users', url, author, comments FROM members WHERE url IN (SELECT url FROM own)
     UNION ALL SELECT 'user_edges', user_name, neighbor, weight FROM adjacency SEMI JOIN focus_users USING (user_name)
 """)
+
+
+def serving_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the batch layer into folders laid out like the two serving stores, and size what they hold."""
+    site = Site(spark, data_dir)
+    wide, cache = Folder(Store(spark, site.output("wide"))), Folder(Store(spark, site.output("cache")))
+    serving.export_batch_layer(site.batch_layer(serving.SOURCES), wide, cache)
+    return serving.load_report(wide, cache)
+
+
+SERVING_STORE_EXPORT_SQL = with_terms("""
+    WITH timed AS (FROM history WHERE time IS NOT NULL),
+    pages AS (
+        SELECT unnest(range(0, count(*), 1000)) FROM timed GROUP BY author
+        UNION ALL SELECT unnest(range(0, count(*), 1000)) FROM timed GROUP BY url
+        UNION ALL SELECT 0 FROM closest WHERE rank = 1),
+    sizes AS (
+        SELECT 'cache' AS store, 'cache' AS table_name, 1 AS size FROM pages
+        UNION ALL SELECT 'wide', 'user_posts', count(DISTINCT time) FROM timed GROUP BY author
+        UNION ALL SELECT 'wide', 'post_users', count(DISTINCT author) FROM timed GROUP BY url
+        UNION ALL SELECT 'wide', 'post_details', 1 FROM timed GROUP BY url
+        UNION ALL SELECT 'wide', 'edges', count(*) FROM adjacency GROUP BY user_name
+        UNION ALL SELECT 'wide', 'top_neighbors', count(*) FROM closest GROUP BY user_name)
+    SELECT store, table_name, CAST(sum(size) AS BIGINT) AS row_count, count(*) AS partitions, max(size) AS largest_partition
+    FROM sizes GROUP BY ALL
+""")

@@ -50,6 +50,11 @@ messages AS (
                    WHEN coalesce(doc ->> 'author', '[deleted]') = '[deleted]' THEN 'no_author'
                    ELSE 'ok' END AS status
     FROM parsed_messages),
+recorded AS (
+    SELECT * FROM (
+        SELECT line_id, generate_subscripts(elements, 1) - 1 AS position, unnest(elements) AS message
+        FROM (SELECT line_id, json_extract(TRY_CAST(raw_line AS JSON), '$[*]') AS elements FROM replay_lines))
+    WHERE json_type(message) = 'OBJECT'),
 topic AS (
     SELECT doc ->> 'author' AS author, doc ->> 'url' AS url, floor(epoch(arrived_at) / 10) * 10 AS slot
     FROM messages WHERE status = 'ok' AND (doc ->> 'url') IS NOT NULL),

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from threadkin.sources import schemas
 
+# A file that Spark or Hadoop wrote is a folder of parts, which go by the folder's name.
+_PART_FILE = r"/part-[^/]*\z"
+
 
 def is_table(location: str) -> bool:
     """Locations that end in ``.parquet`` are tables; all others are text files or folders of them."""
@@ -16,7 +19,8 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
     if is_table(location):
         return spark.read.schema(schemas.LINE).parquet(location).drop("line_id")
     files = spark.read.text(location, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("raw_line"))
+    source_file = F.regexp_replace("_metadata.file_path", _PART_FILE, "")
+    return files.select(source_file.alias("source_file"), F.col("value").alias("raw_line"))
 
 
 def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadkin.functions.json_text import array_elements, is_object, parse_document
+from threadkin.functions.json_text import array_elements, is_object, parse_document, typed_fields
+from threadkin.sources import schemas
 
 
 def unpack_seconds(lines: DataFrame, per_second: int | None = None) -> DataFrame:
@@ -29,3 +30,10 @@ def unpack_seconds(lines: DataFrame, per_second: int | None = None) -> DataFrame
         .withColumns({"position": F.col("position").cast("bigint"), "payload": F.to_json("element")})
         .drop("element")
     )
+
+
+def message_fields(messages: DataFrame) -> DataFrame:
+    """Replace ``payload`` by the main fields of the message, without judging it."""
+    others = [name for name in messages.columns if name != "payload"]
+    parsed = messages.select(*others, parse_document("payload").alias("document"))
+    return parsed.select(*others, *typed_fields("document", schemas.MESSAGE))

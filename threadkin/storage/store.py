@@ -118,6 +118,10 @@ class Store:
         if self._is_split(table):
             self.replace(table, self.read(table))
 
+    def new_folder(self, label: str) -> str:
+        """An unused path for something that is no table, such as a model. Publish it through a note."""
+        return f"{self.root}/{label}/{uuid.uuid4().hex}"
+
     def clear(self) -> None:
         """Start over without any table."""
         self._writes = {}
