@@ -69,7 +69,7 @@ class FactorModel:
 
     @classmethod
     def train(cls, members: DataFrame, store: Store, training: Training = Training()) -> "FactorModel":
-        """Learn from stored ``members`` and save the model."""
+        """Learn from stored ``members`` and save the model. Without members it stays untrained."""
         spark = store.spark
         if members.isEmpty():
             return cls(store)
@@ -107,6 +107,10 @@ class FactorModel:
             side_by_side(spark, writers)
         return model
 
+    @property
+    def is_trained(self) -> bool:
+        return "training" in self.store.notes
+
     @cached_property
     def clusters(self) -> KMeansModel:
         return KMeansModel.load(self.store.notes["clusters"])

@@ -4,7 +4,7 @@ A post is identified by its url, so reposts of one url are one post. *Members* a
 one row per post and user; nearly everything about the graph is computed from them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from threadkin.functions.names import DELETED, is_user
 from threadkin.functions.times import checked_month, epoch_seconds, month_ending, month_of_file, slot_of
-from threadkin.operators.joins import lookup_join
+from threadkin.operators.joins import key_filter, lookup_join
 from threadkin.operators.ranking import latest_per_key
+from threadkin.storage.scratch import checkpoint
 
 _ARCHIVED_DETAILS = ("retrieved_on", "subreddit", "subreddit_id", "body", "score", "ups", "controversiality")
 _LIVE_DETAILS = ("subreddit", "subreddit_id", "body", "ups", "title")
@@ -84,6 +85,11 @@ def on_shared_posts(members: DataFrame) -> DataFrame:
     return with_post_sizes(members).where(F.col("users") > 1)
 
 
+def on_posts_of(users: DataFrame, members: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows a table to the posts that any of ``users`` is a member of."""
+    return key_filter(checkpoint(key_filter(users, "user_name")(members).select("url").distinct()), "url")
+
+
 def timed(activity: DataFrame) -> DataFrame:
     """The rows that have a valid time."""
     return activity.where(F.col("created_utc").isNotNull())

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from threadkin.functions.names import ordered_pair
 from threadkin.operators.joins import lookup_join, tiled_join
+from threadkin.operators.ranking import sum_per_key
 from threadkin.storage.scratch import checkpoint
 
+_PAIR = ["user1", "user2"]
+
 # Stands for the joining slot of members who were on a post before the stream began.
 _IN_HISTORY = -(2**62)
 
@@ -45,7 +48,7 @@ def history_gains(arrivals: DataFrame, members: DataFrame) -> DataFrame:
     """
     per_user = arrivals.groupBy("user_name").agg(F.sum("comments").alias("count"))
     walks = lookup_join(members, per_user, "user_name").selectExpr("url", "user_name", "count * comments AS comments")
-    return _walk_gains(walks, members)
+    return sum_per_key(_walk_gains(walks, members), _PAIR)
 
 
 def both_layer_gains(arrivals: DataFrame, settled: DataFrame, recent: DataFrame) -> DataFrame:
@@ -56,22 +59,21 @@ def both_layer_gains(arrivals: DataFrame, settled: DataFrame, recent: DataFrame)
     """
     earlier = recent.withColumnRenamed("slot", "since")
     per_slot = arrivals.groupBy("user_name", "slot").agg(F.sum("comments").alias("count"))
-    walks = (
+    walks = checkpoint(
         lookup_join(settled.unionByName(earlier, allowMissingColumns=True), per_slot, "user_name")
         .where("since IS NULL OR since < slot")
         .groupBy("url", "user_name", "slot")
         .agg(F.sum(F.col("count") * F.col("comments")).alias("comments"))
     )
-    walks = checkpoint(walks)
-    all_slots = walks.groupBy("url", "user_name").agg(F.sum("comments").alias("comments"))
-    recent_by_slot = (
+    all_slots = checkpoint(walks.groupBy("url", "user_name").agg(F.sum("comments").alias("comments")))
+    recent_by_slot = checkpoint(
         lookup_join(earlier, walks.select("url", "slot").distinct(), "url")
         .where("since < slot")
         .groupBy("url", "user_name", "slot")
         .agg(F.sum("comments").alias("comments"))
     )
     gains = _walk_gains(all_slots, settled).union(_walk_gains(walks, recent_by_slot, ["slot"]))
-    return gains.where("user1 != user2")
+    return sum_per_key(gains.where("user1 != user2"), _PAIR)
 
 
 def join_roster(history: DataFrame, live: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -128,5 +130,5 @@ def _product_changes(roster: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _walk_gains(walks: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    pairs = tiled_join(walks, members, [*by, "url"]).groupBy(*ordered_pair("a.user_name", "b.user_name"))
-    return pairs.agg(F.sum(F.col("a.comments") * F.col("b.comments")).alias("weight"))
+    weight = (F.col("a.comments") * F.col("b.comments")).alias("weight")
+    return tiled_join(walks, members, [*by, "url"]).select(*ordered_pair("a.user_name", "b.user_name"), weight)

@@ -46,38 +46,38 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     Both sides are read once more to find the hot keys, so pass stored or cached frames.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    spark = left.sparkSession
-    hot_keys, grids = _measured(_hot_grids(left, right, keys, settings.TILE_ROWS.of(spark)))
-    if not hot_keys:
-        return left.alias("a").join(right.alias("b"), keys)
+    spark, is_self_join = left.sparkSession, left is right
+    # Urls are long and all begin alike, so counting and sorting go much faster by their hash.
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (left, right))
+    hot_keys, grids = _measured(_hot_grids(left, None if is_self_join else right, settings.TILE_ROWS.of(spark)))
 
-    tile = [*keys, "tile_row", "tile_column"]
-    # An explicit count keeps these partitions, small in bytes but large in work, from being merged.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by_row = _into_band(left, grids, keys, "tile_row", "tile_column").repartition(partitions, *tile)
-    by_column = _into_band(right, grids, keys, "tile_column", "tile_row").repartition(partitions, *tile)
-    return by_row.alias("a").join(by_column.hint("merge").alias("b"), tile)
+    tile = ["key_hash", "tile_row", "tile_column"] if hot_keys else ["key_hash"]
+    if hot_keys:
+        # An explicit count keeps these partitions, small in bytes but large in work, from being merged.
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        left = _into_band(left, grids, "tile_row", "tile_column").repartition(partitions, *tile, *keys)
+        right = _into_band(right, grids, "tile_column", "tile_row").repartition(partitions, *tile, *keys).hint("merge")
+    return left.alias("a").join(right.alias("b"), [*tile, *keys]).drop(*tile)
 
 
-def _hot_grids(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:
+def _hot_grids(left: DataFrame, right: DataFrame | None, tile_rows: int) -> DataFrame:
     """For each key with more matches than one tile holds, its number of tile rows and tile columns."""
-
-    def marked(rows: DataFrame, on_left: int, on_right: int) -> DataFrame:
-        return rows.select(*keys, F.lit(on_left).alias("on_left"), F.lit(on_right).alias("on_right"))
-
-    both = marked(left, 1, 1) if left is right else marked(left, 1, 0).union(marked(right, 0, 1))
-    sizes = both.groupBy(*keys).agg(
+    if right is None:
+        both = left.selectExpr("key_hash", "1 AS on_left", "1 AS on_right")
+    else:
+        both = left.selectExpr("key_hash", "1 AS on_left", "0 AS on_right").union(right.selectExpr("key_hash", "0", "1"))
+    sizes = both.groupBy("key_hash").agg(
         (F.sum("on_left") / tile_rows).alias("height"), (F.sum("on_right") / tile_rows).alias("width")
     )
     return sizes.where(F.col("height") * F.col("width") > 1).select(
-        *keys, F.ceil("height").alias("tile_rows"), F.ceil("width").alias("tile_columns")
+        "key_hash", F.ceil("height").alias("tile_rows"), F.ceil("width").alias("tile_columns")
     )
 
 
-def _into_band(rows: DataFrame, grids: DataFrame, keys: list[str], hashed: str, repeated: str) -> DataFrame:
+def _into_band(rows: DataFrame, grids: DataFrame, hashed: str, repeated: str) -> DataFrame:
     """Pick each row's place on the ``hashed`` axis and copy it along the ``repeated`` one."""
     bands, length = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (hashed, repeated))
-    return rows.join(grids, keys, "left").select(
+    return rows.join(grids, "key_hash", "left").select(
         *rows.columns,
         F.pmod(F.xxhash64(*rows.columns), bands).alias(hashed),
         F.explode(F.sequence(F.lit(0), length - 1)).alias(repeated),

@@ -180,12 +180,15 @@ SERVING_STORE_EXPORT_SQL = with_terms("""
         UNION ALL SELECT unnest(range(0, count(*), 1000)) FROM timed GROUP BY url
         UNION ALL SELECT 0 FROM closest WHERE rank = 1),
     sizes AS (
-        SELECT 'cache' AS store, 'cache' AS table_name, 1 AS size FROM pages
-        UNION ALL SELECT 'wide', 'user_posts', count(DISTINCT time) FROM timed GROUP BY author
-        UNION ALL SELECT 'wide', 'post_users', count(DISTINCT author) FROM timed GROUP BY url
-        UNION ALL SELECT 'wide', 'post_details', 1 FROM timed GROUP BY url
-        UNION ALL SELECT 'wide', 'edges', count(*) FROM adjacency GROUP BY user_name
-        UNION ALL SELECT 'wide', 'top_neighbors', count(*) FROM closest GROUP BY user_name)
-    SELECT store, table_name, CAST(sum(size) AS BIGINT) AS row_count, count(*) AS partitions, max(size) AS largest_partition
-    FROM sizes GROUP BY ALL
+        SELECT 'cache' AS table_name, 1 AS size FROM pages
+        UNION ALL SELECT 'user_posts', count(DISTINCT time) FROM timed GROUP BY author
+        UNION ALL SELECT 'post_users', count(DISTINCT author) FROM timed GROUP BY url
+        UNION ALL SELECT 'post_details', 1 FROM timed GROUP BY url
+        UNION ALL SELECT 'edges', count(*) FROM adjacency GROUP BY user_name
+        UNION ALL SELECT 'top_neighbors', count(*) FROM closest GROUP BY user_name)
+    SELECT CASE WHEN table_name = 'cache' THEN 'cache' ELSE 'wide' END AS store, table_name,
+           CAST(coalesce(sum(size), 0) AS BIGINT) AS row_count, count(size) AS partitions,
+           coalesce(max(size), 0) AS largest_partition
+    FROM unnest(['cache', 'user_posts', 'post_users', 'post_details', 'edges', 'top_neighbors']) names(table_name)
+    LEFT JOIN sizes USING (table_name) GROUP BY ALL
 """)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from threadkin.operators.joins import key_filter, lookup_join
 from threadkin.operators.ranking import first_per_key, number_rows
+from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Table
 from threadkin.streaming.job import MicroBatch
 
@@ -24,13 +25,13 @@ def alert_followers(history: DataFrame, neighbors: DataFrame, batch: MicroBatch)
     A bot has many followers and many posts, and pairing them all would be quadratic. But a follower
     who knows n of the micro-batch's posts finds news within any neighbor's first n + 1.
     """
-    visits = batch.keep(first_per_key(batch.activity, ["url", "user_name"], ["arrival_no"]))
+    visits = checkpoint(first_per_key(batch.activity, ["url", "user_name"], ["arrival_no"]))
     batch.append(VISITS, visits)
 
     # Who has each of the posts, and from which arrival on; null stands for before this micro-batch.
     earlier = batch.on_posts(history).select("url", "user_name").union(batch.read(VISITS, batch.on_posts).drop("arrival_no"))
     known = visits.selectExpr("url", "user_name", "arrival_no AS known_since").unionByName(earlier, allowMissingColumns=True)
-    known = batch.keep(known)
+    known = checkpoint(known)
 
     theirs = visits.selectExpr("user_name AS other_user", "url", "title", "arrival_no")
     of_authors = key_filter(theirs, "other_user")

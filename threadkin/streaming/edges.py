@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.operators import deltas
-from threadkin.operators.activity import members_of
+from threadkin.operators.activity import members_of, on_posts_of
 from threadkin.operators.joins import key_filter
 from threadkin.operators.ranking import sum_per_key
+from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Table, Transform
 from threadkin.streaming.job import MicroBatch
 
@@ -46,7 +47,7 @@ RUNNING_TOTALS = Table(
 def add_shared_posts(history: DataFrame, batch: MicroBatch) -> None:
     """Add one for each post that a pair newly shares, so that batch plus live weight equals a rebuild."""
     known = batch.on_posts(history).unionByName(batch.read(MEMBERS, batch.on_posts).drop("slot"))
-    roster = batch.keep(deltas.comment_roster(known, log_members(batch)))
+    roster = checkpoint(deltas.comment_roster(known, log_members(batch)))
     batch.append(GRAPH, deltas.shared_post_changes(roster))
 
 
@@ -63,7 +64,7 @@ def add_history_weights(history: DataFrame, batch: MicroBatch) -> None:
 
 def add_both_layer_weights(history: DataFrame, batch: MicroBatch) -> None:
     """Let every comment strengthen its author's ties through archived posts and those of earlier slots."""
-    arrivals = batch.keep(log_members(batch))
+    arrivals = checkpoint(log_members(batch))
     live = batch.read(MEMBERS)
     before, since = live.where(F.col("slot") < batch.first_slot), live.where(F.col("slot") >= batch.first_slot)
     # Stored comments that the arrivals precede have counted too little, and are counted anew.
@@ -72,13 +73,13 @@ def add_both_layer_weights(history: DataFrame, batch: MicroBatch) -> None:
     walkers = arrivals.unionByName(overtaken) if out_of_order else arrivals
 
     settled, recent = history.unionByName(before.drop("slot")), since.unionByName(arrivals)
-    on_their_posts = on_posts_of(walkers, settled.unionByName(recent.drop("slot")), batch)
-    settled = batch.keep(sum_per_key(on_their_posts(settled), ["url", "user_name"]))
-    gains = deltas.both_layer_gains(walkers, settled, on_their_posts(recent))
+    on_their_posts = on_posts_of(walkers, settled.unionByName(recent.drop("slot")))
+    settled = checkpoint(sum_per_key(on_their_posts(settled), ["url", "user_name"]))
+    gains = deltas.both_layer_gains(walkers, settled, recent)
     if out_of_order:
-        counted = deltas.both_layer_gains(overtaken, settled, on_their_posts(since))
-        gains = gains.union(counted.withColumn("weight", -F.col("weight")))
-    batch.append(GRAPH, sum_per_key(gains, _PAIR))
+        counted = deltas.both_layer_gains(overtaken, settled, since)
+        gains = sum_per_key(gains.union(counted.withColumn("weight", -F.col("weight"))), _PAIR)
+    batch.append(GRAPH, gains)
 
 
 def log_slot_edges(batch: MicroBatch) -> None:
@@ -88,7 +89,7 @@ def log_slot_edges(batch: MicroBatch) -> None:
 
 def update_running_totals(batch: MicroBatch) -> None:
     """Log the slot edges, and emit the new never-expiring total of every pair that gained."""
-    gains = batch.keep(_same_slot_gains(batch))
+    gains = checkpoint(_same_slot_gains(batch))
     batch.append(SLOT_EDGES, gains)
 
     logged = batch.read(SLOT_EDGES).where(F.col("slot") >= batch.first_slot).withColumnRenamed("weight", "logged")
@@ -103,7 +104,7 @@ def update_running_totals(batch: MicroBatch) -> None:
 def log_edge_sources(history: DataFrame, batch: MicroBatch) -> None:
     """Log each slot's exact increments, split by whether the other user came in it, earlier or in history."""
     roster = deltas.join_roster(batch.on_posts(history), batch.read(MEMBERS, batch.on_posts), log_members(batch))
-    changes = deltas.gains_by_source(batch.keep(roster))
+    changes = deltas.gains_by_source(checkpoint(roster))
     batch.append(EDGE_LOG, changes)
 
 
@@ -114,17 +115,12 @@ def log_members(batch: MicroBatch) -> DataFrame:
     return members
 
 
-def on_posts_of(users: DataFrame, members: DataFrame, batch: MicroBatch) -> Transform:
-    """Narrows a table to the posts that any of ``users`` is a member of."""
-    return key_filter(batch.keep(key_filter(users, "user_name")(members).select("url").distinct()), "url")
-
-
 def _same_slot_gains(batch: MicroBatch) -> DataFrame:
     """A micro-batch may begin in the middle of a slot, so the stored part of that slot is paired too."""
     begun = batch.read(MEMBERS).where(F.col("slot") >= batch.first_slot)
-    return deltas.same_slot_gains(batch.keep(deltas.comment_roster(begun, log_members(batch), _SLOT)))
+    return deltas.same_slot_gains(checkpoint(deltas.comment_roster(begun, log_members(batch), _SLOT)))
 
 
 def _history_gains(history: DataFrame, batch: MicroBatch) -> DataFrame:
-    on_their_posts = on_posts_of(batch.activity, history, batch)
-    return deltas.history_gains(members_of(batch.activity), batch.keep(on_their_posts(history)))
+    on_their_posts = on_posts_of(batch.activity, history)
+    return deltas.history_gains(members_of(batch.activity), checkpoint(on_their_posts(history)))

@@ -17,6 +17,7 @@ from threadkin.concurrency import side_by_side
 from threadkin.operators.activity import live_activity
 from threadkin.operators.joins import key_filter
 from threadkin.sources.archive import accepted
+from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Store, Table, Transform
 
 DEFAULT_INTERVAL = "10 seconds"
@@ -29,7 +30,6 @@ class MicroBatch:
     def __init__(self, rows: DataFrame, store: Store):
         self._arriving = rows
         self._store = store
-        self._kept: list[DataFrame] = []
         self.writes: dict[Table, Callable[[], None]] = {}
         self.notes = dict(store.notes)
         # Rises with every commit, so it can serve as the version of upserted rows.
@@ -37,8 +37,8 @@ class MicroBatch:
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The rows as the stream delivered them."""
-        return self.keep(self._arriving)
+        """The rows as the stream delivered them, read and decoded only once."""
+        return checkpoint(self._arriving)
 
     @cached_property
     def comments(self) -> DataFrame:
@@ -65,11 +65,6 @@ class MicroBatch:
         """Narrows a table to the users who commented."""
         return key_filter(self.activity, "user_name")
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that are used more than once, until the micro-batch ends."""
-        self._kept.append(rows.persist())
-        return rows
-
     def read(self, table: Table, only: Transform | None = None) -> DataFrame:
         return self._store.read(table, only)
 
@@ -80,10 +75,6 @@ class MicroBatch:
     def replace(self, table: Table, rows: DataFrame) -> None:
         self.writes[table] = partial(self._store.replace, table, rows)
 
-    def release(self) -> None:
-        for rows in reversed(self._kept):
-            rows.unpersist()
-
 
 Step = Callable[[MicroBatch], None]
 
@@ -133,15 +124,12 @@ class StreamJob:
     def apply(self, steps: Sequence[Step], rows: DataFrame, **notes) -> None:
         """Run steps on rows and commit what they queue."""
         batch = MicroBatch(rows, self.store)
-        try:
-            for step in steps:
-                step(batch)
-            with self.store.transaction(**batch.notes | notes):
-                side_by_side(self.spark, batch.writes.values())
-                if batch.version % settings.COMPACT_EVERY.of(self.spark) == 0:
-                    side_by_side(self.spark, [partial(self.store.compact, table) for table in batch.writes])
-        finally:
-            batch.release()
+        for step in steps:
+            step(batch)
+        with self.store.transaction(**batch.notes | notes):
+            side_by_side(self.spark, batch.writes.values())
+            if batch.version % settings.COMPACT_EVERY.of(self.spark) == 0:
+                side_by_side(self.spark, [partial(self.store.compact, table) for table in batch.writes])
 
     def _prepare_checkpoint(self) -> None:
         if self.last_batch_id >= 0 and not self.store.files.exists(self.checkpoint):

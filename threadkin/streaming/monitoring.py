@@ -10,6 +10,7 @@ from threadkin.functions.times import SLOT_SECONDS, epoch_seconds, floor_to, slo
 from threadkin.operators.graph import PAGE_SIZE
 from threadkin.operators.joins import key_filter
 from threadkin.operators.ranking import latest_per_key, sum_per_key, top_per_group
+from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Store, Table
 from threadkin.streaming.job import MicroBatch
 
@@ -80,7 +81,7 @@ def rank_trending_posts(batch: MicroBatch, k: int = PAGE_SIZE) -> None:
     last_start = floor_to(time, SLOT_SECONDS)
     starts = F.sequence(last_start - (WINDOW_SECONDS - SLOT_SECONDS), last_start, F.lit(SLOT_SECONDS))
     comments = batch.comments.where(is_user("author") & F.col("url").isNotNull() & on_time)
-    visitors = batch.keep(comments.select(F.explode(starts), "url", "author").toDF(*WINDOW_VISITORS.schema.names).distinct())
+    visitors = checkpoint(comments.select(F.explode(starts), "url", "author").toDF(*WINDOW_VISITORS.schema.names).distinct())
 
     known = batch.read(WINDOW_VISITORS, key_filter(visitors, "window_start"))
     batch.append(WINDOW_VISITORS, visitors.join(known, known.columns, "left_anti"))
@@ -100,7 +101,7 @@ def count_frequent_items(batch: MicroBatch, counters: int = COUNTERS) -> None:
         arriving = batch.activity.select(F.lit(kind), column, F.lit(1))
         stored = batch.read(FREQUENT_ITEMS).where(F.col("kind") == kind)
         counts = sum_per_key(stored.union(arriving), ["kind", "item"])
-        leaders = batch.keep(counts.orderBy(F.desc("comments"), "item").limit(counters + 1))
+        leaders = checkpoint(counts.orderBy(F.desc("comments"), "item").limit(counters + 1))
         size, smallest = leaders.agg(F.count("*"), F.min("comments")).first()
         lowered = F.col("comments") - (smallest if size > counters else 0)
         return leaders.withColumn("comments", lowered).where(F.col("comments") > 0)

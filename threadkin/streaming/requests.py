@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.functions.times import slot_of
+from threadkin.operators.activity import on_posts_of
 from threadkin.operators.graph import PAGE_SIZE, STRONGEST_FIRST
 from threadkin.operators.joins import key_filter, lookup_join, tiled_join
 from threadkin.operators.ranking import top_per_group
+from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Table
-from threadkin.streaming.edges import MEMBERS, log_members, on_posts_of
+from threadkin.streaming.edges import MEMBERS, log_members
 from threadkin.streaming.job import MicroBatch
 
 WAITING = Table("waiting_requests", "request_id bigint, user_name string, cutoff bigint")
@@ -35,12 +37,12 @@ def answer_requests(history: DataFrame, batch: MicroBatch, feed_has_ended: bool
     is_due = F.lit(feed_has_ended) | F.coalesce(F.col("cutoff") <= batch.notes["feed_slot"], F.lit(False))
     batch.replace(WAITING, requests.where(~is_due))
 
-    due = batch.keep(requests.where(is_due))
+    due = checkpoint(requests.where(is_due))
     members = history.unionByName(live, allowMissingColumns=True)
-    around = on_posts_of(due, members, batch)(members)
+    around = on_posts_of(due, members)(members)
     # The first cutoff that sees each member; the smallest possible one for members from history.
     seen_from = F.min(F.coalesce(F.col("slot") + 1, F.lit(-(2**63)))).alias("seen_from")
-    joined = batch.keep(around.groupBy("url", "user_name").agg(seen_from))
+    joined = checkpoint(around.groupBy("url", "user_name").agg(seen_from))
     batch.append(ANSWERS, lookup_join(due, _neighbors_as_of(due, joined), ["user_name", "cutoff"]))
 
 

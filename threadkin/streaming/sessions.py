@@ -11,6 +11,7 @@ from threadkin.functions.times import floor_to
 from threadkin.operators.activity import timed
 from threadkin.operators.joins import lookup_join
 from threadkin.operators.ranking import latest_per_key
+from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Table
 from threadkin.streaming.job import MicroBatch
 
@@ -41,7 +42,7 @@ def update_sessions(batch: MicroBatch, gap: int = GAP_SECONDS) -> None:
     stored = batch.read(SESSION_COMMENTS, batch.on_users)
     both = stored.withColumn("is_new", F.lit(False)).union(arriving.withColumn("is_new", F.lit(True)))
     comments = both.withColumn("span", floor_to("created_utc", gap))
-    spans = batch.keep(_changed_spans(comments, gap))
+    spans = checkpoint(_changed_spans(comments, gap))
 
     rewritten = (
         lookup_join(comments, spans, _SPAN)
