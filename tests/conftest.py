@@ -1,5 +1,6 @@
 import os
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_site import awkward_tables, write_site
 from threadkin import settings
+from threadkin.storage.files import Files
 
 # Limits so low that a few hundred rows take the paths meant for hot keys and long-running streams.
 TINY_LIMITS = {
@@ -57,3 +59,19 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_site(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def failing_commit(monkeypatch):
+    """A block in which a job is stopped after writing all its files, just before it would commit them."""
+
+    def stop(*_):
+        raise InterruptedError
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Files, "publish_text", stop)
+            yield
+
+    return block

@@ -13,13 +13,20 @@ from threadkin.operators.joins import lookup_join
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table
 
-# Counts that describe a pair. "Recent" is the last month that the prediction may look at.
-FEATURES = {
-    "shared": "past_weight",
-    "shared_recently": "recent_weight",
-    "lighter_posts": "least(posts1, posts2)",
-    "heavier_posts": "greatest(posts1, posts2)",
-    "lighter_recent_posts": "least(recent_posts1, recent_posts2)",
+# What a pair did on their shared posts. "Recent" is the last month that the prediction may look at.
+_TOGETHER = {
+    "past_weight": "count(*)",
+    "recent_weight": "count_if(a.recent AND b.recent)",
+    "exchanges": "sum(least(a.comments, b.comments))",
+    "recent_exchanges": "sum(if(a.recent AND b.recent, least(a.comments, b.comments), 0))",
+    "return_visits": "sum(least(a.months, b.months) - 1)",
+}
+
+# The model's inputs are the logarithms of these counts.
+FEATURES = {f"log_{name}": name for name in _TOGETHER} | {
+    "log_lighter_posts": "least(posts1, posts2)",
+    "log_heavier_posts": "greatest(posts1, posts2)",
+    "log_lighter_recent_posts": "least(recent_posts1, recent_posts2)",
 }
 
 PREDICTIONS = Table("predictions", "user1 string, user2 string, past_weight bigint, met_again boolean, probability double")
@@ -52,7 +59,15 @@ def predict_links(monthly_members: DataFrame, store: Store) -> DataFrame:
 def examples(monthly_members: DataFrame, through_month: str, next_month: str) -> DataFrame:
     """The pairs that met up to ``through_month`` with their features, and whether they ``met_again``."""
     month = F.col("year_month")
-    past = monthly_members.where(month <= through_month).groupBy("url", "user_name").agg(F.max(month == through_month).alias("recent"))
+    past = (
+        monthly_members.where(month <= through_month)
+        .groupBy("url", "user_name")
+        .agg(
+            F.max(month == through_month).alias("recent"),
+            F.sum("comments").alias("comments"),
+            F.count("*").alias("months"),
+        )
+    )
     activity = past.groupBy("user_name").agg(F.count("*").alias("posts"), F.count_if("recent").alias("recent_posts"))
     ends = [
         F.col(f"{side}.{column}").alias(f"{name}{end}")
@@ -62,7 +77,7 @@ def examples(monthly_members: DataFrame, through_month: str, next_month: str) ->
     pairs = (
         co_comment_pairs(materialize(lookup_join(past, activity, "user_name")))
         .groupBy(*ends)
-        .agg(F.count("*").alias("past_weight"), F.expr("count_if(a.recent AND b.recent) AS recent_weight"))
+        .agg(*[F.expr(total).alias(name) for name, total in _TOGETHER.items()])
     )
     met = co_comment_edges(monthly_members.where(month == next_month))
     # Half-octave steps leave few distinct examples, so training needs only their counts.

@@ -50,14 +50,13 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     # Urls are long and all begin alike, so counting and sorting go much faster by their hash.
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (left, right))
     hot_keys, grids = _measured(_hot_grids(left, None if is_self_join else right, settings.TILE_ROWS.of(spark)))
+    if not hot_keys:
+        return left.alias("a").join(right.alias("b"), ["key_hash", *keys]).drop("key_hash")
 
-    tile = ["key_hash", "tile_row", "tile_column"] if hot_keys else ["key_hash"]
-    if hot_keys:
-        # An explicit count keeps these partitions, small in bytes but large in work, from being merged.
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        left = _into_band(left, grids, "tile_row", "tile_column").repartition(partitions, *tile, *keys)
-        right = _into_band(right, grids, "tile_column", "tile_row").repartition(partitions, *tile, *keys).hint("merge")
-    return left.alias("a").join(right.alias("b"), [*tile, *keys]).drop(*tile)
+    by_row = _dealt_to_tiles(left, grids, hashed="tile_row", repeated="tile_column")
+    by_column = _dealt_to_tiles(right, grids, hashed="tile_column", repeated="tile_row")
+    tile = ["key_hash", "tile", "task"]
+    return by_row.alias("a").join(by_column.hint("merge").alias("b"), [*tile, *keys]).drop(*tile)
 
 
 def _hot_grids(left: DataFrame, right: DataFrame | None, tile_rows: int) -> DataFrame:
@@ -74,13 +73,20 @@ def _hot_grids(left: DataFrame, right: DataFrame | None, tile_rows: int) -> Data
     )
 
 
-def _into_band(rows: DataFrame, grids: DataFrame, hashed: str, repeated: str) -> DataFrame:
-    """Pick each row's place on the ``hashed`` axis and copy it along the ``repeated`` one."""
-    bands, length = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (hashed, repeated))
-    return rows.join(grids, "key_hash", "left").select(
-        *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns), bands).alias(hashed),
-        F.explode(F.sequence(F.lit(0), length - 1)).alias(repeated),
+def _dealt_to_tiles(rows: DataFrame, grids: DataFrame, hashed: str, repeated: str) -> DataFrame:
+    """Place each row on the ``hashed`` axis, copy it along the ``repeated`` one, and deal out the tiles in turn.
+
+    The explicit partitions, small in bytes but large in work, are safe from being merged.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        rows.join(grids, "key_hash", "left")
+        .fillna(1, ["tile_rows", "tile_columns"])
+        .withColumn(hashed, F.pmod(F.xxhash64(*rows.columns), f"{hashed}s"))
+        .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(f"{repeated}s") - 1)))
+        .selectExpr(*rows.columns, "tile_row * tile_columns + tile_column AS tile")
+        .withColumn("task", F.pmod(F.hash("key_hash") + F.col("tile"), F.lit(tasks)).cast("int"))
+        .repartitionById(tasks, "task")
     )
 
 
