@@ -17,7 +17,20 @@ ODD_NAMES = ["", " ", "[Deleted]", "ann", "Ann", "ann b", 'o"quote\\', "zoë", "
 BAD_TIMES = [None, "", " 1449999999", "1449999999\n", "-1", "1449999999.0", "14499999990", "١٢٣", "2015-12-13"]
 BODIES = [None, "", "plain", "two\nlines\tand a tab", 'a "quote" and a \\', "größer 世界 \U0001f600", "x" * 9000]
 TITLES = [None, "", " ", "Kiln glaze notes", "Kiln repair", "Chess openings", 'Chess "traps"\n', "Café crème"]
-BROKEN_JSON = [None, "", " ", "null", "17", "[]", '"text"', "{", '{"id": "cut', '{"id": "a"} trailing', "{}{}", "{'id': 1}"]
+BROKEN_JSON = [
+    None,
+    "",
+    " ",
+    "null",
+    "17",
+    "[]",
+    '"text"',
+    "{",
+    '{"id": "cut',
+    '{"id": "a"} trailing',
+    "{}{}",
+    "{'id': 1}",
+]
 
 _TEXT, _INTEGER, _FLAG, _TIME = pa.string(), pa.int64(), pa.bool_(), pa.timestamp("us", "UTC")
 _LINES = {"line_id": _INTEGER, "source_file": _TEXT, "raw_line": _TEXT}
@@ -113,7 +126,9 @@ def _archive(rng: random.Random, authors: list) -> list[dict]:
             }
         )
     changes = [{"author": "[deleted]"}, {"author": None}, {"score": 99}, {"body": None}, {"author": "user1"}]
-    recrawled = [row | {"retrieved_on": row["retrieved_on"] + 777} | rng.choice(changes) for row in rng.sample(rows[:420], 50)]
+    recrawled = [
+        row | {"retrieved_on": row["retrieved_on"] + 777} | rng.choice(changes) for row in rng.sample(rows[:420], 50)
+    ]
     restored = [row | {"retrieved_on": row["retrieved_on"] + 1, "author": "ann"} for row in recrawled[:8]]
     rows += recrawled + restored + rng.sample(rows, 15) + [rows[3]] * 12
     rng.shuffle(rows)
@@ -178,6 +193,11 @@ def _topic(rng: random.Random, feed: list[dict]) -> list[dict]:
 def _recording(rng: random.Random, feed: list[dict]) -> list[dict]:
     messages = [_as_json(rng, row) for row in feed]
     overfull = [None if number % 100 == 0 else {"id": f"burst{number}"} for number in range(1005)]
-    arrays = [messages[:5], [None, messages[5], 3, '{"id": "text"}', [messages[6]], {}, messages[5]], messages[7:60], overfull]
+    arrays = [
+        messages[:5],
+        [None, messages[5], 3, '{"id": "text"}', [messages[6]], {}, messages[5]],
+        messages[7:60],
+        overfull,
+    ]
     texts = [*map(json.dumps, arrays), json.dumps(messages[0]), json.dumps(messages[:2])[:-1], "[] []", *BROKEN_JSON]
     return [{"line_id": number, "source_file": "replay/feed", "raw_line": text} for number, text in enumerate(texts)]

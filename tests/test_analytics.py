@@ -62,7 +62,9 @@ def test_random_walks(site, plain, centers):
     for center in centers:
         mass = Counter({center: 1.0})
         for _ in range(10):
-            visits = {url: sum(mass[u] / len(plain.posts_of[u]) for u in users) for url, users in plain.users_of.items()}
+            visits = {
+                url: sum(mass[u] / len(plain.posts_of[u]) for u in users) for url, users in plain.users_of.items()
+            }
             mass = Counter({center: 0.15})
             for user, urls in plain.posts_of.items():
                 mass[user] += 0.85 * sum(visits[url] / len(plain.users_of[url]) for url in urls)

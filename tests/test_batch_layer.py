@@ -28,11 +28,15 @@ def assert_same_tables(layer, rebuilt):
     for table in tables.ALL_TABLES:
         assert bag(layer.read(table).drop("position")) == bag(rebuilt.read(table).drop("position")), table.name
     for table in LISTS:
-        assert bag(row[:2] for row in layer.read(table).collect()) == bag(row[:2] for row in rebuilt.read(table).collect())
+        assert bag(row[:2] for row in layer.read(table).collect()) == bag(
+            row[:2] for row in rebuilt.read(table).collect()
+        )
 
 
 def test_merge_equals_a_rebuild_despite_a_stop_and_a_repeat(site, failing_commit):
-    layer, day = site.batch_layer(tables.ALL_TABLES, site.history.where(f"NOT {LATER_CRAWLS}")), site.history.where(LATER_CRAWLS)
+    layer, day = site.batch_layer(
+        tables.ALL_TABLES, site.history.where(f"NOT {LATER_CRAWLS}")
+    ), site.history.where(LATER_CRAWLS)
     with failing_commit():
         layer.merge(day, "day")
 
@@ -107,4 +111,6 @@ def test_versions_do_not_depend_on_the_order_or_number_of_loads(site):
 
 @pytest.mark.parametrize("end, start", [((2016, 3, 31, 5), (2016, 2, 29, 5)), ((2016, 1, 1), (2015, 12, 1))])
 def test_a_month_back_is_a_calendar_month(end, start):
-    assert month_ending(datetime(*end)) == tuple(datetime(*day, tzinfo=timezone.utc).timestamp() for day in (start, end))
+    assert month_ending(datetime(*end)) == tuple(
+        datetime(*day, tzinfo=timezone.utc).timestamp() for day in (start, end)
+    )

@@ -36,7 +36,12 @@ def read_json_lines(folder: Path) -> list:
 def run(spark, tmp_path):
     """Runs a command in which ``@name`` stands for ``--name`` and the folder of that name."""
     write_lines(tmp_path / "archive/2014/RC_2014-12", comment(1, "ann", 1), comment(2, "bob", 1), '{"id": "cut', "")
-    write_lines(tmp_path / "archive/2015/RC_2015-01", comment(3, "bob", 2), comment(4, "[deleted]", 2), comment(5, "eve", 2, created_utc="soon"))
+    write_lines(
+        tmp_path / "archive/2015/RC_2015-01",
+        comment(3, "bob", 2),
+        comment(4, "[deleted]", 2),
+        comment(5, "eve", 2, created_utc="soon"),
+    )
     write_lines(tmp_path / "archive/2015/RC_2015-01.tmp", comment(6, "ghost", 1))
     write_lines(tmp_path / "archive/2015/_SUCCESS", "")
     posts = [{"name": f"t3_{n}", "title": f"Café {n}", "url": f"p{n}", "score": n} for n in (1, 2, 3)]
@@ -55,7 +60,9 @@ def test_from_raw_files_to_recommendations(run, spark, tmp_path, capsys):
 
     def recommended(user):
         run(f"recommend @batch @live @output --user {user}")
-        return bag(Store(spark, str(tmp_path / "output")).read(front_end.ANSWERS).select("rank", "other_user", "url", "title"))
+        return bag(
+            Store(spark, str(tmp_path / "output")).read(front_end.ANSWERS).select("rank", "other_user", "url", "title")
+        )
 
     run("build @archive @pool @batch")
     assert bag(layer().read(batch_layer.QUARANTINE).select("reason")) == {("malformed",): 2, ("bad_time",): 1}
@@ -85,7 +92,10 @@ def test_from_raw_files_to_recommendations(run, spark, tmp_path, capsys):
 
 def test_daily_upkeep(run, spark, tmp_path, capsys):
     run("build @archive @pool @batch")
-    crawled = [comment(7, "dan", 1, retrieved_on=JANUARY_SECOND), comment(2, "[deleted]", 1, retrieved_on=JANUARY_SECOND)]
+    crawled = [
+        comment(7, "dan", 1, retrieved_on=JANUARY_SECOND),
+        comment(2, "[deleted]", 1, retrieved_on=JANUARY_SECOND),
+    ]
     write_lines(tmp_path / "archive/recrawl/RC_2014-12", *crawled)
 
     run("merge-day @archive @pool @batch --day 2015-01-02")
@@ -121,11 +131,15 @@ def test_files_of_earlier_months_are_never_opened(run, spark, tmp_path):
 def test_an_archive_without_posts_can_borrow_them(run, spark, tmp_path):
     write_lines(tmp_path / "pool/posts.json", json.dumps({"title": "Only", "url": "p0"}))
     run("build @archive @pool @batch --random-posts")
-    assert bag(BatchLayer(spark, str(tmp_path / "batch")).read(batch_layer.MEMBERS)) == bag([("p0", "ann", 1), ("p0", "bob", 2)])
+    assert bag(
+        BatchLayer(spark, str(tmp_path / "batch")).read(batch_layer.MEMBERS)
+    ) == bag([("p0", "ann", 1), ("p0", "bob", 2)])
 
 
 def test_recording_and_publishing_give_every_value_back(run, spark, tmp_path, awkward_dir):
-    run(f"record --feed {awkward_dir}/live_comments.parquet --output {tmp_path}/recordings --quarantine {tmp_path}/untimed")
+    run(
+        f"record --feed {awkward_dir}/live_comments.parquet --output {tmp_path}/recordings --quarantine {tmp_path}/untimed"
+    )
     run("publish @recordings @destination @quarantine")
 
     messages = read_json_lines(tmp_path / "destination")

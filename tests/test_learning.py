@@ -52,22 +52,24 @@ def test_saved_factor_model_scores_and_solves_like_brute_force(spark, awkward_di
     FactorModel.train(members, Store(spark, str(tmp_path)), training)
     model = FactorModel(Store(spark, str(tmp_path)))
     users = {row.user_name: row.vector for row in model.store.read(factors.USER_VECTORS).collect()}
-    posts = {row.url: row for row in model.store.read(factors.POST_VECTORS).collect()}
-    directions = dict(model.store.read(factors.TOPICS).collect())
+    posts = {row.url: row.vector for row in model.store.read(factors.POST_VECTORS).collect()}
+    directions, pulls = (table.collect() for table in model.topics())
 
     monkeypatch.setattr(factors, "_VECTORS_PER_CHUNK", 8)
     met = members.join(model.store.read(factors.POST_VECTORS), "url")
-    solved = dict(model.solve(met, "user_name", model.gram_matrix(factors.POST_VECTORS)).collect())
+    solved = dict(model.solve(met, "user_name", model.gram_matrix(factors.POST_VECTORS)).drop("circle").collect())
     lists = ranked_lists(model.recommend(members).collect())
 
-    everything = np.array([post.vector for post in posts.values()])
+    everything = np.array(list(posts.values()))
     for user, seen in plain_graph(awkward_dir).posts_of.items():
-        affinity = {posts[url].topic: max(np.dot(users[user], directions[posts[url].topic]), 0) for url in seen}
-        scores = [affinity.get(post.topic, 0) * post.pull for url, post in posts.items() if url not in seen]
+        visits = Counter(post.topic for post in pulls if post.url in seen)
+        affinity = {topic: max(np.dot(users[user], axis), 0) * math.sqrt(visits[topic]) for topic, axis in directions}
+        scores = [affinity[post.topic] * post.pull for post in pulls if post.url not in seen]
         assert [row.score for row in lists[user]] == pytest.approx(sorted(scores, reverse=True)[:6])
 
-        own = np.array([posts[url].vector for url in seen])
-        system = everything.T @ everything + training.confidence * own.T @ own + training.regularization * len(own) * np.eye(3)
+        own = np.array([posts[url] for url in seen])
+        system = everything.T @ everything + training.confidence * own.T @ own
+        system += training.regularization * len(own) * np.eye(training.rank)
         assert solved[user] == pytest.approx(np.linalg.solve(system, (1 + training.confidence) * own.sum(0)), abs=1e-5)
 
 
@@ -83,7 +85,10 @@ def test_streamed_factors_serve_new_users_and_posts_from_their_own_forums(spark,
     for user, picks in lists.items():
         assert_ranked_by_score(picks, 6)
         assert not {row.url for row in picks} & seen[user]
-    assert all((row.new_user, row.new_post) == (row.user_name not in archived.weights, row.url not in archived.users_of) for row in rows)
+    assert all(
+        (row.new_user, row.new_post) == (row.user_name not in archived.weights, row.url not in archived.users_of)
+        for row in rows
+    )
 
     chance = np.mean([bool(user_forums[user] & forums) for user in lists for forums in post_forums.values()])
     for newcomers in ([row for row in rows if row.new_user], [row for row in rows if row.new_post]):
@@ -131,7 +136,9 @@ def test_segments_are_a_converged_clustering(request, spark, tmp_path, data):
         counts[user][forum] = ids
     assert sorted(row.user_name for row in rows) == sorted(counts)
     forums = sorted({forum for own in counts.values() for forum in own})
-    profiles = np.array([[counts[row.user_name][forum] / counts[row.user_name].total() for forum in forums] for row in rows])
+    profiles = np.array(
+        [[counts[row.user_name][forum] / counts[row.user_name].total() for forum in forums] for row in rows]
+    )
     labels, reported = np.array([row.segment for row in rows]), np.array([row.distance for row in rows])
     means = {label: profiles[labels == label].mean(0) for label in set(labels)}
 
@@ -146,8 +153,15 @@ def test_segments_are_a_converged_clustering(request, spark, tmp_path, data):
 def test_titles_lead_to_the_users_own_forums(spark, sample_dir):
     lists = ranked_lists(learning.new_post_matching(spark, sample_dir).collect())
 
-    users = grouped(ask(sample_dir, "SELECT author, subreddit_id FROM history SEMI JOIN page_requests ON author = user_name"))
-    posts = grouped(ask(sample_dir, "SELECT url, subreddit_id FROM live SEMI JOIN live_titles USING (url) ANTI JOIN history USING (url)"))
+    users = grouped(
+        ask(sample_dir, "SELECT author, subreddit_id FROM history SEMI JOIN page_requests ON author = user_name")
+    )
+    posts = grouped(
+        ask(
+            sample_dir,
+            "SELECT url, subreddit_id FROM live SEMI JOIN live_titles USING (url) ANTI JOIN history USING (url)",
+        )
+    )
     assert lists.keys() == users.keys()
     for picks in lists.values():
         assert_ranked_by_score(picks, 6)
@@ -162,9 +176,13 @@ def test_titles_lead_to_the_users_own_forums(spark, sample_dir):
 
 def test_saved_interests_score_later_titles(spark, tmp_path):
     history = [("ann", "a", "The kiln"), ("ann", "b", "The KILN again"), ("bob", "c", "The gambit"), ("cat", "d", None)]
-    titles.learn_interests(spark.createDataFrame(history, "user_name string, url string, title string"), Store(spark, str(tmp_path)))
+    titles.learn_interests(
+        spark.createDataFrame(history, "user_name string, url string, title string"), Store(spark, str(tmp_path))
+    )
 
-    later = spark.createDataFrame([("x", "A new gambit"), ("y", "Kiln for sale!"), ("z", "")], "url string, title string")
+    later = spark.createDataFrame(
+        [("x", "A new gambit"), ("y", "Kiln for sale!"), ("z", "")], "url string, title string"
+    )
     lists = ranked_lists(titles.match_titles(Store(spark, str(tmp_path)), later).collect())
 
     assert {user: [row.url for row in picks] for user, picks in lists.items()} == {
@@ -182,5 +200,7 @@ def test_embeddings_place_users_near_their_strongest_neighbor(request, spark, da
     plain, matrix = plain_graph(data_dir), np.array(list(vectors.values()))
     assert vectors.keys() == {user for user, weights in plain.weights.items() if weights}
     assert matrix.shape[1] == 32 and np.linalg.norm(matrix, axis=1) == pytest.approx(1)
-    closer = [np.dot(own, vectors[plain.closest(user)[0][1]]) > np.median(matrix @ own) for user, own in vectors.items()]
+    closer = [
+        np.dot(own, vectors[plain.closest(user)[0][1]]) > np.median(matrix @ own) for user, own in vectors.items()
+    ]
     assert np.mean(closer) > 0.95 or data == "awkward_dir"

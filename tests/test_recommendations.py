@@ -21,7 +21,9 @@ BOTH_SITES = pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def assert_even(counts: Counter, choices: int):
     mean = counts.total() / choices
     assert len(counts) <= choices
-    assert all(abs(count - mean) <= 6 * math.sqrt(mean) + 6 for count in [*counts.values(), *[0] * (choices - len(counts))])
+    assert all(
+        abs(count - mean) <= 6 * math.sqrt(mean) + 6 for count in [*counts.values(), *[0] * (choices - len(counts))]
+    )
 
 
 @BOTH_SITES
@@ -30,7 +32,9 @@ def test_every_comment_gets_one_pool_post_evenly(request, spark, data):
     rows = archive.assign_posts(spark, data_dir).collect()
 
     pool = set(ask(data_dir, "SELECT pool_no, title, url FROM submissions ORDER BY pool_no LIMIT 3001"))
-    assert bag(row[:2] for row in rows) == bag(ask(data_dir, "SELECT DISTINCT id, author FROM archive WHERE author <> '[deleted]'"))
+    assert bag(row[:2] for row in rows) == bag(
+        ask(data_dir, "SELECT DISTINCT id, author FROM archive WHERE author <> '[deleted]'")
+    )
     assert {row[2:] for row in rows} <= pool
     by_id = grouped((row.id, row.pool_no) for row in rows)
     assert_even(Counter(post for (post,) in by_id.values()), len(pool))
@@ -56,16 +60,23 @@ def test_cold_requests_get_six_stored_comments(request, spark, data):
 
 
 def test_fallback_draws_evenly_from_one_pool(spark):
-    history = spark.range(5000).selectExpr("id", "0 AS retrieved_on", "'ann' AS user_name", "id AS url", "'' AS title", "'' AS body")
+    history = spark.range(5000).selectExpr(
+        "id", "0 AS retrieved_on", "'ann' AS user_name", "id AS url", "'' AS title", "'' AS body"
+    )
     drawn = recommend.fallback(spark.range(10_000).toDF("request_id"), history)
     assert_even(bag(drawn.select("url")), 500)
 
 
 def test_pages_from_the_stored_graphs_hold_the_recommendations_or_the_fallback(strained, awkward_dir):
-    pages = {row.request_id: json.loads(row.document) for row in stages.format_recommendations(strained, awkward_dir).collect()}
+    pages = {
+        row.request_id: json.loads(row.document)
+        for row in stages.format_recommendations(strained, awkward_dir).collect()
+    }
 
     expected = {request_id: [] for (request_id,) in ask(awkward_dir, "SELECT request_id FROM page_requests")}
-    for request_id, _, _, other_user, url, title, is_fallback in sorted(run_sql(awkward_dir, recommendations.RECOMMEND_POSTS_SQL)[1]):
+    for request_id, _, _, other_user, url, title, is_fallback in sorted(
+        run_sql(awkward_dir, recommendations.RECOMMEND_POSTS_SQL)[1]
+    ):
         if is_fallback:
             assert [entry["otherUser"][-1] for entry in pages.pop(request_id)] == ["*"] * 6
             del expected[request_id]
@@ -88,7 +99,10 @@ def test_exporting_again_after_a_merge_equals_a_fresh_export(spark, awkward_dir,
     for table in (*serving.WIDE_TABLES, serving.CACHE):
         assert bag(reused.read(table)) == bag(fresh.read(table)), table.name
     cache = dict(reused.read(serving.CACHE).collect())
-    urls = [row.url for row in layer.read(batch_layer.USER_LISTS).where(F.col("user_name") == "bot").orderBy("position").collect()]
+    urls = [
+        row.url
+        for row in layer.read(batch_layer.USER_LISTS).where(F.col("user_name") == "bot").orderBy("position").collect()
+    ]
     assert [url for page in range(math.ceil(len(urls) / 10)) for url in json.loads(cache[f"posts:{page}:bot"])] == urls
 
 

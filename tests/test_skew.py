@@ -40,12 +40,16 @@ def test_crowd_shortcuts_are_exact(strained, posts):
     weights = plain.weights
 
     assert bag(graph.adjacency_of(members)) == bag((a, b, n) for a in weights for b, n in weights[a].items())
-    assert bag(neighbors.repeated_ties(members)) == bag((a, b) for a in weights for b, n in weights[a].items() if a < b and n > 1)
+    assert bag(neighbors.repeated_ties(members)) == bag(
+        (a, b) for a in weights for b, n in weights[a].items() if a < b and n > 1
+    )
     assert bag(neighbors.top_neighbors(members)) == bag(
         (user, rank, name, weight) for user in weights for rank, (weight, name) in enumerate(plain.closest(user), 1)
     )
     assert bag(neighbors.degrees(members)) == bag(
-        (user, len(plain.posts_of[user]), len(own), own.total(), max(own.values(), default=0)) for user, own in weights.items()
+        (
+            user, len(plain.posts_of[user]), len(own), own.total(), max(own.values(), default=0)
+        ) for user, own in weights.items()
     )
 
 
@@ -76,13 +80,17 @@ def test_running_totals_split_a_hot_group(unmerged):
 
 
 def test_numbering_splits_a_mass_of_identical_rows(unmerged):
-    numbered = number_rows(unmerged.range(4000, numPartitions=8).selectExpr("'hot' AS key", "1 AS time"), ["key"], ["time"], "place")
+    numbered = number_rows(
+        unmerged.range(4000, numPartitions=8).selectExpr("'hot' AS key", "1 AS time"), ["key"], ["time"], "place"
+    )
     assert sorted(row.place for row in numbered.collect()) == list(range(4000))
     assert largest_share(numbered.where("place >= 0")) < 0.5
 
 
 def test_top_k_is_cut_before_the_shuffle(spark):
-    assert "3, Partial" in plan_of(top_per_group(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 3))
+    assert "3, Partial" in plan_of(
+        top_per_group(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 3)
+    )
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(unmerged):
@@ -92,7 +100,9 @@ def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(unmerged):
     assert "skew=true" in plan_of(lookup_join(rows, rows.groupBy("key").count(), "key"))
 
 
-@pytest.mark.parametrize("keys, strategy", [(2, "PushedFilters: [In(id"), (20, "BroadcastHashJoin"), (200, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    "keys, strategy", [(2, "PushedFilters: [In(id"), (20, "BroadcastHashJoin"), (200, "SortMergeJoin")]
+)
 def test_key_filter_chooses_by_measured_size(unmerged, keys, strategy):
     unmerged.conf.set("spark.threadkin.listedKeys", 3)
     unmerged.conf.set("spark.threadkin.broadcastBytes", 1500)

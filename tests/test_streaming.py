@@ -48,7 +48,9 @@ def assert_matches_query(rows, site, name):
 @pytest.mark.parametrize("name", [*ON_THEIR_OWN, *WITH_HISTORY])
 def test_shuffled_replayed_and_empty_micro_batches_change_nothing(site, tmp_path, name):
     step, table = (ON_THEIR_OWN | WITH_HISTORY)[name]
-    restarted = partial(StreamJob, site.spark, str(tmp_path), [partial(step, site.members) if name in WITH_HISTORY else step])
+    restarted = partial(
+        StreamJob, site.spark, str(tmp_path), [partial(step, site.members) if name in WITH_HISTORY else step]
+    )
     lot = F.pmod(F.xxhash64("arrival_no"), F.lit(3))
     for batch_id, part in enumerate([2, -1, 0, 1]):
         for _ in range(2):
@@ -71,7 +73,9 @@ def test_answers_do_not_depend_on_which_stream_is_ahead(site, tmp_path, requests
 
 def test_the_recovery_drill_really_replays_a_micro_batch(site, monkeypatch):
     seen, process = [], StreamJob.process
-    monkeypatch.setattr(StreamJob, "process", lambda job, rows, batch_id: (seen.append(batch_id), process(job, rows, batch_id)))
+    monkeypatch.setattr(
+        StreamJob, "process", lambda job, rows, batch_id: (seen.append(batch_id), process(job, rows, batch_id))
+    )
     stream_checkpoint_resume(site.spark, site.data_dir)
     assert seen == [0, 0, 1]
 
@@ -84,7 +88,9 @@ def test_readers_never_see_half_a_micro_batch(site, tmp_path, failing_commit):
 
     live.process(site.feed, 0)
     assert_matches_query(live.adjacency(), site, "stream_graph_sink")
-    assert bag(live.read(views.UNTIMED).select("arrival_no")) == bag(ask(site.data_dir, "SELECT arrival_no FROM live WHERE time IS NULL"))
+    assert bag(live.read(views.UNTIMED).select("arrival_no")) == bag(
+        ask(site.data_dir, "SELECT arrival_no FROM live WHERE time IS NULL")
+    )
 
 
 def test_tables_without_their_checkpoint_are_refused(site, tmp_path):
@@ -117,20 +123,32 @@ def test_rollovers_lose_and_repeat_nothing(site, tmp_path, failing_commit):
     replay.deliver(F.col("arrival_no") >= 1000)
     current().catch_up(replay.stream)
     live = current()
-    assert bag(merged_adjacency(live).select("user_name", "neighbor", "weight")) == bag(ask(site.data_dir, "FROM merged_adjacency"))
-    assert live.batch.read(batch_layer.ACTIVITY).count() + live.read(views.ACTIVITY).count() == site.history.count() + site.live.count()
+    assert bag(merged_adjacency(live).select("user_name", "neighbor", "weight")) == bag(
+        ask(site.data_dir, "FROM merged_adjacency")
+    )
+    assert live.batch.read(batch_layer.ACTIVITY).count() + live.read(
+        views.ACTIVITY
+    ).count() == site.history.count() + site.live.count()
 
 
 def test_heavy_hitters_of_the_sample(spark, sample_dir):
-    exact = Counter(item for url, author in ask(sample_dir, "SELECT url, author FROM live") for item in (("post", url), ("user", author)))
+    exact = Counter(
+        item
+        for url, author in ask(sample_dir, "SELECT url, author FROM live")
+        for item in (("post", url), ("user", author))
+    )
     total = exact.total() / 2
-    assert bag(stream_heavy_hitters(spark, sample_dir)) == bag((*item, n) for item, n in exact.items() if n >= total / 1000)
+    assert bag(stream_heavy_hitters(spark, sample_dir)) == bag(
+        (*item, n) for item, n in exact.items() if n >= total / 1000
+    )
 
 
 def test_frequent_items_stay_bounded_and_within_their_error(spark, tmp_path):
     """One post that is hot throughout, one that is hot only at first, and very many others."""
     url = "CASE WHEN id % 5 = 0 THEN 'steady' WHEN id < 400 THEN 'early' ELSE string(id DIV 3) END AS url"
-    feed = spark.range(3000).selectExpr("id AS arrival_no", "now() AS arrived_at", "id", "string(id) AS author", "'' AS created_utc", url)
+    feed = spark.range(3000).selectExpr(
+        "id AS arrival_no", "now() AS arrived_at", "id", "string(id) AS author", "'' AS created_utc", url
+    )
     job = StreamJob(spark, str(tmp_path), [partial(monitoring.count_frequent_items, counters=20)])
     for batch_id in range(3):
         job.process(feed.where(F.expr("id DIV 1000") == batch_id), batch_id)

@@ -58,7 +58,9 @@ def test_ego_graph_is_numbered_breadth_first(spark, members):
 
     near_ann = [("ann", 0, 0), ("bob", 1, 1), ("cat", 1, 2), ("dan", 2, 3), ("eve", 2, 4)]
     assert bag(graphs.nodes()) == bag([("fay", "fay", 0, 0), *[("ann", *node) for node in near_ann]])
-    assert bag(graphs.links()) == bag(("ann", *link) for link in [(0, 1, 2), (0, 2, 1), (1, 2, 1), (1, 3, 1), (2, 4, 1)])
+    assert bag(graphs.links()) == bag(
+        ("ann", *link) for link in [(0, 1, 2), (0, 2, 1), (1, 2, 1), (1, 3, 1), (2, 4, 1)]
+    )
 
 
 def test_joining_a_post_adds_one_to_each_pair_on_it(members, arrivals):
@@ -77,4 +79,6 @@ def test_activity_weighting_counts_every_comment(members, arrivals):
     roster = deltas.comment_roster(in_slot.limit(0), in_slot, ["slot"])
 
     assert bag(deltas.same_slot_gains(roster)) == bag([(0, "ann", "gus", 4)])
-    assert bag(deltas.history_gains(in_slot, members)) == bag([("ann", "ann", 10), ("ann", "bob", 6), ("ann", "cat", 4)])
+    assert bag(deltas.history_gains(in_slot, members)) == bag(
+        [("ann", "ann", 10), ("ann", "bob", 6), ("ann", "cat", 4)]
+    )

@@ -53,7 +53,11 @@ def core_numbers(ties: DataFrame, everybody: DataFrame) -> DataFrame:
 def _by_degree(ties: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The tied users with a ``node`` number that rises with their ties, and the ties as ``low < high``."""
     ties = materialize(ties)
-    degrees = ties.select(F.explode(F.array("user1", "user2")).alias("user_name")).groupBy("user_name").agg(F.count("*").alias("ties"))
+    degrees = (
+        ties.select(F.explode(F.array("user1", "user2")).alias("user_name"))
+        .groupBy("user_name")
+        .agg(F.count("*").alias("ties"))
+    )
     users = materialize(degrees.orderBy("ties", "user_name").withColumn("node", F.monotonically_increasing_id()))
     for end in (1, 2):
         ties = ties.join(users.selectExpr(f"user_name AS user{end}", f"node AS node{end}"), f"user{end}")

@@ -52,9 +52,13 @@ def community_hierarchy(members: DataFrame, max_levels: int = 5, sweeps: int = 4
         .join(numbers, "user_name")
         .join(numbers.toDF("neighbor", "other"), "neighbor")
     )
-    circles = _move_nodes(_summed(closest.selectExpr("stack(2, node, other, other, node) AS (node, other)", "weight")), sweeps)
+    circles = _move_nodes(
+        _summed(closest.selectExpr("stack(2, node, other, other, node) AS (node, other)", "weight")), sweeps
+    )
     labels = materialize(
-        numbers.join(circles, "node", "left").selectExpr("user_name", "node AS user_no", "coalesce(community, node) AS node")
+        numbers.join(circles, "node", "left").selectExpr(
+            "user_name", "node AS user_no", "coalesce(community, node) AS node"
+        )
     )
     arcs = _between_groups(graph.links.join(labels, "user_no"))
     levels = [(labels.drop("user_no"), _modularity(arcs))]
@@ -68,7 +72,9 @@ def community_hierarchy(members: DataFrame, max_levels: int = 5, sweeps: int = 4
         levels.append((materialize(_relabeled(labels, moves, "node")), improved))
 
     described = [
-        named_groups(labels, "node", "community").withColumns({"level": F.lit(level).cast("bigint"), "modularity": F.lit(modularity)})
+        named_groups(labels, "node", "community").withColumns(
+            {"level": F.lit(level).cast("bigint"), "modularity": F.lit(modularity)}
+        )
         for level, (labels, modularity) in enumerate(levels, start=1)
     ]
     return reduce(DataFrame.union, described).select("user_name", "level", "community", "community_size", "modularity")
@@ -86,7 +92,9 @@ def _move_nodes(arcs: DataFrame, sweeps: int) -> DataFrame:
 
     Sweeps alternately allow only moves to lower and to higher numbers, so two nodes never trade places.
     """
-    nodes = materialize(arcs.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("community", F.col("node")))
+    nodes = materialize(
+        arcs.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("community", F.col("node"))
+    )
     total = nodes.agg(F.sum("strength")).first()[0]
     # A loop of weight zero makes each node's own community one of its choices.
     pulls = arcs.where("node != other").union(nodes.selectExpr("node", "node", "0"))
@@ -99,7 +107,10 @@ def _move_nodes(arcs: DataFrame, sweeps: int) -> DataFrame:
             .agg(F.sum("weight").alias("pull"))
             .join(nodes, "node")
             .where("target >= community" if sweep % 2 else "target <= community")
-            .withColumn("gain", F.col("pull") - F.col("strength") / total * F.expr("volume - if(target = community, strength, 0)"))
+            .withColumn(
+                "gain",
+                F.col("pull") - F.col("strength") / total * F.expr("volume - if(target = community, strength, 0)"),
+            )
         )
         best = first_per_key(choices, ["node"], ["gain desc", "target"])
         nodes = materialize(best.selectExpr("node", "strength", "target AS community"))
@@ -117,5 +128,9 @@ def _summed(arcs: DataFrame) -> DataFrame:
 
 def _modularity(arcs: DataFrame) -> float:
     """The modularity of the partition in which every node is one community."""
-    per_node = arcs.groupBy("node").agg(F.expr("double(sum(weight)) AS volume"), F.expr("sum(if(node = other, weight, 0)) AS inside"))
-    return per_node.selectExpr("sum(inside) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2)").first()[0] or 0.0
+    per_node = arcs.groupBy("node").agg(
+        F.expr("double(sum(weight)) AS volume"), F.expr("sum(if(node = other, weight, 0)) AS inside")
+    )
+    return per_node.selectExpr(
+        "sum(inside) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2)"
+    ).first()[0] or 0.0

@@ -18,7 +18,9 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     that a pointer covers, so a depth of n takes about log2(n) passes.
     """
     latest = materialize(
-        nodes.selectExpr("node", "coalesce(parent, node) AS root", "bigint(parent IS NOT NULL) AS depth", "parent IS NULL AS done")
+        nodes.selectExpr(
+            "node", "coalesce(parent, node) AS root", "bigint(parent IS NOT NULL) AS depth", "parent IS NULL AS done"
+        )
     )
     settled = latest.where("done")
     while True:
@@ -36,6 +38,8 @@ def reply_depths(comments: DataFrame) -> DataFrame:
     """Each comment's top-level ancestor and its depth below that; both null if its chain is broken."""
     current = materialize(newest_versions(comments.select("id", "retrieved_on", "parent_id")).drop("retrieved_on"))
     is_reply = (F.col("parent_id") != "") & ~F.col("parent_id").startswith(SUBMISSION_PREFIX)
-    nodes = current.withColumns({"node": F.concat(F.lit(COMMENT_PREFIX), "id"), "parent": F.when(is_reply, F.col("parent_id"))})
+    nodes = current.withColumns(
+        {"node": F.concat(F.lit(COMMENT_PREFIX), "id"), "parent": F.when(is_reply, F.col("parent_id"))}
+    )
     root_id = F.substr("root", F.lit(len(COMMENT_PREFIX) + 1)).alias("root_id")
     return nodes.join(find_roots(nodes), "node", "left").select("id", root_id, "depth")

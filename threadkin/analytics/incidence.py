@@ -27,7 +27,9 @@ class Incidence:
 
     def __init__(self, members: DataFrame):
         sides = [("user_name", "user_no", "posts"), ("url", "post_no", "users")]
-        self.users, self.posts = side_by_side(members.sparkSession, [partial(_numbered, members, *side) for side in sides])
+        self.users, self.posts = side_by_side(
+            members.sparkSession, [partial(_numbered, members, *side) for side in sides]
+        )
         links = members.select("url", "user_name").join(self.posts, "url").join(self.users, "user_name")
         self.links = materialize(links.select("user_no", "post_no", "posts", "users"))
 

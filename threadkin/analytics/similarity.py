@@ -49,7 +49,9 @@ def nearly_strongest_neighbors(members: DataFrame, crowded_above: int = 30, k: i
     short of the true one by at most the user's number of crowded posts.
     """
     graph = Incidence(members)
-    small, crowded = graph.links.where(F.col("users") <= crowded_above), graph.links.where(F.col("users") > crowded_above)
+    small, crowded = graph.links.where(F.col("users") <= crowded_above), graph.links.where(
+        F.col("users") > crowded_above
+    )
     nominees = top_per_group(crowded, ["post_no"], ["posts desc", "user_no desc"], k + 1)
     met = small.join(small.selectExpr("post_no", "user_no AS other_no", "1 AS in_small"), "post_no").unionByName(
         lookup_join(crowded, nominees.selectExpr("post_no", "user_no AS other_no", "0 AS in_small"), "post_no")
@@ -59,7 +61,9 @@ def nearly_strongest_neighbors(members: DataFrame, crowded_above: int = 30, k: i
         .groupBy("user_no", "other_no")
         .agg(F.count("*").alias("at_least"), F.sum("in_small").alias("in_small"))
     )
-    chosen = top_per_group(counted, ["user_no"], ["at_least desc", "other_no desc"], k).select("user_no", "other_no", "in_small")
+    chosen = top_per_group(
+        counted, ["user_no"], ["at_least desc", "other_no desc"], k
+    ).select("user_no", "other_no", "in_small")
     weighted = _count_shared(chosen, crowded).withColumn("weight", F.col("in_small") + F.col("shared"))
     return strongest(_with_names(weighted, graph), k)
 
@@ -67,7 +71,9 @@ def nearly_strongest_neighbors(members: DataFrame, crowded_above: int = 30, k: i
 def _count_shared(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``shared``, the number of posts among ``links`` that both ``user_no`` and ``other_no`` have."""
     own = lookup_join(pairs, links.select("user_no", "post_no"), "user_no", "left")
-    checked = own.join(links.selectExpr("user_no AS other_no", "post_no", "true AS found"), ["other_no", "post_no"], "left")
+    checked = own.join(
+        links.selectExpr("user_no AS other_no", "post_no", "true AS found"), ["other_no", "post_no"], "left"
+    )
     return checked.groupBy(*pairs.columns).agg(F.count("found").alias("shared"))
 
 

@@ -49,9 +49,13 @@ def reach_estimates(members: DataFrame) -> DataFrame:
     return reach1.join(reach2, "user_name").withColumn("reach2", F.greatest("reach1", "reach2"))
 
 
-def activity_quantiles(monthly_members: DataFrame, permilles: Sequence[int] = PERMILLES, accuracy: int = 10_000) -> DataFrame:
+def activity_quantiles(
+    monthly_members: DataFrame, permilles: Sequence[int] = PERMILLES, accuracy: int = 10_000
+) -> DataFrame:
     """Per month, quantiles of post sizes and of user activity. Ranks are off by at most n / ``accuracy``."""
-    posts = monthly_members.groupBy("year_month", "url").agg(F.sum("comments").alias("comments"), F.count("*").alias("users"))
+    posts = monthly_members.groupBy("year_month", "url").agg(
+        F.sum("comments").alias("comments"), F.count("*").alias("users")
+    )
     users = monthly_members.groupBy("year_month", "user_name").count()
     values = posts.selectExpr(
         "year_month", "stack(2, 'comments_per_post', comments, 'users_per_post', users) AS (metric, value)"

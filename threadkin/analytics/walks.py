@@ -23,7 +23,9 @@ def pagerank(members: DataFrame, iterations: int = 20, damping: float = DAMPING)
     """
     graph = Incidence(members)
     shared = graph.links.where("users > 1")
-    nodes = materialize(shared.groupBy("user_no").agg(F.sum(F.col("users") - 1).alias("strength"), F.count("*").alias("echoes")))
+    nodes = materialize(
+        shared.groupBy("user_no").agg(F.sum(F.col("users") - 1).alias("strength"), F.count("*").alias("echoes"))
+    )
     public = shared.join(nodes, "user_no").selectExpr("user_no", "post_no", "strength", "1 AS back")
     links = materialize(public.union(nodes.selectExpr("user_no", "-1 - user_no", "strength", "-echoes")))
     even = 1 / max(nodes.count(), 1)
@@ -44,7 +46,9 @@ def walk_recommendations(
     graph = Incidence(members)
     numbered = number_rows(graph.users.join(users, "user_name", "left_semi"), [], ["user_no"], "walk")
     width = min(max(numbered.count(), 1), _WALKS_PER_ROW)
-    walks = materialize(numbered.selectExpr("user_name", "user_no", f"walk DIV {width} AS bundle", f"walk % {width} AS lane"))
+    walks = materialize(
+        numbered.selectExpr("user_name", "user_no", f"walk DIV {width} AS bundle", f"walk % {width} AS lane")
+    )
     lanes = [f"mass{lane}" for lane in range(width)]
 
     def at_starts(mass: float) -> DataFrame:
@@ -60,6 +64,8 @@ def walk_recommendations(
 
     visits = to_posts(repeat(step, at_starts(1.0), iterations - 1))
     scores = visits.select("bundle", "post_no", F.posexplode(F.array(*lanes)).alias("lane", "score")).where("score > 0")
-    new = scores.join(walks, ["bundle", "lane"]).join(graph.links.join(walks, "user_no", "left_semi"), ["user_no", "post_no"], "left_anti")
+    new = scores.join(walks, ["bundle", "lane"]).join(
+        graph.links.join(walks, "user_no", "left_semi"), ["user_no", "post_no"], "left_anti"
+    )
     best = top_per_group(new, ["user_no"], ["score desc", "post_no"], k)
     return best.join(graph.posts, "post_no").select("user_name", "rank", "url", "score")

@@ -152,7 +152,9 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *locations: str, **settings) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__, **settings)
+        added = commands.add_parser(
+            run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__, **settings
+        )
         for name in locations:
             added.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
         added.set_defaults(run=run)
@@ -186,7 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     streaming.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="option of the source")
     command(roll_over, "batch", "live")
 
-    for run, *locations in ((recommend, "batch", "live", "output"), (ego_graphs, "batch", "output"), (look_up, "batch")):
+    for run, *locations in (
+        (recommend, "batch", "live", "output"), (ego_graphs, "batch", "output"), (look_up, "batch")
+    ):
         asking = command(run, *locations).add_mutually_exclusive_group(required=True)
         asking.add_argument("--user", help="one user name")
         asking.add_argument("--requests", help="table with request_id and user_name")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 
 def dot(one: Column | str, other: Column | str) -> Column:
-    return F.aggregate(F.zip_with(one, other, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x)
+    return F.aggregate(
+        F.zip_with(one, other, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda total, x: total + x
+    )
 
 
 def unit(vector: Column | str) -> Column:

@@ -23,7 +23,9 @@ def embed_users(members: DataFrame, dimensions: int = 32, iterations: int = 3) -
 
     def step(points: DataFrame) -> DataFrame:
         moved = spread(links, spread(links, points, "post_no", lanes, "1 / sqrt(users)"), "user_no", lanes)
-        return moved.withColumn("length", length).selectExpr("user_no", *[f"{lane} / length AS {lane}" for lane in lanes])
+        return moved.withColumn("length", length).selectExpr(
+            "user_no", *[f"{lane} / length AS {lane}" for lane in lanes]
+        )
 
     start = graph.users.selectExpr("user_no", *[f"xxhash64(user_name, '{lane}') / 1e19 AS {lane}" for lane in lanes])
     points = repeat(step, start, iterations)

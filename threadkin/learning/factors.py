@@ -1,71 +1,66 @@
 """User and post vectors learned by implicit-feedback ALS, and recommendations from them.
 
-Scoring every user against every post is quadratic. Posts are therefore clustered into *topics* by
-direction, and a score is the product of two projections on the post's topic: the user's affinity
-to it and the post's ``pull`` within it. Each topic then ranks its posts the same way for everybody.
+Scoring every user against every post is quadratic, and a few dozen dimensions cannot tell millions of
+small communities apart anyway. So users and posts also get a ``circle`` by label propagation, and the
+posts of a circle whose vectors point the same way form a *topic*. A score is the product of two
+projections on the topic's direction: the user's affinity and the post's ``pull``. Each topic then
+ranks its posts the same way for everybody, and a user needs only the heads of their own topics.
 """
 
-import math
-from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.concurrency import side_by_side
 from threadkin.functions.vectors import dot, unit
 from threadkin.operators.graph import PAGE_SIZE
 from threadkin.operators.joins import lookup_join
-from threadkin.operators.ranking import latest_per_key, number_rows, top_per_group
+from threadkin.operators.ranking import first_per_key, latest_per_key, list_heads, number_rows, top_per_group
 from threadkin.operators.recommend import unseen
-from threadkin.storage.scratch import materialize, shared_folder
+from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table
 
 USER_VECTORS = Table(
     "user_vectors",
-    "user_name string, vector array<float>, version bigint",
+    "user_name string, vector array<float>, circle bigint, version bigint",
     fold=partial(latest_per_key, key=["user_name"], version=["version"]),
 )
 POST_VECTORS = Table(
     "post_vectors",
-    "url string, vector array<float>, topic int, pull double, version bigint",
+    "url string, vector array<float>, circle bigint, version bigint",
     fold=partial(latest_per_key, key=["url"], version=["version"]),
 )
-TOPICS = Table("topics", "topic int, direction array<double>")
-
-# The topic directions are broadcast, so their number is bounded. They are fitted to a sample of posts.
-MAX_TOPICS = 1024
-_SAMPLED_POSTS_PER_TOPIC = 100
 
 # A topic that holds every post and scores zero. It fills up the lists of users with too few others.
-_ANY_TOPIC = -1
+_ANY_TOPIC = 0
 
-# Vectors that one task condenses at a time when a user or post is solved for.
+# Vectors that are condensed at a time when a user or post is solved for.
 _VECTORS_PER_CHUNK = 2000
 
 
 @dataclass(frozen=True)
 class Training:
-    """ALS settings. ``confidence`` is how much more a comment counts than its absence."""
+    """Model settings. ``confidence`` is how much more a comment counts than its absence."""
 
     rank: int = 32
     confidence: float = 40.0
     regularization: float = 3.0
     iterations: int = 5
+    circle_iterations: int = 3
     seed: int = 1
 
 
 class FactorModel:
-    """The vectors and topics in a store."""
+    """The user and post vectors in a store."""
 
     def __init__(self, store: Store):
         self.store = store
+        self.is_trained = "training" in store.notes
+        self.training = Training(**store.notes.get("training", {}))
 
     @classmethod
     def train(cls, members: DataFrame, store: Store, training: Training = Training()) -> "FactorModel":
@@ -73,10 +68,9 @@ class FactorModel:
         spark = store.spark
         if members.isEmpty():
             return cls(store)
-        users, posts = side_by_side(spark, [partial(_numbered, members, name) for name in ("user_name", "url")])
-        pairs = members.join(users.toDF("user_name", "user_no"), "user_name").join(posts.toDF("url", "post_no"), "url")
-        shared_folder(spark)
-        blocks = spark.sparkContext.defaultParallelism
+        sides = [("user_name", "user_no"), ("url", "post_no")]
+        users, posts = side_by_side(spark, [partial(_numbered, members, *side) for side in sides])
+        links = materialize(members.join(users, "user_name").join(posts, "url").select("user_no", "post_no"))
         als = ALS(
             rank=training.rank,
             alpha=training.confidence,
@@ -86,72 +80,68 @@ class FactorModel:
             implicitPrefs=True,
             userCol="user_no",
             itemCol="post_no",
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        ).fit(pairs.selectExpr("user_no", "post_no", "1F AS rating"))
-        user_vectors = als.userFactors.join(users, "id").selectExpr("user_name", "features AS vector", "0 AS version")
-        post_vectors = materialize(als.itemFactors.join(posts, "id").selectExpr("url", "features AS vector", "0 AS version"))
-
-        model = cls(store)
-        model.clusters = _fit_topics(post_vectors, training.seed)
-        centers = pd.DataFrame({"direction": [center.tolist() for center in model.clusters.clusterCenters()]})
-        topics = spark.createDataFrame(centers.reset_index(), TOPICS.schema).withColumn("direction", unit("direction"))
-        clusters_path = store.new_folder("clusters")
-        with store.transaction(training=asdict(training), clusters=clusters_path):
-            store.replace(TOPICS, topics)
-            writers = [
-                partial(model.clusters.save, clusters_path),
-                partial(store.replace, USER_VECTORS, user_vectors),
-                partial(store.replace, POST_VECTORS, model.with_topics(post_vectors)),
-            ]
-            side_by_side(spark, writers)
-        return model
-
-    @property
-    def is_trained(self) -> bool:
-        return "training" in self.store.notes
+        ).setNumBlocks(spark.sparkContext.defaultParallelism)
+        ratings = links.withColumn("rating", F.lit(1.0))
+        fitted, (user_circles, post_circles) = side_by_side(
+            spark, [partial(als.fit, ratings), partial(_circles, links, training.circle_iterations)]
+        )
 
-    @cached_property
-    def clusters(self) -> KMeansModel:
-        return KMeansModel.load(self.store.notes["clusters"])
+        def save(table: Table, factors: DataFrame, circles: DataFrame, names: DataFrame, number: str) -> None:
+            rows = factors.toDF(number, "vector").join(circles, number).join(names, number)
+            store.replace(table, rows.withColumn("version", F.lit(0)))
 
-    def with_topics(self, post_vectors: DataFrame) -> DataFrame:
-        """Add each post's nearest ``topic`` and its ``pull`` along that topic's direction."""
-        assigned = self.clusters.transform(_directions(post_vectors)).join(F.broadcast(self.store.read(TOPICS)), "topic")
-        return assigned.select(*post_vectors.columns, "topic", F.greatest(dot("vector", "direction"), F.lit(0.0)).alias("pull"))
+        writers = [
+            partial(save, USER_VECTORS, fitted.userFactors, user_circles, users, "user_no"),
+            partial(save, POST_VECTORS, fitted.itemFactors, post_circles, posts, "post_no"),
+        ]
+        with store.transaction(training=asdict(training)):
+            side_by_side(spark, writers)
+        return cls(store)
+
+    def topics(self) -> tuple[DataFrame, DataFrame]:
+        """Each ``topic`` with its mean ``direction``, and each ``url`` with its ``topic`` and ``pull``."""
+        strongest_axis = F.array_position("vector", F.array_max("vector"))
+        posts = self.store.read(POST_VECTORS).withColumn("topic", F.xxhash64("circle", strongest_axis))
+        total = F.array(*[F.expr(f"sum(vector[{axis}])") for axis in range(self.training.rank)])
+        totals = posts.groupBy("topic").agg(total.alias("total"))
+        directions = materialize(totals.select("topic", unit("total").alias("direction")))
+        pulls = posts.join(directions, "topic").select("url", "topic", _projection().alias("pull"))
+        return directions, materialize(pulls)
 
     def recommend(self, members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
-        """The ``k`` best unseen posts of each user in ``members``, from the topics they are active in."""
-        posts = self.store.read(POST_VECTORS).selectExpr("url", f"stack(2, topic, pull, {_ANY_TOPIC}, pull) AS (topic, pull)")
-        affinity = F.greatest(dot("vector", "direction"), F.lit(0.0)).alias("affinity")
+        """The ``k`` best unseen posts of each user in ``members``.
+
+        A user's affinity to a topic also grows with the square root of their posts in it.
+        """
+        directions, pulls = self.topics()
+        posts = pulls.withColumn("topic", F.explode(F.array("topic", F.lit(_ANY_TOPIC))))
         visited = (
             members.join(posts, "url")
             .groupBy("user_name", "topic")
             .agg(F.count("*").alias("seen"))
             .join(self.store.read(USER_VECTORS), "user_name", "left")
-            .join(F.broadcast(self.store.read(TOPICS)), "topic", "left")
-            .select("user_name", "topic", "seen", affinity)
+            .join(directions, "topic", "left")
+            .select("user_name", "topic", "seen", (_projection() * F.sqrt("seen")).alias("affinity"))
         )
-        ranked = number_rows(posts, ["topic"], ["pull desc", "url"], "place", start=1)
-        scores = list_heads(visited, ranked, k, ["topic"]).groupBy("url", "user_name").agg(F.expr("max(affinity * pull) AS score"))
+        candidates = list_heads(visited, F.col("seen") + k, posts, ["topic"], ["pull desc", "url"])
+        scores = candidates.groupBy("url", "user_name").agg(F.expr("max(affinity * pull) AS score"))
         best = top_per_group(unseen(scores, members), ["user_name"], ["score desc", "url"], k)
         return best.select("user_name", "rank", "url", "score")
 
     def gram_matrix(self, table: Table) -> np.ndarray:
         """The sum of the outer products of a table's vectors; it has ``rank`` rows."""
-        rank = self.store.notes["training"]["rank"]
+        rank = self.training.rank
         entries = self.store.read(table).select(F.posexplode("vector").alias("axis", "x"), "vector")
         sums = entries.groupBy("axis").agg(*[F.expr(f"sum(double(x) * vector[{axis}])") for axis in range(rank)])
         return np.array([row[1:] for row in sums.orderBy("axis").take(rank)])
 
     def solve(self, met: DataFrame, key: str, gram: np.ndarray) -> DataFrame:
-        """One ALS half-step: each ``key``'s new vector, from the ``vector`` of everything it ``met``.
+        """One training half-step: each ``key``'s new vector and circle, from those of everything it ``met``.
 
         A hot key's vectors are split into chunks, and a QR decomposition condenses each chunk to a
         square matrix with the same normal equations. A trailing 1 carries the sum and the count along.
         """
-        training = Training(**self.store.notes["training"])
-        rank, confidence, regularization = training.rank, training.confidence, training.regularization
+        rank, confidence, regularization = self.training.rank, self.training.confidence, self.training.regularization
 
         def condensed(flat: np.ndarray) -> np.ndarray:
             rows = flat.reshape(-1, rank + 1)
@@ -167,29 +157,45 @@ class FactorModel:
         solve = F.pandas_udf(lambda stacks: stacks.map(solved), "array<float>")
 
         chunk = F.pmod(F.xxhash64("url", "user_name"), F.ceil(F.col("count") / _VECTORS_PER_CHUNK))
-        extended = F.array_append(F.col("vector").cast("array<double>"), 1.0)
-        chunks = lookup_join(met, met.groupBy(key).count(), key).groupBy(key, chunk).agg(F.flatten(F.collect_list(extended)).alias("flat"))
-        stacks = chunks.select(key, condense("flat").alias("flat")).groupBy(key).agg(F.flatten(F.collect_list("flat")).alias("flat"))
-        return stacks.select(key, solve("flat").alias("vector"))
+        stacked = F.flatten(F.collect_list("flat")).alias("flat")
+        vectors = (
+            lookup_join(met, met.groupBy(key).count(), key)
+            .withColumn("flat", F.array_append(F.col("vector").cast("array<double>"), 1.0))
+            .groupBy(key, chunk)
+            .agg(stacked)
+            .select(key, condense("flat").alias("flat"))
+            .groupBy(key)
+            .agg(stacked)
+            .select(key, solve("flat").alias("vector"))
+        )
+        return vectors.join(_commonest_circle(met, key), key)
+
+
+def _projection() -> Column:
+    return F.greatest(dot("vector", "direction"), F.lit(0.0))
+
 
+def _numbered(members: DataFrame, name: str, number: str) -> DataFrame:
+    """ALS needs 32-bit numbers, so these are gapless."""
+    numbered = number_rows(members.select(name).distinct(), [], [name], number)
+    return materialize(numbered.withColumn(number, F.col(number).cast("int")))
 
-def list_heads(readers: DataFrame, ranked: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Give each reader the first ``seen + k`` places of a ranked list; its ``k`` best unseen are among them."""
-    places = readers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("seen") + k)))
-    return lookup_join(places, ranked, ["place", *by])
 
+def _circles(links: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
+    """Every user starts a circle of their own. Posts and users then take turns joining the commonest around."""
 
-def _numbered(members: DataFrame, name: str) -> DataFrame:
-    """ALS needs 32-bit ids, so these are gapless."""
-    return materialize(number_rows(members.select(name).distinct(), [], [name], "id").selectExpr(name, "int(id) AS id"))
+    def of_posts(users: DataFrame) -> DataFrame:
+        return _commonest_circle(lookup_join(links, users, "user_no"), "post_no")
 
+    def of_users(posts: DataFrame) -> DataFrame:
+        return _commonest_circle(lookup_join(links, posts, "post_no"), "user_no")
 
-def _directions(vectors: DataFrame) -> DataFrame:
-    return vectors.withColumn("features", array_to_vector(unit("vector")))
+    posts = _commonest_circle(links.withColumn("circle", F.xxhash64("user_no")), "post_no")
+    for _ in range(iterations - 1):
+        posts = of_posts(of_users(posts))
+    posts = materialize(posts)
+    return of_users(posts), posts
 
 
-def _fit_topics(post_vectors: DataFrame, seed: int) -> KMeansModel:
-    posts = post_vectors.count()
-    topics = min(2 * math.isqrt(posts), MAX_TOPICS)
-    sample = post_vectors.sample(min(1.0, topics * _SAMPLED_POSTS_PER_TOPIC / posts), seed)
-    return KMeans(k=topics, seed=seed, initMode="random", maxIter=8, predictionCol="topic").fit(_directions(sample))
+def _commonest_circle(met: DataFrame, key: str) -> DataFrame:
+    return first_per_key(met.groupBy(key, "circle").count(), [key], ["count desc", "circle"]).drop("count")

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadkin.learning.factors import list_heads
 from threadkin.operators.graph import PAGE_SIZE
-from threadkin.operators.ranking import latest_per_key, number_rows, top_per_group
+from threadkin.operators.ranking import latest_per_key, list_heads, top_per_group
 from threadkin.operators.recommend import unseen
 
 
@@ -18,9 +17,10 @@ def held_out_posts(history: DataFrame, members: DataFrame, min_posts: int = 5) -
 
 def popular_posts(members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """The baseline to beat: each user's ``k`` unseen posts with the most users."""
-    ranked = number_rows(members.groupBy("url").count(), [], ["count desc", "url"], "place", start=1)
     readers = members.groupBy("user_name").agg(F.count("*").alias("seen"))
-    best = top_per_group(unseen(list_heads(readers, ranked, k), members), ["user_name"], ["place"], k)
+    order = ["count desc", "url"]
+    candidates = list_heads(readers, F.col("seen") + k, members.groupBy("url").count(), [], order)
+    best = top_per_group(unseen(candidates, members), ["user_name"], order, k)
     return best.select("user_name", "rank", "url")
 
 

@@ -29,7 +29,9 @@ FEATURES = {f"log_{name}": name for name in _TOGETHER} | {
     "log_lighter_recent_posts": "least(recent_posts1, recent_posts2)",
 }
 
-PREDICTIONS = Table("predictions", "user1 string, user2 string, past_weight bigint, met_again boolean, probability double")
+PREDICTIONS = Table(
+    "predictions", "user1 string, user2 string, past_weight bigint, met_again boolean, probability double"
+)
 
 
 def predict_links(monthly_members: DataFrame, store: Store) -> DataFrame:
@@ -38,7 +40,9 @@ def predict_links(monthly_members: DataFrame, store: Store) -> DataFrame:
     The model learns from the step one month earlier, so the newest month has no say in any probability.
     It is saved under ``store``, whose notes get its path and the area under the ROC curve.
     """
-    newest = [row.year_month for row in monthly_members.select("year_month").distinct().orderBy(F.desc("year_month")).take(3)]
+    newest = [
+        row.year_month for row in monthly_members.select("year_month").distinct().orderBy(F.desc("year_month")).take(3)
+    ]
     test_month, label_month, feature_month = [*newest, "", "", ""][:3]
 
     model, pairs = side_by_side(
@@ -82,7 +86,9 @@ def examples(monthly_members: DataFrame, through_month: str, next_month: str) ->
     met = co_comment_edges(monthly_members.where(month == next_month))
     # Half-octave steps leave few distinct examples, so training needs only their counts.
     features = {name: F.expr(f"floor(2 * log2(1 + {count})) / 2") for name, count in FEATURES.items()}
-    return pairs.join(met, ["user1", "user2"], "left").withColumns(features | {"met_again": F.col("weight").isNotNull()})
+    return pairs.join(met, ["user1", "user2"], "left").withColumns(
+        features | {"met_again": F.col("weight").isNotNull()}
+    )
 
 
 def train(labeled: DataFrame) -> PipelineModel:

@@ -36,7 +36,9 @@ def segment_users(comments: DataFrame, store: Store, segments: int = 20, seed: i
         .groupBy("user_name", "segment")
         .agg(F.expr("sum(share * (share - 2 * mean_share)) AS own_terms"))
     )
-    return terms.join(lengths, "segment").selectExpr("user_name", "segment", "greatest(mean_length + own_terms, 0D) AS distance")
+    return terms.join(lengths, "segment").selectExpr(
+        "user_name", "segment", "greatest(mean_length + own_terms, 0D) AS distance"
+    )
 
 
 def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
@@ -46,12 +48,16 @@ def _cluster(shares: DataFrame, segments: int, seed: int) -> DataFrame:
         return shares.selectExpr("user_name", "0L AS segment")
     entries = F.sort_array(F.collect_list(F.struct("axis", "share"))).alias("entries")
     listed = shares.join(forums, "subreddit_id").groupBy("user_name").agg(entries)
-    profiles = materialize(listed.select("user_name", _sparse_vector(dimensions, "entries.axis", "entries.share").alias("features")))
+    profiles = materialize(
+        listed.select("user_name", _sparse_vector(dimensions, "entries.axis", "entries.share").alias("features"))
+    )
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-6).fit(profiles)
     return model.transform(profiles).selectExpr("user_name", "bigint(prediction) AS segment")
 
 
 def _sparse_vector(size: int, indices: str, values: str) -> Column:
     """An MLlib sparse vector. Spark has no function for this, but can read one from JSON."""
-    parts = F.expr(f"named_struct('vector', named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values}))")
+    parts = F.expr(
+        f"named_struct('vector', named_struct('type', 0, 'size', {size}, 'indices', {indices}, 'values', {values}))"
+    )
     return F.from_json(F.to_json(parts), StructType().add("vector", VectorUDT()))["vector"]

@@ -36,7 +36,9 @@ class EgoGraphs:
         """``center``, ``user_name``, ``hop`` (0 to 2) and ``node_idx``, the order of first meeting."""
         first_met = first_per_key(self._origins.union(self.steps), ["center", "user_name"], ["source"])
         hop = F.least(F.col("source") + 1, F.lit(2)).alias("hop")
-        return number_rows(first_met, ["center"], _WALK_ORDER, "node_idx").select("center", "user_name", hop, "node_idx")
+        return number_rows(first_met, ["center"], _WALK_ORDER, "node_idx").select(
+            "center", "user_name", hop, "node_idx"
+        )
 
     def links(self) -> DataFrame:
         """Each walked edge once, in the direction first walked, with node numbers as its ends."""

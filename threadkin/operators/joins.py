@@ -64,7 +64,9 @@ def _hot_grids(left: DataFrame, right: DataFrame | None, tile_rows: int) -> Data
     if right is None:
         both = left.selectExpr("key_hash", "1 AS on_left", "1 AS on_right")
     else:
-        both = left.selectExpr("key_hash", "1 AS on_left", "0 AS on_right").union(right.selectExpr("key_hash", "0", "1"))
+        both = left.selectExpr("key_hash", "1 AS on_left", "0 AS on_right").union(
+            right.selectExpr("key_hash", "0", "1")
+        )
     sizes = both.groupBy("key_hash").agg(
         (F.sum("on_left") / tile_rows).alias("height"), (F.sum("on_right") / tile_rows).alias("width")
     )

@@ -41,7 +41,9 @@ def most_similar_neighbors(members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     Unlike the weight, this does not favor bots and other accounts that are everywhere.
     """
     around = _Neighborhoods(materialize(with_post_counts(members)), ["posts"])
-    best = around.best(None, k, F.expr("weight / (posts + neighbor_posts - weight)"), ["neighbor_posts", "neighbor desc"])
+    best = around.best(
+        None, k, F.expr("weight / (posts + neighbor_posts - weight)"), ["neighbor_posts", "neighbor desc"]
+    )
     return best.select("user_name", "rank", "neighbor", "weight", F.col("score").alias("jaccard"))
 
 
@@ -172,7 +174,9 @@ class _Neighborhoods:
         """For each number of shared crowds, the first ``k`` others; one more is kept for the user themself."""
         asking = self.crowd_goers if users is None else self.crowd_goers.join(users, "user_name", "left_semi")
         names = {"user_name": "neighbor"} | {trait: f"neighbor_{trait}" for trait in self.traits}
-        representatives = materialize(top_per_group(self.crowd_goers.withColumnsRenamed(names), ["crowds"], order, k + 1))
+        representatives = materialize(
+            top_per_group(self.crowd_goers.withColumnsRenamed(names), ["crowds"], order, k + 1)
+        )
         met = self.meetings(asking.select("crowds").distinct(), representatives)
         offered = met.select("a.crowds", *names.values(), F.col("crowd_weight").alias("weight"))
         per_mask = top_per_group(offered, ["crowds", "weight"], order, k + 1).drop("rank")

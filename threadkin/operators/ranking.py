@@ -65,3 +65,15 @@ def running_totals(rows: DataFrame, by: Sequence[str], order: Sequence[str], **a
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Number all rows of each group without gaps, however large the group is."""
     return running_totals(rows, by, order, **{name: F.lit(1)}).withColumn(name, F.col(name) + (start - 1))
+
+
+def list_heads(
+    readers: DataFrame, length: Column, entries: DataFrame, by: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """Join each reader to only the first ``length`` entries of its group, where ``length`` is at least 1.
+
+    The join is on the place in the list, so many readers of one long list never meet the rest of it.
+    """
+    places = readers.withColumn("_place", F.explode(F.sequence(F.lit(1), length)))
+    numbered = number_rows(entries, by, order, "_place", start=1)
+    return places.join(numbered, ["_place", *by]).drop("_place")

@@ -15,7 +15,7 @@ from threadkin.functions.json_text import compact_json
 from threadkin.operators.activity import past_month, timed
 from threadkin.operators.graph import PAGE_SIZE
 from threadkin.operators.joins import lookup_join, tiled_join
-from threadkin.operators.ranking import first_per_key, latest_per_key, number_rows, top_per_group
+from threadkin.operators.ranking import first_per_key, latest_per_key, list_heads, top_per_group
 from threadkin.operators.sampling import draw_from_pool
 from threadkin.storage.scratch import materialize
 
@@ -122,7 +122,11 @@ def page_documents(pages: DataFrame, picks: DataFrame, key: str) -> DataFrame:
 
 def recent_unseen(neighbors: DataFrame, activity: DataFrame, members: DataFrame, as_of: datetime) -> DataFrame:
     """Every unseen post that one of the (stored) neighbors commented on in the month up to ``as_of``."""
-    theirs = past_month(activity, as_of).withColumnRenamed("user_name", "neighbor").join(neighbors, "neighbor", "left_semi")
+    theirs = (
+        past_month(activity, as_of)
+        .withColumnRenamed("user_name", "neighbor")
+        .join(neighbors, "neighbor", "left_semi")
+    )
     visits = materialize(theirs.groupBy("neighbor", "url").agg(F.max("created_utc").alias("last_created_utc")))
     candidates = tiled_join(neighbors, visits, "neighbor").withColumnRenamed("neighbor", "other_user")
     return unseen(candidates, members).select("user_name", "other_user", "url", "rank", "last_created_utc")
@@ -142,9 +146,9 @@ def weighted_posts(neighbors: DataFrame, members: DataFrame, k: int = PAGE_SIZE)
     busiest = marked.where("busiest").select("user_name", "neighbor", "weight")
 
     from_others = tiled_join(marked.where("NOT busiest"), theirs, "neighbor").select("url", "user_name", "weight")
-    numbered = number_rows(theirs.join(busiest, "neighbor", "left_semi"), ["neighbor"], ["url"], "position", start=1)
-    leading = busiest.withColumn("position", F.explode(F.sequence(F.lit(1), F.col("weight") + k)))
-    from_busiest = leading.join(numbered, ["neighbor", "position"]).select("url", "user_name", F.lit(0))
+    needed = theirs.join(busiest.select("neighbor").distinct(), "neighbor", "left_semi")
+    leading = list_heads(busiest, F.col("weight") + k, needed, ["neighbor"], ["url"])
+    from_busiest = leading.select("url", "user_name", F.lit(0))
     candidates = (
         from_others.union(from_busiest)
         .groupBy("url", "user_name")

@@ -162,8 +162,12 @@ class BatchLayer:
         """For these users: their posts, everybody on those posts, and their edges, as one keyed list."""
         asked = key_filter(users, "user_name")
         own = materialize(self.read(MEMBERS, asked))
-        user_posts = own.selectExpr("'user_posts' AS kind", "user_name AS lookup_key", "url AS item", "comments AS amount")
-        post_users = self.read(MEMBERS, key_filter(own, "url")).selectExpr("'post_users'", "url", "user_name", "comments")
+        user_posts = own.selectExpr(
+            "'user_posts' AS kind", "user_name AS lookup_key", "url AS item", "comments AS amount"
+        )
+        post_users = self.read(MEMBERS, key_filter(own, "url")).selectExpr(
+            "'post_users'", "url", "user_name", "comments"
+        )
         user_edges = self.read(GRAPH, asked).selectExpr("'user_edges'", "user_name", "neighbor", "weight")
         return user_posts.union(post_users).union(user_edges)
 
@@ -195,7 +199,9 @@ class BatchLayer:
         on_posts = key_filter(activity, "url")
         increments = {MEMBERS: change()} if MEMBERS in self.store else {}
         if GRAPH in self.store:
-            edges = materialize(shared_post_changes(materialize(comment_roster(self.read(MEMBERS, on_posts), change()))))
+            edges = materialize(
+                shared_post_changes(materialize(comment_roster(self.read(MEMBERS, on_posts), change())))
+            )
             increments[GRAPH] = graph.both_directions(edges)
             increments[EDGE_CHANGES] = self._old_and_new_weights(edges).withColumn("load", F.lit(load))
         if MONTHLY_GRAPH in self.store:
@@ -217,7 +223,9 @@ class BatchLayer:
         return self.store.read(EDGE_CHANGES).where(F.col("load") == load).drop("load")
 
 
-def build_from_archive(spark: SparkSession, archive: str, pool: str, output: str, random_posts: bool = False) -> BatchLayer:
+def build_from_archive(
+    spark: SparkSession, archive: str, pool: str, output: str, random_posts: bool = False
+) -> BatchLayer:
     """Rebuild all batch tables from raw monthly files, keeping rejected lines in a quarantine table.
 
     With ``random_posts``, comments get a post drawn from the pool instead of the one they name.

@@ -23,7 +23,9 @@ ANSWERS = Table(
     "recommendations",
     "request_id bigint, rank bigint, user_name string, other_user string, url string, title string, is_fallback boolean",
 )
-FALLBACKS = Table("fallbacks", "request_id bigint, draw bigint, other_user string, url string, title string, body string")
+FALLBACKS = Table(
+    "fallbacks", "request_id bigint, draw bigint, other_user string, url string, title string, body string"
+)
 USER_PICKS = Table(
     "user_recommendations",
     "user_name string, rank bigint, other_user string, url string, title string, body string",
@@ -33,7 +35,9 @@ USER_PICKS = Table(
 
 def single_request(spark: SparkSession, user_name: str | None) -> DataFrame:
     """A table of requests with one row."""
-    return spark.range(1, numPartitions=1).select(F.col("id").alias("request_id"), F.lit(user_name).cast("string").alias("user_name"))
+    return spark.range(1, numPartitions=1).select(
+        F.col("id").alias("request_id"), F.lit(user_name).cast("string").alias("user_name")
+    )
 
 
 def merged_adjacency(live: LiveLayer, only: Transform | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadkin.concurrency import side_by_side
+from threadkin.functions.times import epoch_seconds
 from threadkin.sources import schemas
 from threadkin.sources.archive import accepted, decode_lines, rejected
 from threadkin.sources.lines import read_numbered_lines
@@ -13,7 +14,8 @@ from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table
 
 _LINE_COLUMNS = "line_id bigint, source_file string, year_month string"
-_COMMENT_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schemas.COMMENT)
+_COMMENT_TYPES = {field.name: field.dataType.simpleString() for field in schemas.COMMENT} | {"created_utc": "bigint"}
+_COMMENT_COLUMNS = ", ".join(f"{name} {sql_type}" for name, sql_type in _COMMENT_TYPES.items())
 _VERSIONED = ("author", "body", "score", "edited", "retrieved_on")
 
 COMMENTS = Table("comments", f"{_COMMENT_COLUMNS}, {_LINE_COLUMNS}", by_month=True)
@@ -23,9 +25,10 @@ REJECTED_LINES = Table("quarantine", f"{_LINE_COLUMNS}, reason string, raw_line
 def ingest_archive(spark: SparkSession, archive: str, output: str) -> Store:
     """Decode every raw line once, into ``COMMENTS`` by month or into ``REJECTED_LINES``."""
     decoded = materialize(decode_lines(read_numbered_lines(spark, archive)))
+    comments = accepted(decoded).withColumn("created_utc", epoch_seconds("created_utc"))
+    outputs = {COMMENTS: comments, REJECTED_LINES: rejected(decoded)}
     store = Store(spark, output)
     with store.transaction():
-        outputs = {COMMENTS: accepted(decoded), REJECTED_LINES: rejected(decoded)}
         side_by_side(spark, [partial(store.replace, table, rows) for table, rows in outputs.items()])
     return store
 
@@ -66,4 +69,6 @@ def upsert_versions(store: Store, comments: DataFrame) -> None:
     new = materialize(distinct.join(store.read(CRAWLS), version, "left_anti"))
     summaries = _combine_versions(new.withColumns({"versions": F.lit(1), "first_retrieved_on": F.col("retrieved_on")}))
     with store.transaction():
-        side_by_side(store.spark, [partial(store.append, CRAWLS, new), partial(store.append, CURRENT_COMMENTS, summaries)])
+        side_by_side(
+            store.spark, [partial(store.append, CRAWLS, new), partial(store.append, CURRENT_COMMENTS, summaries)]
+        )

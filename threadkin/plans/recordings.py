@@ -37,7 +37,9 @@ def record_feed(feed: DataFrame, output: str, quarantine: str) -> None:
 def describe_recording(spark: SparkSession, location: str) -> DataFrame:
     """Per line of a recording: its second, the ids of its messages in order and the size of their bodies."""
     messages = F.from_json("raw_line", "array<struct<id: string, created_utc: string, body: string>>")
-    body_bytes = F.aggregate("messages.body", F.lit(0).cast("bigint"), lambda n, body: n + F.zeroifnull(F.octet_length(body)))
+    body_bytes = F.aggregate(
+        "messages.body", F.lit(0).cast("bigint"), lambda n, body: n + F.zeroifnull(F.octet_length(body))
+    )
     return (
         read_lines(spark, location)
         .select(messages.alias("messages"))

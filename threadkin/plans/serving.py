@@ -48,7 +48,9 @@ def export_batch_layer(layer: BatchLayer, wide: Destination, cache: Destination)
     }
     wide.upsert({table: rows.select(*StructType.fromDDL(table.columns).names) for table, rows in sources.items()})
 
-    best = layer.read(batch.STRONGEST).select(F.concat(F.lit("neighbor:"), "user_name"), weighted_name("weight", "neighbor"))
+    best = layer.read(batch.STRONGEST).select(
+        F.concat(F.lit("neighbor:"), "user_name"), weighted_name("weight", "neighbor")
+    )
     lists = _pages(layer.read(batch.USER_LISTS), "posts", "user_name", "url").union(
         _pages(layer.read(batch.POST_LISTS), "users", "url", "user_name")
     )
@@ -85,5 +87,7 @@ def load_report(wide: Folder, cache: Folder) -> DataFrame:
 
 
 def _pages(entries: DataFrame, prefix: str, owner: str, item: str) -> DataFrame:
-    pages = as_arrays(entries.withColumn("page", F.expr(f"position DIV {PAGE_ENTRIES}")), [owner, "page"], item, "items")
+    pages = as_arrays(
+        entries.withColumn("page", F.expr(f"position DIV {PAGE_ENTRIES}")), [owner, "page"], item, "items"
+    )
     return pages.select(F.concat_ws(":", F.lit(prefix), "page", owner).alias("key"), F.to_json("items").alias("value"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadkin.functions.names import is_user
-from threadkin.functions.times import epoch_millis, epoch_seconds
+from threadkin.functions.times import epoch_millis
 from threadkin.operators import reports, sampling
 from threadkin.operators.activity import forum_comments
 from threadkin.plans import ingest, recordings
@@ -21,7 +21,7 @@ def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     ledger = ingest.line_ledger(ingest.ingest_archive(spark, site.location("archive_lines"), site.output("ingest")))
     fields = ("id", "author", "created_utc", "subreddit", "link_id", "body", "score", "ups", "controversiality")
-    return ledger.withColumn("created_utc", epoch_seconds("created_utc")).select("line_id", "year_month", "status", *fields)
+    return ledger.select("line_id", "year_month", "status", *fields)
 
 
 ARCHIVE_INGEST_SQL = with_terms("""

@@ -36,7 +36,11 @@ def factor_recommendations(spark: SparkSession, data_dir: str, output: str | Non
             lambda: holdout.hits(holdout.popular_posts(training), held_out),
         ],
     )
-    report = {"held_out": held_out.count(), "hits": holdout.hits(recommendations, held_out), "popular_hits": popular_hits}
+    report = {
+        "held_out": held_out.count(),
+        "hits": holdout.hits(recommendations, held_out),
+        "popular_hits": popular_hits,
+    }
     with store.transaction(**report):
         _log.info("factor model saved at %s: %s", store.root, report)
     return recommendations
@@ -65,7 +69,9 @@ def link_prediction(spark: SparkSession, data_dir: str, output: str | None = Non
     site = Site(spark, data_dir)
     store = Store(spark, output or site.output("links"))
     predictions = links.predict_links(materialize(site.members_by("year_month")), store)
-    _log.info("link model saved at %s: area under the ROC curve %s", store.notes["model"], store.notes["area_under_roc"])
+    _log.info(
+        "link model saved at %s: area under the ROC curve %s", store.notes["model"], store.notes["area_under_roc"]
+    )
     return predictions
 
 
@@ -80,10 +86,14 @@ def new_post_matching(spark: SparkSession, data_dir: str, output: str | None = N
     site = Site(spark, data_dir)
     store = Store(spark, output or site.output("interests"))
     titles.learn_interests(site.history, store, site.requests)
-    return titles.match_titles(store, latest_titles(site.live).join(site.history.select("url").distinct(), "url", "left_anti"))
+    return titles.match_titles(
+        store, latest_titles(site.live).join(site.history.select("url").distinct(), "url", "left_anti")
+    )
 
 
 def user_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a unit vector of 32 numbers per connected user, close to those of their co-commenters."""
     site = Site(spark, data_dir)
-    return Store(spark, output or site.output("embeddings")).save(embeddings.EMBEDDINGS, embeddings.embed_users(site.members))
+    return Store(spark, output or site.output("embeddings")).save(
+        embeddings.EMBEDDINGS, embeddings.embed_users(site.members)
+    )

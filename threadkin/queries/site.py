@@ -92,7 +92,9 @@ class Site:
 
     def batch_layer(self, tables: Sequence[Table], activity: DataFrame | None = None) -> BatchLayer:
         """Build these batch tables, from the whole archive unless ``activity`` is given."""
-        return BatchLayer(self.spark, self.output("batch")).build(self.history if activity is None else activity, tables)
+        return BatchLayer(self.spark, self.output("batch")).build(
+            self.history if activity is None else activity, tables
+        )
 
     def both_layers(self, tables: Sequence[Table], weighting: str | None) -> LiveLayer:
         """Build a batch layer, and on it a live layer that takes the whole feed as one micro-batch."""
@@ -104,7 +106,9 @@ class Site:
         """The feed with only the columns that every streaming job needs, and these ``details``."""
         return self.feed.select(*[name for name in self.feed.columns if name in (*_FEED_ESSENTIALS, *details)])
 
-    def streamed(self, step: Step, order: str, details: Sequence[str] = (), through: Transform | None = None) -> StreamJob:
+    def streamed(
+        self, step: Step, order: str, details: Sequence[str] = (), through: Transform | None = None
+    ) -> StreamJob:
         """Replay the whole feed by ``order`` into a job of one step, optionally ``through`` a stream operator."""
         replay = Replay(self.narrow_feed(details))
         job = StreamJob(self.spark, self.output("stream"), [step])

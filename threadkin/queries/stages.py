@@ -133,7 +133,9 @@ STREAM_COMMENTS_SQL = with_terms(f"""
 def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live comment under its post's current title."""
     live = Site(spark, data_dir).live
-    return recommend.attach_titles(live, recommend.latest_titles(live)).select("arrival_no", "user_name", "url", "title")
+    return recommend.attach_titles(live, recommend.latest_titles(live)).select(
+        "arrival_no", "user_name", "url", "title"
+    )
 
 
 ATTACH_TITLES_SQL = with_terms("""
@@ -160,7 +162,9 @@ def exclude_seen_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.unseen(_offered(site), site.all_members)
 
 
-EXCLUDE_SEEN_POSTS_SQL = with_terms(f"{_OFFERED} ANTI JOIN merged_members m ON m.url = o.url AND m.author = n.user_name")
+EXCLUDE_SEEN_POSTS_SQL = with_terms(
+    f"{_OFFERED} ANTI JOIN merged_members m ON m.url = o.url AND m.author = n.user_name"
+)
 
 
 def route_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,9 @@ def _live_graph_of_topic(site: Site, weighting: str) -> DataFrame:
     batch, output, replay = site.batch_layer([MEMBERS]), site.output("live"), Replay(site.topic)
     for part in spans(site.topic, "arrived_at"):
         replay.deliver(part)
-        start_live_graph(site.spark, replay.inbox, batch.store.root, output, weighting, interval=None).awaitTermination()
+        start_live_graph(
+            site.spark, replay.inbox, batch.store.root, output, weighting, interval=None
+        ).awaitTermination()
     return LiveLayer(batch, output).read(edges.GRAPH).withColumnRenamed("weight", "live_weight")
 
 

@@ -129,7 +129,12 @@ STREAM_TRENDING_POSTS_SQL = with_terms("""
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's live comments into visits separated by more than a minute of silence."""
-    return Site(spark, data_dir).streamed(sessions.update_sessions, "arrival_no").read(sessions.SESSIONS).drop("version")
+    return (
+        Site(spark, data_dir)
+        .streamed(sessions.update_sessions, "arrival_no")
+        .read(sessions.SESSIONS)
+        .drop("version")
+    )
 
 
 STREAM_USER_SESSIONS_SQL = with_terms("""

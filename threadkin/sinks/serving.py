@@ -65,7 +65,10 @@ class Folder:
 
     def upsert(self, tables: Mapping[ServingTable, DataFrame]) -> None:
         version = F.lit(self.store.version + 1)
-        writers = [partial(self.store.append, _stored(table), rows.withColumn("version", version)) for table, rows in tables.items()]
+        writers = [
+            partial(self.store.append, _stored(table), rows.withColumn("version", version))
+            for table, rows in tables.items()
+        ]
         with self.store.transaction():
             side_by_side(self.store.spark, writers)
 
@@ -74,4 +77,6 @@ class Folder:
 
 
 def _stored(table: ServingTable) -> Table:
-    return Table(table.name, f"{table.columns}, version bigint", fold=partial(latest_per_key, key=table.key, version=["version"]))
+    return Table(
+        table.name, f"{table.columns}, version bigint", fold=partial(latest_per_key, key=table.key, version=["version"])
+    )

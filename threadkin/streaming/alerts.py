@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadkin.operators.joins import key_filter, lookup_join
-from threadkin.operators.ranking import first_per_key, number_rows
+from threadkin.operators.joins import key_filter
+from threadkin.operators.ranking import first_per_key, list_heads
 from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Table
 from threadkin.streaming.job import MicroBatch
 
 VISITS = Table("visits", "url string, user_name string, arrival_no bigint")
-ALERTS = Table("alerts", "user_name string, other_user string, rank bigint, url string, title string, arrival_no bigint")
+ALERTS = Table(
+    "alerts", "user_name string, other_user string, rank bigint, url string, title string, arrival_no bigint"
+)
 
 _FOLLOWING = ["user_name", "other_user"]
 _SEEN_BEFORE = """
@@ -29,20 +31,22 @@ def alert_followers(history: DataFrame, neighbors: DataFrame, batch: MicroBatch)
     batch.append(VISITS, visits)
 
     # Who has each of the posts, and from which arrival on; null stands for before this micro-batch.
-    earlier = batch.on_posts(history).select("url", "user_name").union(batch.read(VISITS, batch.on_posts).drop("arrival_no"))
-    known = visits.selectExpr("url", "user_name", "arrival_no AS known_since").unionByName(earlier, allowMissingColumns=True)
+    earlier = (
+        batch.on_posts(history)
+        .select("url", "user_name")
+        .union(batch.read(VISITS, batch.on_posts).drop("arrival_no"))
+    )
+    known = visits.selectExpr("url", "user_name", "arrival_no AS known_since").unionByName(
+        earlier, allowMissingColumns=True
+    )
     known = checkpoint(known)
 
     theirs = visits.selectExpr("user_name AS other_user", "url", "title", "arrival_no")
     of_authors = key_filter(theirs, "other_user")
     following = of_authors(neighbors.selectExpr("user_name", "neighbor AS other_user", "rank"))
     waiting = following.join(batch.read(ALERTS, of_authors), _FOLLOWING, "left_anti")
-    places = F.sequence(F.lit(0), F.zeroifnull("count"))
-    probes = waiting.join(known.groupBy("user_name").count(), "user_name", "left").withColumn("place", F.explode(places))
+    readers = waiting.join(known.groupBy("user_name").count(), "user_name", "left")
+    candidates = list_heads(readers, F.zeroifnull("count") + 1, theirs, ["other_user"], ["arrival_no"])
 
-    news = (
-        lookup_join(probes, number_rows(theirs, ["other_user"], ["arrival_no"], "place"), ["other_user", "place"])
-        .alias("comment")
-        .join(known.alias("seen"), F.expr(_SEEN_BEFORE), "left_anti")
-    )
+    news = candidates.alias("comment").join(known.alias("seen"), F.expr(_SEEN_BEFORE), "left_anti")
     batch.append(ALERTS, first_per_key(news, _FOLLOWING, ["arrival_no"]))

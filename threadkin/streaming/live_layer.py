@@ -78,7 +78,12 @@ class LiveLayer(StreamJob):
         self.store.reload()
         unknown = F.lit(None).cast("bigint")
         as_archived = self.store.read(views.ACTIVITY).withColumns(
-            {"retrieved_on": F.col("slot"), "year_month": month_of_time("slot"), "score": unknown, "controversiality": unknown}
+            {
+                "retrieved_on": F.col("slot"),
+                "year_month": month_of_time("slot"),
+                "score": unknown,
+                "controversiality": unknown,
+            }
         )
         has_run = self.store.files.exists(self.checkpoint)
         handover = {

@@ -81,7 +81,9 @@ def rank_trending_posts(batch: MicroBatch, k: int = PAGE_SIZE) -> None:
     last_start = floor_to(time, SLOT_SECONDS)
     starts = F.sequence(last_start - (WINDOW_SECONDS - SLOT_SECONDS), last_start, F.lit(SLOT_SECONDS))
     comments = batch.comments.where(is_user("author") & F.col("url").isNotNull() & on_time)
-    visitors = checkpoint(comments.select(F.explode(starts), "url", "author").toDF(*WINDOW_VISITORS.schema.names).distinct())
+    visitors = checkpoint(
+        comments.select(F.explode(starts), "url", "author").toDF(*WINDOW_VISITORS.schema.names).distinct()
+    )
 
     known = batch.read(WINDOW_VISITORS, key_filter(visitors, "window_start"))
     batch.append(WINDOW_VISITORS, visitors.join(known, known.columns, "left_anti"))

@@ -32,7 +32,9 @@ class Replay:
         """Let the rows that meet a condition arrive."""
         self.feed.where(part).write.mode("append").parquet(self.inbox)
 
-    def run(self, job: StreamJob, order: str, stream: DataFrame | None = None, deliveries: int = DELIVERIES) -> StreamJob:
+    def run(
+        self, job: StreamJob, order: str, stream: DataFrame | None = None, deliveries: int = DELIVERIES
+    ) -> StreamJob:
         """Deliver the whole feed by ``order``, resuming the job from its checkpoint after each part.
 
         ``stream`` is what the job reads, if that is derived from the inbox and not the inbox itself.

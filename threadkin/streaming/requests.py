@@ -29,7 +29,9 @@ def comments_and_requests(feed: DataFrame, requests: DataFrame) -> DataFrame:
 def answer_requests(history: DataFrame, batch: MicroBatch, feed_has_ended: bool = False) -> None:
     """Answer the requests whose cutoff the comments have reached; all of them once the feed has ended."""
     live = batch.read(MEMBERS).unionByName(log_members(batch))
-    arriving = batch.rows.where(F.col("request_id").isNotNull()).select("request_id", "user_name", slot_of("requested_at"))
+    arriving = batch.rows.where(F.col("request_id").isNotNull()).select(
+        "request_id", "user_name", slot_of("requested_at")
+    )
     requests = batch.read(WAITING).union(arriving)
 
     newest = F.greatest(F.max(slot_of("arrived_at")), F.lit(batch.notes.get("feed_slot")).cast("bigint"))

@@ -50,7 +50,11 @@ def update_sessions(batch: MicroBatch, gap: int = GAP_SECONDS) -> None:
         .agg(F.count_distinct("id").alias("comments"), F.count_distinct("url").alias("posts"))
     )
     old = batch.read(SESSIONS, batch.on_users).selectExpr("user_name", "session_start AS old_start")
-    swallowed = old.withColumn("span", floor_to("old_start", gap)).join(spans, _SPAN).where("old_start != session_start")
+    swallowed = (
+        old.withColumn("span", floor_to("old_start", gap))
+        .join(spans, _SPAN)
+        .where("old_start != session_start")
+    )
     retired = swallowed.selectExpr("user_name", "old_start AS session_start")
     changes = rewritten.unionByName(retired, allowMissingColumns=True)
     batch.append(SESSIONS, changes.withColumn("version", F.lit(batch.version)))
@@ -67,7 +71,9 @@ def _changed_spans(comments: DataFrame, gap: int) -> DataFrame:
     )
     in_order = Window.partitionBy("user_name").orderBy("span")
     after_break = F.col("first") - F.lag("last").over(in_order) > gap
-    numbered = spans.withColumn("after_break", after_break).withColumn("session", F.count_if("after_break").over(in_order))
+    numbered = spans.withColumn("after_break", after_break).withColumn(
+        "session", F.count_if("after_break").over(in_order)
+    )
     session = Window.partitionBy("user_name", "session")
     return (
         numbered.select(

@@ -69,7 +69,9 @@ def upsert_post_users(batch: MicroBatch) -> None:
 def extend_lists(batch: MicroBatch) -> None:
     """Give each comment the next place in its user's list of posts and in its post's list of users."""
     entries = batch.activity.select("arrival_no", "user_name", "url")
-    for owner, name, touched in (("user_name", "user_position", batch.on_users), ("url", "post_position", batch.on_posts)):
+    for owner, name, touched in (
+        ("user_name", "user_position", batch.on_users), ("url", "post_position", batch.on_posts)
+    ):
         numbered = number_rows(entries, [owner], ["arrival_no"], "position")
         entries = behind_stored(numbered, batch.read(LISTS, touched), owner).withColumnRenamed("position", name)
     batch.append(LISTS, entries)
