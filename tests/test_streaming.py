@@ -14,7 +14,7 @@ from threadkin.queries.catalog import catalog
 from threadkin.queries.site import Site
 from threadkin.queries.stream_graph import stream_checkpoint_resume
 from threadkin.queries.stream_views import stream_heavy_hitters
-from threadkin.streaming import edges, monitoring, requests, sessions, views
+from threadkin.streaming import edges, monitoring, page_requests, sessions, views
 from threadkin.streaming.job import StreamJob
 from threadkin.streaming.live_layer import LiveLayer
 from threadkin.streaming.replay import Replay
@@ -60,15 +60,15 @@ def test_shuffled_replayed_and_empty_micro_batches_change_nothing(site, tmp_path
 
 @pytest.mark.parametrize("requests_first", [True, False])
 def test_answers_do_not_depend_on_which_stream_is_ahead(site, tmp_path, requests_first):
-    both = requests.comments_and_requests(site.feed, site.requests)
-    step = partial(requests.answer_requests, site.members)
+    both = page_requests.comments_and_requests(site.feed, site.requests)
+    step = partial(page_requests.answer_due_requests, site.members)
     job = StreamJob(site.spark, str(tmp_path), [step])
     for batch_id, are_requests in enumerate([requests_first, not requests_first]):
         job.process(both.where(F.col("request_id").isNotNull() == are_requests), batch_id)
 
-    assert 0 < job.read(requests.WAITING).count() < site.requests.count()
+    assert 0 < job.read(page_requests.WAITING).count() < site.requests.count()
     job.apply([partial(step, feed_has_ended=True)], both.limit(0))
-    assert_matches_query(job.read(requests.ANSWERS), site, "stream_request_neighbors")
+    assert_matches_query(job.read(page_requests.ANSWERS), site, "stream_request_neighbors")
 
 
 def test_the_recovery_drill_really_replays_a_micro_batch(site, monkeypatch):

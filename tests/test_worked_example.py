@@ -1,14 +1,12 @@
 """A site small enough to work out by hand."""
 
-from functools import partial
-
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag
 from threadkin.operators import deltas, graph, recommend
 from threadkin.operators.activity import members_of
-from threadkin.operators.ego import EgoGraphs
+from threadkin.operators.ego import ego_links, ego_nodes
 from threadkin.operators.neighbors import top_neighbors
 
 VISITS = "ann:p1 ann:p1 bob:p1 cat:p1 ann:p2 bob:p2 bob:p3 dan:p3 cat:p4 eve:p4 dan:p5 eve:p5 fay:p6"
@@ -54,13 +52,11 @@ def test_each_neighbor_recommends_their_earliest_unseen_post(history, members):
 
 def test_ego_graph_is_numbered_breadth_first(spark, members):
     centers = spark.createDataFrame([("ann",), ("fay",), ("",), (None,)], "user_name string")
-    graphs = EgoGraphs(centers, partial(graph.adjacency_of, members))
 
     near_ann = [("ann", 0, 0), ("bob", 1, 1), ("cat", 1, 2), ("dan", 2, 3), ("eve", 2, 4)]
-    assert bag(graphs.nodes()) == bag([("fay", "fay", 0, 0), *[("ann", *node) for node in near_ann]])
-    assert bag(graphs.links()) == bag(
-        ("ann", *link) for link in [(0, 1, 2), (0, 2, 1), (1, 2, 1), (1, 3, 1), (2, 4, 1)]
-    )
+    assert bag(ego_nodes(members, centers)) == bag([("fay", "fay", 0, 0), *[("ann", *node) for node in near_ann]])
+    links = [(0, 1, 2), (0, 2, 1), (1, 2, 1), (1, 3, 1), (2, 4, 1)]
+    assert bag(ego_links(members, centers)) == bag(("ann", *link) for link in links)
 
 
 def test_joining_a_post_adds_one_to_each_pair_on_it(members, arrivals):

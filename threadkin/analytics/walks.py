@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from threadkin.analytics.incidence import Incidence, repeat, spread
 from threadkin.operators.graph import PAGE_SIZE
-from threadkin.operators.joins import lookup_join
 from threadkin.operators.ranking import number_rows, top_per_group
 from threadkin.storage.scratch import materialize
 

@@ -1,70 +1,90 @@
-"""Two-hop graphs around chosen users, numbered breadth first, as the front end draws them."""
+"""Two-hop graphs around chosen users, numbered breadth first, as the front end draws them.
 
-from collections.abc import Callable
+The walk goes through a center's neighbors, heaviest first, and then through the neighbors of each of
+those. A *step* of it leads from the node numbered ``source`` to ``user_name``. The centers are the
+``user_name`` values of a frame; the empty name has no nodes.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.functions.json_text import compact_json
-from threadkin.operators.joins import tiled_join
+from threadkin.operators.graph import adjacency_of
+from threadkin.operators.joins import lookup_join, tiled_join
 from threadkin.operators.ranking import first_per_key, number_rows
 from threadkin.storage.scratch import materialize
 
-_WALK_ORDER = ("source", "weight desc", "user_name desc")
+_NODE = ["center", "user_name"]
 
 
-class EgoGraphs:
-    """Walks each center's neighbor list, heaviest first, and then the list of each of those neighbors.
+def ego_nodes(members: DataFrame, users: DataFrame) -> DataFrame:
+    """Everybody within two edges of each center, with their ``hop`` and their number ``node_idx``.
 
-    ``users`` holds the centers in its ``user_name`` column. ``lists_of`` returns the adjacency rows of
-    such a frame of users, from a stored graph or computed on demand. The empty name has no nodes.
+    The second hop forms no pairs. A post is first reached through its lowest-numbered member, and a
+    user through the lowest such member on any of their posts, once for each post the two share.
     """
+    origins = _origins(users)
+    near = materialize(_numbered(origins.union(_first_steps(adjacency_of(members, origins)))))
+    entered = lookup_join(members, near, "user_name").groupBy("center", "url").agg(F.min("node_idx").alias("source"))
+    steps = tiled_join(materialize(entered), members, "url").groupBy("center", "source", "user_name").count()
+    return _numbered(origins.union(steps))
 
-    def __init__(self, users: DataFrame, lists_of: Callable[[DataFrame], DataFrame]):
-        names = users.select("user_name").dropna().distinct()
-        self._centers = names.toDF("center")
-        starts = names.where(F.col("user_name") != "")
-
-        direct = lists_of(starts).selectExpr("user_name AS center", "0L AS source", "neighbor AS user_name", "weight")
-        first = materialize(number_rows(direct, ["center"], _WALK_ORDER, "node_idx", start=1))
-        second = tiled_join(first, materialize(lists_of(first)), "user_name")
-        # A step leads from the node numbered ``source`` to ``user_name``.
-        self.steps = first.drop("node_idx").union(second.select("center", "node_idx", "neighbor", "b.weight"))
-        self._origins = starts.selectExpr("user_name AS center", "-1L AS source", "user_name", "0L AS weight")
-
-    def nodes(self) -> DataFrame:
-        """``center``, ``user_name``, ``hop`` (0 to 2) and ``node_idx``, the order of first meeting."""
-        first_met = first_per_key(self._origins.union(self.steps), ["center", "user_name"], ["source"])
-        hop = F.least(F.col("source") + 1, F.lit(2)).alias("hop")
-        return number_rows(first_met, ["center"], _WALK_ORDER, "node_idx").select(
-            "center", "user_name", hop, "node_idx"
-        )
 
-    def links(self) -> DataFrame:
-        """Each walked edge once, in the direction first walked, with node numbers as its ends."""
-        walked = self.steps.join(self.nodes(), ["center", "user_name"])
-        return self._first_walks(walked).selectExpr("center", "source", "node_idx AS target", "weight AS value")
-
-    def documents(self) -> DataFrame:
-        """One ``{"nodes": [...], "links": [...]}`` JSON document per center.
-
-        A document is a single value, so use this on thinned-out lists and ``nodes`` and ``links`` on full ones.
-        """
-        nodes = materialize(self.nodes())
-        links = self._first_walks(self.steps.join(nodes, ["center", "user_name"]))
-        node = "struct(node_idx, struct(user_name AS name, hop AS `group`) AS item) AS node"
-        link = "struct(source, -weight, struct(source, node_idx AS target, weight AS value) AS item) AS link"
-        parts = (
-            nodes.selectExpr("center", node)
-            .unionByName(links.selectExpr("center", link), allowMissingColumns=True)
-            .unionByName(self._centers, allowMissingColumns=True)
+def ego_links(members: DataFrame, users: DataFrame) -> DataFrame:
+    """Each center's edges with an end within one hop, from the lower ``node_idx`` to the higher."""
+    nodes = materialize(ego_nodes(members, users))
+    near = nodes.where("hop < 2")
+    steps = _onward_steps(near, materialize(adjacency_of(members, near)))
+    links = steps.join(nodes, _NODE).where("source < node_idx")
+    return links.selectExpr("center", "source", "node_idx AS target", "weight AS value")
+
+
+def ego_documents(lists: DataFrame, users: DataFrame) -> DataFrame:
+    """One ``{"nodes": [...], "links": [...]}`` JSON document per center, with the lengths of both arrays.
+
+    A document is a single value, so ``lists`` should be a thinned-out adjacency. It need not be
+    symmetric; a pair becomes a link in the direction in which it is first walked.
+    """
+    origins = _origins(users)
+    direct = _first_steps(lists.join(origins, "user_name", "left_semi"))
+    steps = _onward_steps(materialize(_numbered(origins.union(direct))), lists)
+    nodes = materialize(_numbered(origins.union(steps)))
+    ends = {"low": F.least("source", "node_idx"), "high": F.greatest("source", "node_idx")}
+    links = first_per_key(steps.join(nodes, _NODE).withColumns(ends), ["center", *ends], ["source"])
+
+    node = "struct(node_idx, struct(user_name AS name, hop AS `group`) AS item) AS node"
+    link = "struct(source, -weight, struct(source, node_idx AS target, weight AS value) AS item) AS link"
+    return (
+        nodes.selectExpr("center", node)
+        .unionByName(links.selectExpr("center", link), allowMissingColumns=True)
+        .unionByName(users.selectExpr("user_name AS center").dropna(), allowMissingColumns=True)
+        .groupBy("center")
+        .agg(*[F.sort_array(F.collect_list(part))["item"].alias(f"{part}s") for part in ("node", "link")])
+        .select(
+            "center",
+            *[F.size(name).cast("bigint").alias(name) for name in ("nodes", "links")],
+            compact_json(F.struct("nodes", "links")).alias("document"),
         )
-        lists = [F.sort_array(F.collect_list(part))["item"].alias(f"{part}s") for part in ("node", "link")]
-        sizes = [F.size(name).cast("bigint").alias(name) for name in ("nodes", "links")]
-        document = compact_json(F.struct("nodes", "links")).alias("document")
-        return parts.groupBy("center").agg(*lists).select("center", *sizes, document)
-
-    @staticmethod
-    def _first_walks(walked: DataFrame) -> DataFrame:
-        ends = {"low": F.least("source", "node_idx"), "high": F.greatest("source", "node_idx")}
-        return first_per_key(walked.withColumns(ends), ["center", *ends], ["source"])
+    )
+
+
+def _origins(users: DataFrame) -> DataFrame:
+    """The step from nowhere to each center."""
+    names = users.select("user_name").where(F.col("user_name") != "").distinct()
+    return names.selectExpr("user_name AS center", "-1L AS source", "user_name", "0L AS weight")
+
+
+def _first_steps(adjacency: DataFrame) -> DataFrame:
+    return adjacency.selectExpr("user_name AS center", "0L AS source", "neighbor AS user_name", "weight")
+
+
+def _onward_steps(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
+    walked = tiled_join(nodes, adjacency, "user_name")
+    return walked.selectExpr("center", "node_idx AS source", "neighbor AS user_name", "weight")
+
+
+def _numbered(steps: DataFrame) -> DataFrame:
+    """The users that the steps reach, in the order of first meeting."""
+    first_met = first_per_key(steps, _NODE, ["source"])
+    nodes = number_rows(first_met, ["center"], ["source", "weight desc", "user_name desc"], "node_idx")
+    return nodes.selectExpr(*_NODE, "least(source + 1, 2) AS hop", "node_idx")

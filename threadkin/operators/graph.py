@@ -57,15 +57,17 @@ def one_direction(adjacency: DataFrame) -> DataFrame:
     return forward.withColumnsRenamed({"user_name": "user1", "neighbor": "user2"})
 
 
-def adjacency_of(members: DataFrame, users: DataFrame | None = None, traits: Sequence[str] = ()) -> DataFrame:
+def adjacency_of(
+    members: DataFrame, users: DataFrame | None = None, traits: Sequence[str] = (), by: Sequence[str] = ()
+) -> DataFrame:
     """All neighbors of the given users, without building the rest of the graph, or of everybody."""
     if users is None:
-        return both_directions(co_comment_edges(members, traits=traits), traits)
+        return both_directions(co_comment_edges(members, by, traits), traits)
     ends = ["a.user_name", F.col("b.user_name").alias("neighbor")]
     for trait in traits:
         ends += [f"a.{trait}", F.col(f"b.{trait}").alias(f"neighbor_{trait}")]
-    meetings = tiled_join(key_filter(users, "user_name")(members), members, "url")
-    return meetings.where("a.user_name != b.user_name").groupBy(*ends).agg(F.count("*").alias("weight"))
+    meetings = tiled_join(key_filter(users, "user_name", *by)(members), members, [*by, "url"])
+    return meetings.where("a.user_name != b.user_name").groupBy(*ends, *by).agg(F.count("*").alias("weight"))
 
 
 def without_large(members: DataFrame, column: str, limit: int) -> DataFrame:

@@ -12,18 +12,18 @@ from threadkin.functions.columns import opaque
 _ROW_OVERHEAD_BYTES = 48
 
 
-def key_filter(rows: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows any table to the ``column`` values found in ``rows``.
+def key_filter(rows: DataFrame, *columns: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows any table to the keys found in these ``columns`` of ``rows``.
 
     The keys are measured once. A handful become a predicate that reaches the Parquet scan, a small
     set is broadcast so that the table is not shuffled, and a large one is joined in the usual way.
     """
-    keys = rows.select(column).dropna().distinct()
+    keys = rows.select(*columns).dropna().distinct()
     count, sized_keys = _measured(keys)
-    if count <= settings.LISTED_KEYS.of(rows.sparkSession):
-        listed = [row[column] for row in keys.take(count)]
-        return lambda table: table.where(F.col(column).isin(listed))
-    return lambda table: table.join(sized_keys, column, "left_semi")
+    if len(columns) == 1 and count <= settings.LISTED_KEYS.of(rows.sparkSession):
+        listed = [key for (key,) in keys.take(count)]
+        return lambda table: table.where(F.col(columns[0]).isin(listed))
+    return lambda table: lookup_join(table, sized_keys, columns, "left_semi").select(*table.columns)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -43,13 +43,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     hot key to one task. Such a key's grid of matches is cut into tiles, which are shuffled apart:
     every row goes to one band of tiles, and so every match is made exactly once.
 
-    Both sides are read once more to find the hot keys, so pass stored or cached frames.
+    Both sides are read once more to find the hot keys, so pass stored frames.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    spark, is_self_join = left.sparkSession, left is right
+    hot_keys, grids = _measured(_hot_grids(left, right, keys))
     # Urls are long and all begin alike, so counting and sorting go much faster by their hash.
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (left, right))
-    hot_keys, grids = _measured(_hot_grids(left, None if is_self_join else right, settings.TILE_ROWS.of(spark)))
     if not hot_keys:
         return left.alias("a").join(right.alias("b"), ["key_hash", *keys]).drop("key_hash")
 
@@ -59,20 +58,17 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return by_row.alias("a").join(by_column.hint("merge").alias("b"), [*tile, *keys]).drop(*tile)
 
 
-def _hot_grids(left: DataFrame, right: DataFrame | None, tile_rows: int) -> DataFrame:
+def _hot_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """For each key with more matches than one tile holds, its number of tile rows and tile columns."""
-    if right is None:
-        both = left.selectExpr("key_hash", "1 AS on_left", "1 AS on_right")
-    else:
-        both = left.selectExpr("key_hash", "1 AS on_left", "0 AS on_right").union(
-            right.selectExpr("key_hash", "0", "1")
-        )
-    sizes = both.groupBy("key_hash").agg(
-        (F.sum("on_left") / tile_rows).alias("height"), (F.sum("on_right") / tile_rows).alias("width")
-    )
-    return sizes.where(F.col("height") * F.col("width") > 1).select(
-        "key_hash", F.ceil("height").alias("tile_rows"), F.ceil("width").alias("tile_columns")
-    )
+
+    def marked(rows: DataFrame, on_left: int, on_right: int) -> DataFrame:
+        return rows.select(F.xxhash64(*keys), F.lit(on_left), F.lit(on_right)).toDF("key_hash", "height", "width")
+
+    both = marked(left, 1, 1) if left is right else marked(left, 1, 0).union(marked(right, 0, 1))
+    tile_rows = settings.TILE_ROWS.of(left.sparkSession)
+    in_tiles = both.groupBy("key_hash").agg(*[(F.sum(side) / tile_rows).alias(side) for side in ("height", "width")])
+    hot = in_tiles.where("height * width > 1")
+    return hot.selectExpr("key_hash", "ceil(height) AS tile_rows", "ceil(width) AS tile_columns")
 
 
 def _dealt_to_tiles(rows: DataFrame, grids: DataFrame, hashed: str, repeated: str) -> DataFrame:
@@ -82,7 +78,7 @@ def _dealt_to_tiles(rows: DataFrame, grids: DataFrame, hashed: str, repeated: st
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        rows.join(grids, "key_hash", "left")
+        lookup_join(rows, grids, "key_hash", "left")
         .fillna(1, ["tile_rows", "tile_columns"])
         .withColumn(hashed, F.pmod(F.xxhash64(*rows.columns), f"{hashed}s"))
         .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(f"{repeated}s") - 1)))
@@ -95,6 +91,5 @@ def _dealt_to_tiles(rows: DataFrame, grids: DataFrame, hashed: str, repeated: st
 def _measured(rows: DataFrame) -> tuple[int, DataFrame]:
     """The number of rows, and the rows with a broadcast hint if their measured size allows it."""
     row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _ROW_OVERHEAD_BYTES
-    count, size = rows.agg(F.count("*"), F.sum(row_bytes)).first()
-    fits = (size or 0) <= settings.BROADCAST_BYTES.of(rows.sparkSession)
-    return count, F.broadcast(rows) if fits else rows
+    count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return count, F.broadcast(rows) if size <= settings.BROADCAST_BYTES.of(rows.sparkSession) else rows

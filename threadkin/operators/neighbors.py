@@ -1,38 +1,29 @@
-"""Exact answers about every user's neighbors that never list the pairs on the most crowded posts.
-
-A post with m commenters makes m * (m - 1) / 2 pairs, so a few posts can outweigh all others. Each of
-the largest is therefore only a bit in a per-user mask, ``crowds``:
-
-* Pairs that share an ordinary post are listed, and gain one for each bit their masks have in common.
-* Users who meet only in crowds are interchangeable with all others of the same mask, so they are
-  compared mask by mask, with just as many representatives as the question needs.
-
-A mask has room for 63 crowds. Any further large posts count as ordinary and are joined in tiles.
-``members`` are read several times, so pass a stored frame.
-"""
+"""Exact answers about users' neighbors, straight from stored members and without pairing up crowds."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadkin import settings
 from threadkin.functions.names import ordered_pair
 from threadkin.operators.activity import with_post_counts, with_post_sizes
-from threadkin.operators.graph import PAGE_SIZE, adjacency_of, co_comment_edges, co_comment_pairs
-from threadkin.operators.joins import lookup_join, tiled_join
-from threadkin.operators.ranking import top_per_group
-from threadkin.storage.scratch import materialize
-
-_MASK_BITS = 63
+from threadkin.operators.crowds import CrowdSplit, common_crowds
+from threadkin.operators.graph import PAGE_SIZE, co_comment_edges, co_comment_pairs, one_per_weight
+from threadkin.operators.joins import lookup_join
+from threadkin.operators.ranking import list_heads, top_per_group
+from threadkin.storage.scratch import checkpoint, materialize
 
 
 def top_neighbors(
-    members: DataFrame, users: DataFrame | None = None, k: int = PAGE_SIZE, ties: str = "neighbor desc"
+    members: DataFrame,
+    users: DataFrame | None = None,
+    k: int = PAGE_SIZE,
+    ties: str = "neighbor desc",
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``k`` heaviest neighbors of the given users, or of everybody. By default the greater name wins ties."""
-    best = _Neighborhoods(members).best(users, k, F.col("weight"), [ties])
-    return best.select("user_name", "rank", "neighbor", "weight")
+    """The ``k`` heaviest neighbors of the given users, or of everybody, within each ``by`` group."""
+    best = _best(CrowdSplit(members, by=by), users, k, F.col("weight"), [ties])
+    return best.select(*by, "user_name", "rank", "neighbor", "weight")
 
 
 def most_similar_neighbors(members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
@@ -40,45 +31,19 @@ def most_similar_neighbors(members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
 
     Unlike the weight, this does not favor bots and other accounts that are everywhere.
     """
-    around = _Neighborhoods(materialize(with_post_counts(members)), ["posts"])
-    best = around.best(
-        None, k, F.expr("weight / (posts + neighbor_posts - weight)"), ["neighbor_posts", "neighbor desc"]
-    )
+    split = CrowdSplit(materialize(with_post_counts(members)), ["posts"])
+    jaccard = F.expr("weight / (posts + neighbor_posts - weight)")
+    best = _best(split, None, k, jaccard, ["neighbor_posts", "neighbor desc"])
     return best.select("user_name", "rank", "neighbor", "weight", F.col("score").alias("jaccard"))
 
 
-def degrees(members: DataFrame) -> DataFrame:
-    """Per user: ``posts``, neighbors (``degree``), and the sum (``strength``) and maximum of their weights."""
-    around = _Neighborhoods(members)
-    by_post = with_post_sizes(members).selectExpr("user_name", "1 AS posts", "users - 1 AS strength")
-    outside_crowds = around.listed(None).selectExpr("user_name", "int(crowd_weight = 0) AS degree", "weight")
-    parts = by_post.unionByName(outside_crowds, allowMissingColumns=True)
-    if around.bits:
-        parts = parts.unionByName(around.degrees_in_crowds(), allowMissingColumns=True)
-    totals = [F.sum(name).alias(name) for name in ("posts", "degree", "strength")]
-    return parts.groupBy("user_name").agg(*totals, F.max("weight").alias("max_weight")).fillna(0)
-
-
-def repeated_ties(members: DataFrame) -> DataFrame:
-    """The pairs ``user1 < user2`` that share at least two posts."""
-    around = _Neighborhoods(members)
-    edges = co_comment_edges(around.ordinary, traits=around.carried)
-    if not around.bits:
-        return edges.where(F.col("weight") >= 2).select("user1", "user2")
-    in_crowds = _common_crowds("crowds1", "crowds2")
-    listed = edges.where((F.col("weight") + in_crowds >= 2) & (in_crowds < 2))
-    regulars = around.crowd_goers.where(F.bit_count("crowds") >= 2)
-    by_crowds = around.meetings(regulars, regulars).where("crowd_weight >= 2 AND a.user_name < b.user_name")
-    return listed.select("user1", "user2").union(by_crowds.select("a.user_name", "b.user_name"))
-
-
 def suggested_users(members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
     """Each user's ``k`` best strangers among the top neighbors of their top neighbors.
 
     A path counts as much as its weaker tie; ``score`` adds up the ``paths`` to one stranger.
     """
-    around = _Neighborhoods(members)
-    top = materialize(around.best(None, k, F.col("weight"), ["neighbor desc"]))
+    split = CrowdSplit(members)
+    top = materialize(_best(split, None, k, F.col("weight"), ["neighbor desc"]))
     onward = top.selectExpr("user_name AS neighbor", "neighbor AS suggested", "weight AS onward_weight")
     reached = (
         top.join(onward, "neighbor")
@@ -86,101 +51,106 @@ def suggested_users(members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
         .groupBy("user_name", "suggested")
         .agg(F.count("*").alias("paths"), F.sum(F.least("weight", "onward_weight")).alias("score"))
     )
-    strangers = around.never_met(reached.select("*", *ordered_pair("user_name", "suggested")))
+    strangers = _never_met(split, reached.select("*", *ordered_pair("user_name", "suggested")))
     ranked = top_per_group(strangers, ["user_name"], ["score desc", "suggested desc"], k)
     return ranked.select("user_name", "rank", "suggested", "paths", "score")
 
 
-def _common_crowds(one: str, other: str) -> Column:
-    return F.bit_count(F.col(one).bitwiseAND(F.col(other))).cast("bigint")
-
+def degrees(members: DataFrame) -> DataFrame:
+    """Per user: ``posts``, neighbors (``degree``), and the sum (``strength``) and maximum of their weights."""
+    split = CrowdSplit(members)
+    neighbors = split.listed().selectExpr("user_name", "int(crowd_weight = 0) AS degree", "weight")
+    if split.bits:
+        per_mask = split.mask_pairs().groupBy("crowds").agg(F.sum("others"), F.max("crowd_weight"))
+        neighbors = neighbors.union(lookup_join(split.crowd_goers, per_mask, "crowds").drop("crowds"))
+    posts = with_post_sizes(members).selectExpr("user_name", "1 AS posts", "users - 1 AS strength")
+    totals = [F.sum(name).alias(name) for name in ("posts", "degree", "strength")]
+    per_user = posts.unionByName(neighbors, allowMissingColumns=True).groupBy("user_name")
+    return per_user.agg(*totals, F.max("weight").alias("max_weight")).fillna(0)
 
-class _Neighborhoods:
-    """Members split into the rows of ``ordinary`` posts and the masks of ``crowd_goers``."""
 
-    def __init__(self, members: DataFrame, traits: Sequence[str] = ()):
-        large = members.groupBy("url").count().where(F.col("count") > settings.CROWD_SIZE.of(members.sparkSession))
-        crowded = [post.url for post in large.orderBy(F.desc("count"), "url").take(_MASK_BITS)]
-        self.bits = [1 << place for place in range(len(crowded))]
-        self.traits = list(traits)
-        self.carried = [*traits, "crowds"] if crowded else list(traits)
-        self.ordinary = members
-        if crowded:
-            in_crowd = F.col("url").isin(crowded)
-            bit = F.map_from_arrays(F.lit(crowded), self._all_bits())[F.col("url")]
-            masks = members.where(in_crowd).groupBy("user_name", *traits).agg(F.bit_or(bit).alias("crowds"))
-            self.crowd_goers = materialize(masks)
-            marked = members.where(~in_crowd).join(self.crowd_goers.select("user_name", "crowds"), "user_name", "left")
-            self.ordinary = materialize(marked.select("url", "user_name", *self.carried).fillna({"crowds": 0}))
+def repeated_ties(members: DataFrame) -> DataFrame:
+    """The pairs ``user1 < user2`` that share at least two posts."""
+    split = CrowdSplit(members)
+    edges = co_comment_edges(split.ordinary, traits=split.carried)
+    if not split.bits:
+        return edges.where(F.col("weight") >= 2).select("user1", "user2")
+    in_crowds = common_crowds("crowds1", "crowds2")
+    listed = edges.where((F.col("weight") + in_crowds >= 2) & (in_crowds < 2))
+    regulars = split.crowd_goers.where(F.bit_count("crowds") >= 2)
+    by_crowds = split.meetings(regulars, regulars).where("crowd_weight >= 2 AND a.user_name < b.user_name")
+    return listed.select("user1", "user2").union(by_crowds.select("a.user_name", "b.user_name"))
 
-    def listed(self, users: DataFrame | None) -> DataFrame:
-        """Neighbors met on an ordinary post, with the full ``weight`` and the crowds' part of it."""
-        adjacency = adjacency_of(self.ordinary, users, self.carried)
-        in_crowds = _common_crowds("crowds", "neighbor_crowds") if self.bits else F.lit(0)
-        weighted = adjacency.withColumns({"crowd_weight": in_crowds, "weight": F.col("weight") + in_crowds})
-        return weighted.drop("crowds", "neighbor_crowds")
 
-    def meetings(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Join rows whose masks overlap, once, through the lowest bit they have in common."""
+def greatest_per_weight(members: DataFrame) -> DataFrame:
+    """Per user and weight, the ``neighbor`` with the greatest name and how many others it ``displaced``."""
+    split = CrowdSplit(members)
+    if not split.bits:
+        return one_per_weight(split.listed())
+
+    # A neighbor from the crowds who is also listed has a greater weight, and is skipped at the crowds'.
+    listed, key = materialize(split.listed()), ["user_name", "weight"]
+    skipped = listed.where("crowd_weight > 0").selectExpr("user_name", "crowd_weight AS weight", "neighbor")
+    per_mask = split.mask_pairs().groupBy("crowds", F.col("crowd_weight").alias("weight"))
+    remaining = (
+        lookup_join(split.crowd_goers, per_mask.agg(F.sum("others").alias("others")), "crowds")
+        .join(skipped.groupBy(*key).agg(F.count("*").alias("skipped")), key, "left")
+        .fillna({"skipped": 0})
+        .where("others > skipped")
+    )
+    met = split.meetings(split.crowd_goers.select("crowds").distinct(), split.crowd_goers)
+    names = met.selectExpr("a.crowds", "crowd_weight AS weight", "b.user_name AS neighbor")
+    in_crowds_only = (
+        list_heads(remaining, F.col("skipped") + 2, names, ["crowds", "weight"], ["neighbor desc"])
+        .where("neighbor != user_name")
+        .join(skipped, [*key, "neighbor"], "left_anti")
+        .groupBy(*key)
+        .agg(F.max("neighbor"), F.expr("max(others - skipped - 1)"))
+    )
+    both = one_per_weight(listed).union(in_crowds_only).groupBy(*key)
+    return both.agg(F.max("neighbor").alias("neighbor"), F.expr("sum(displaced + 1) - 1 AS displaced"))
 
-        def per_crowd(rows: DataFrame) -> DataFrame:
-            return rows.withColumn("crowd", F.explode(self._all_bits())).where("(crowds & crowd) != 0")
 
-        met = tiled_join(per_crowd(left), per_crowd(right), "crowd").where("(a.crowds & b.crowds & (crowd - 1)) = 0")
-        return met.withColumn("crowd_weight", _common_crowds("a.crowds", "b.crowds"))
+def _best(
+    split: CrowdSplit, users: DataFrame | None, k: int, score: Column, at_equal_weight: Sequence[str]
+) -> DataFrame:
+    """The top ``k`` neighbors by ``score``, which must rise with the weight.
 
-    def best(self, users: DataFrame | None, k: int, score: Column, at_equal_weight: Sequence[str]) -> DataFrame:
-        """The top ``k`` neighbors by ``score``, which must rise with the weight.
+    ``at_equal_weight`` is how the score orders neighbors of one weight, ending in the order of names.
+    """
 
-        ``at_equal_weight`` is how the score orders neighbors of one weight, ending in the order of names.
-        """
+    def top(adjacency: DataFrame) -> DataFrame:
         order = ["score desc", at_equal_weight[-1]]
-
-        def top(adjacency: DataFrame) -> DataFrame:
-            return top_per_group(adjacency.withColumn("score", score), ["user_name"], order, k)
-
-        listed = self.listed(users).drop("crowd_weight")
-        if not self.bits:
-            return top(listed)
-        contenders = top(listed).select(*listed.columns).unionByName(self._best_in_crowds(users, k, at_equal_weight))
-        # A neighbor found both ways has the true, greater weight on the listed row.
-        pair = [name for name in listed.columns if name != "weight"]
-        return top(contenders.groupBy(*pair).agg(F.max("weight").alias("weight")))
-
-    def degrees_in_crowds(self) -> DataFrame:
-        """Per crowd goer, the others they meet in any crowd (``degree``) and the most crowds shared."""
-        masks = materialize(self.crowd_goers.groupBy("crowds").count())
-        others = F.expr("b.count - int(a.crowds = b.crowds)")
-        per_mask = (
-            self.meetings(masks, masks)
-            .where(others > 0)
-            .groupBy("a.crowds")
-            .agg(F.sum(others).alias("degree"), F.max("crowd_weight").alias("weight"))
-        )
-        return lookup_join(self.crowd_goers, per_mask, "crowds").select("user_name", "degree", "weight")
-
-    def never_met(self, pairs: DataFrame) -> DataFrame:
-        """Those of the given pairs ``user1 < user2`` that share no post."""
-        met = co_comment_pairs(self.ordinary).selectExpr("a.user_name AS user1", "b.user_name AS user2")
-        apart = pairs.join(met, ["user1", "user2"], "left_anti")
-        if not self.bits:
-            return apart
-        for end in (1, 2):
-            masks = self.crowd_goers.selectExpr(f"user_name AS user{end}", f"crowds AS crowds{end}")
-            apart = apart.join(masks, f"user{end}", "left")
-        return apart.where("coalesce(crowds1 & crowds2, 0) = 0").select(*pairs.columns)
-
-    def _best_in_crowds(self, users: DataFrame | None, k: int, order: Sequence[str]) -> DataFrame:
-        """For each number of shared crowds, the first ``k`` others; one more is kept for the user themself."""
-        asking = self.crowd_goers if users is None else self.crowd_goers.join(users, "user_name", "left_semi")
-        names = {"user_name": "neighbor"} | {trait: f"neighbor_{trait}" for trait in self.traits}
-        representatives = materialize(
-            top_per_group(self.crowd_goers.withColumnsRenamed(names), ["crowds"], order, k + 1)
-        )
-        met = self.meetings(asking.select("crowds").distinct(), representatives)
-        offered = met.select("a.crowds", *names.values(), F.col("crowd_weight").alias("weight"))
-        per_mask = top_per_group(offered, ["crowds", "weight"], order, k + 1).drop("rank")
-        return lookup_join(asking, per_mask, "crowds").where("user_name != neighbor").drop("crowds")
-
-    def _all_bits(self) -> Column:
-        return F.lit(self.bits).cast("array<bigint>")
+        return top_per_group(adjacency.withColumn("score", score), ["user_name", *split.by], order, k)
+
+    listed = split.listed(users).drop("crowd_weight")
+    if not split.bits:
+        return top(listed)
+    contenders = top(listed).select(*listed.columns).unionByName(_best_in_crowds(split, users, k, at_equal_weight))
+    # A neighbor found both ways has the true, greater weight on the listed row.
+    pair = [name for name in listed.columns if name != "weight"]
+    return top(contenders.groupBy(*pair).agg(F.max("weight").alias("weight")))
+
+
+def _best_in_crowds(split: CrowdSplit, users: DataFrame | None, k: int, order: Sequence[str]) -> DataFrame:
+    """For each number of shared crowds, a user's first ``k`` others. One more is kept for the user themself."""
+    mask, asking = ["crowds", *split.by], split.crowd_goers
+    if users is not None:
+        asking = asking.join(users, ["user_name", *split.by], "left_semi")
+    names = {"user_name": "neighbor"} | {trait: f"neighbor_{trait}" for trait in split.traits}
+    representatives = checkpoint(top_per_group(split.crowd_goers.withColumnsRenamed(names), mask, order, k + 1))
+    met = split.meetings(asking.select(*mask).distinct(), representatives)
+    offered = met.select("a.crowds", *split.by, *names.values(), F.col("crowd_weight").alias("weight"))
+    per_mask = top_per_group(offered, [*mask, "weight"], order, k + 1).drop("rank")
+    return lookup_join(asking, per_mask, mask).where("user_name != neighbor").drop("crowds")
+
+
+def _never_met(split: CrowdSplit, pairs: DataFrame) -> DataFrame:
+    """Those of the given pairs ``user1 < user2`` that share no post."""
+    met = co_comment_pairs(split.ordinary).selectExpr("a.user_name AS user1", "b.user_name AS user2")
+    apart = pairs.join(met, ["user1", "user2"], "left_anti")
+    if not split.bits:
+        return apart
+    for end in (1, 2):
+        apart = apart.join(split.crowd_goers.toDF(f"user{end}", f"crowds{end}"), f"user{end}", "left")
+    return apart.where("coalesce(crowds1 & crowds2, 0) = 0").select(*pairs.columns)

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from threadkin.functions.columns import descending, sort_keys
 from threadkin.storage.scratch import checkpoint
 
+_PLACES_PER_RUN = 10_000
+
 
 def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str], k: int, rank: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
@@ -74,6 +76,9 @@ def list_heads(
 
     The join is on the place in the list, so many readers of one long list never meet the rest of it.
     """
-    places = readers.withColumn("_place", F.explode(F.sequence(F.lit(1), length)))
+    # Places are counted out in runs, so that even the longest head is never held as one array.
+    runs = readers.withColumn("_place", F.explode(F.sequence(F.lit(1), length, F.lit(_PLACES_PER_RUN))))
+    run_end = F.least(F.col("_place") + _PLACES_PER_RUN - 1, length)
+    places = runs.withColumn("_place", F.explode(F.sequence("_place", run_end)))
     numbered = number_rows(entries, by, order, "_place", start=1)
     return places.join(numbered, ["_place", *by]).drop("_place")

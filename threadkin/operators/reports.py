@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadkin.functions.names import is_user
-from threadkin.functions.times import epoch_seconds, month_number, month_of_file, month_of_time
+from threadkin.functions.times import epoch_seconds, month_of_file, month_of_time
 from threadkin.operators.activity import newest_versions, with_post_counts
 from threadkin.operators.graph import PAGE_SIZE, co_comment_edges, without_large
 from threadkin.operators.neighbors import top_neighbors
@@ -69,23 +69,6 @@ def pair_load(members: DataFrame) -> DataFrame:
     return running_totals(loads, [], ["pairs desc", "url"], rank=F.lit(1), cumulative_pairs=F.col("pairs"))
 
 
-def edge_churn(monthly_edges: DataFrame, months: DataFrame) -> DataFrame:
-    """For each of the ``months``, its edges and how many were kept, added and lost against the month before."""
-    month = F.col("month")
-    was_there = F.lag("month").over(Window.partitionBy("user1", "user2").orderBy("month")) == month - 1
-    per_month = (
-        monthly_edges.withColumn("month", month_number("year_month"))
-        .withColumn("was_there", was_there)
-        .groupBy("month")
-        .agg(F.count("*").alias("edges"), F.count_if("was_there").alias("kept"))
-    )
-    own_and_next = "stack(2, month, edges, kept, 0L, month + 1, 0L, 0L, edges) AS (month, edges, kept, previous)"
-    listed = months.select("year_month").distinct().withColumn("month", month_number("year_month"))
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("edges", "kept", "previous")]
-    counts = listed.join(per_month.selectExpr(own_and_next), "month", "left").groupBy("year_month").agg(*totals)
-    return counts.selectExpr("year_month", "edges", "kept", "edges - kept AS added", "previous - kept AS lost")
-
-
 def related_posts(members: DataFrame, max_posts_per_user: int, k: int = PAGE_SIZE) -> DataFrame:
     """Each post's ``k`` closest posts by ``shared_users``.
 

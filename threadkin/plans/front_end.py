@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadkin.concurrency import side_by_side
 from threadkin.operators import graph, recommend
 from threadkin.operators.activity import members_of
-from threadkin.operators.ego import EgoGraphs
+from threadkin.operators.ego import ego_documents
 from threadkin.operators.joins import key_filter
 from threadkin.operators.neighbors import top_neighbors
 from threadkin.plans.batch_layer import ACTIVITY, GRAPH, MEMBERS, BatchLayer
@@ -105,7 +105,6 @@ def export_recommendations(history: DataFrame, members: DataFrame, users: DataFr
 def export_ego_graphs(batch: BatchLayer, users: DataFrame, output: str) -> DataFrame:
     """Write each user's two-hop drawing as JSON lines. One neighbor per weight keeps it legible."""
     thinned = materialize(graph.one_per_weight(batch.read(GRAPH)).drop("displaced"))
-    graphs = EgoGraphs(users, lambda owners: thinned.join(owners, "user_name", "left_semi"))
-    documents = materialize(graphs.documents())
+    documents = materialize(ego_documents(thinned, users))
     write_documents(documents, "center", output)
     return documents

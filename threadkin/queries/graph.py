@@ -1,14 +1,13 @@
 """The co-comment graph, users' closest neighbors and their two-hop surroundings."""
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadkin.concurrency import side_by_side
 from threadkin.operators import graph, neighbors
 from threadkin.operators.activity import past_month, thread_members
-from threadkin.operators.ego import EgoGraphs
+from threadkin.operators.ego import ego_links, ego_nodes
 from threadkin.plans.batch_layer import ADJACENCY_COLUMNS, GRAPH, MEMBERS
 from threadkin.queries.definitions import edges_of, with_terms
 from threadkin.queries.site import Site
@@ -94,7 +93,8 @@ def strongest_neighbor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STRONGEST_NEIGHBOR_SQL = with_terms("""
-    SELECT user_name, neighbor, weight, weight || ' ' || neighbor AS cache_value, user_name || ' ' || neighbor AS edge_key,
+    SELECT user_name, neighbor, weight, weight || ' ' || neighbor AS cache_value,
+           user_name || ' ' || neighbor AS edge_key,
            least(user_name, neighbor) || ' ' || greatest(user_name, neighbor) AS pair_key
     FROM closest WHERE rank = 1
 """)
@@ -103,11 +103,12 @@ STRONGEST_NEIGHBOR_SQL = with_terms("""
 def one_neighbor_per_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the graph as a table keyed by user and weight holds it, counting the neighbors that lose out."""
     site = Site(spark, data_dir)
-    return site.saved(_THINNED_GRAPH, graph.one_per_weight(graph.adjacency_of(site.members)))
+    return site.saved(_THINNED_GRAPH, neighbors.greatest_per_weight(site.members))
 
 
 ONE_NEIGHBOR_PER_WEIGHT_SQL = with_terms("""
-    SELECT user_name, weight, max(neighbor) AS neighbor, count(*) - 1 AS displaced FROM adjacency GROUP BY user_name, weight
+    SELECT user_name, weight, max(neighbor) AS neighbor, count(*) - 1 AS displaced
+    FROM adjacency GROUP BY user_name, weight
 """)
 
 
@@ -159,7 +160,8 @@ USER_DEGREES_SQL = with_terms("""
 
 def ego_graph_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everybody within two hops of each focus user, numbered breadth first."""
-    return _focus_graphs(Site(spark, data_dir)).nodes()
+    site = Site(spark, data_dir)
+    return ego_nodes(site.members, site.focus_users)
 
 
 _EGO_NODES = """
@@ -184,7 +186,8 @@ EGO_GRAPH_NODES_SQL = with_terms(f"WITH {_EGO_NODES} FROM nodes")
 
 def ego_graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The edges of each focus user's two-hop graph, with node numbers as their ends."""
-    return _focus_graphs(Site(spark, data_dir)).links()
+    site = Site(spark, data_dir)
+    return ego_links(site.members, site.focus_users)
 
 
 EGO_GRAPH_LINKS_SQL = with_terms(f"""
@@ -194,7 +197,3 @@ EGO_GRAPH_LINKS_SQL = with_terms(f"""
     JOIN nodes b ON b.center = a.center AND b.user_name = e.neighbor
     WHERE a.node_idx < b.node_idx AND a.hop < 2
 """)
-
-
-def _focus_graphs(site: Site) -> EgoGraphs:
-    return EgoGraphs(site.focus_users, partial(graph.adjacency_of, site.members))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from threadkin.operators import reports
-from threadkin.operators.graph import co_comment_edges
+from threadkin.operators.churn import edge_churn
 from threadkin.queries.definitions import edges_of, with_terms
 from threadkin.queries.site import Site
 from threadkin.storage.scratch import materialize
@@ -74,8 +74,7 @@ POST_PAIR_LOAD_SQL = with_terms("""
 
 def edge_churn_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's graph is new, kept or lost against the month before."""
-    members = materialize(Site(spark, data_dir).members_by("year_month"))
-    return reports.edge_churn(co_comment_edges(members, ["year_month"]), members)
+    return edge_churn(materialize(Site(spark, data_dir).members_by("year_month")))
 
 
 EDGE_CHURN_BY_MONTH_SQL = with_terms(f"""

@@ -1,13 +1,12 @@
 """Intermediate results of the larger jobs, for tracing where a recommendation or an edge came from."""
 
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadkin.operators import graph, recommend
+from threadkin.operators import recommend
 from threadkin.operators.activity import on_shared_posts, past_month, since_month
-from threadkin.operators.ego import EgoGraphs
+from threadkin.operators.graph import adjacency_of
 from threadkin.operators.neighbors import top_neighbors
 from threadkin.plans import front_end, recordings
 from threadkin.plans.batch_layer import ACTIVITY, GRAPH, MEMBERS
@@ -18,6 +17,7 @@ from threadkin.sources.archive import accepted
 from threadkin.sources.lines import read_lines, read_numbered_lines
 from threadkin.sources.recordings import message_fields, unpack_seconds
 from threadkin.sources.topic import decode_records, subscribe
+from threadkin.storage.scratch import materialize
 from threadkin.streaming import views
 from threadkin.streaming.job import StreamJob
 from threadkin.streaming.live_layer import LiveLayer
@@ -187,18 +187,15 @@ def format_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def two_hop_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every step of the walks around the focus users: to a neighbor, and on from each numbered neighbor."""
+    """The full neighbor lists of the focus users and of their neighbors, from which ego graphs are drawn."""
     site = Site(spark, data_dir)
-    return EgoGraphs(site.focus_users, partial(graph.adjacency_of, site.members)).steps
+    near = adjacency_of(site.members, site.focus_users).selectExpr("explode(array(user_name, neighbor)) AS user_name")
+    return adjacency_of(site.members, materialize(near))
 
 
 TWO_HOP_NEIGHBORS_SQL = with_terms("""
-    WITH near AS (
-        SELECT user_name AS center, neighbor, weight,
-               row_number() OVER (PARTITION BY user_name ORDER BY weight DESC, neighbor DESC) AS place
-        FROM adjacency SEMI JOIN focus_users USING (user_name) WHERE user_name <> '')
-    SELECT center, 0 AS source, neighbor AS user_name, weight FROM near
-    UNION ALL SELECT center, place, e.neighbor, e.weight FROM near JOIN adjacency e ON e.user_name = near.neighbor
+    FROM adjacency
+    WHERE user_name IN (SELECT unnest([user_name, neighbor]) FROM adjacency SEMI JOIN focus_users USING (user_name))
 """)
 
 

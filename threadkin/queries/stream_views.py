@@ -10,7 +10,7 @@ from threadkin.queries.site import Site
 from threadkin.sources import schemas
 from threadkin.sources.topic import decode_records, subscribe
 from threadkin.storage.scratch import materialize
-from threadkin.streaming import alerts, monitoring, requests, sessions, views
+from threadkin.streaming import alerts, monitoring, page_requests, sessions, views
 from threadkin.streaming.job import StreamJob
 from threadkin.streaming.replay import Replay, spans
 
@@ -172,15 +172,15 @@ def stream_request_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of page requests with each user's six closest neighbors at that moment."""
     site = Site(spark, data_dir)
     feed, visits = Replay(site.narrow_feed()), Replay(site.requests)
-    step = partial(requests.answer_requests, site.members)
+    step = partial(page_requests.answer_due_requests, site.members)
     job = StreamJob(spark, site.output("requests"), [step])
     for comments, asked in zip(spans(site.feed, "arrived_at"), spans(site.requests, "requested_at")):
         feed.deliver(comments)
         visits.deliver(asked)
-        job.catch_up(requests.comments_and_requests(feed.stream, visits.stream))
-    if not job.read(requests.WAITING).isEmpty():
-        job.apply([partial(step, feed_has_ended=True)], requests.comments_and_requests(feed.feed, visits.feed).limit(0))
-    return job.read(requests.ANSWERS)
+        job.catch_up(page_requests.comments_and_requests(feed.stream, visits.stream))
+    if not job.read(page_requests.WAITING).isEmpty():
+        job.apply([partial(step, feed_has_ended=True)], page_requests.comments_and_requests(feed.feed, visits.feed).limit(0))
+    return job.read(page_requests.ANSWERS)
 
 
 STREAM_REQUEST_NEIGHBORS_SQL = with_terms("""

@@ -15,7 +15,7 @@ from threadkin.operators.activity import members_of, on_posts_of
 from threadkin.operators.joins import key_filter
 from threadkin.operators.ranking import sum_per_key
 from threadkin.storage.scratch import checkpoint
-from threadkin.storage.store import Table, Transform
+from threadkin.storage.store import Table
 from threadkin.streaming.job import MicroBatch
 
 _PAIR = ["user1", "user2"]
@@ -40,7 +40,9 @@ EDGE_LOG = Table(
     fold=partial(sum_per_key, key=_SLOT + _PAIR),
 )
 RUNNING_TOTALS = Table(
-    "running_totals", "user1 string, user2 string, weight bigint, active_slots bigint, last_slot bigint", fold=_newest_totals
+    "running_totals",
+    "user1 string, user2 string, weight bigint, active_slots bigint, last_slot bigint",
+    fold=_newest_totals,
 )
 
 
