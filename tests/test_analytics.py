@@ -6,10 +6,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.support import ask, bag, grouped, plain_graph, ranked_lists
-from threadkin.analytics.communities import community_hierarchy
 from threadkin.analytics.connectivity import components
 from threadkin.analytics.forests import find_roots
+from threadkin.analytics.hierarchy import community_hierarchy
 from threadkin.queries import analytics
+from threadkin.storage.scratch import materialize
 
 
 @pytest.fixture(params=[("spark", "sample_dir"), ("strained", "awkward_dir")], ids=["sample", "awkward"])
@@ -109,7 +110,8 @@ def test_hierarchy_is_nested_and_reports_its_true_modularity(site, plain):
         assert [*{row.modularity for row in rows.values()}] == pytest.approx([modularity])
 
 
-def test_hierarchy_recovers_planted_forums(spark):
+@pytest.mark.parametrize("session", ["spark", "strained"])
+def test_hierarchy_recovers_planted_forums(request, session):
     """Twelve forums of three circles each; circles meet often, forums now and then."""
     rows = [
         (url, f"{forum:02d}-{circle}-{user}")
@@ -118,7 +120,8 @@ def test_hierarchy_recovers_planted_forums(spark):
         for user in range(4)
         for url in [*(f"circle-{forum}-{circle}-{n}" for n in range(3)), f"forum-{forum}"]
     ]
-    found = community_hierarchy(spark.createDataFrame(rows, "url string, user_name string")).collect()
+    members = request.getfixturevalue(session).createDataFrame(rows, "url string, user_name string")
+    found = community_hierarchy(materialize(members)).collect()
 
     top = max(row.level for row in found)
     assert all(row.community == row.user_name[:5] + "0" for row in found if row.level == 1)

@@ -28,15 +28,12 @@ def assert_same_tables(layer, rebuilt):
     for table in tables.ALL_TABLES:
         assert bag(layer.read(table).drop("position")) == bag(rebuilt.read(table).drop("position")), table.name
     for table in LISTS:
-        assert bag(row[:2] for row in layer.read(table).collect()) == bag(
-            row[:2] for row in rebuilt.read(table).collect()
-        )
+        assert bag(layer.read(table).select(*table.order)) == bag(rebuilt.read(table).select(*table.order))
 
 
 def test_merge_equals_a_rebuild_despite_a_stop_and_a_repeat(site, failing_commit):
-    layer, day = site.batch_layer(
-        tables.ALL_TABLES, site.history.where(f"NOT {LATER_CRAWLS}")
-    ), site.history.where(LATER_CRAWLS)
+    layer = site.batch_layer(tables.ALL_TABLES, site.history.where(f"NOT {LATER_CRAWLS}"))
+    day = site.history.where(LATER_CRAWLS)
     with failing_commit():
         layer.merge(day, "day")
 

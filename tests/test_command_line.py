@@ -131,20 +131,18 @@ def test_files_of_earlier_months_are_never_opened(run, spark, tmp_path):
 def test_an_archive_without_posts_can_borrow_them(run, spark, tmp_path):
     write_lines(tmp_path / "pool/posts.json", json.dumps({"title": "Only", "url": "p0"}))
     run("build @archive @pool @batch --random-posts")
-    assert bag(
-        BatchLayer(spark, str(tmp_path / "batch")).read(batch_layer.MEMBERS)
-    ) == bag([("p0", "ann", 1), ("p0", "bob", 2)])
+    members = BatchLayer(spark, str(tmp_path / "batch")).read(batch_layer.MEMBERS)
+    assert bag(members) == bag([("p0", "ann", 1), ("p0", "bob", 2)])
 
 
 def test_recording_and_publishing_give_every_value_back(run, spark, tmp_path, awkward_dir):
-    run(
-        f"record --feed {awkward_dir}/live_comments.parquet --output {tmp_path}/recordings --quarantine {tmp_path}/untimed"
-    )
+    source = f"{awkward_dir}/live_comments.parquet"
+    run(f"record --feed {source} --output {tmp_path}/recordings --quarantine {tmp_path}/untimed")
     run("publish @recordings @destination @quarantine")
 
     messages = read_json_lines(tmp_path / "destination")
     untimed = spark.read.parquet(str(tmp_path / "untimed")).select(*messages[0])
-    feed = spark.read.parquet(f"{awkward_dir}/live_comments.parquet").select(*messages[0])
+    feed = spark.read.parquet(source).select(*messages[0])
     assert len(messages[0]) == 10 and bag(tuple(message.values()) for message in messages) + bag(untimed) == bag(feed)
 
 

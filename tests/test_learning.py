@@ -30,8 +30,8 @@ def test_factors_beat_the_popular_list(request, spark, tmp_path, data):
     data_dir = request.getfixturevalue(data)
     lists = ranked_lists(learning.factor_recommendations(spark, data_dir, str(tmp_path)).collect())
 
-    last = "SELECT author, arg_max(url, (id, retrieved_on)) FROM history GROUP BY author HAVING count(DISTINCT url) >= 5"
-    held_out = dict(ask(data_dir, last))
+    last = "SELECT author, arg_max(url, (id, retrieved_on)) FROM history GROUP BY author"
+    held_out = dict(ask(data_dir, f"{last} HAVING count(DISTINCT url) >= 5"))
     training = {user: urls - {held_out.get(user)} for user, urls in plain_graph(data_dir).posts_of.items()}
     audience = Counter(url for urls in training.values() for url in urls)
     popular = sorted(audience, key=lambda url: (-audience[url], url))

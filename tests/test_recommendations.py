@@ -74,9 +74,8 @@ def test_pages_from_the_stored_graphs_hold_the_recommendations_or_the_fallback(s
     }
 
     expected = {request_id: [] for (request_id,) in ask(awkward_dir, "SELECT request_id FROM page_requests")}
-    for request_id, _, _, other_user, url, title, is_fallback in sorted(
-        run_sql(awkward_dir, recommendations.RECOMMEND_POSTS_SQL)[1]
-    ):
+    _, answers = run_sql(awkward_dir, recommendations.RECOMMEND_POSTS_SQL)
+    for request_id, _, _, other_user, url, title, is_fallback in sorted(answers):
         if is_fallback:
             assert [entry["otherUser"][-1] for entry in pages.pop(request_id)] == ["*"] * 6
             del expected[request_id]
@@ -113,5 +112,5 @@ def test_a_connector_receives_the_rows_and_its_options(spark, tmp_path):
 
 
 def test_wide_tables_are_keyed_without_the_weight():
-    edges = "CREATE TABLE IF NOT EXISTS site.edges (user_name text, neighbor text, weight bigint, PRIMARY KEY (user_name, neighbor));"
-    assert edges in serving.create_statements("site")
+    columns = "user_name text, neighbor text, weight bigint, PRIMARY KEY (user_name, neighbor)"
+    assert f"CREATE TABLE IF NOT EXISTS site.edges ({columns});" in serving.create_statements("site")

@@ -7,10 +7,10 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import PlainGraph, bag, plan_of
+from tests.support import PlainGraph, bag, grouped, plan_of
 from threadkin.operators import graph, neighbors
 from threadkin.operators.joins import key_filter, lookup_join, tiled_join
-from threadkin.operators.ranking import number_rows, running_totals, top_per_group
+from threadkin.operators.ranking import list_heads, number_rows, running_totals, top_per_group
 from threadkin.storage.scratch import materialize
 
 CROWDS_BEYOND_THE_MASK = [{(post + step * (1 + post % 3)) % 25 for step in range(8)} for post in range(70)]
@@ -47,9 +47,12 @@ def test_crowd_shortcuts_are_exact(strained, posts):
         (user, rank, name, weight) for user in weights for rank, (weight, name) in enumerate(plain.closest(user), 1)
     )
     assert bag(neighbors.degrees(members)) == bag(
-        (
-            user, len(plain.posts_of[user]), len(own), own.total(), max(own.values(), default=0)
-        ) for user, own in weights.items()
+        (user, len(plain.posts_of[user]), len(own), own.total(), max(own.values(), default=0))
+        for user, own in weights.items()
+    )
+    by_weight = grouped(((user, weight), name) for user in weights for name, weight in weights[user].items())
+    assert bag(neighbors.greatest_per_weight(members)) == bag(
+        (*key, max(names), len(names) - 1) for key, names in by_weight.items()
     )
 
 
@@ -87,6 +90,13 @@ def test_numbering_splits_a_mass_of_identical_rows(unmerged):
     assert largest_share(numbered.where("place >= 0")) < 0.5
 
 
+def test_list_heads_of_any_length(spark):
+    readers = spark.sql("VALUES (1), (10000), (10001), (99999)").toDF("length")
+    heads = list_heads(readers, F.col("length"), spark.range(25_000), [], ["id"])
+    found = heads.groupBy("length").agg(F.count("*"), F.max("id") + 1)
+    assert bag(found) == bag((n, min(n, 25_000), min(n, 25_000)) for n in (1, 10_000, 10_001, 99_999))
+
+
 def test_top_k_is_cut_before_the_shuffle(spark):
     assert "3, Partial" in plan_of(
         top_per_group(spark.range(100).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], 3)

@@ -33,7 +33,9 @@ def test_increments_add_up_and_compaction_keeps_the_result(spark, open_store):
 
     with store.transaction():
         store.compact(COUNTS)
-    assert bag(open_store().scan(COUNTS)) == bag([("b", 5), ("c", 4)])
+    compacted, unused = open_store().scan(COUNTS), store.unused_folders()
+    assert bag(compacted) == bag([("b", 5), ("c", 4)])
+    assert len(unused) == 2 and not any(folder[-32:] in path for folder in unused for path in compacted.inputFiles())
 
 
 def test_nothing_is_visible_before_the_commit_or_after_a_failure(spark, open_store):

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from tests.support import ask, bag, run_sql
 from threadkin.plans import batch_layer
 from threadkin.plans.batch_layer import BatchLayer
-from threadkin.plans.front_end import merged_adjacency
+from threadkin.plans.front_end import ANSWERS, answer_requests, merged_adjacency
 from threadkin.queries.catalog import catalog
 from threadkin.queries.site import Site
 from threadkin.queries.stream_graph import stream_checkpoint_resume
 from threadkin.queries.stream_views import stream_heavy_hitters
-from threadkin.streaming import edges, monitoring, page_requests, sessions, views
+from threadkin.streaming import alerts, edges, monitoring, page_requests, sessions, views
 from threadkin.streaming.job import StreamJob
-from threadkin.streaming.live_layer import LiveLayer
+from threadkin.streaming.live_layer import EXTRAS, LiveLayer
 from threadkin.streaming.replay import Replay
 
 # Steps whose result may not depend on the order of arrival, by the query that states that result.
@@ -81,7 +81,7 @@ def test_the_recovery_drill_really_replays_a_micro_batch(site, monkeypatch):
 
 
 def test_readers_never_see_half_a_micro_batch(site, tmp_path, failing_commit):
-    live = LiveLayer(site.batch_layer([batch_layer.MEMBERS]), str(tmp_path))
+    live = LiveLayer(site.batch_layer([batch_layer.MEMBERS]), str(tmp_path), extras=["user_posts"])
     with failing_commit():
         live.process(site.feed, 0)
     assert all(live.read(table).isEmpty() for table in (views.ACTIVITY, views.TITLES, edges.MEMBERS, edges.GRAPH))
@@ -105,7 +105,7 @@ def test_rollovers_lose_and_repeat_nothing(site, tmp_path, failing_commit):
     replay = Replay(site.feed)
 
     def current(weighting="distinct"):
-        return LiveLayer(BatchLayer(site.spark, location), str(tmp_path), weighting, extra=[views.extend_lists])
+        return LiveLayer(BatchLayer(site.spark, location), str(tmp_path), weighting, extras=["lists"])
 
     replay.deliver(F.col("arrival_no") < 1000)
     current("activity").catch_up(replay.stream)
@@ -123,12 +123,37 @@ def test_rollovers_lose_and_repeat_nothing(site, tmp_path, failing_commit):
     replay.deliver(F.col("arrival_no") >= 1000)
     current().catch_up(replay.stream)
     live = current()
-    assert bag(merged_adjacency(live).select("user_name", "neighbor", "weight")) == bag(
-        ask(site.data_dir, "FROM merged_adjacency")
-    )
-    assert live.batch.read(batch_layer.ACTIVITY).count() + live.read(
-        views.ACTIVITY
-    ).count() == site.history.count() + site.live.count()
+    weights = merged_adjacency(live).select("user_name", "neighbor", "weight")
+    assert bag(weights) == bag(ask(site.data_dir, "FROM merged_adjacency"))
+    stored = live.batch.read(batch_layer.ACTIVITY).count() + live.read(views.ACTIVITY).count()
+    assert stored == site.history.count() + site.live.count()
+
+
+def test_comments_that_reach_both_layers_count_once_in_recommendations(site, tmp_path):
+    live = site.both_layers([batch_layer.ACTIVITY, batch_layer.MEMBERS, batch_layer.GRAPH], "distinct")
+    assert live.complements_batch_graph
+
+    unknown = {
+        name: F.lit(None).cast("bigint") for name in ("created_utc", "retrieved_on", "score", "controversiality")
+    }
+    live.batch.merge(site.live.withColumns(unknown | {"year_month": F.lit("2016_01")}), "crawled")
+
+    assert not live.complements_batch_graph
+    assert_matches_query(answer_requests(live, site.requests, str(tmp_path)).read(ANSWERS), site, "recommend_posts")
+
+
+def test_all_extras_share_one_stream_and_the_weighting_cannot_change_midway(site, tmp_path):
+    batch = site.batch_layer([batch_layer.MEMBERS])
+    live = Replay(site.feed).run(LiveLayer(batch, str(tmp_path), extras=list(EXTRAS)), "arrival_no", deliveries=2)
+
+    for table, name in [
+        (edges.EDGE_LOG, "stream_edge_deltas"),
+        (edges.RUNNING_TOTALS, "stream_running_weights"),
+        (alerts.ALERTS, "stream_neighbor_alerts"),
+    ]:
+        assert_matches_query(live.read(table), site, name)
+    with pytest.raises(ValueError, match="roll it over"):
+        LiveLayer(batch, str(tmp_path), "activity").process(site.feed, 2)
 
 
 def test_heavy_hitters_of_the_sample(spark, sample_dir):

@@ -1,20 +1,14 @@
-"""Communities of users: flat ones by label propagation, nested ones by modularity."""
-
-from functools import reduce
+"""Flat communities of users, by label propagation."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadkin.analytics.connectivity import named_groups
-from threadkin.analytics.incidence import Incidence, repeat
-from threadkin.operators.joins import lookup_join, tiled_join
-from threadkin.operators.neighbors import most_similar_neighbors, top_neighbors
+from threadkin.analytics.incidence import repeat
+from threadkin.operators.joins import lookup_join
+from threadkin.operators.neighbors import top_neighbors
 from threadkin.operators.ranking import first_per_key
 from threadkin.storage.scratch import materialize
 
-# How many of a user's most similar neighbors can pull them into a circle.
-_CIRCLE_NEIGHBORS = 3
-
 
 def propagate_labels(members: DataFrame, iterations: int = 10) -> DataFrame:
     """Each user's ``community`` after labels have spread along the strongest ties, all at once.
@@ -36,101 +30,3 @@ def propagate_labels(members: DataFrame, iterations: int = 10) -> DataFrame:
     labels = repeat(step, users.selectExpr("user_name", "user_name AS community"), iterations)
     sizes = labels.groupBy("community").agg(F.count("*").alias("community_size"))
     return lookup_join(labels, sizes, "community").select("user_name", "community", "community_size")
-
-
-def community_hierarchy(members: DataFrame, max_levels: int = 5, sweeps: int = 4) -> DataFrame:
-    """Nested communities, one row per user and ``level``, in the manner of the Louvain method.
-
-    Level 1 has small circles of users who are among each other's most similar neighbors. Every further
-    level moves whole communities of the level below to where they raise the ``modularity`` of the full
-    co-comment graph most. The hierarchy ends when a level no longer raises it.
-    """
-    graph = Incidence(members)
-    numbers = graph.users.selectExpr("user_name", "user_no AS node")
-    closest = (
-        most_similar_neighbors(members, _CIRCLE_NEIGHBORS)
-        .join(numbers, "user_name")
-        .join(numbers.toDF("neighbor", "other"), "neighbor")
-    )
-    circles = _move_nodes(
-        _summed(closest.selectExpr("stack(2, node, other, other, node) AS (node, other)", "weight")), sweeps
-    )
-    labels = materialize(
-        numbers.join(circles, "node", "left").selectExpr(
-            "user_name", "node AS user_no", "coalesce(community, node) AS node"
-        )
-    )
-    arcs = _between_groups(graph.links.join(labels, "user_no"))
-    levels = [(labels.drop("user_no"), _modularity(arcs))]
-
-    while len(levels) < max_levels:
-        (labels, modularity), moves = levels[-1], _move_nodes(arcs, sweeps)
-        arcs = _summed(_relabeled(_relabeled(arcs, moves, "node"), moves, "other"))
-        improved = _modularity(arcs)
-        if improved <= modularity + 1e-6:
-            break
-        levels.append((materialize(_relabeled(labels, moves, "node")), improved))
-
-    described = [
-        named_groups(labels, "node", "community").withColumns(
-            {"level": F.lit(level).cast("bigint"), "modularity": F.lit(modularity)}
-        )
-        for level, (labels, modularity) in enumerate(levels, start=1)
-    ]
-    return reduce(DataFrame.union, described).select("user_name", "level", "community", "community_size", "modularity")
-
-
-def _between_groups(links: DataFrame) -> DataFrame:
-    """The co-comment graph with all users of one ``node`` merged. Edges within a node become a loop."""
-    present = materialize(links.where("users > 1").groupBy("post_no", "node").count())
-    weight = "a.count * (b.count - int(a.node = b.node)) AS weight"
-    return _summed(tiled_join(present, present, "post_no").selectExpr("a.node", "b.node AS other", weight))
-
-
-def _move_nodes(arcs: DataFrame, sweeps: int) -> DataFrame:
-    """Let all nodes repeatedly join the neighboring ``community`` with the best gain in modularity.
-
-    Sweeps alternately allow only moves to lower and to higher numbers, so two nodes never trade places.
-    """
-    nodes = materialize(
-        arcs.groupBy("node").agg(F.sum("weight").alias("strength")).withColumn("community", F.col("node"))
-    )
-    total = nodes.agg(F.sum("strength")).first()[0]
-    # A loop of weight zero makes each node's own community one of its choices.
-    pulls = arcs.where("node != other").union(nodes.selectExpr("node", "node", "0"))
-    for sweep in range(sweeps):
-        volumes = nodes.groupBy("community").agg(F.sum("strength").alias("volume"))
-        targets = lookup_join(nodes, volumes, "community").selectExpr("node AS other", "community AS target", "volume")
-        choices = (
-            lookup_join(pulls, targets, "other")
-            .groupBy("node", "target", "volume")
-            .agg(F.sum("weight").alias("pull"))
-            .join(nodes, "node")
-            .where("target >= community" if sweep % 2 else "target <= community")
-            .withColumn(
-                "gain",
-                F.col("pull") - F.col("strength") / total * F.expr("volume - if(target = community, strength, 0)"),
-            )
-        )
-        best = first_per_key(choices, ["node"], ["gain desc", "target"])
-        nodes = materialize(best.selectExpr("node", "strength", "target AS community"))
-    return nodes.drop("strength")
-
-
-def _relabeled(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
-    moved = rows.join(moves.toDF(column, "community"), column, "left")
-    return moved.withColumn(column, F.coalesce("community", column)).select(*rows.columns)
-
-
-def _summed(arcs: DataFrame) -> DataFrame:
-    return materialize(arcs.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
-
-
-def _modularity(arcs: DataFrame) -> float:
-    """The modularity of the partition in which every node is one community."""
-    per_node = arcs.groupBy("node").agg(
-        F.expr("double(sum(weight)) AS volume"), F.expr("sum(if(node = other, weight, 0)) AS inside")
-    )
-    return per_node.selectExpr(
-        "sum(inside) / sum(volume) - sum(volume * volume) / pow(sum(volume), 2)"
-    ).first()[0] or 0.0

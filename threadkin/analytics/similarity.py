@@ -1,12 +1,12 @@
 """Similar users and strong neighbors, found from a small share of all co-commenting pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.analytics.incidence import Incidence
 from threadkin.functions.names import ordered_pair
 from threadkin.operators.graph import PAGE_SIZE, strongest
-from threadkin.operators.joins import lookup_join, tiled_join
+from threadkin.operators.joins import tiled_join
 from threadkin.operators.ranking import number_rows, top_per_group
 from threadkin.storage.scratch import materialize
 
@@ -24,7 +24,7 @@ def similar_users(members: DataFrame, min_jaccard: float = 0.5, min_posts: int =
         "user_no", "post_no", "posts", "posts - place AS remaining"
     )
 
-    def could_reach(shared: str, posts: str, other_posts: str):
+    def could_reach(shared: str, posts: str, other_posts: str) -> Column:
         return F.expr(f"{shared} / ({posts} + {other_posts} - {shared})") >= min_jaccard
 
     # A user's best possible partner is equally active if they are the lighter one, and a subset if not.
@@ -49,32 +49,29 @@ def nearly_strongest_neighbors(members: DataFrame, crowded_above: int = 30, k: i
     short of the true one by at most the user's number of crowded posts.
     """
     graph = Incidence(members)
-    small, crowded = graph.links.where(F.col("users") <= crowded_above), graph.links.where(
-        F.col("users") > crowded_above
-    )
+    small = graph.links.where(F.col("users") <= crowded_above)
+    crowded = graph.links.where(F.col("users") > crowded_above)
     nominees = top_per_group(crowded, ["post_no"], ["posts desc", "user_no desc"], k + 1)
-    met = small.join(small.selectExpr("post_no", "user_no AS other_no", "1 AS in_small"), "post_no").unionByName(
-        lookup_join(crowded, nominees.selectExpr("post_no", "user_no AS other_no", "0 AS in_small"), "post_no")
-    )
+    partners = small.selectExpr("post_no", "user_no", "1").union(nominees.selectExpr("post_no", "user_no", "0"))
     counted = (
-        met.where("user_no != other_no")
+        graph.links.join(partners.toDF("post_no", "other_no", "in_small"), "post_no")
+        .where("user_no != other_no")
         .groupBy("user_no", "other_no")
         .agg(F.count("*").alias("at_least"), F.sum("in_small").alias("in_small"))
     )
-    chosen = top_per_group(
-        counted, ["user_no"], ["at_least desc", "other_no desc"], k
-    ).select("user_no", "other_no", "in_small")
+    chosen = top_per_group(counted, ["user_no"], ["at_least desc", "other_no desc"], k).drop("rank", "at_least")
     weighted = _count_shared(chosen, crowded).withColumn("weight", F.col("in_small") + F.col("shared"))
     return strongest(_with_names(weighted, graph), k)
 
 
 def _count_shared(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``shared``, the number of posts among ``links`` that both ``user_no`` and ``other_no`` have."""
-    own = lookup_join(pairs, links.select("user_no", "post_no"), "user_no", "left")
-    checked = own.join(
-        links.selectExpr("user_no AS other_no", "post_no", "true AS found"), ["other_no", "post_no"], "left"
+    return (
+        pairs.join(links.select("user_no", "post_no"), "user_no", "left")
+        .join(links.selectExpr("user_no AS other_no", "post_no", "true AS found"), ["other_no", "post_no"], "left")
+        .groupBy(*pairs.columns)
+        .agg(F.count("found").alias("shared"))
     )
-    return checked.groupBy(*pairs.columns).agg(F.count("found").alias("shared"))
 
 
 def _with_names(pairs: DataFrame, graph: Incidence) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.operators.joins import lookup_join
@@ -66,6 +66,6 @@ def activity_quantiles(
     return summaries.select("year_month", "metric", F.explode("by_permille").alias("permille", "estimate"))
 
 
-def _sketch_of_users(bits: int):
+def _sketch_of_users(bits: int) -> Column:
     # Sketches skip empty strings, but the empty name is a user like any other.
     return F.hll_sketch_agg(F.xxhash64("user_name"), bits).alias("sketch")

@@ -63,8 +63,7 @@ def walk_recommendations(
 
     visits = to_posts(repeat(step, at_starts(1.0), iterations - 1))
     scores = visits.select("bundle", "post_no", F.posexplode(F.array(*lanes)).alias("lane", "score")).where("score > 0")
-    new = scores.join(walks, ["bundle", "lane"]).join(
-        graph.links.join(walks, "user_no", "left_semi"), ["user_no", "post_no"], "left_anti"
-    )
+    seen = graph.links.join(walks, "user_no", "left_semi")
+    new = scores.join(walks, ["bundle", "lane"]).join(seen, ["user_no", "post_no"], "left_anti")
     best = top_per_group(new, ["user_no"], ["score desc", "post_no"], k)
     return best.join(graph.posts, "post_no").select("user_name", "rank", "url", "score")

@@ -22,7 +22,7 @@ from threadkin.sources import schemas
 from threadkin.sources.archive import accepted, read_archive, read_submissions
 from threadkin.storage.store import Store
 from threadkin.streaming.job import DEFAULT_INTERVAL
-from threadkin.streaming.live_layer import WEIGHTINGS, LiveLayer, start_live_graph
+from threadkin.streaming.live_layer import EXTRAS, LOOKUP_VIEWS, WEIGHTINGS, LiveLayer, start_live_graph
 
 _SHOWN_ROWS = 50
 
@@ -32,6 +32,7 @@ _LOCATIONS = {
     "batch": "folder of the batch layer",
     "live": "folder of the live layer",
     "output": "folder to write to",
+    "store": "folder that holds a _commits folder",
     "quarantine": "table for input that cannot be used",
     "feed": "table of decoded feed comments",
     "recordings": "files with one JSON array of messages per line, or a .parquet table of their lines",
@@ -78,6 +79,12 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     BatchLayer(spark, args.batch).compact()
 
 
+def list_unused(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a store that its latest commit no longer uses."""
+    for folder in Store(spark, args.store).unused_folders():
+        print(folder)
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Upsert the batch layer into Cassandra and Redis, or into folders of the same layout."""
     if args.keyspace:
@@ -101,7 +108,8 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the live layer current from the comment topic."""
     interval = None if args.once else args.interval
     options = dict(option.split("=", 1) for option in args.option)
-    start_live_graph(spark, args.source, args.batch, args.live, args.weighting, interval, **options).awaitTermination()
+    job = start_live_graph(spark, args.source, args.batch, args.live, args.weighting, interval, args.extras, **options)
+    job.awaitTermination()
 
 
 def roll_over(spark: SparkSession, args: Namespace) -> None:
@@ -151,53 +159,61 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="threadkin", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *locations: str, **settings) -> argparse.ArgumentParser:
-        added = commands.add_parser(
-            run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__, **settings
-        )
+    def command(run: Callable, *locations: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         for name in locations:
             added.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
         added.set_defaults(run=run)
         return added
 
+    for add_commands in (_add_batch_commands, _add_feed_commands, _add_reading_commands):
+        add_commands(command)
+    return parser
+
+
+def _add_batch_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     command(ingest, "archive", "output")
-    command(build, "archive", "pool", "batch").add_argument(
-        "--random-posts", action="store_true", help="draw each comment's post from the pool instead of following link_id"
-    )
+    building = command(build, "archive", "pool", "batch")
+    building.add_argument("--random-posts", action="store_true", help="draw posts from the pool, ignoring link_id")
     for by_month in (command(count_users, "archive"), command(refresh, "archive", "pool", "output")):
         by_month.add_argument("--from-month", type=checked_month, metavar="YYYY_MM", help="skip earlier months")
-    command(merge_day, "archive", "pool", "batch").add_argument(
-        "--day", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="UTC day of the crawl"
-    )
+    merging = command(merge_day, "archive", "pool", "batch")
+    merging.add_argument("--day", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="UTC crawl day")
     command(withdraw, "archive", "batch")
     command(compact, "batch")
-
+    command(list_unused, "store")
     target = command(export, "batch").add_mutually_exclusive_group(required=True)
     target.add_argument("--keyspace", help="Cassandra keyspace; both connectors are configured through Spark")
     target.add_argument("--folder", help="folder to write Parquet tables to instead")
 
-    command(record, "feed", "output", "quarantine")
-    command(publish, "recordings", "destination", "quarantine").add_argument(
-        "--per-second", type=int, default=recordings.MESSAGES_PER_SECOND, help="messages to publish of each second"
-    )
 
+def _add_feed_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    command(record, "feed", "output", "quarantine")
+    publishing = command(publish, "recordings", "destination", "quarantine")
+    publishing.add_argument("--per-second", type=int, default=recordings.MESSAGES_PER_SECOND, help="limit per line")
     streaming = command(stream, "source", "batch", "live")
-    streaming.add_argument("--weighting", choices=WEIGHTINGS, default="distinct")
+    streaming.add_argument("--weighting", choices=WEIGHTINGS, default="distinct", help="how comments add to weights")
+    streaming.add_argument("--extras", nargs="*", choices=EXTRAS, default=LOOKUP_VIEWS, help="further tables to keep")
     streaming.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between micro-batches")
     streaming.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     streaming.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="option of the source")
     command(roll_over, "batch", "live")
 
-    for run, *locations in (
-        (recommend, "batch", "live", "output"), (ego_graphs, "batch", "output"), (look_up, "batch")
-    ):
-        asking = command(run, *locations).add_mutually_exclusive_group(required=True)
+
+def _add_reading_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
+    for_users = [
+        command(recommend, "batch", "live", "output"),
+        command(ego_graphs, "batch", "output"),
+        command(look_up, "batch"),
+    ]
+    for added in for_users:
+        asking = added.add_mutually_exclusive_group(required=True)
         asking.add_argument("--user", help="one user name")
         asking.add_argument("--requests", help="table with request_id and user_name")
 
-    listing = "\n".join(f"  {name}: {entry.summary}" for name, entry in catalog().items())
-    querying = command(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    querying = command(query)
+    querying.formatter_class = argparse.RawDescriptionHelpFormatter
+    querying.epilog = "queries:\n" + "\n".join(f"  {name}: {entry.summary}" for name, entry in catalog().items())
     querying.add_argument("name", choices=catalog(), metavar="name")
     querying.add_argument("data_dir", help="folder with the site's Parquet tables")
     querying.add_argument("--output", help="write the whole result here instead of showing its first rows")
-    return parser

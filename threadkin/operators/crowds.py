@@ -36,7 +36,7 @@ class CrowdSplit:
     """
 
     def __init__(self, members: DataFrame, traits: Sequence[str] = (), by: Sequence[str] = ()):
-        self.bits = {url: 1 << place for place, url in enumerate(_largest_crowds(members, by))}
+        self.bits = {url: 1 << place for place, url in enumerate(largest_crowds(members, by))}
         self.traits, self.by = list(traits), list(by)
         self.carried = [*traits, "crowds"] if self.bits else self.traits
         self.ordinary = members
@@ -87,7 +87,8 @@ class CrowdSplit:
         return F.lit(list(self.bits.values())).cast("array<bigint>")
 
 
-def _largest_crowds(members: DataFrame, by: Sequence[str]) -> list[str]:
+def largest_crowds(members: DataFrame, by: Sequence[str] = ()) -> list[str]:
+    """The urls of the posts that count as crowds; at most 63."""
     large = members.groupBy(*by, "url").count().where(F.col("count") > settings.CROWD_SIZE.of(members.sparkSession))
     if by:
         large = large.groupBy("url").agg(F.sum("count").alias("count"))

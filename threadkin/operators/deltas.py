@@ -6,7 +6,7 @@ Only pairs with at least one changed side are formed, so the work follows the si
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.functions.names import ordered_pair
@@ -92,13 +92,13 @@ def gains_by_source(roster: DataFrame) -> DataFrame:
     If a straggler shows that a user joined earlier than was logged, the old entries are taken back.
     """
 
-    def entry(state: str, sign: int):
+    def entry(state: str, sign: int) -> Column:
         slots = F.col(f"a.{state}"), F.col(f"b.{state}")
         both_there = slots[0].isNotNull() & slots[1].isNotNull()
         amount = F.when(both_there, sign).alias("amount")
         return F.struct(F.greatest(*slots).alias("slot"), F.least(*slots).alias("other_slot"), amount)
 
-    def total(condition: str):
+    def total(condition: str) -> Column:
         return F.sum(F.when(F.expr(condition), F.col("amount")).otherwise(0))
 
     entries = _changed_pairs(roster).select(

@@ -85,6 +85,11 @@ class BatchLayer:
         self.spark = spark
         self.store = Store(spark, location)
 
+    @property
+    def revision(self) -> int:
+        """Counts the commits that changed the layer's content."""
+        return self.store.notes.get("revision", 0)
+
     def read(self, table: Table, only: Transform | None = None) -> DataFrame:
         if table not in self.store:
             raise LookupError(f"the batch layer at {self.store.root} has no table {table.name}")
@@ -97,7 +102,7 @@ class BatchLayer:
         for table, source in _COMPUTED_FROM.items():
             if table in tables and source not in tables:
                 raise ValueError(f"{table.name} can only be stored together with {source.name}")
-        with self.store.transaction(loads=[]):
+        with self.store.transaction(revision=self.revision + 1, loads=[]):
             self.store.clear()
             if ACTIVITY in tables:
                 self.store.replace(ACTIVITY, activity)
@@ -121,7 +126,7 @@ class BatchLayer:
         loads = self.store.notes.get("loads", [])
         if load not in loads:
             activity = materialize(activity)
-            with self.store.transaction(loads=[*loads, load], **notes):
+            with self.store.transaction(revision=self.revision + 1, loads=[*loads, load], **notes):
                 increments = self._weight_increments(activity, +1, load)
                 increments |= {view: self._view_increment(view, activity) for view in VIEWS if view in self.store}
                 if ACTIVITY in self.store:
@@ -138,12 +143,12 @@ class BatchLayer:
         Weights are lowered by negative increments, and an edge that reaches zero disappears. Tables
         that hold the comments' text are rewritten. Ids that are already gone change nothing.
         """
-        load = f"withdrawal-{self.store.version + 1}"
+        load = f"withdrawal-{self.revision + 1}"
         ids, activity = materialize(ids), self.read(ACTIVITY)
         removed = materialize(activity.join(ids, "id", "left_semi").select("year_month", "url", "user_name"))
         first_month = removed.agg(F.min("year_month")).first()[0]
         if first_month is not None:
-            with self.store.transaction():
+            with self.store.transaction(revision=self.revision + 1):
                 self._append(self._weight_increments(removed, -1, load))
                 remaining = activity.where(F.col("year_month") >= first_month).join(ids, "id", "left_anti")
                 self.store.replace(ACTIVITY, remaining, first_month)
@@ -162,14 +167,10 @@ class BatchLayer:
         """For these users: their posts, everybody on those posts, and their edges, as one keyed list."""
         asked = key_filter(users, "user_name")
         own = materialize(self.read(MEMBERS, asked))
-        user_posts = own.selectExpr(
-            "'user_posts' AS kind", "user_name AS lookup_key", "url AS item", "comments AS amount"
-        )
-        post_users = self.read(MEMBERS, key_filter(own, "url")).selectExpr(
-            "'post_users'", "url", "user_name", "comments"
-        )
-        user_edges = self.read(GRAPH, asked).selectExpr("'user_edges'", "user_name", "neighbor", "weight")
-        return user_posts.union(post_users).union(user_edges)
+        user_posts = own.selectExpr("'user_posts'", "user_name", "url", "comments")
+        post_users = self.read(MEMBERS, key_filter(own, "url")).selectExpr("'post_users'", "*")
+        user_edges = self.read(GRAPH, asked).selectExpr("'user_edges'", "*")
+        return user_posts.union(post_users).union(user_edges).toDF("kind", "lookup_key", "item", "amount")
 
     def _build_graph(self, activity: DataFrame, tables: Sequence[Table]) -> None:
         self.store.replace(MEMBERS, members_of(activity))
@@ -199,9 +200,8 @@ class BatchLayer:
         on_posts = key_filter(activity, "url")
         increments = {MEMBERS: change()} if MEMBERS in self.store else {}
         if GRAPH in self.store:
-            edges = materialize(
-                shared_post_changes(materialize(comment_roster(self.read(MEMBERS, on_posts), change())))
-            )
+            roster = materialize(comment_roster(self.read(MEMBERS, on_posts), change()))
+            edges = materialize(shared_post_changes(roster))
             increments[GRAPH] = graph.both_directions(edges)
             increments[EDGE_CHANGES] = self._old_and_new_weights(edges).withColumn("load", F.lit(load))
         if MONTHLY_GRAPH in self.store:

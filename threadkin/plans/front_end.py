@@ -15,13 +15,14 @@ from threadkin.plans.batch_layer import ACTIVITY, GRAPH, MEMBERS, BatchLayer
 from threadkin.sinks.documents import write_documents
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table, Transform
-from threadkin.streaming import edges as live_edges
 from threadkin.streaming import views as live_views
 from threadkin.streaming.live_layer import LiveLayer
 
 ANSWERS = Table(
     "recommendations",
-    "request_id bigint, rank bigint, user_name string, other_user string, url string, title string, is_fallback boolean",
+    """
+    request_id bigint, rank bigint, user_name string, other_user string, url string, title string, is_fallback boolean
+    """,
 )
 FALLBACKS = Table(
     "fallbacks", "request_id bigint, draw bigint, other_user string, url string, title string, body string"
@@ -35,9 +36,7 @@ USER_PICKS = Table(
 
 def single_request(spark: SparkSession, user_name: str | None) -> DataFrame:
     """A table of requests with one row."""
-    return spark.range(1, numPartitions=1).select(
-        F.col("id").alias("request_id"), F.lit(user_name).cast("string").alias("user_name")
-    )
+    return spark.range(1, numPartitions=1).toDF("request_id").withColumn("user_name", F.lit(user_name).cast("string"))
 
 
 def merged_adjacency(live: LiveLayer, only: Transform | None = None) -> DataFrame:
@@ -50,6 +49,8 @@ def answer_requests(live: LiveLayer, requests: DataFrame | str, output: str) ->
 
     ``ANSWERS`` gets one unseen post from each of the user's closest neighbors. A request without a
     name or without neighbors is marked there, and gets random comments in ``FALLBACKS``.
+
+    Neighbors come from the two stored graphs where those add up, and otherwise from the stored members.
     """
     spark, batch = live.spark, live.batch
     if isinstance(requests, str):
@@ -58,7 +59,7 @@ def answer_requests(live: LiveLayer, requests: DataFrame | str, output: str) ->
     members = batch.read(MEMBERS).unionByName(members_of(live_activity)).select("url", "user_name")
 
     of_askers = key_filter(requests, "user_name")
-    if GRAPH in batch.store and (live_edges.GRAPH in live.store or live_views.ACTIVITY not in live.store):
+    if GRAPH in batch.store and live.complements_batch_graph:
         neighbors = materialize(graph.strongest(merged_adjacency(live, of_askers)))
     else:
         neighbors = materialize(top_neighbors(materialize(members.distinct()), requests))

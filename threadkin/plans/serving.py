@@ -13,7 +13,9 @@ from threadkin.plans import batch_layer as batch
 from threadkin.plans.batch_layer import BatchLayer
 from threadkin.sinks.serving import Destination, Folder, ServingTable
 
-_COMMENT_COLUMNS = "user_name string, created_ms bigint, url string, subreddit string, title string, year_month string, body string"
+_COMMENT_COLUMNS = (
+    "user_name string, created_ms bigint, url string, subreddit string, title string, year_month string, body string"
+)
 
 USER_POSTS = ServingTable("user_posts", _COMMENT_COLUMNS, ("user_name", "created_ms"))
 POST_USERS = ServingTable("post_users", _COMMENT_COLUMNS, ("url", "user_name"))
@@ -37,6 +39,8 @@ def export_batch_layer(layer: BatchLayer, wide: Destination, cache: Destination)
 
     The cache's keys are ``posts:<page>:<user>``, ``users:<page>:<url>`` and ``neighbor:<user>``. A list
     is set page by page and never appended to, so no value grows without bound and no retry repeats entries.
+
+    Upserts remove nothing, so after a withdrawal load into empty stores and switch the front end over.
     """
     graph = layer.read(batch.GRAPH)
     sources = {
@@ -87,7 +91,6 @@ def load_report(wide: Folder, cache: Folder) -> DataFrame:
 
 
 def _pages(entries: DataFrame, prefix: str, owner: str, item: str) -> DataFrame:
-    pages = as_arrays(
-        entries.withColumn("page", F.expr(f"position DIV {PAGE_ENTRIES}")), [owner, "page"], item, "items"
-    )
+    paged = entries.withColumn("page", F.expr(f"position DIV {PAGE_ENTRIES}"))
+    pages = as_arrays(paged, [owner, "page"], item, "items")
     return pages.select(F.concat_ws(":", F.lit(prefix), "page", owner).alias("key"), F.to_json("items").alias("value"))

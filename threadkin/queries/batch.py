@@ -19,9 +19,8 @@ from threadkin.storage.store import Store
 def batch_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild every batch table from the raw monthly lines, and return each month's stored graph."""
     site = Site(spark, data_dir)
-    layer = build_from_archive(
-        spark, site.location("archive_lines"), site.location("submissions"), site.output("batch")
-    )
+    archive, pool = site.location("archive_lines"), site.location("submissions")
+    layer = build_from_archive(spark, archive, pool, site.output("batch"))
     return layer.read(tables.MONTHLY_GRAPH).select("year_month", "user_name", "neighbor", "weight")
 
 
@@ -108,9 +107,8 @@ def post_users_view(spark: SparkSession, data_dir: str) -> DataFrame:
     in_newest = F.col("year_month").eqNullSafe(newest)
     layer = site.batch_layer([tables.POST_USERS], site.history.where(~in_newest))
     layer.merge(site.history.where(in_newest), f"month-{newest}")
-    return layer.read(tables.POST_USERS).select(
-        "url", "user_name", "created_ms", "subreddit", "title", "year_month", "body"
-    )
+    view = layer.read(tables.POST_USERS)
+    return view.select("url", "user_name", "created_ms", "subreddit", "title", "year_month", "body")
 
 
 POST_USERS_VIEW_SQL = with_terms("""

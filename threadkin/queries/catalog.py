@@ -6,8 +6,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadkin.queries import analytics, archive, batch, graph, learning, recommendations, reports, stages
-from threadkin.queries import stream_graph, stream_views
+from threadkin.queries import (
+    analytics,
+    archive,
+    batch,
+    graph,
+    learning,
+    recommendations,
+    reports,
+    stages,
+    stream_graph,
+    stream_views,
+)
 
 _MODULES = (archive, batch, graph, recommendations, stream_graph, stream_views, reports, analytics, learning, stages)
 

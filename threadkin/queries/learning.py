@@ -86,14 +86,12 @@ def new_post_matching(spark: SparkSession, data_dir: str, output: str | None = N
     site = Site(spark, data_dir)
     store = Store(spark, output or site.output("interests"))
     titles.learn_interests(site.history, store, site.requests)
-    return titles.match_titles(
-        store, latest_titles(site.live).join(site.history.select("url").distinct(), "url", "left_anti")
-    )
+    new_posts = latest_titles(site.live).join(site.history.select("url").distinct(), "url", "left_anti")
+    return titles.match_titles(store, new_posts)
 
 
 def user_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a unit vector of 32 numbers per connected user, close to those of their co-commenters."""
     site = Site(spark, data_dir)
-    return Store(spark, output or site.output("embeddings")).save(
-        embeddings.EMBEDDINGS, embeddings.embed_users(site.members)
-    )
+    store = Store(spark, output or site.output("embeddings"))
+    return store.save(embeddings.EMBEDDINGS, embeddings.embed_users(site.members))

@@ -100,7 +100,8 @@ EGO_GRAPH_JSON_SQL = with_terms("""
         SELECT center, name, min(grp) AS grp, row_number() OVER (PARTITION BY center ORDER BY min(step)) - 1 AS idx
         FROM met GROUP BY center, name),
     links AS (
-        SELECT w.center, turn, place, idx, weight FROM walk w JOIN nodes n ON n.center = w.center AND n.name = w.neighbor
+        SELECT w.center, turn, place, idx, weight
+        FROM walk w JOIN nodes n ON n.center = w.center AND n.name = w.neighbor
         QUALIFY row_number() OVER (
             PARTITION BY w.center, least(user_name, neighbor), greatest(user_name, neighbor) ORDER BY turn, place) = 1),
     node_lists AS (SELECT center, list({'name': name, 'group': grp} ORDER BY idx) AS n FROM nodes GROUP BY center),
@@ -144,7 +145,8 @@ RECOMMEND_WEIGHTED_POSTS_SQL = with_terms("""
         FROM merged_closest n JOIN merged_members theirs ON theirs.author = n.neighbor
         ANTI JOIN merged_members own ON own.url = theirs.url AND own.author = n.user_name
         WHERE n.user_name IN (SELECT user_name FROM page_requests) GROUP BY ALL)
-    SELECT user_name, row_number() OVER (PARTITION BY user_name ORDER BY score DESC, url) AS rank, url, score, supporters
+    SELECT user_name, row_number() OVER (PARTITION BY user_name ORDER BY score DESC, url) AS rank,
+           url, score, supporters
     FROM scored QUALIFY rank <= 6
 """)
 

@@ -92,13 +92,12 @@ class Site:
 
     def batch_layer(self, tables: Sequence[Table], activity: DataFrame | None = None) -> BatchLayer:
         """Build these batch tables, from the whole archive unless ``activity`` is given."""
-        return BatchLayer(self.spark, self.output("batch")).build(
-            self.history if activity is None else activity, tables
-        )
+        layer = BatchLayer(self.spark, self.output("batch"))
+        return layer.build(self.history if activity is None else activity, tables)
 
     def both_layers(self, tables: Sequence[Table], weighting: str | None) -> LiveLayer:
         """Build a batch layer, and on it a live layer that takes the whole feed as one micro-batch."""
-        live = LiveLayer(self.batch_layer(tables), self.output("live"), weighting, extra=())
+        live = LiveLayer(self.batch_layer(tables), self.output("live"), weighting)
         live.process(self.feed, batch_id=0)
         return live
 

@@ -82,7 +82,7 @@ SINK_USER_GRAPH_SQL = with_terms("FROM adjacency")
 def stream_graph_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live layer's graph after the decoded feed has streamed in, read in both directions."""
     site = Site(spark, data_dir)
-    live = LiveLayer(site.batch_layer([MEMBERS]), site.output("live"), extra=())
+    live = LiveLayer(site.batch_layer([MEMBERS]), site.output("live"))
     Replay(site.feed).run(live, "arrival_no")
     return live.adjacency()
 
@@ -133,9 +133,8 @@ STREAM_COMMENTS_SQL = with_terms(f"""
 def attach_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live comment under its post's current title."""
     live = Site(spark, data_dir).live
-    return recommend.attach_titles(live, recommend.latest_titles(live)).select(
-        "arrival_no", "user_name", "url", "title"
-    )
+    titled = recommend.attach_titles(live, recommend.latest_titles(live))
+    return titled.select("arrival_no", "user_name", "url", "title")
 
 
 ATTACH_TITLES_SQL = with_terms("""

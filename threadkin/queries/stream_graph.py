@@ -1,6 +1,5 @@
 """Streaming jobs that keep edge weights. Each replays the stored feed in several micro-batches."""
 
-from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial
 
@@ -38,9 +37,8 @@ def _live_graph_of_topic(site: Site, weighting: str) -> DataFrame:
     batch, output, replay = site.batch_layer([MEMBERS]), site.output("live"), Replay(site.topic)
     for part in spans(site.topic, "arrived_at"):
         replay.deliver(part)
-        start_live_graph(
-            site.spark, replay.inbox, batch.store.root, output, weighting, interval=None
-        ).awaitTermination()
+        job = start_live_graph(site.spark, replay.inbox, batch.store.root, output, weighting, interval=None)
+        job.awaitTermination()
     return LiveLayer(batch, output).read(edges.GRAPH).withColumnRenamed("weight", "live_weight")
 
 
@@ -75,7 +73,7 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     unread. On restart Spark therefore delivers the same micro-batch again, and then the rest.
     """
     site = Site(spark, data_dir)
-    open_live = partial(LiveLayer, site.batch_layer([MEMBERS]), site.output("live"), extra=())
+    open_live = partial(LiveLayer, site.batch_layer([MEMBERS]), site.output("live"))
     replay = Replay(site.feed)
     before_stop, rest = spans(site.feed, "arrival_no", 2)
 
@@ -84,11 +82,11 @@ def stream_checkpoint_resume(spark: SparkSession, data_dir: str) -> DataFrame:
         raise InterruptedError(_PLANNED_STOP)
 
     replay.deliver(before_stop)
-    first_run = open_live().start(replay.stream, interval=None, on_commit=stop)
-    with suppress(StreamingQueryException):
-        first_run.awaitTermination()
-    if first_run.exception() is not None and _PLANNED_STOP not in str(first_run.exception()):
-        raise first_run.exception()
+    try:
+        open_live().start(replay.stream, interval=None, on_commit=stop).awaitTermination()
+    except StreamingQueryException as failure:
+        if _PLANNED_STOP not in str(failure):
+            raise
 
     restarted = open_live()
     restarted.catch_up(replay.stream)
@@ -109,7 +107,7 @@ def live_layer_rollover(
     """Stream up to ``at``, fold that into the batch layer, stream the rest, and list the pairs that gained."""
     site = Site(spark, data_dir)
     batch = site.batch_layer([ACTIVITY, MEMBERS, GRAPH])
-    live, replay = LiveLayer(batch, site.output("live"), extra=()), Replay(site.feed)
+    live, replay = LiveLayer(batch, site.output("live")), Replay(site.feed)
 
     replay.deliver(F.col("arrived_at") < at)
     live.catch_up(replay.stream)
@@ -124,7 +122,8 @@ def live_layer_rollover(
 
 
 LIVE_LAYER_ROLLOVER_SQL = with_terms(f"""
-    WITH folded AS (SELECT url, author FROM history UNION SELECT url, author FROM live WHERE epoch(arrived_at) < 1451606760)
+    WITH folded AS (
+        SELECT url, author FROM history UNION SELECT url, author FROM live WHERE epoch(arrived_at) < 1451606760)
     SELECT user1, user2, coalesce(f.weight, 0) AS batch_weight, m.weight - batch_weight AS live_weight
     FROM merged_edges m LEFT JOIN {edges_of("folded")} f USING (user1, user2) LEFT JOIN edges h USING (user1, user2)
     WHERE m.weight > coalesce(h.weight, 0)

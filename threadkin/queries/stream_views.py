@@ -129,12 +129,8 @@ STREAM_TRENDING_POSTS_SQL = with_terms("""
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's live comments into visits separated by more than a minute of silence."""
-    return (
-        Site(spark, data_dir)
-        .streamed(sessions.update_sessions, "arrival_no")
-        .read(sessions.SESSIONS)
-        .drop("version")
-    )
+    job = Site(spark, data_dir).streamed(sessions.update_sessions, "arrival_no")
+    return job.read(sessions.SESSIONS).drop("version")
 
 
 STREAM_USER_SESSIONS_SQL = with_terms("""
@@ -179,7 +175,9 @@ def stream_request_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
         visits.deliver(asked)
         job.catch_up(page_requests.comments_and_requests(feed.stream, visits.stream))
     if not job.read(page_requests.WAITING).isEmpty():
-        job.apply([partial(step, feed_has_ended=True)], page_requests.comments_and_requests(feed.feed, visits.feed).limit(0))
+        job.apply(
+            [partial(step, feed_has_ended=True)], page_requests.comments_and_requests(feed.feed, visits.feed).limit(0)
+        )
     return job.read(page_requests.ANSWERS)
 
 

@@ -20,6 +20,10 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths that match a glob pattern, in order."""
+        return [match.getPath().toString() for match in self._system.globStatus(self._path(pattern))]
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest path that matches a glob pattern."""
         matches = self._system.globStatus(self._path(pattern))

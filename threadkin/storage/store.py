@@ -122,6 +122,11 @@ class Store:
         """An unused path for something that is no table, such as a model. Publish it through a note."""
         return f"{self.root}/{label}/{uuid.uuid4().hex}"
 
+    def unused_folders(self) -> list[str]:
+        """The writes that this commit does not list. Once no job is running, they are safe to expire."""
+        current = {f"write={write}" for writes in self._writes.values() for write in writes}
+        return [path for path in self.files.matches(f"{self.root}/*/write=*") if path.rpartition("/")[2] not in current]
+
     def clear(self) -> None:
         """Start over without any table."""
         self._writes = {}

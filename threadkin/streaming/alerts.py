@@ -9,7 +9,7 @@ from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Table
 from threadkin.streaming.job import MicroBatch
 
-VISITS = Table("visits", "url string, user_name string, arrival_no bigint")
+VISITS = Table("visits", "url string, user_name string")
 ALERTS = Table(
     "alerts", "user_name string, other_user string, rank bigint, url string, title string, arrival_no bigint"
 )
@@ -31,15 +31,11 @@ def alert_followers(history: DataFrame, neighbors: DataFrame, batch: MicroBatch)
     batch.append(VISITS, visits)
 
     # Who has each of the posts, and from which arrival on; null stands for before this micro-batch.
-    earlier = (
-        batch.on_posts(history)
-        .select("url", "user_name")
-        .union(batch.read(VISITS, batch.on_posts).drop("arrival_no"))
+    known = checkpoint(
+        visits.selectExpr("url", "user_name", "arrival_no AS known_since")
+        .union(batch.on_posts(history).selectExpr("url", "user_name", "NULL"))
+        .union(batch.read(VISITS, batch.on_posts).selectExpr("url", "user_name", "NULL"))
     )
-    known = visits.selectExpr("url", "user_name", "arrival_no AS known_since").unionByName(
-        earlier, allowMissingColumns=True
-    )
-    known = checkpoint(known)
 
     theirs = visits.selectExpr("user_name AS other_user", "url", "title", "arrival_no")
     of_authors = key_filter(theirs, "other_user")

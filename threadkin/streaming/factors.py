@@ -14,7 +14,7 @@ class FactorUpdates:
     """Re-solves the vectors of the posts and then of the users in each micro-batch.
 
     Run it in a job at the model's own location, so that the new vectors are upserted into the model.
-    Topics and Gram matrices, which a few vectors barely move, stay as they were when the job started.
+    The Gram matrices, which a few vectors barely move, stay as they were when the job started.
     A post whose users are all unknown gets its vector once a known user joins it.
     """
 
@@ -31,8 +31,7 @@ class FactorUpdates:
 
         audiences = checkpoint(batch.on_posts(members).distinct())
         met = lookup_join(audiences, batch.read(USER_VECTORS, key_filter(audiences, "user_name")), "user_name")
-        posts = self._model.solve(checkpoint(met), "url", self._user_gram).withColumn("version", version)
-        posts = checkpoint(self._model.with_topics(checkpoint(posts)))
+        posts = checkpoint(self._model.solve(checkpoint(met), "url", self._user_gram).withColumn("version", version))
         batch.append(POST_VECTORS, posts)
 
         visits = checkpoint(batch.on_users(members).distinct())

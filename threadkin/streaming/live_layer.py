@@ -1,6 +1,6 @@
 """The live layer: views and graph increments for the comments that came after the batch layer."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadkin.functions.times import month_of_time
 from threadkin.operators.graph import both_directions
+from threadkin.operators.neighbors import top_neighbors
 from threadkin.operators.ranking import sum_per_key
 from threadkin.plans.batch_layer import MEMBERS, BatchLayer
 from threadkin.sources.topic import decode_records, subscribe
+from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Transform
-from threadkin.streaming import edges, views
-from threadkin.streaming.job import CHECKPOINT_FOLDER, DEFAULT_INTERVAL, Step, StreamJob
+from threadkin.streaming import alerts, edges, monitoring, sessions, views
+from threadkin.streaming.job import CHECKPOINT_FOLDER, DEFAULT_INTERVAL, MicroBatch, Step, StreamJob
 
 # "distinct" counts newly shared posts, in the batch graph's own unit. The other two count comments,
 # and so let busy users' ties grow quickly.
@@ -24,36 +26,60 @@ WEIGHTINGS = {
     "both_layers": edges.add_both_layer_weights,
 }
 
-# What recommendations and rollovers need, and the further views that are kept for lookups.
-_ESSENTIAL_STEPS = (views.quarantine_rejected, views.log_activity, views.upsert_titles)
-LOOKUP_VIEWS = (views.upsert_user_posts, views.upsert_post_users)
+# Further tables that the layer can keep. Each entry makes a step, given the batch layer's members.
+EXTRAS: dict[str, Callable[[DataFrame], Step]] = {
+    "user_posts": lambda history: views.upsert_user_posts,
+    "post_users": lambda history: views.upsert_post_users,
+    "lists": lambda history: views.extend_lists,
+    "trending": lambda history: monitoring.rank_trending_posts,
+    "frequent_items": lambda history: monitoring.count_frequent_items,
+    "sessions": lambda history: sessions.update_sessions,
+    "running_totals": lambda history: edges.update_running_totals,
+    "edge_log": lambda history: partial(edges.log_edge_sources, history),
+    "alerts": lambda history: partial(alerts.alert_followers, history, materialize(top_neighbors(history))),
+}
+LOOKUP_VIEWS = ("user_posts", "post_users")
 
 
 class LiveLayer(StreamJob):
-    """The stream job that complements one batch layer.
+    """The stream job that complements one batch layer. It always keeps the activity and the titles.
 
     Each rollover starts a new *generation* in its own folder. The batch layer's commit says which
     generation is current, so a comment is never in both layers or in neither.
     """
 
     def __init__(
-        self, batch: BatchLayer, location: str, weighting: str | None = "distinct", extra: Sequence[Step] = LOOKUP_VIEWS
+        self, batch: BatchLayer, location: str, weighting: str | None = "distinct", extras: Sequence[str] = ()
     ):
-        """Without a ``weighting`` no live graph is kept. ``extra`` steps run on the same micro-batches."""
+        """Without a ``weighting``, no live graph is kept."""
         if weighting is not None and weighting not in WEIGHTINGS:
             raise ValueError(f"unknown weighting {weighting!r}; choose from {', '.join(WEIGHTINGS)}")
         self.batch = batch
+        self.history = batch.read(MEMBERS)
+        self._history_revision = batch.revision
+        self._location, self._weighting, self._extras = location.rstrip("/"), weighting, extras
         self._handover = batch.store.notes.get("live", {})
         self.generation = self._handover.get("generation", 0)
-        self._location = location.rstrip("/")
-        self._reopen = partial(LiveLayer, batch, location, weighting, extra)
-        graph_steps = [partial(WEIGHTINGS[weighting], batch.read(MEMBERS))] if weighting else []
-        super().__init__(batch.spark, self._folder(self.generation), [*_ESSENTIAL_STEPS, *graph_steps, *extra])
+
+        steps = [views.quarantine_rejected, views.log_activity, views.upsert_titles, self._add_weights]
+        steps += [EXTRAS[name](self.history) for name in extras]
+        super().__init__(batch.spark, self._folder(self.generation), steps)
 
     @property
     def last_batch_id(self) -> int:
         return max(super().last_batch_id, self._handover.get("batch_id", -1))
 
+    @property
+    def complements_batch_graph(self) -> bool:
+        """Whether the live weights can simply be added to those of the batch layer as it is now.
+
+        Shared posts that were new to an older revision may since have been merged or withdrawn there.
+        """
+        notes = self.store.notes
+        if notes.get("weighting", "distinct") == "distinct":
+            return notes.get("first_revision", self.batch.revision) == self.batch.revision
+        return notes["weighting"] is not None
+
     def adjacency(self, only: Transform | None = None) -> DataFrame:
         """The live weights in both directions, optionally narrowed to some users."""
         rows = both_directions(self.store.scan(edges.GRAPH))
@@ -76,14 +102,11 @@ class LiveLayer(StreamJob):
         the weighting was. All of it is one commit, so a rollover that stopped can be run again.
         """
         self.store.reload()
-        unknown = F.lit(None).cast("bigint")
-        as_archived = self.store.read(views.ACTIVITY).withColumns(
-            {
-                "retrieved_on": F.col("slot"),
-                "year_month": month_of_time("slot"),
-                "score": unknown,
-                "controversiality": unknown,
-            }
+        as_archived = self.store.read(views.ACTIVITY).select(
+            "*",
+            F.col("slot").alias("retrieved_on"),
+            month_of_time("slot").alias("year_month"),
+            *[F.lit(None).cast("bigint").alias(name) for name in ("score", "controversiality")],
         )
         has_run = self.store.files.exists(self.checkpoint)
         handover = {
@@ -92,7 +115,15 @@ class LiveLayer(StreamJob):
             "resume_from": self.generation if has_run else self._handover.get("resume_from"),
         }
         self.batch.merge(as_archived, f"live-{self.generation}", live=handover)
-        return self._reopen()
+        return LiveLayer(self.batch, self._location, self._weighting, self._extras)
+
+    def _add_weights(self, batch: MicroBatch) -> None:
+        begun_with = batch.notes.setdefault("weighting", self._weighting)
+        if begun_with != self._weighting:
+            raise ValueError(f"this live layer is weighted by {begun_with!r}; roll it over before changing that")
+        batch.notes.setdefault("first_revision", self._history_revision)
+        if self._weighting:
+            WEIGHTINGS[self._weighting](self.history, batch)
 
     def _prepare_checkpoint(self) -> None:
         """A new generation's checkpoint begins at the offsets where its predecessor's ended."""
@@ -112,8 +143,15 @@ def start_live_graph(
     output: str,
     weighting: str = "distinct",
     interval: str | None = DEFAULT_INTERVAL,
+    extras: Sequence[str] = LOOKUP_VIEWS,
     **source_options: str,
 ) -> StreamingQuery:
-    """Subscribe to raw messages and keep the live layer at ``output`` current."""
-    live = LiveLayer(BatchLayer(spark, batch_layer), output, weighting)
+    """Subscribe to raw messages and keep the live layer at ``output`` current.
+
+    Without an ``interval``, the job stops once it has caught up. With one, it keeps the batch layer's
+    members cached on the executors, since every micro-batch looks through them.
+    """
+    live = LiveLayer(BatchLayer(spark, batch_layer), output, weighting, extras)
+    if interval:
+        live.history.persist()
     return live.start(decode_records(subscribe(spark, source, **source_options)), interval)

@@ -71,12 +71,11 @@ def _changed_spans(comments: DataFrame, gap: int) -> DataFrame:
     )
     in_order = Window.partitionBy("user_name").orderBy("span")
     after_break = F.col("first") - F.lag("last").over(in_order) > gap
-    numbered = spans.withColumn("after_break", after_break).withColumn(
-        "session", F.count_if("after_break").over(in_order)
-    )
     session = Window.partitionBy("user_name", "session")
     return (
-        numbered.select(
+        spans.withColumn("after_break", after_break)
+        .withColumn("session", F.count_if("after_break").over(in_order))
+        .select(
             *_SPAN,
             F.min("first").over(session).alias("session_start"),
             F.max("last").over(session).alias("session_end"),

@@ -12,7 +12,7 @@ from threadkin.operators.recommend import latest_titles
 from threadkin.operators.views import behind_stored, stamped
 from threadkin.sources import schemas
 from threadkin.sources.archive import rejected
-from threadkin.storage.store import Table
+from threadkin.storage.store import Table, Transform
 from threadkin.streaming.job import MicroBatch
 
 _RECORD_COLUMNS = "topic_partition bigint, topic_offset bigint, message_key string"
@@ -68,13 +68,14 @@ def upsert_post_users(batch: MicroBatch) -> None:
 
 def extend_lists(batch: MicroBatch) -> None:
     """Give each comment the next place in its user's list of posts and in its post's list of users."""
-    entries = batch.activity.select("arrival_no", "user_name", "url")
-    for owner, name, touched in (
-        ("user_name", "user_position", batch.on_users), ("url", "post_position", batch.on_posts)
-    ):
+
+    def placed(entries: DataFrame, owner: str, touched: Transform, name: str) -> DataFrame:
         numbered = number_rows(entries, [owner], ["arrival_no"], "position")
-        entries = behind_stored(numbered, batch.read(LISTS, touched), owner).withColumnRenamed("position", name)
-    batch.append(LISTS, entries)
+        return behind_stored(numbered, batch.read(LISTS, touched), owner).withColumnRenamed("position", name)
+
+    entries = batch.activity.select("arrival_no", "user_name", "url")
+    in_user_lists = placed(entries, "user_name", batch.on_users, "user_position")
+    batch.append(LISTS, placed(in_user_lists, "url", batch.on_posts, "post_position"))
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
