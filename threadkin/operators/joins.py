@@ -52,8 +52,9 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     if not hot_keys:
         return left.alias("a").join(right.alias("b"), ["key_hash", *keys]).drop("key_hash")
 
-    by_row = _dealt_to_tiles(left, grids, hashed="tile_row", repeated="tile_column")
-    by_column = _dealt_to_tiles(right, grids, hashed="tile_column", repeated="tile_row")
+    tasks = int(left.sparkSession.conf.get(settings.SHUFFLE_PARTITIONS))
+    by_row = _dealt_to_tiles(left, grids, tasks, hashed="tile_row", repeated="tile_column")
+    by_column = _dealt_to_tiles(right, grids, tasks, hashed="tile_column", repeated="tile_row")
     tile = ["key_hash", "tile", "task"]
     return by_row.alias("a").join(by_column.hint("merge").alias("b"), [*tile, *keys]).drop(*tile)
 
@@ -71,12 +72,11 @@ def _hot_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return hot.selectExpr("key_hash", "ceil(height) AS tile_rows", "ceil(width) AS tile_columns")
 
 
-def _dealt_to_tiles(rows: DataFrame, grids: DataFrame, hashed: str, repeated: str) -> DataFrame:
+def _dealt_to_tiles(rows: DataFrame, grids: DataFrame, tasks: int, hashed: str, repeated: str) -> DataFrame:
     """Place each row on the ``hashed`` axis, copy it along the ``repeated`` one, and deal out the tiles in turn.
 
     The explicit partitions, small in bytes but large in work, are safe from being merged.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         lookup_join(rows, grids, "key_hash", "left")
         .fillna(1, ["tile_rows", "tile_columns"])

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from threadkin import settings
 from threadkin.operators.activity import archived_activity, authored, live_activity, thread_members
 from threadkin.plans.batch_layer import BatchLayer
 from threadkin.sources import schemas
@@ -105,13 +106,17 @@ class Site:
         """The feed with only the columns that every streaming job needs, and these ``details``."""
         return self.feed.select(*[name for name in self.feed.columns if name in (*_FEED_ESSENTIALS, *details)])
 
-    def streamed(
-        self, step: Step, order: str, details: Sequence[str] = (), through: Transform | None = None
-    ) -> StreamJob:
-        """Replay the whole feed by ``order`` into a job of one step, optionally ``through`` a stream operator."""
+    def streamed(self, step: Step, order: str, details: Sequence[str] = ()) -> StreamJob:
+        """Replay the whole feed by ``order`` into a job of one step."""
+        return Replay(self.narrow_feed(details)).run(StreamJob(self.spark, self.output("stream"), [step]), order)
+
+    def streamed_through(self, operator: Transform, step: Step, order: str, details: Sequence[str] = ()) -> StreamJob:
+        """The same through a stateful stream ``operator``, with a state partition per core or input file."""
         replay = Replay(self.narrow_feed(details))
-        job = StreamJob(self.spark, self.output("stream"), [step])
-        return replay.run(job, order, through(replay.stream) if through else None)
+        useful = max(self.spark.sparkContext.defaultParallelism, len(self.feed.inputFiles()))
+        partitions = min(useful, int(self.spark.conf.get(settings.SHUFFLE_PARTITIONS)))
+        job = StreamJob(self.spark, self.output("stream"), [step], partitions)
+        return replay.run(job, order, operator(replay.stream))
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(table))

@@ -36,7 +36,7 @@ DECODE_MESSAGES_SQL = with_terms("""
 
 def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load and delay of every ten seconds of arrival time."""
-    job = Site(spark, data_dir).streamed(monitoring.upsert_slot_figures, "arrived_at", through=monitoring.slot_figures)
+    job = Site(spark, data_dir).streamed_through(monitoring.slot_figures, monitoring.upsert_slot_figures, "arrived_at")
     return job.read(monitoring.SLOT_FIGURES)
 
 
@@ -101,7 +101,7 @@ STREAM_POST_USERS_VIEW_SQL = with_terms("""
 def stream_dedup_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each comment on only once, although the feed sends messages again."""
     site = Site(spark, data_dir)
-    job = site.streamed(views.log_first_deliveries, "arrival_no", site.feed.columns, through=views.first_deliveries)
+    job = site.streamed_through(views.first_deliveries, views.log_first_deliveries, "arrival_no", site.feed.columns)
     return job.read(views.FIRST_DELIVERIES).select("id", "arrival_no", "author", "created_utc", "url", "title")
 
 

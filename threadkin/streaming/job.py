@@ -5,7 +5,8 @@ The commit records the batch id, so a micro-batch that Spark delivers again afte
 effect, and readers never see part of one.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,10 +83,13 @@ Step = Callable[[MicroBatch], None]
 class StreamJob:
     """Keeps the tables of its steps, and the stream's checkpoint, together under ``location``."""
 
-    def __init__(self, spark: SparkSession, location: str, steps: Sequence[Step]):
+    def __init__(self, spark: SparkSession, location: str, steps: Sequence[Step], state_partitions: int | None = None):
+        """``state_partitions`` is for streams with stateful operators, which pay for every partition in
+        every micro-batch and so want fewer than a batch job's shuffles do."""
         self.spark = spark
         self.store = Store(spark, location)
         self.steps = steps
+        self.state_partitions = state_partitions
         self.checkpoint = f"{self.store.root}/{CHECKPOINT_FOLDER}"
 
     @property
@@ -110,7 +114,9 @@ class StreamJob:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        # A stream keeps a copy of the settings that are in force while it starts.
+        with _shuffle_partitions(self.spark, self.state_partitions) if self.state_partitions else nullcontext():
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the checkpoint, then return."""
@@ -134,3 +140,13 @@ class StreamJob:
     def _prepare_checkpoint(self) -> None:
         if self.last_batch_id >= 0 and not self.store.files.exists(self.checkpoint):
             raise RuntimeError(f"{self.checkpoint} is missing, so new micro-batches would be taken for replays")
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    before = spark.conf.get(settings.SHUFFLE_PARTITIONS)
+    spark.conf.set(settings.SHUFFLE_PARTITIONS, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(settings.SHUFFLE_PARTITIONS, before)
