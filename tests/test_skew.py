@@ -73,6 +73,15 @@ def test_a_hot_keys_matches_are_spread_over_tasks(spark):
     assert largest_share(matches) < 0.3
 
 
+def test_the_neighbors_of_a_hot_post_and_of_a_bot_are_spread_over_tasks(unmerged):
+    crowd = unmerged.range(1500, numPartitions=1).selectExpr("'hot' AS url", "string(id) AS user_name")
+    bot = unmerged.range(9000).selectExpr("string(id) AS url", "explode(array('bot', string(id % 3000))) AS user_name")
+    adjacency = graph.adjacency_of(materialize(crowd.union(bot)))
+
+    assert bag(adjacency.groupBy("weight").count()) == bag([(1, 1500 * 1499), (3, 2 * 3000)])
+    assert largest_share(adjacency) < 0.3 and largest_share(adjacency.where("user_name > 'a'")) < 0.3
+
+
 def test_running_totals_split_a_hot_group(unmerged):
     rows = unmerged.range(3000).selectExpr("if(id % 10 = 0, 'cold', 'hot') AS key", "id")
     totals = running_totals(rows, ["key"], ["id desc"], total=F.col("id"))

@@ -7,12 +7,13 @@ questions that need only a few neighbors per user are answered in ``neighbors``
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.functions.names import edge_key, pair_key, weighted_name
 from threadkin.operators.joins import key_filter, lookup_join, tiled_join
 from threadkin.operators.ranking import first_per_key, top_per_group
+from threadkin.operators.stripes import meetings_by_user
 
 # How many neighbors, recommendations or list entries a page shows.
 PAGE_SIZE = 6
@@ -37,18 +38,10 @@ def co_comment_edges(members: DataFrame, by: Sequence[str] = (), traits: Sequenc
     return co_comment_pairs(members, by).groupBy(*by, *ends).agg(F.count("*").alias("weight"))
 
 
-def both_directions(edges: DataFrame, traits: Sequence[str] = ()) -> DataFrame:
-    """Edges as an adjacency, in one pass. Traits become ``<trait>`` and ``neighbor_<trait>``."""
-
-    def seen_from(own: int, other: int) -> Column:
-        fields = [F.col(f"user{own}").alias("user_name"), F.col(f"user{other}").alias("neighbor")]
-        for trait in traits:
-            fields += [F.col(f"{trait}{own}").alias(trait), F.col(f"{trait}{other}").alias(f"neighbor_{trait}")]
-        return F.struct(*fields)
-
-    per_end = {f"{name}{end}" for name in ("user", *traits) for end in (1, 2)}
-    shared = [name for name in edges.columns if name not in per_end]
-    return edges.select(F.inline(F.array(seen_from(1, 2), seen_from(2, 1))), *shared)
+def both_directions(edges: DataFrame) -> DataFrame:
+    """Edges as an adjacency, in one pass."""
+    others = [name for name in edges.columns if name not in ("user1", "user2")]
+    return edges.selectExpr("stack(2, user1, user2, user2, user1) AS (user_name, neighbor)", *others)
 
 
 def one_direction(adjacency: DataFrame) -> DataFrame:
@@ -60,14 +53,12 @@ def one_direction(adjacency: DataFrame) -> DataFrame:
 def adjacency_of(
     members: DataFrame, users: DataFrame | None = None, traits: Sequence[str] = (), by: Sequence[str] = ()
 ) -> DataFrame:
-    """All neighbors of the given users, without building the rest of the graph, or of everybody."""
-    if users is None:
-        return both_directions(co_comment_edges(members, by, traits), traits)
-    ends = ["a.user_name", F.col("b.user_name").alias("neighbor")]
-    for trait in traits:
-        ends += [f"a.{trait}", F.col(f"b.{trait}").alias(f"neighbor_{trait}")]
-    meetings = tiled_join(key_filter(users, "user_name", *by)(members), members, [*by, "url"])
-    return meetings.where("a.user_name != b.user_name").groupBy(*ends, *by).agg(F.count("*").alias("weight"))
+    """All neighbors of the given users, or of everybody. The rows come out clustered by user.
+
+    ``traits`` come out as ``<trait>`` and ``neighbor_<trait>``.
+    """
+    meetings = meetings_by_user(members, traits, by, None if users is None else key_filter(users, "user_name", *by))
+    return meetings.groupBy(*meetings.columns).agg(F.count("*").alias("weight")).drop("salt")
 
 
 def without_large(members: DataFrame, column: str, limit: int) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadkin import settings
 from threadkin.functions.columns import opaque
+from threadkin.storage.scratch import checkpoint
 
 # What a row costs in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 48
@@ -46,10 +47,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     Both sides are read once more to find the hot keys, so pass stored frames.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot_keys, grids = _measured(_hot_grids(left, right, keys))
+    grids = hot_keys(_hot_grids(left, right, keys))
     # Urls are long and all begin alike, so counting and sorting go much faster by their hash.
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (left, right))
-    if not hot_keys:
+    if grids is None:
         return left.alias("a").join(right.alias("b"), ["key_hash", *keys]).drop("key_hash")
 
     tasks = int(left.sparkSession.conf.get(settings.SHUFFLE_PARTITIONS))
@@ -59,6 +60,12 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     return by_row.alias("a").join(by_column.hint("merge").alias("b"), [*tile, *keys]).drop(*tile)
 
 
+def hot_keys(found: DataFrame) -> DataFrame | None:
+    """Compute a list of hot keys once, ready to be joined. None if there are none."""
+    stored = checkpoint(found)
+    return None if stored.isEmpty() else _measured(stored)[1]
+
+
 def _hot_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """For each key with more matches than one tile holds, its number of tile rows and tile columns."""
 

@@ -111,7 +111,7 @@ class BatchLayer:
             if MEMBERS in tables:
                 writers.append(partial(self._build_graph, activity, tables))
             if MONTHLY_GRAPH in tables:
-                writers.append(lambda: self.store.replace(MONTHLY_GRAPH, monthly_adjacency(activity)))
+                writers.append(lambda: self.store.replace(MONTHLY_GRAPH, monthly_adjacency(activity), clustered=True))
             if rejects is not None:
                 writers.append(partial(self.store.replace, QUARANTINE, rejects))
             side_by_side(self.spark, writers)
@@ -175,7 +175,7 @@ class BatchLayer:
     def _build_graph(self, activity: DataFrame, tables: Sequence[Table]) -> None:
         self.store.replace(MEMBERS, members_of(activity))
         if GRAPH in tables:
-            self.store.replace(GRAPH, graph.adjacency_of(self.read(MEMBERS)))
+            self.store.replace(GRAPH, graph.adjacency_of(self.read(MEMBERS)), clustered=True)
         if STRONGEST in tables:
             self.store.replace(STRONGEST, graph.single_strongest(self.read(GRAPH)))
 
@@ -245,7 +245,7 @@ def merge_crawl_day(layer: BatchLayer, comments: DataFrame, submissions: DataFra
 def monthly_adjacency(activity: DataFrame) -> DataFrame:
     """Each month's own graph, in both directions."""
     by = ["year_month"]
-    return graph.both_directions(graph.co_comment_edges(materialize(members_of(activity, by)), by))
+    return graph.adjacency_of(materialize(members_of(activity, by)), by=by)
 
 
 def _view_rows(view: Table, activity: DataFrame) -> DataFrame:

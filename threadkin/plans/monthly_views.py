@@ -42,7 +42,7 @@ class MonthlyViews:
             writers = [
                 lambda: write(USER_POSTS, views.newest_per_user_and_time(rows, _MONTH)),
                 lambda: write(POST_USERS, views.newest_per_post_and_user(rows, _MONTH)),
-                lambda: write(GRAPH, batch_layer.monthly_adjacency(rows)),
+                lambda: write(GRAPH, batch_layer.monthly_adjacency(rows), clustered=True),
             ]
             side_by_side(self.spark, writers)
         return self

@@ -26,7 +26,7 @@ _THINNED_GRAPH = Table(
 def user_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the whole archive's graph in both directions, strongest neighbor first, and return its edges."""
     site = Site(spark, data_dir)
-    return graph.one_direction(site.saved(GRAPH, graph.adjacency_of(site.members)))
+    return graph.one_direction(site.saved(GRAPH, graph.adjacency_of(site.members), clustered=True))
 
 
 USER_GRAPH_SQL = with_terms("FROM edges")

@@ -87,9 +87,9 @@ class Site:
     def members_by(self, *by: str) -> DataFrame:
         return thread_members(self.authored, self.submissions, by)
 
-    def saved(self, table: Table, rows: DataFrame) -> DataFrame:
+    def saved(self, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Write rows as a table of their own and read them back."""
-        return Store(self.spark, self.output(table.name)).save(table, rows)
+        return Store(self.spark, self.output(table.name)).save(table, rows, clustered)
 
     def batch_layer(self, tables: Sequence[Table], activity: DataFrame | None = None) -> BatchLayer:
         """Build these batch tables, from the whole archive unless ``activity`` is given."""

@@ -101,16 +101,19 @@ class Store:
         """Add rows, at most one per key. In a table with a ``fold`` this is an upsert."""
         self._writes[table.name] = self._writes.get(table.name, {}) | {self._write(table, rows): None}
 
-    def replace(self, table: Table, rows: DataFrame, from_month: str | None = None) -> None:
-        """Replace the whole table, or only its months from ``from_month`` on."""
+    def replace(self, table: Table, rows: DataFrame, from_month: str | None = None, clustered: bool = False) -> None:
+        """Replace the whole table, or only its months from ``from_month`` on.
+
+        Rows that are already ``clustered`` by the first column of the order are sorted without a shuffle.
+        """
         earlier = self._writes.get(table.name, {}) if from_month else {}
         kept = {write: min(until or from_month, from_month) for write, until in earlier.items()}
-        self._writes[table.name] = kept | {self._write(table, rows): None}
+        self._writes[table.name] = kept | {self._write(table, rows, clustered): None}
 
-    def save(self, table: Table, rows: DataFrame) -> DataFrame:
+    def save(self, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Replace one table in a transaction of its own, and read it back."""
         with self.transaction():
-            self.replace(table, rows)
+            self.replace(table, rows, clustered=clustered)
         return self.read(table)
 
     def compact(self, table: Table) -> None:
@@ -131,12 +134,13 @@ class Store:
         """Start over without any table."""
         self._writes = {}
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> str:
         write = f"w{uuid.uuid4().hex}"
         months = ["year_month"] if table.by_month else []
         rows = rows.select(*table.schema.names).to(table.schema)
         if table.order:
-            rows = rows.orderBy(*months, *sort_keys(table.order))
+            sort = rows.sortWithinPartitions if clustered else rows.orderBy
+            rows = sort(*months, *sort_keys(table.order))
         rows.write.partitionBy(*months).parquet(f"{self.root}/{table.name}/write={write}")
         return write
 
