@@ -1,7 +1,9 @@
 """Helpers for comparing results with plain SQL and with brute force."""
 
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from itertools import permutations
 from pathlib import Path
@@ -38,6 +40,25 @@ def bag(rows: DataFrame | Iterable[Iterable]) -> Counter:
     return Counter(map(comparable, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+@contextmanager
+def running_ahead(queries: Mapping[object, Callable[[], DataFrame]]) -> Iterator[Callable]:
+    """Run queries in threads, since on so little data Spark mostly waits for planning.
+
+    Yields a function that waits for the query under a key and returns its frame and its rows.
+    """
+
+    def run(query):
+        result = query()
+        return result, result.collect()
+
+    pool = ThreadPoolExecutor(6)
+    futures = {key: pool.submit(run, query) for key, query in queries.items()}
+    try:
+        yield lambda key: futures[key].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan after running it."""
     rows.collect()

@@ -2,22 +2,34 @@
 
 import bisect
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 
-from tests.support import ask, bag, grouped, plain_graph, ranked_lists
+from tests.support import ask, bag, grouped, plain_graph, ranked_lists, running_ahead
 from threadkin.analytics.connectivity import components
 from threadkin.analytics.forests import find_roots
 from threadkin.analytics.hierarchy import community_hierarchy
 from threadkin.queries import analytics
+from threadkin.queries.catalog import catalog
 from threadkin.storage.scratch import materialize
 
 
-@pytest.fixture(params=[("spark", "sample_dir"), ("strained", "awkward_dir")], ids=["sample", "awkward"])
+@pytest.fixture(
+    scope="module", params=[("spark", "sample_dir"), ("strained", "awkward_dir")], ids=["sample", "awkward"]
+)
 def site(request):
     return tuple(map(request.getfixturevalue, request.param))
 
 
+@pytest.fixture(scope="module")
+def rows_of(site):
+    """The rows of any analytics query that has no SQL."""
+    unstated = {name: query for name, query in catalog().items() if hasattr(analytics, name) and query.sql is None}
+    with running_ahead({name: partial(query.run, *site) for name, query in unstated.items()}) as outcome:
+        yield lambda name: outcome(name)[1]
+
+
 @pytest.fixture
 def plain(site):
     return plain_graph(site[1])
@@ -28,25 +40,25 @@ def centers(site, plain):
     return {name for (name,) in ask(site[1], "FROM focus_users")} & plain.weights.keys()
 
 
-def test_components(site, plain):
+def test_components(rows_of, plain):
     expected = {}
     for user in plain.weights:
         if user not in expected:
             group = plain.distances(user)
             expected |= {member: (member, min(group), len(group)) for member in group}
-    assert bag(analytics.user_components(*site)) == bag(expected.values())
+    assert bag(rows_of("user_components")) == bag(expected.values())
 
 
-def test_hop_distances(site, plain, centers):
+def test_hop_distances(rows_of, plain, centers):
     reach = {center: plain.distances(center) for center in centers}
     expected = [
         (user, *min(((hops[user], center) for center, hops in reach.items() if user in hops), default=(None, None)))
         for user in plain.weights
     ]
-    assert bag(analytics.hop_distances(*site)) == bag(expected)
+    assert bag(rows_of("hop_distances")) == bag(expected)
 
 
-def test_pagerank(site, plain):
+def test_pagerank(rows_of, plain):
     strength = {user: weights.total() for user, weights in plain.weights.items() if weights}
     scores = dict.fromkeys(strength, 1 / len(strength))
     for _ in range(20):
@@ -54,11 +66,11 @@ def test_pagerank(site, plain):
             user: 0.15 / len(scores) + 0.85 * sum(scores[n] * w / strength[n] for n, w in plain.weights[user].items())
             for user in scores
         }
-    assert dict(analytics.user_pagerank(*site).collect()) == pytest.approx(scores, rel=1e-10)
+    assert dict(rows_of("user_pagerank")) == pytest.approx(scores, rel=1e-10)
 
 
-def test_random_walks(site, plain, centers):
-    lists = ranked_lists(analytics.random_walk_recommendations(*site).collect())
+def test_random_walks(rows_of, plain, centers):
+    lists = ranked_lists(rows_of("random_walk_recommendations"))
     assert lists.keys() <= centers
     for center in centers:
         mass = Counter({center: 1.0})
@@ -75,7 +87,7 @@ def test_random_walks(site, plain, centers):
         assert [unseen.pop(row.url) for row in lists[center]] == pytest.approx(best, rel=1e-10)
 
 
-def test_label_propagation(site, plain):
+def test_label_propagation(rows_of, plain):
     labels = {user: user for user in plain.weights}
 
     def elected(user):
@@ -87,12 +99,12 @@ def test_label_propagation(site, plain):
     for _ in range(10):
         labels = {user: elected(user) for user in labels}
     sizes = Counter(labels.values())
-    assert bag(analytics.user_communities(*site)) == bag((user, label, sizes[label]) for user, label in labels.items())
+    assert bag(rows_of("user_communities")) == bag((user, label, sizes[label]) for user, label in labels.items())
 
 
-def test_hierarchy_is_nested_and_reports_its_true_modularity(site, plain):
+def test_hierarchy_is_nested_and_reports_its_true_modularity(rows_of, plain):
     levels = defaultdict(dict)
-    for row in analytics.user_community_hierarchy(*site).collect():
+    for row in rows_of("user_community_hierarchy"):
         levels[row.level][row.user_name] = row
     total = sum(weights.total() for weights in plain.weights.values())
 
@@ -128,7 +140,7 @@ def test_hierarchy_recovers_planted_forums(request, session):
     assert all(row.community == row.user_name[:3] + "0-0" for row in found if row.level == top)
 
 
-def test_core_numbers(site, plain):
+def test_core_numbers(rows_of, plain):
     ties = {user: {other for other, weight in weights.items() if weight > 1} for user, weights in plain.weights.items()}
     remaining, core, expected = set(ties), 0, []
     while remaining:
@@ -136,7 +148,7 @@ def test_core_numbers(site, plain):
         core = max(core, len(ties[user] & remaining))
         expected.append((user, len(ties[user]), core))
         remaining.remove(user)
-    assert bag(analytics.user_core_numbers(*site)) == bag(expected)
+    assert bag(rows_of("user_core_numbers")) == bag(expected)
 
 
 def test_components_of_a_long_shuffled_chain(spark):
@@ -150,7 +162,7 @@ def test_roots_leave_out_cycles_and_orphans(spark):
     assert bag(found) == bag((node, 0, node) for node in range(70))
 
 
-def test_distinct_user_estimates(site):
+def test_distinct_user_estimates(rows_of, site):
     exact = ask(
         site[1],
         """
@@ -159,12 +171,12 @@ def test_distinct_user_estimates(site):
         FROM archive WHERE author <> '[deleted]' AND subreddit_id IS NOT NULL GROUP BY CUBE (year_month, subreddit_id)
         """,
     )
-    estimates = {row[:3]: row.users for row in analytics.approx_distinct_users(*site).collect()}
+    estimates = {row[:3]: row.users for row in rows_of("approx_distinct_users")}
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
 
-def test_reach_estimates(site, plain):
-    rows = analytics.approx_two_hop_reach(*site).collect()
+def test_reach_estimates(rows_of, plain):
+    rows = rows_of("approx_two_hop_reach")
     assert sorted(row.user_name for row in rows) == sorted(plain.weights)
     for user, reach1, reach2 in rows:
         near = {user, *plain.weights[user]}
@@ -173,7 +185,7 @@ def test_reach_estimates(site, plain):
         assert (reach1, reach2) == pytest.approx((len(near), len(far)), rel=0.1, abs=2)
 
 
-def test_activity_quantiles(site):
+def test_activity_quantiles(rows_of, site):
     lists = {
         "comments_per_post": "SELECT year_month, count(*) FROM history GROUP BY year_month, url",
         "users_per_post": "SELECT year_month, count(DISTINCT author) FROM history GROUP BY year_month, url",
@@ -184,7 +196,7 @@ def test_activity_quantiles(site):
         for month, value in sorted(ask(site[1], query)):
             values[month, metric].append(value)
 
-    rows = analytics.approx_activity_quantiles(*site).collect()
+    rows = rows_of("approx_activity_quantiles")
     assert bag(row[:3] for row in rows) == bag((*key, permille) for key in values for permille in (500, 900, 990, 999))
     for month, metric, permille, estimate in rows:
         ordered = values[month, metric]
@@ -192,8 +204,8 @@ def test_activity_quantiles(site):
         assert any(abs(place - len(ordered) * permille / 1000) <= 0.001 * len(ordered) + 1 for place in places)
 
 
-def test_nearly_strongest_neighbors_miss_no_more_than_the_crowded_posts(site, plain):
-    lists = ranked_lists(analytics.approx_top_neighbors(*site).collect())
+def test_nearly_strongest_neighbors_miss_no_more_than_the_crowded_posts(rows_of, plain):
+    lists = ranked_lists(rows_of("approx_top_neighbors"))
     for user, weights in plain.weights.items():
         slack = sum(len(plain.users_of[url]) > 30 for url in plain.posts_of[user])
         found = [row.weight for row in lists[user]]

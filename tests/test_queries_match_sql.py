@@ -1,10 +1,10 @@
 """Every query against its plain SQL: on sample data, on awkward data with tiny limits, and on empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
-from tests.support import bag, run_sql
+from tests.support import bag, run_sql, running_ahead
 from threadkin.queries.catalog import catalog
 
 QUERIES = catalog()
@@ -15,26 +15,18 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEva
 
 @pytest.fixture(scope="module")
 def results(request):
-    """Runs the selected cases ahead in threads, since on so little data Spark mostly waits for planning."""
-
-    def run(name, spark, data_dir):
-        result = QUERIES[name].run(spark, data_dir)
-        return result, result.collect()
-
+    """The outcomes of the cases that were selected to run."""
+    fixture = request.getfixturevalue
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(SESSIONS[case["data"]]), request.getfixturevalue(case["data"])
-        )
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    cases = [(case["name"], case["data"]) for case in selected]
+    runs = {(name, data): partial(QUERIES[name].run, fixture(SESSIONS[data]), fixture(data)) for name, data in cases}
+    with running_ahead(runs) as outcome:
+        yield outcome
 
 
 @pytest.mark.parametrize("name, data", CASES)
 def test_query(request, results, name, data):
-    result, rows = results[name, data].result()
+    result, rows = results((name, data))
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert not [operator for operator in UNSCALABLE_OPERATORS if operator in plan]

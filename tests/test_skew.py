@@ -1,5 +1,6 @@
 """Hot keys must change neither a result nor the balance of the work behind it."""
 
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -39,21 +40,23 @@ def test_crowd_shortcuts_are_exact(strained, posts):
     members, plain = materialize(strained.createDataFrame(pairs, "url string, user_name string")), PlainGraph(pairs)
     weights = plain.weights
 
-    assert bag(graph.adjacency_of(members)) == bag((a, b, n) for a in weights for b, n in weights[a].items())
-    assert bag(neighbors.repeated_ties(members)) == bag(
-        (a, b) for a in weights for b, n in weights[a].items() if a < b and n > 1
-    )
-    assert bag(neighbors.top_neighbors(members)) == bag(
-        (user, rank, name, weight) for user in weights for rank, (weight, name) in enumerate(plain.closest(user), 1)
-    )
-    assert bag(neighbors.degrees(members)) == bag(
-        (user, len(plain.posts_of[user]), len(own), own.total(), max(own.values(), default=0))
-        for user, own in weights.items()
-    )
     by_weight = grouped(((user, weight), name) for user in weights for name, weight in weights[user].items())
-    assert bag(neighbors.greatest_per_weight(members)) == bag(
-        (*key, max(names), len(names) - 1) for key, names in by_weight.items()
-    )
+    expected = {
+        graph.adjacency_of: [(a, b, n) for a in weights for b, n in weights[a].items()],
+        graph.co_comment_edges: [(a, b, n) for a in weights for b, n in weights[a].items() if a < b],
+        neighbors.repeated_ties: [(a, b) for a in weights for b, n in weights[a].items() if a < b and n > 1],
+        neighbors.greatest_per_weight: [(*key, max(names), len(names) - 1) for key, names in by_weight.items()],
+        neighbors.top_neighbors: [
+            (user, rank, name, weight) for user in weights for rank, (weight, name) in enumerate(plain.closest(user), 1)
+        ],
+        neighbors.degrees: [
+            (user, len(plain.posts_of[user]), len(own), own.total(), max(own.values(), default=0))
+            for user, own in weights.items()
+        ],
+    }
+    with running_ahead({operator: partial(operator, members) for operator in expected}) as outcome:
+        for operator, rows in expected.items():
+            assert bag(outcome(operator)[1]) == bag(rows), operator.__name__
 
 
 def test_top_neighbors_do_not_pair_up_a_huge_crowd(spark):

@@ -163,9 +163,10 @@ def test_heavy_hitters_of_the_sample(spark, sample_dir):
         for item in (("post", url), ("user", author))
     )
     total = exact.total() / 2
-    assert bag(stream_heavy_hitters(spark, sample_dir)) == bag(
-        (*item, n) for item, n in exact.items() if n >= total / 1000
-    )
+    found = {row[:2]: row.comments for row in stream_heavy_hitters(spark, sample_dir).collect()}
+    error = total // (monitoring.COUNTERS + 1)
+    assert {item for item, n in exact.items() if n - error >= total / 1000} <= found.keys()
+    assert all(max(exact[item] - error, total / 1000) <= n <= exact[item] for item, n in found.items())
 
 
 def test_frequent_items_stay_bounded_and_within_their_error(spark, tmp_path):

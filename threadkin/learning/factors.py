@@ -114,9 +114,11 @@ class FactorModel:
         A user's affinity to a topic also grows with the square root of their posts in it.
         """
         directions, pulls = self.topics()
-        posts = pulls.withColumn("topic", F.explode(F.array("topic", F.lit(_ANY_TOPIC))))
+        with_any_topic = F.explode(F.array("topic", F.lit(_ANY_TOPIC)))
+        posts = pulls.withColumn("topic", with_any_topic)
         visited = (
-            members.join(posts, "url")
+            members.join(pulls, "url", "left")
+            .withColumn("topic", with_any_topic)
             .groupBy("user_name", "topic")
             .agg(F.count("*").alias("seen"))
             .join(self.store.read(USER_VECTORS), "user_name", "left")
