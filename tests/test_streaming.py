@@ -4,20 +4,23 @@ from collections import Counter
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import ask, bag, run_sql
+from threadkin.operators.graph import one_direction
 from threadkin.plans import batch_layer
 from threadkin.plans.batch_layer import BatchLayer
 from threadkin.plans.front_end import ANSWERS, answer_requests, merged_adjacency
 from threadkin.queries.catalog import catalog
+from threadkin.queries.definitions import edges_of
 from threadkin.queries.site import Site
 from threadkin.queries.stream_graph import stream_checkpoint_resume
 from threadkin.queries.stream_views import stream_heavy_hitters
 from threadkin.streaming import alerts, edges, monitoring, page_requests, sessions, views
 from threadkin.streaming.job import StreamJob
-from threadkin.streaming.live_layer import EXTRAS, LiveLayer
-from threadkin.streaming.replay import Replay
+from threadkin.streaming.live_layer import EXTRAS, LiveLayer, start_live_graph
+from threadkin.streaming.replay import Replay, spans
 
 # Steps whose result may not depend on the order of arrival, by the query that states that result.
 ON_THEIR_OWN = {
@@ -33,6 +36,12 @@ WITH_HISTORY = {
     "stream_both_layer_edges": (edges.add_both_layer_weights, edges.GRAPH),
     "stream_edge_deltas": (edges.log_edge_sources, edges.EDGE_LOG),
 }
+STATEFUL = {
+    "stream_dedup_comments": (views.first_deliveries, views.log_first_deliveries, views.FIRST_DELIVERIES, "arrival_no"),
+    "stream_micro_batches": (
+        monitoring.slot_figures, monitoring.upsert_slot_figures, monitoring.SLOT_FIGURES, "arrived_at"
+    ),
+}
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +89,42 @@ def test_the_recovery_drill_really_replays_a_micro_batch(site, monkeypatch):
     assert seen == [0, 0, 1]
 
 
+@pytest.mark.parametrize("name", STATEFUL)
+def test_stateful_streams_survive_a_crash_after_the_commit(site, tmp_path, name):
+    operator, step, table, order = STATEFUL[name]
+    replay, restarted = Replay(site.feed), partial(StreamJob, site.spark, str(tmp_path), [step], state_partitions=2)
+    before_crash, rest = spans(site.feed, order, 2)
+
+    def crash():
+        raise InterruptedError
+
+    replay.deliver(before_crash)
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        restarted().start(operator(replay.stream), interval=None, on_commit=crash).awaitTermination()
+    replay.deliver(rest)
+    restarted().catch_up(operator(replay.stream))
+    assert_matches_query(restarted().read(table), site, name)
+
+
+def test_a_running_live_job_stops_at_a_rollover_and_its_successor_takes_over(site, tmp_path):
+    batch, replay = site.batch_layer([batch_layer.MEMBERS, batch_layer.GRAPH]), Replay(site.topic)
+    start = partial(start_live_graph, site.spark, replay.inbox, batch.store.root, str(tmp_path), extras=())
+    first, second = spans(site.topic, "arrived_at", 2)
+
+    replay.deliver(first)
+    running = start(interval="200 milliseconds")
+    running.processAllAvailable()
+    LiveLayer(batch, str(tmp_path)).roll_over()
+    replay.deliver(second)
+    with pytest.raises(StreamingQueryException, match="rolled over"):
+        running.awaitTermination(60)
+    start(interval=None).awaitTermination()
+
+    weights = one_direction(merged_adjacency(LiveLayer(batch, str(tmp_path)))).select("user1", "user2", "weight")
+    rebuilt = edges_of("(SELECT url, author FROM history UNION SELECT url, author FROM topic)")
+    assert bag(weights) == bag(ask(site.data_dir, f"FROM {rebuilt}"))
+
+
 def test_readers_never_see_half_a_micro_batch(site, tmp_path, failing_commit):
     live = LiveLayer(site.batch_layer([batch_layer.MEMBERS]), str(tmp_path), extras=["user_posts"])
     with failing_commit():

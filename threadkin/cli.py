@@ -64,7 +64,7 @@ def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def merge_day(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Merge one day's crawl into the batch layer."""
+    """Merge one day's crawl into the batch layer. The archive need hold only that day's files."""
     comments, day = accepted(read_archive(spark, args.archive)), (args.day - date(1970, 1, 1)).days
     return merge_crawl_day(BatchLayer(spark, args.batch), comments, read_submissions(spark, args.pool), day)
 
@@ -94,6 +94,11 @@ def export(spark: SparkSession, args: Namespace) -> None:
     serving.export_batch_layer(BatchLayer(spark, args.batch), *destinations)
 
 
+def serving_schema(spark: SparkSession, args: Namespace) -> None:
+    """Print the CQL that creates the tables which export writes to."""
+    print("\n".join(serving.create_statements(args.keyspace)))
+
+
 def record(spark: SparkSession, args: Namespace) -> None:
     """Record a decoded feed as one JSON array per second."""
     recordings.record_feed(spark.read.schema(schemas.FEED_COMMENT).parquet(args.feed), args.output, args.quarantine)
@@ -182,6 +187,7 @@ def _add_batch_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     command(withdraw, "archive", "batch")
     command(compact, "batch")
     command(list_unused, "store")
+    command(serving_schema).add_argument("--keyspace", required=True)
     target = command(export, "batch").add_mutually_exclusive_group(required=True)
     target.add_argument("--keyspace", help="Cassandra keyspace; both connectors are configured through Spark")
     target.add_argument("--folder", help="folder to write Parquet tables to instead")

@@ -40,10 +40,9 @@ def predict_links(monthly_members: DataFrame, store: Store) -> DataFrame:
     The model learns from the step one month earlier, so the newest month has no say in any probability.
     It is saved under ``store``, whose notes get its path and the area under the ROC curve.
     """
-    newest = [
-        row.year_month for row in monthly_members.select("year_month").distinct().orderBy(F.desc("year_month")).take(3)
-    ]
-    test_month, label_month, feature_month = [*newest, "", "", ""][:3]
+    newest = monthly_members.select("year_month").distinct().orderBy(F.desc("year_month")).take(3)
+    # The empty label stands for a month before all data.
+    test_month, label_month, feature_month = [month for (month,) in newest] + [""] * (3 - len(newest))
 
     model, pairs = side_by_side(
         store.spark,
@@ -95,17 +94,18 @@ def train(labeled: DataFrame) -> PipelineModel:
     """Logistic regression on all examples. One prior example of each outcome keeps it defined without data."""
     cells = labeled.groupBy(*FEATURES, F.col("met_again").cast("double").alias("label")).count()
     priors = labeled.sparkSession.range(2, numPartitions=1).selectExpr(*["0D"] * len(FEATURES), "double(id)", "1")
-    # The grid of feature steps is small at any data size. One sorted partition makes the fit repeatable.
-    grid = materialize(cells.union(priors).repartition(1).sortWithinPartitions(*cells.columns))
+    grid = materialize(cells.union(priors).orderBy(*cells.columns))
     regression = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30)
     return Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), regression]).fit(grid)
 
 
 def probability(model: PipelineModel) -> Column:
-    """The model's estimate as a plain expression over the feature columns."""
+    """The model's estimate as a plain expression. Six decimals hide the noise of summing in any order."""
     regression = model.stages[-1]
-    terms = [F.col(name) * float(weight) for name, weight in zip(FEATURES, regression.coefficients.toArray())]
-    return 1 / (1 + F.exp(-sum(terms, F.lit(regression.intercept))))
+    intercept, *weights = (
+        round(float(value), 6) for value in (regression.intercept, *regression.coefficients.toArray())
+    )
+    return 1 / (1 + F.exp(-sum((F.col(name) * weight for name, weight in zip(FEATURES, weights)), intercept)))
 
 
 def _area_under_roc(predictions: DataFrame) -> float | None:

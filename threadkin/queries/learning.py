@@ -68,7 +68,7 @@ def link_prediction(spark: SparkSession, data_dir: str, output: str | None = Non
     """For each pair that met before the newest month, the probability that they meet again in it."""
     site = Site(spark, data_dir)
     store = Store(spark, output or site.output("links"))
-    predictions = links.predict_links(materialize(site.members_by("year_month")), store)
+    predictions = links.predict_links(site.members_without_repeats("year_month"), store)
     _log.info(
         "link model saved at %s: area under the ROC curve %s", store.notes["model"], store.notes["area_under_roc"]
     )

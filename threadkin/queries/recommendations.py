@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from threadkin.operators import recommend
-from threadkin.operators.activity import members_of, on_shared_posts
+from threadkin.operators.activity import on_shared_posts
 from threadkin.operators.neighbors import top_neighbors
 from threadkin.plans import front_end
 from threadkin.plans.batch_layer import ACTIVITY, GRAPH, MEMBERS
@@ -154,7 +154,7 @@ RECOMMEND_WEIGHTED_POSTS_SQL = with_terms("""
 def neighbor_shared_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The posts that each requested user shares with each close neighbor, with both sides' comments."""
     site = Site(spark, data_dir)
-    members = materialize(members_of(site.history.select("url", "user_name", "id").distinct()))
+    members = site.members_without_repeats()
     return recommend.shared_posts(top_neighbors(members, site.requests), members)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from threadkin import settings
-from threadkin.operators.activity import archived_activity, authored, live_activity, thread_members
+from threadkin.operators.activity import archived_activity, authored, live_activity, members_of, thread_members
 from threadkin.plans.batch_layer import BatchLayer
 from threadkin.sources import schemas
 from threadkin.sources.archive import read_submissions
@@ -85,8 +85,13 @@ class Site:
         return materialize(pairs[0].union(pairs[1]).distinct())
 
     def members_by(self, *by: str) -> DataFrame:
+        """The archive's members within each ``by`` group."""
         return thread_members(self.authored, self.submissions, by)
 
+    def members_without_repeats(self, *by: str) -> DataFrame:
+        """The same, computed once, with ``comments`` counting distinct ids instead of rows."""
+        return materialize(members_of(self.history.select(*by, "url", "user_name", "id").distinct(), by))
+
     def saved(self, table: Table, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Write rows as a table of their own and read them back."""
         return Store(self.spark, self.output(table.name)).save(table, rows, clustered)

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadkin.concurrency import side_by_side
 from threadkin.operators import deltas
 from threadkin.operators.activity import members_of, on_posts_of
 from threadkin.operators.joins import key_filter
@@ -55,13 +56,14 @@ def add_shared_posts(history: DataFrame, batch: MicroBatch) -> None:
 
 def add_activity_weights(history: DataFrame, batch: MicroBatch) -> None:
     """Let every comment strengthen all its author's archived ties, and ties within its slot."""
-    between_users = _history_gains(history, batch).where("user1 != user2")
-    batch.append(GRAPH, sum_per_key(between_users.unionByName(_same_slot_gains(batch).drop("slot")), _PAIR))
+    sources = [partial(_history_gains, history, batch.activity), partial(_same_slot_gains, batch)]
+    archived, same_slot = side_by_side(history.sparkSession, sources)
+    batch.append(GRAPH, sum_per_key(archived.where("user1 != user2").unionByName(same_slot.drop("slot")), _PAIR))
 
 
 def add_history_weights(history: DataFrame, batch: MicroBatch) -> None:
     """The archived ties of ``add_activity_weights`` alone, including each author's tie to themself."""
-    batch.append(GRAPH, _history_gains(history, batch))
+    batch.append(GRAPH, _history_gains(history, batch.activity))
 
 
 def add_both_layer_weights(history: DataFrame, batch: MicroBatch) -> None:
@@ -123,6 +125,6 @@ def _same_slot_gains(batch: MicroBatch) -> DataFrame:
     return deltas.same_slot_gains(checkpoint(deltas.comment_roster(begun, log_members(batch), _SLOT)))
 
 
-def _history_gains(history: DataFrame, batch: MicroBatch) -> DataFrame:
-    on_their_posts = on_posts_of(batch.activity, history)
-    return deltas.history_gains(members_of(batch.activity), checkpoint(on_their_posts(history)))
+def _history_gains(history: DataFrame, activity: DataFrame) -> DataFrame:
+    on_their_posts = on_posts_of(activity, history)
+    return deltas.history_gains(members_of(activity), checkpoint(on_their_posts(history)))

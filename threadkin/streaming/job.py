@@ -22,7 +22,6 @@ from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Store, Table, Transform
 
 DEFAULT_INTERVAL = "10 seconds"
-CHECKPOINT_FOLDER = "_checkpoint"
 
 
 class MicroBatch:
@@ -67,6 +66,7 @@ class MicroBatch:
         return key_filter(self.activity, "user_name")
 
     def read(self, table: Table, only: Transform | None = None) -> DataFrame:
+        """A table without this micro-batch's rows."""
         return self._store.read(table, only)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -74,6 +74,7 @@ class MicroBatch:
         self.writes[table] = partial(self._store.append, table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
+        """Queue the whole new content of a small table."""
         self.writes[table] = partial(self._store.replace, table, rows)
 
 
@@ -81,16 +82,18 @@ Step = Callable[[MicroBatch], None]
 
 
 class StreamJob:
-    """Keeps the tables of its steps, and the stream's checkpoint, together under ``location``."""
+    """Keeps the tables of its steps, and the stream's checkpoint, together under ``location``.
+
+    ``state_partitions`` is for streams with stateful operators. These pay for every partition in every
+    micro-batch, and so want fewer than the shuffles of a batch job do.
+    """
 
     def __init__(self, spark: SparkSession, location: str, steps: Sequence[Step], state_partitions: int | None = None):
-        """``state_partitions`` is for streams with stateful operators, which pay for every partition in
-        every micro-batch and so want fewer than a batch job's shuffles do."""
         self.spark = spark
         self.store = Store(spark, location)
         self.steps = steps
         self.state_partitions = state_partitions
-        self.checkpoint = f"{self.store.root}/{CHECKPOINT_FOLDER}"
+        self.checkpoint = f"{self.store.root}/_checkpoint"
 
     @property
     def last_batch_id(self) -> int:
@@ -126,6 +129,9 @@ class StreamJob:
         """Apply one micro-batch, unless it has been applied before."""
         if batch_id > self.last_batch_id:
             self.apply(self.steps, rows, batch_id=batch_id)
+        else:
+            # Stateful operators commit their own state only if their output is read.
+            rows.write.format("noop").mode("append").save()
 
     def apply(self, steps: Sequence[Step], rows: DataFrame, **notes) -> None:
         """Run steps on rows and commit what they queue."""

@@ -16,7 +16,7 @@ from threadkin.sources.topic import decode_records, subscribe
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Transform
 from threadkin.streaming import alerts, edges, monitoring, sessions, views
-from threadkin.streaming.job import CHECKPOINT_FOLDER, DEFAULT_INTERVAL, MicroBatch, Step, StreamJob
+from threadkin.streaming.job import DEFAULT_INTERVAL, MicroBatch, Step, StreamJob
 
 # "distinct" counts newly shared posts, in the batch graph's own unit. The other two count comments,
 # and so let busy users' ties grow quickly.
@@ -61,12 +61,15 @@ class LiveLayer(StreamJob):
         self._handover = batch.store.notes.get("live", {})
         self.generation = self._handover.get("generation", 0)
 
-        steps = [views.quarantine_rejected, views.log_activity, views.upsert_titles, self._add_weights]
+        steps = [self._check_still_current, views.quarantine_rejected, views.log_activity, views.upsert_titles]
+        if weighting:
+            steps.append(partial(WEIGHTINGS[weighting], self.history))
         steps += [EXTRAS[name](self.history) for name in extras]
         super().__init__(batch.spark, self._folder(self.generation), steps)
 
     @property
     def last_batch_id(self) -> int:
+        """Batch ids run on across generations."""
         return max(super().last_batch_id, self._handover.get("batch_id", -1))
 
     @property
@@ -117,19 +120,23 @@ class LiveLayer(StreamJob):
         self.batch.merge(as_archived, f"live-{self.generation}", live=handover)
         return LiveLayer(self.batch, self._location, self._weighting, self._extras)
 
-    def _add_weights(self, batch: MicroBatch) -> None:
+    def _check_still_current(self, batch: MicroBatch) -> None:
+        """Fail a micro-batch that would land in a past generation or mix two weightings."""
+        if BatchLayer(self.spark, self.batch.store.root).store.notes.get("live", {}) != self._handover:
+            raise RuntimeError("this live layer has been rolled over; restart the job")
         begun_with = batch.notes.setdefault("weighting", self._weighting)
         if begun_with != self._weighting:
             raise ValueError(f"this live layer is weighted by {begun_with!r}; roll it over before changing that")
         batch.notes.setdefault("first_revision", self._history_revision)
-        if self._weighting:
-            WEIGHTINGS[self._weighting](self.history, batch)
 
     def _prepare_checkpoint(self) -> None:
         """A new generation's checkpoint begins at the offsets where its predecessor's ended."""
-        predecessor = self._handover.get("resume_from")
-        if predecessor is not None and self.store.version == 0 and not self.store.files.exists(self.checkpoint):
-            self.store.files.publish_copy(f"{self._folder(predecessor)}/{CHECKPOINT_FOLDER}", self.checkpoint)
+        resume_from = self._handover.get("resume_from")
+        if resume_from is not None and self.store.version == 0 and not self.store.files.exists(self.checkpoint):
+            predecessor = StreamJob(self.spark, self._folder(resume_from), [])
+            if predecessor.last_batch_id > self.last_batch_id:
+                raise RuntimeError(f"{predecessor.store.root} took in comments during its rollover")
+            self.store.files.publish_copy(predecessor.checkpoint, self.checkpoint)
         super()._prepare_checkpoint()
 
     def _folder(self, generation: int) -> str:

@@ -51,18 +51,22 @@ def quarantine_rejected(batch: MicroBatch) -> None:
 
 
 def log_activity(batch: MicroBatch) -> None:
+    """Append every comment that has an author and a post."""
     batch.append(ACTIVITY, batch.activity)
 
 
 def upsert_titles(batch: MicroBatch) -> None:
+    """Keep the title that each post last arrived with."""
     batch.append(TITLES, latest_titles(batch.activity))
 
 
 def upsert_user_posts(batch: MicroBatch) -> None:
+    """Keep one row per user and comment time. Comments without a valid time go to ``UNTIMED``."""
     _upsert_timed(batch, USER_POSTS)
 
 
 def upsert_post_users(batch: MicroBatch) -> None:
+    """Keep one row per post and user. Comments without a valid time go to ``UNTIMED``."""
     _upsert_timed(batch, POST_USERS)
 
 
