@@ -69,6 +69,7 @@ def test_from_raw_files_to_recommendations(run, spark, tmp_path, capsys):
     assert recommended("ann") == bag([(1, "bob", "p2", "Café 2")])
     assert recommended("nobody") == bag([(0, None, None, None)])
     assert capsys.readouterr().out.count('*","URL"') == 6
+    assert recommended("bob") == {} and "|0|0|[]|" in capsys.readouterr().out.replace(" ", "")
 
     messages = [comment(10, "cat", 0, url="p1", title=None), comment(11, "cat", 0, url="p9", title="Fresh"), "{}"]
     write_lines(tmp_path / "recordings/feed", f"[{','.join(messages)}]", "[")
@@ -78,7 +79,8 @@ def test_from_raw_files_to_recommendations(run, spark, tmp_path, capsys):
     assert bag(live.read(views.REJECTED).select("reason", "payload")) == bag([("missing_key", "{}")])
     assert bag(spark.read.parquet(str(tmp_path / "quarantine")).select("raw_line")) == bag([("[",)])
     over_both_layers = bag([(1, "cat", "p9", "Fresh"), (2, "bob", "p2", "Café 2")])
-    assert recommended("ann") == over_both_layers
+    by_name = front_end.answer_requests(live, "ann", str(tmp_path / "by_name")).read(front_end.ANSWERS)
+    assert bag(by_name.select("rank", "other_user", "url", "title")) == over_both_layers
 
     run("roll-over @batch @live")
     run("stream @source @batch @live --once")

@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import PlainGraph, bag, grouped, plan_of
+from tests.support import PlainGraph, bag, grouped, plan_of, running_ahead
 from threadkin.operators import graph, neighbors
 from threadkin.operators.joins import key_filter, lookup_join, tiled_join
 from threadkin.operators.ranking import list_heads, number_rows, running_totals, top_per_group
@@ -76,7 +76,10 @@ def test_a_hot_keys_matches_are_spread_over_tasks(spark):
     assert largest_share(matches) < 0.3
 
 
-def test_the_neighbors_of_a_hot_post_and_of_a_bot_are_spread_over_tasks(unmerged):
+@pytest.mark.parametrize("limits", [{}, {"tileRows": 20, "broadcastBytes": 0}], ids=["few_tiles", "many_tiles"])
+def test_the_neighbors_of_a_hot_post_and_of_a_bot_are_spread_over_tasks(unmerged, limits):
+    for name, value in limits.items():
+        unmerged.conf.set(f"spark.threadkin.{name}", value)
     crowd = unmerged.range(1500, numPartitions=1).selectExpr("'hot' AS url", "string(id) AS user_name")
     bot = unmerged.range(9000).selectExpr("string(id) AS url", "explode(array('bot', string(id % 3000))) AS user_name")
     adjacency = graph.adjacency_of(materialize(crowd.union(bot)))

@@ -124,8 +124,8 @@ def roll_over(spark: SparkSession, args: Namespace) -> None:
 
 def recommend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recommend posts over both layers."""
-    live = LiveLayer(BatchLayer(spark, args.batch), args.live)
-    return front_end.request_pages(front_end.answer_requests(live, _requests(spark, args), args.output))
+    live, requests = LiveLayer(BatchLayer(spark, args.batch), args.live), _requests(spark, args)
+    return front_end.request_pages(front_end.answer_requests(live, requests, args.output), requests)
 
 
 def ego_graphs(spark: SparkSession, args: Namespace) -> None:

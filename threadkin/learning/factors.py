@@ -163,7 +163,9 @@ class FactorModel:
         vectors = (
             lookup_join(met, met.groupBy(key).count(), key)
             .withColumn("flat", F.array_append(F.col("vector").cast("array<double>"), 1.0))
-            .groupBy(key, chunk)
+            .withColumn("chunk", chunk)
+            .repartition(key, "chunk")
+            .groupBy(key, "chunk")
             .agg(stacked)
             .select(key, condense("flat").alias("flat"))
             .groupBy(key)

@@ -5,9 +5,10 @@ those. A *step* of it leads from the node numbered ``source`` to ``user_name``.
 ``user_name`` values of a frame; the empty name has no nodes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadkin.functions.columns import sort_keys
 from threadkin.functions.json_text import compact_json
 from threadkin.operators.graph import adjacency_of
 from threadkin.operators.joins import lookup_join, tiled_join
@@ -15,6 +16,7 @@ from threadkin.operators.ranking import first_per_key, number_rows
 from threadkin.storage.scratch import materialize
 
 _NODE = ["center", "user_name"]
+_WALK_ORDER = ["source", "weight desc", "user_name desc"]
 
 
 def ego_nodes(members: DataFrame, users: DataFrame) -> DataFrame:
@@ -34,7 +36,7 @@ def ego_links(members: DataFrame, users: DataFrame) -> DataFrame:
     """Each center's edges with an end within one hop, from the lower ``node_idx`` to the higher."""
     nodes = materialize(ego_nodes(members, users))
     near = nodes.where("hop < 2")
-    steps = _onward_steps(near, materialize(adjacency_of(members, near)))
+    steps = _onward_steps(tiled_join(near, materialize(adjacency_of(members, near)), "user_name"))
     links = steps.join(nodes, _NODE).where("source < node_idx")
     return links.selectExpr("center", "source", "node_idx AS target", "weight AS value")
 
@@ -46,9 +48,9 @@ def ego_documents(lists: DataFrame, users: DataFrame) -> DataFrame:
     symmetric; a pair becomes a link in the direction in which it is first walked.
     """
     origins = _origins(users)
-    direct = _first_steps(lists.join(origins, "user_name", "left_semi"))
-    steps = _onward_steps(materialize(_numbered(origins.union(direct))), lists)
-    nodes = materialize(_numbered(origins.union(steps)))
+    near = _numbered(origins.union(_first_steps(lists.join(origins, "user_name", "left_semi"))), small=True)
+    steps = materialize(_onward_steps(lookup_join(near, lists, "user_name")))
+    nodes = _numbered(origins.union(steps), small=True)
     ends = {"low": F.least("source", "node_idx"), "high": F.greatest("source", "node_idx")}
     links = first_per_key(steps.join(nodes, _NODE).withColumns(ends), ["center", *ends], ["source"])
 
@@ -78,13 +80,16 @@ def _first_steps(adjacency: DataFrame) -> DataFrame:
     return adjacency.selectExpr("user_name AS center", "0L AS source", "neighbor AS user_name", "weight")
 
 
-def _onward_steps(nodes: DataFrame, adjacency: DataFrame) -> DataFrame:
-    walked = tiled_join(nodes, adjacency, "user_name")
-    return walked.selectExpr("center", "node_idx AS source", "neighbor AS user_name", "weight")
+def _onward_steps(nodes_with_neighbors: DataFrame) -> DataFrame:
+    return nodes_with_neighbors.selectExpr("center", "node_idx AS source", "neighbor AS user_name", "weight")
 
 
-def _numbered(steps: DataFrame) -> DataFrame:
-    """The users that the steps reach, in the order of first meeting."""
+def _numbered(steps: DataFrame, small: bool = False) -> DataFrame:
+    """The users that the steps reach, in the order of first meeting. ``small`` graphs fit into one task."""
     first_met = first_per_key(steps, _NODE, ["source"])
-    nodes = number_rows(first_met, ["center"], ["source", "weight desc", "user_name desc"], "node_idx")
+    if small:
+        place = F.row_number().over(Window.partitionBy("center").orderBy(*sort_keys(_WALK_ORDER)))
+        nodes = first_met.withColumn("node_idx", place.cast("bigint") - 1)
+    else:
+        nodes = number_rows(first_met, ["center"], _WALK_ORDER, "node_idx")
     return nodes.selectExpr(*_NODE, "least(source + 1, 2) AS hop", "node_idx")

@@ -12,6 +12,9 @@ from threadkin.storage.scratch import checkpoint
 # What a row costs in a broadcast hash table besides its values.
 _ROW_OVERHEAD_BYTES = 48
 
+# A hot key's rows may all be in one task. Beyond this many copies of each, they are shuffled apart first.
+_MAX_COPIES_IN_PLACE = 32
+
 
 def key_filter(rows: DataFrame, *columns: str) -> Callable[[DataFrame], DataFrame]:
     """A function that narrows any table to the keys found in these ``columns`` of ``rows``.
@@ -37,6 +40,34 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], ho
     return facts.join(lookup.withColumn(keys[0], opaque(keys[0])), keys, how)
 
 
+class HotKeys:
+    """The keys with too many rows for one task; false if there are none.
+
+    ``found`` has each one's ``key_hash``, and in its other columns the numbers of bands to cut it into.
+    """
+
+    def __init__(self, found: DataFrame):
+        self._bands = found.drop("key_hash").columns
+        self._keys = checkpoint(found)
+        self._most_bands = 0
+        if not self._keys.isEmpty():
+            self._most_bands = max(self._keys.agg(*map(F.max, self._bands)).first())
+            self._keys = _measured(self._keys)[1]
+
+    def __bool__(self) -> bool:
+        return self._most_bands > 0
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the numbers of bands by ``key_hash``. They are 1 for all other keys."""
+        return lookup_join(rows, self._keys, "key_hash", "left").fillna(1, self._bands)
+
+    def mark_for_copying(self, rows: DataFrame) -> DataFrame:
+        """The same for rows that are copied once per band. If that alone is much work, it is spread too."""
+        if self._most_bands <= _MAX_COPIES_IN_PLACE:
+            return self.mark(rows)
+        return self.mark(rows).repartition(settings.shuffle_partitions(rows.sparkSession), *rows.columns)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Many-to-many inner join, with the sides named ``a`` and ``b``.
 
@@ -47,25 +78,19 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     Both sides are read once more to find the hot keys, so pass stored frames.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    grids = hot_keys(_hot_grids(left, right, keys))
+    grids = HotKeys(_hot_grids(left, right, keys))
     # Urls are long and all begin alike, so counting and sorting go much faster by their hash.
     left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (left, right))
-    if grids is None:
+    if not grids:
         return left.alias("a").join(right.alias("b"), ["key_hash", *keys]).drop("key_hash")
 
-    tasks = int(left.sparkSession.conf.get(settings.SHUFFLE_PARTITIONS))
+    tasks = settings.shuffle_partitions(left.sparkSession)
     by_row = _dealt_to_tiles(left, grids, tasks, hashed="tile_row", repeated="tile_column")
     by_column = _dealt_to_tiles(right, grids, tasks, hashed="tile_column", repeated="tile_row")
     tile = ["key_hash", "tile", "task"]
     return by_row.alias("a").join(by_column.hint("merge").alias("b"), [*tile, *keys]).drop(*tile)
 
 
-def hot_keys(found: DataFrame) -> DataFrame | None:
-    """Compute a list of hot keys once, ready to be joined. None if there are none."""
-    stored = checkpoint(found)
-    return None if stored.isEmpty() else _measured(stored)[1]
-
-
 def _hot_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """For each key with more matches than one tile holds, its number of tile rows and tile columns."""
 
@@ -79,14 +104,13 @@ def _hot_grids(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     return hot.selectExpr("key_hash", "ceil(height) AS tile_rows", "ceil(width) AS tile_columns")
 
 
-def _dealt_to_tiles(rows: DataFrame, grids: DataFrame, tasks: int, hashed: str, repeated: str) -> DataFrame:
+def _dealt_to_tiles(rows: DataFrame, grids: HotKeys, tasks: int, hashed: str, repeated: str) -> DataFrame:
     """Place each row on the ``hashed`` axis, copy it along the ``repeated`` one, and deal out the tiles in turn.
 
     The explicit partitions, small in bytes but large in work, are safe from being merged.
     """
     return (
-        lookup_join(rows, grids, "key_hash", "left")
-        .fillna(1, ["tile_rows", "tile_columns"])
+        grids.mark_for_copying(rows)
         .withColumn(hashed, F.pmod(F.xxhash64(*rows.columns), f"{hashed}s"))
         .withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(f"{repeated}s") - 1)))
         .selectExpr(*rows.columns, "tile_row * tile_columns + tile_column AS tile")

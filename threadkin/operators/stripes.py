@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadkin import settings
-from threadkin.operators.joins import hot_keys, lookup_join
+from threadkin.operators.joins import HotKeys
 
 # A user counts as hot from this many times the rows that make a post hot, since their cost is only linear.
 _HOT_USER_FACTOR = 4
@@ -30,15 +30,15 @@ def meetings_by_user(
     post, user = F.xxhash64("url", *by), F.xxhash64("user_name", *by)
     hot = _hot_posts_and_users(members, post, user)
     entries = members.select(post.alias("key_hash"), *by, "url", F.struct("user_name", *traits).alias("entry"))
-    blocks = _whole_posts(entries) if hot is None else _tiles(entries, hot)
+    blocks = _tiles(entries, hot) if hot else _whole_posts(entries)
 
     stripes = blocks.select(*by, F.inline("owners"), "others")
     if only:
         stripes = only(stripes)
-    if hot is None:
-        stripes = stripes.withColumn("salt", F.lit(0)).repartition("user_name", *by)
-    else:
+    if hot:
         stripes = _salted(stripes, user, hot).repartition("user_name", *by, "salt")
+    else:
+        stripes = stripes.withColumn("salt", F.lit(0)).repartition("user_name", *by)
 
     neighbor = F.inline("others").alias("neighbor", *[f"neighbor_{trait}" for trait in traits])
     # One user's rows in a run keep the hash tables and sorts that follow within the CPU's cache.
@@ -46,12 +46,13 @@ def meetings_by_user(
     return in_runs.select(*by, "user_name", *traits, "salt", neighbor).where("user_name != neighbor")
 
 
-def _hot_posts_and_users(members: DataFrame, post: Column, user: Column) -> DataFrame | None:
-    """The hashes of the posts and users with too many rows, and into how many ``bands`` to cut them."""
-    tile_rows = settings.TILE_ROWS.of(members.sparkSession)
-    limits = F.stack(F.lit(2), post, F.lit(tile_rows), user, F.lit(tile_rows * _HOT_USER_FACTOR))
-    counts = members.select(limits.alias("key_hash", "most")).groupBy("key_hash", "most").count()
-    return hot_keys(counts.where("count > most").groupBy("key_hash").agg(F.expr("max(ceil(count / most)) AS bands")))
+def _hot_posts_and_users(members: DataFrame, post: Column, user: Column) -> HotKeys:
+    """Both kinds in one pass. A hot user's two ``bands`` only mark them as hot."""
+    keys = members.select(F.stack(F.lit(2), post, F.lit(True), user, F.lit(False)).alias("key_hash", "is_post"))
+    tiles = F.ceil(F.col("count") / settings.TILE_ROWS.of(members.sparkSession))
+    bands = F.when(F.col("is_post"), tiles).when(tiles > _HOT_USER_FACTOR, 2).alias("bands")
+    counts = keys.groupBy("key_hash").agg(F.count("*").alias("count"), F.max("is_post").alias("is_post"))
+    return HotKeys(counts.select("key_hash", bands).where("bands > 1"))
 
 
 def _whole_posts(entries: DataFrame) -> DataFrame:
@@ -60,29 +61,29 @@ def _whole_posts(entries: DataFrame) -> DataFrame:
     return posts.withColumn("owners", F.col("others"))
 
 
-def _tiles(entries: DataFrame, hot: DataFrame) -> DataFrame:
+def _tiles(entries: DataFrame, hot: HotKeys) -> DataFrame:
     """Cut hot posts into bands of members, and pair up every two bands as ``owners`` and ``others``."""
-    post = entries.drop("entry").columns
+    post = entries.drop("key_hash", "entry").columns
     return (
-        lookup_join(entries, hot, "key_hash", "left")
-        .fillna({"bands": 1})
+        hot.mark_for_copying(entries)
         .withColumn("band", F.pmod(F.xxhash64("entry"), "bands"))
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("bands") - 1)))
-        .groupBy(*post, F.least("band", "facing").alias("low"), F.greatest("band", "facing").alias("high"))
+        .withColumns({"low": F.least("band", "facing"), "high": F.greatest("band", "facing")})
+        .groupBy(F.xxhash64("key_hash", "low", "high"), *post, "low", "high")
         .agg(
-            F.expr("collect_list(entry) FILTER (WHERE band <= facing) AS in_low"),
-            F.expr("collect_list(entry) FILTER (WHERE band > facing) AS in_high"),
+            F.expr("collect_list(entry) FILTER (WHERE band = low) AS in_low"),
+            F.expr("collect_list(entry) FILTER (WHERE band > low) AS in_high"),
         )
         .selectExpr(*post, "stack(2, in_low, if(low = high, in_low, in_high), in_high, in_low) AS (owners, others)")
     )
 
 
-def _salted(stripes: DataFrame, user: Column, hot: DataFrame) -> DataFrame:
+def _salted(stripes: DataFrame, user: Column, hot: HotKeys) -> DataFrame:
     """Break the stripes of hot users into single members, each salted by that member."""
-    is_hot = F.col("bands").isNotNull()
+    is_hot = F.col("bands") > 1
     pieces = F.when(is_hot, F.transform("others", lambda other: F.array(other))).otherwise(F.array("others"))
     return (
-        lookup_join(stripes.withColumn("key_hash", user), hot, "key_hash", "left")
+        hot.mark(stripes.withColumn("key_hash", user))
         .withColumn("others", F.explode(pieces))
         .select(*stripes.columns, F.when(is_hot, F.hash("others")).otherwise(0).alias("salt"))
     )

@@ -80,12 +80,11 @@ def answer_requests(live: LiveLayer, requests: DataFrame | str, output: str) ->
     return store
 
 
-def request_pages(answered: Store) -> DataFrame:
-    """The JSON list to show for each answered request, with the fallback's draws where it applies."""
-    answers = answered.read(ANSWERS)
+def request_pages(answered: Store, requests: DataFrame) -> DataFrame:
+    """The JSON list to show for each request: its picks, the fallback's draws, or nothing if all is seen."""
     draws = answered.read(FALLBACKS).withColumnRenamed("draw", "rank")
-    entries = answers.where("NOT is_fallback").unionByName(draws, allowMissingColumns=True)
-    return recommend.page_documents(answers, entries, "request_id")
+    entries = answered.read(ANSWERS).where("NOT is_fallback").unionByName(draws, allowMissingColumns=True)
+    return recommend.page_documents(requests, entries, "request_id")
 
 
 def precompute_recommendations(history: DataFrame, members: DataFrame, output: str) -> DataFrame:

@@ -119,7 +119,7 @@ class Site:
         """The same through a stateful stream ``operator``, with a state partition per core or input file."""
         replay = Replay(self.narrow_feed(details))
         useful = max(self.spark.sparkContext.defaultParallelism, len(self.feed.inputFiles()))
-        partitions = min(useful, int(self.spark.conf.get(settings.SHUFFLE_PARTITIONS)))
+        partitions = min(useful, settings.shuffle_partitions(self.spark))
         job = StreamJob(self.spark, self.output("stream"), [step], partitions)
         return replay.run(job, order, operator(replay.stream))
 

@@ -182,7 +182,8 @@ def format_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON list that the page shows for every request, over both layers and including the fallback."""
     site = Site(spark, data_dir)
     layers = site.both_layers([ACTIVITY, MEMBERS, GRAPH], "distinct")
-    return front_end.request_pages(front_end.answer_requests(layers, site.requests, site.output("answers")))
+    answered = front_end.answer_requests(layers, site.requests, site.output("answers"))
+    return front_end.request_pages(answered, site.requests)
 
 
 def two_hop_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

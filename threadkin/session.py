@@ -1,13 +1,17 @@
 """The Spark session that the command line runs in."""
 
-from pyspark import SparkConf
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Split a skewed join even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting wherever one side's measured partitions are all this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Every micro-batch runs the same few hundred generated classes, and leaves checkpoints behind.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
@@ -15,4 +19,5 @@ DEFAULTS = {
 
 def start_session(name: str = "threadkin") -> SparkSession:
     """Start or join a session. Whatever ``spark-submit`` or the cluster sets wins over DEFAULTS."""
-    return SparkSession.builder.appName(name).config(conf=SparkConf().setAll(list(DEFAULTS.items()))).getOrCreate()
+    unset = {key: value for key, value in DEFAULTS.items() if SparkContext.getSystemProperty(key) is None}
+    return SparkSession.builder.appName(name).config(map=unset).getOrCreate()

@@ -7,8 +7,15 @@ from pyspark.sql import SparkSession
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many tasks the session's shuffles are cut."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @dataclass(frozen=True)
 class Setting:
+    """A whole number that a session may override."""
+
     key: str
     default: int
 

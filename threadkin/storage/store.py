@@ -98,8 +98,8 @@ class Store:
             raise
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows, at most one per key. In a table with a ``fold`` this is an upsert."""
-        self._writes[table.name] = self._writes.get(table.name, {}) | {self._write(table, rows): None}
+        """Add rows, at most one per key, without shuffling them. In a table with a ``fold`` this is an upsert."""
+        self._writes[table.name] = self._writes.get(table.name, {}) | {self._write(table, rows, clustered=True): None}
 
     def replace(self, table: Table, rows: DataFrame, from_month: str | None = None, clustered: bool = False) -> None:
         """Replace the whole table, or only its months from ``from_month`` on.
@@ -134,7 +134,7 @@ class Store:
         """Start over without any table."""
         self._writes = {}
 
-    def _write(self, table: Table, rows: DataFrame, clustered: bool = False) -> str:
+    def _write(self, table: Table, rows: DataFrame, clustered: bool) -> str:
         write = f"w{uuid.uuid4().hex}"
         months = ["year_month"] if table.by_month else []
         rows = rows.select(*table.schema.names).to(table.schema)

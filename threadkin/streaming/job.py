@@ -150,7 +150,7 @@ class StreamJob:
 
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    before = spark.conf.get(settings.SHUFFLE_PARTITIONS)
+    before = settings.shuffle_partitions(spark)
     spark.conf.set(settings.SHUFFLE_PARTITIONS, count)
     try:
         yield
