@@ -38,6 +38,19 @@ def test_increments_add_up_and_compaction_keeps_the_result(spark, open_store):
     assert len(unused) == 2 and not any(folder[-32:] in path for folder in unused for path in compacted.inputFiles())
 
 
+def test_compacting_recent_appends_leaves_older_files_in_use(spark, open_store):
+    store = open_store()
+    oldest = store.save(COUNTS, rows(spark, COUNTS, "('a', 1)")).inputFiles()
+    with store.transaction():
+        for values in ("('a', -1), ('b', 1)", "('b', 1)"):
+            store.append(COUNTS, rows(spark, COUNTS, values))
+        store.compact_recent(COUNTS, 2)
+
+    stored = open_store().read(COUNTS)
+    assert bag(stored) == bag([("b", 2)])
+    assert set(oldest) < set(stored.inputFiles()) and len(store.unused_folders()) == 2
+
+
 def test_nothing_is_visible_before_the_commit_or_after_a_failure(spark, open_store):
     store = open_store()
     store.save(COUNTS, rows(spark, COUNTS, "('a', 1)"))

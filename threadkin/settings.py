@@ -36,5 +36,5 @@ BROADCAST_BYTES = Setting("spark.threadkin.broadcastBytes", 32 * 1024 * 1024)
 # Up to this many lookup keys become a filter that the Parquet scan can skip row groups with.
 LISTED_KEYS = Setting("spark.threadkin.listedKeys", 10)
 
-# A streaming job rewrites its tables after this many micro-batches, to keep their files few.
-COMPACT_EVERY = Setting("spark.threadkin.compactEvery", 60)
+# A streaming job merges the files of this many micro-batches, to keep them few.
+COMPACT_EVERY = Setting("spark.threadkin.compactEvery", 30)

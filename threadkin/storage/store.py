@@ -72,17 +72,7 @@ class Store:
 
     def scan(self, table: Table) -> DataFrame:
         """The table's rows as they were written, without folding."""
-        writes = self._writes.get(table.name)
-        if not writes:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
-            return self.spark.range(0).select(*nulls).limit(0)
-        folder = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(table.schema).option("basePath", folder)
-        rows = reader.parquet(*[f"{folder}/write={write}" for write in writes])
-        for write, until in writes.items():
-            if until and "write" in rows.columns:
-                rows = rows.where((F.col("write") != write) | (F.col("year_month") < until))
-        return rows.drop("write")
+        return self._scan(table, self._writes.get(table.name, {}))
 
     @contextmanager
     def transaction(self, **notes) -> Iterator[None]:
@@ -121,6 +111,16 @@ class Store:
         if self._is_split(table):
             self.replace(table, self.read(table))
 
+    def compact_recent(self, table: Table, count: int) -> None:
+        """Turn only the last ``count`` appends into one write, at a cost that does not grow with the table."""
+        writes = list(self._writes.get(table.name, {}).items())
+        if len(writes) <= count:
+            self.compact(table)
+        else:
+            # Not folded, since a row that cancels or retires an older one must stay.
+            merged = self._write(table, self._scan(table, dict(writes[-count:])), clustered=True)
+            self._writes[table.name] = dict(writes[:-count]) | {merged: None}
+
     def new_folder(self, label: str) -> str:
         """An unused path for something that is no table, such as a model. Publish it through a note."""
         return f"{self.root}/{label}/{uuid.uuid4().hex}"
@@ -144,5 +144,17 @@ class Store:
         rows.write.partitionBy(*months).parquet(f"{self.root}/{table.name}/write={write}")
         return write
 
+    def _scan(self, table: Table, writes: dict[str, str | None]) -> DataFrame:
+        if not writes:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
+            return self.spark.range(0).select(*nulls).limit(0)
+        folder = f"{self.root}/{table.name}"
+        reader = self.spark.read.schema(table.schema).option("basePath", folder)
+        rows = reader.parquet(*[f"{folder}/write={write}" for write in writes])
+        for write, until in writes.items():
+            if until and "write" in rows.columns:
+                rows = rows.where((F.col("write") != write) | (F.col("year_month") < until))
+        return rows.drop("write")
+
     def _is_split(self, table: Table) -> bool:
         return len(self._writes.get(table.name, {})) > 1

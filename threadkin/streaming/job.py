@@ -140,8 +140,9 @@ class StreamJob:
             step(batch)
         with self.store.transaction(**batch.notes | notes):
             side_by_side(self.spark, batch.writes.values())
-            if batch.version % settings.COMPACT_EVERY.of(self.spark) == 0:
-                side_by_side(self.spark, [partial(self.store.compact, table) for table in batch.writes])
+            period = settings.COMPACT_EVERY.of(self.spark)
+            if batch.version % period == 0:
+                side_by_side(self.spark, [partial(self.store.compact_recent, table, period) for table in batch.writes])
 
     def _prepare_checkpoint(self) -> None:
         if self.last_batch_id >= 0 and not self.store.files.exists(self.checkpoint):
