@@ -74,8 +74,11 @@ def test_writing_the_same_rows_again_leaves_one_row_per_key(site):
 def test_missing_tables_are_reported(site):
     with pytest.raises(ValueError, match="members"):
         site.batch_layer([tables.GRAPH])
+    unbuilt = BatchLayer(site.spark, site.output("nothing"))
     with pytest.raises(LookupError, match="graph"):
-        BatchLayer(site.spark, site.output("nothing")).read(tables.GRAPH)
+        unbuilt.read(tables.GRAPH)
+    with pytest.raises(LookupError, match="built"):
+        unbuilt.merge(site.history, "day")
 
 
 def test_a_stopped_refresh_shows_nothing_and_can_be_run_again(site, failing_commit):

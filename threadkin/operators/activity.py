@@ -90,6 +90,11 @@ def on_posts_of(users: DataFrame, members: DataFrame) -> Callable[[DataFrame], D
     return key_filter(checkpoint(key_filter(users, "user_name")(members).select("url").distinct()), "url")
 
 
+def members_around(users: DataFrame, members: DataFrame) -> DataFrame:
+    """The members of these users' posts, computed once. For a few users this only scans the rest."""
+    return checkpoint(on_posts_of(users, members)(members))
+
+
 def timed(activity: DataFrame) -> DataFrame:
     """The rows that have a valid time."""
     return activity.where(F.col("created_utc").isNotNull())

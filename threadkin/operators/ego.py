@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadkin.functions.columns import sort_keys
 from threadkin.functions.json_text import compact_json
-from threadkin.operators.graph import adjacency_of
+from threadkin.operators.graph import neighbors_of
 from threadkin.operators.joins import lookup_join, tiled_join
 from threadkin.operators.ranking import first_per_key, number_rows
 from threadkin.storage.scratch import materialize
@@ -26,7 +26,7 @@ def ego_nodes(members: DataFrame, users: DataFrame) -> DataFrame:
     user through the lowest such member on any of their posts, once for each post the two share.
     """
     origins = _origins(users)
-    near = materialize(_numbered(origins.union(_first_steps(adjacency_of(members, origins)))))
+    near = materialize(_numbered(origins.union(_first_steps(neighbors_of(members, origins)))))
     entered = lookup_join(members, near, "user_name").groupBy("center", "url").agg(F.min("node_idx").alias("source"))
     steps = tiled_join(materialize(entered), members, "url").groupBy("center", "source", "user_name").count()
     return _numbered(origins.union(steps))
@@ -36,7 +36,7 @@ def ego_links(members: DataFrame, users: DataFrame) -> DataFrame:
     """Each center's edges with an end within one hop, from the lower ``node_idx`` to the higher."""
     nodes = materialize(ego_nodes(members, users))
     near = nodes.where("hop < 2")
-    steps = _onward_steps(tiled_join(near, materialize(adjacency_of(members, near)), "user_name"))
+    steps = _onward_steps(tiled_join(near, materialize(neighbors_of(members, near)), "user_name"))
     links = steps.join(nodes, _NODE).where("source < node_idx")
     return links.selectExpr("center", "source", "node_idx AS target", "weight AS value")
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.functions.names import edge_key, pair_key, weighted_name
+from threadkin.operators.activity import members_around
 from threadkin.operators.joins import key_filter, lookup_join, tiled_join
 from threadkin.operators.ranking import first_per_key, top_per_group
 from threadkin.operators.stripes import meetings_by_user
@@ -61,6 +62,11 @@ def adjacency_of(
     return meetings.groupBy(*meetings.columns).agg(F.count("*").alias("weight")).drop("salt")
 
 
+def neighbors_of(members: DataFrame, users: DataFrame) -> DataFrame:
+    """All neighbors of a few users. The members of other posts are not even shuffled."""
+    return adjacency_of(members_around(users, members.select("url", "user_name")), users)
+
+
 def without_large(members: DataFrame, column: str, limit: int) -> DataFrame:
     """Leave out every post (``"url"``) or user (``"user_name"``) with more than ``limit`` member rows."""
     large = members.groupBy(column).count().where(F.col("count") > limit).select(column)
@@ -70,10 +76,7 @@ def without_large(members: DataFrame, column: str, limit: int) -> DataFrame:
 def merge_layers(batch: DataFrame, live: DataFrame) -> DataFrame:
     """Add up two graphs of the same shape into ``batch_weight``, ``live_weight`` and ``weight``."""
     pair = [name for name in batch.columns if name != "weight"]
-    weight, nothing = F.col("weight"), F.lit(0)
-    layered = batch.select(*pair, weight.alias("batch"), nothing.alias("live")).union(
-        live.select(*pair, nothing, weight)
-    )
+    layered = batch.selectExpr(*pair, "weight AS batch", "0 AS live").union(live.selectExpr(*pair, "0", "weight"))
     totals = layered.groupBy(*pair).agg(F.sum("batch").alias("batch_weight"), F.sum("live").alias("live_weight"))
     return totals.withColumn("weight", F.col("batch_weight") + F.col("live_weight"))
 

@@ -22,7 +22,7 @@ from threadkin.sources.archive import accepted, read_archive, read_submissions,
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table, Transform
 
-VIEW_COLUMNS = """
+_VIEW_COLUMNS = """
     user_name string, created_ms bigint, url string, subreddit string, title string, body string,
     id string, retrieved_on bigint, year_month string
 """
@@ -38,9 +38,9 @@ ACTIVITY = Table(
     by_month=True,
 )
 USER_POSTS = Table(
-    "user_posts", VIEW_COLUMNS, ("user_name", "created_ms"), views.newest_per_user_and_time, by_month=True
+    "user_posts", _VIEW_COLUMNS, ("user_name", "created_ms"), views.newest_per_user_and_time, by_month=True
 )
-POST_USERS = Table("post_users", VIEW_COLUMNS, ("url", "user_name"), views.newest_per_post_and_user)
+POST_USERS = Table("post_users", _VIEW_COLUMNS, ("url", "user_name"), views.newest_per_post_and_user)
 POST_DETAILS = Table(
     "post_details",
     "url string, title string, body string, created_ms bigint, id string, retrieved_on bigint",
@@ -91,6 +91,7 @@ class BatchLayer:
         return self.store.notes.get("revision", 0)
 
     def read(self, table: Table, only: Transform | None = None) -> DataFrame:
+        """A table that the layer must have, optionally narrowed to some keys."""
         if table not in self.store:
             raise LookupError(f"the batch layer at {self.store.root} has no table {table.name}")
         return self.store.read(table, only)
@@ -123,7 +124,9 @@ class BatchLayer:
         Only increments are written; lists grow at their ends. ``load`` names this activity and is
         committed with it, so merging the same load again only repeats its report.
         """
-        loads = self.store.notes.get("loads", [])
+        if not self.revision:
+            raise LookupError(f"no batch layer has been built at {self.store.root}")
+        loads = self.store.notes["loads"]
         if load not in loads:
             activity = materialize(activity)
             with self.store.transaction(revision=self.revision + 1, loads=[*loads, load], **notes):

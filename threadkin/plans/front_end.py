@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadkin.concurrency import side_by_side
 from threadkin.operators import graph, recommend
-from threadkin.operators.activity import members_of
+from threadkin.operators.activity import on_posts_of
 from threadkin.operators.ego import ego_documents
 from threadkin.operators.joins import key_filter
 from threadkin.operators.neighbors import top_neighbors
@@ -56,27 +56,28 @@ def answer_requests(live: LiveLayer, requests: DataFrame | str, output: str) ->
     if isinstance(requests, str):
         requests = single_request(spark, requests)
     live_activity = live.store.read(live_views.ACTIVITY)
-    members = batch.read(MEMBERS).unionByName(members_of(live_activity)).select("url", "user_name")
+    members = batch.read(MEMBERS).select("url", "user_name").union(live_activity.select("url", "user_name"))
 
     of_askers = key_filter(requests, "user_name")
     if GRAPH in batch.store and live.complements_batch_graph:
         neighbors = materialize(graph.strongest(merged_adjacency(live, of_askers)))
     else:
-        neighbors = materialize(top_neighbors(materialize(members.distinct()), requests))
+        members = materialize(on_posts_of(requests, members)(members).distinct())
+        neighbors = materialize(top_neighbors(members, requests))
 
     of_neighbors = key_filter(neighbors.selectExpr("neighbor AS user_name"), "user_name")
     titles = live.store.read(live_views.TITLES)
     offers = recommend.layered_offers(batch.read(ACTIVITY, of_neighbors), of_neighbors(live_activity), titles)
     picks = recommend.recommend(neighbors, offers, of_askers(members))
 
-    store = Store(spark, output)
-    cold = recommend.cold_requests(requests, neighbors)
-    writers = [
-        partial(store.replace, ANSWERS, recommend.answers(requests, neighbors, picks)),
-        lambda: store.replace(FALLBACKS, recommend.fallback(cold, batch.read(ACTIVITY))),
-    ]
+    def write_fallbacks() -> None:
+        cold, history = recommend.cold_requests(requests, neighbors), batch.read(ACTIVITY)
+        # Choosing the pool reads all activity, which is not worth it when nobody needs a draw.
+        store.replace(FALLBACKS, recommend.fallback(cold, history.limit(0) if cold.isEmpty() else history))
+
+    store, answers = Store(spark, output), recommend.answers(requests, neighbors, picks)
     with store.transaction():
-        side_by_side(spark, writers)
+        side_by_side(spark, [partial(store.replace, ANSWERS, answers), write_fallbacks])
     return store
 
 
@@ -104,7 +105,12 @@ def export_recommendations(history: DataFrame, members: DataFrame, users: DataFr
 
 def export_ego_graphs(batch: BatchLayer, users: DataFrame, output: str) -> DataFrame:
     """Write each user's two-hop drawing as JSON lines. One neighbor per weight keeps it legible."""
-    thinned = materialize(graph.one_per_weight(batch.read(GRAPH)).drop("displaced"))
-    documents = materialize(ego_documents(thinned, users))
+
+    def thinned_lists(owners: DataFrame) -> DataFrame:
+        return materialize(graph.one_per_weight(batch.read(GRAPH, key_filter(owners, "user_name"))))
+
+    own = thinned_lists(users)
+    onward = thinned_lists(own.selectExpr("neighbor AS user_name").join(users, "user_name", "left_anti"))
+    documents = materialize(ego_documents(own.union(onward), users))
     write_documents(documents, "center", output)
     return documents

@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from threadkin.operators import recommend
-from threadkin.operators.activity import on_shared_posts
+from threadkin.operators.activity import members_around, on_shared_posts
 from threadkin.operators.neighbors import top_neighbors
 from threadkin.plans import front_end
 from threadkin.plans.batch_layer import ACTIVITY, GRAPH, MEMBERS
@@ -119,9 +119,10 @@ def recommend_recent_unseen(
 ) -> DataFrame:
     """All unseen posts that a focus user's closest neighbors commented on in the month up to ``as_of``."""
     site = Site(spark, data_dir)
-    neighbors = materialize(top_neighbors(site.all_members, site.focus_users))
+    members = members_around(site.focus_users, site.all_members)
+    neighbors = materialize(top_neighbors(members, site.focus_users))
     activity = site.history.unionByName(site.live, allowMissingColumns=True)
-    return recommend.recent_unseen(neighbors, activity, site.all_members, as_of)
+    return recommend.recent_unseen(neighbors, activity, members, as_of)
 
 
 RECOMMEND_RECENT_UNSEEN_SQL = with_terms("""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadkin.operators import recommend
 from threadkin.operators.activity import on_shared_posts, past_month, since_month
-from threadkin.operators.graph import adjacency_of
+from threadkin.operators.graph import neighbors_of
 from threadkin.operators.neighbors import top_neighbors
 from threadkin.plans import front_end, recordings
 from threadkin.plans.batch_layer import ACTIVITY, GRAPH, MEMBERS
@@ -189,8 +189,8 @@ def format_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 def two_hop_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full neighbor lists of the focus users and of their neighbors, from which ego graphs are drawn."""
     site = Site(spark, data_dir)
-    near = adjacency_of(site.members, site.focus_users).selectExpr("explode(array(user_name, neighbor)) AS user_name")
-    return adjacency_of(site.members, materialize(near))
+    near = neighbors_of(site.members, site.focus_users).selectExpr("explode(array(user_name, neighbor)) AS user_name")
+    return neighbors_of(site.members, materialize(near))
 
 
 TWO_HOP_NEIGHBORS_SQL = with_terms("""

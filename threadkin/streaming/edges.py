@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadkin.concurrency import side_by_side
 from threadkin.operators import deltas
-from threadkin.operators.activity import members_of, on_posts_of
+from threadkin.operators.activity import members_around, members_of, on_posts_of
 from threadkin.operators.joins import key_filter
 from threadkin.operators.ranking import sum_per_key
 from threadkin.storage.scratch import checkpoint
@@ -126,5 +126,4 @@ def _same_slot_gains(batch: MicroBatch) -> DataFrame:
 
 
 def _history_gains(history: DataFrame, activity: DataFrame) -> DataFrame:
-    on_their_posts = on_posts_of(activity, history)
-    return deltas.history_gains(members_of(activity), checkpoint(on_their_posts(history)))
+    return deltas.history_gains(members_of(activity), members_around(activity, history))
