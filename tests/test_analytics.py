@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from tests.support import ask, bag, grouped, plain_graph, ranked_lists, running_ahead
-from threadkin.analytics.connectivity import components
+from threadkin.analytics.connectivity import components, hop_distances
 from threadkin.analytics.forests import find_roots
 from threadkin.analytics.hierarchy import community_hierarchy
 from threadkin.queries import analytics
@@ -156,6 +156,12 @@ def test_components_of_a_long_shuffled_chain(spark):
     assert bag(components(chain).select("component_size")) == {(501,): 501}
 
 
+def test_distances_along_a_chain_have_no_limit(spark):
+    chain = spark.range(44).selectExpr("string(id DIV 2) AS url", "string((id + 1) DIV 2) AS user_name")
+    found = hop_distances(chain, chain.where("user_name = '0'"))
+    assert bag(found) == bag((str(hops), hops, "0") for hops in range(23))
+
+
 def test_roots_leave_out_cycles_and_orphans(spark):
     parents = {0: None, **{node: node - 1 for node in range(1, 70)}, 100: 101, 101: 102, 102: 100, 103: 100, 104: 999}
     found = find_roots(spark.createDataFrame(list(parents.items()), "node long, parent long"))

@@ -11,7 +11,7 @@ from tests.support import ask, bag, run_sql
 from threadkin.operators.graph import one_direction
 from threadkin.plans import batch_layer
 from threadkin.plans.batch_layer import BatchLayer
-from threadkin.plans.front_end import ANSWERS, answer_requests, merged_adjacency
+from threadkin.plans.front_end import ANSWERS, SOURCES, answer_requests, merged_adjacency
 from threadkin.queries.catalog import catalog
 from threadkin.queries.definitions import edges_of
 from threadkin.queries.site import Site
@@ -175,7 +175,7 @@ def test_rollovers_lose_and_repeat_nothing(site, tmp_path, failing_commit):
 
 
 def test_comments_that_reach_both_layers_count_once_in_recommendations(site, tmp_path):
-    live = site.both_layers([batch_layer.ACTIVITY, batch_layer.MEMBERS, batch_layer.GRAPH], "distinct")
+    live = site.both_layers([*SOURCES, batch_layer.GRAPH], "distinct")
     assert live.complements_batch_graph
 
     unknown = {

@@ -36,7 +36,10 @@ def authored(comments: DataFrame) -> DataFrame:
 
 
 def attach_posts(rows: DataFrame, submissions: DataFrame) -> DataFrame:
-    """Replace ``link_id`` by the post's title and url. Rows without a post that has a url drop out."""
+    """Replace ``link_id`` by the post's title and url. Rows without a post that has a url drop out.
+
+    The pool grows with the site and is not broadcast by hand. Adaptive execution splits a hot thread.
+    """
     posts = submissions.where(F.col("url").isNotNull()).select(F.col("name").alias("link_id"), "title", "url")
     return rows.join(posts, "link_id").drop("link_id")
 

@@ -7,7 +7,7 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadkin.functions.columns import descending
@@ -40,10 +40,15 @@ def attach_titles(rows: DataFrame, titles: DataFrame) -> DataFrame:
     return lookup_join(rows.drop("title"), titles.select("url", "title"), "url", "left")
 
 
-def batch_offers(history: DataFrame, limit: int = OFFERS_PER_LAYER, latest: bool = False) -> DataFrame:
+def first_comments(history: DataFrame, limit: int = OFFERS_PER_LAYER, latest: bool = False) -> DataFrame:
     """Each user's earliest (or ``latest``) archived comments, numbered by ``place``."""
     order = descending(_OLDEST_FIRST) if latest else _OLDEST_FIRST
-    first = top_per_group(timed(history), ["user_name"], order, limit, "place")
+    return top_per_group(timed(history), ["user_name"], order, limit, "place")
+
+
+def batch_offers(history: DataFrame, limit: int = OFFERS_PER_LAYER, latest: bool = False) -> DataFrame:
+    """The ``first_comments`` as the posts that users offer to their neighbors."""
+    first = first_comments(history, limit, latest)
     return first.select("user_name", "place", F.lit("batch").alias("layer"), "url", "title", "body")
 
 
@@ -96,15 +101,19 @@ def answers(requests: DataFrame, neighbors: DataFrame, picks: DataFrame) -> Data
     return both.select("request_id", "rank", "user_name", "other_user", "url", "title", "is_fallback")
 
 
+def fallback_pool(history: DataFrame, size: int = FALLBACK_POOL_SIZE) -> DataFrame:
+    """A repeatable random sample of comments. The pool of two pools is the pool of all their comments."""
+    return history.orderBy(*_shuffled()).limit(size)
+
+
 def fallback(
     requests: DataFrame, history: DataFrame, draws: int = PAGE_SIZE, pool_size: int = FALLBACK_POOL_SIZE
 ) -> DataFrame:
-    """Random stored comments for each request, from one random pool. Reruns give the same rows."""
+    """Random comments from the ``fallback_pool`` of ``history`` for each request. Reruns give the same rows."""
     tickets = requests.select("request_id", F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(draws))).alias("draw"))
     marked_author = F.concat("user_name", F.lit(FALLBACK_MARK)).alias("other_user")
     comments = history.select("id", "retrieved_on", marked_author, "url", "title", "body")
-    shuffled = [F.xxhash64("id", "retrieved_on"), "id", "retrieved_on"]
-    drawn = draw_from_pool(tickets, comments, shuffled, pool_size, seed=["request_id", "draw"])
+    drawn = draw_from_pool(tickets, comments, _shuffled(), pool_size, seed=["request_id", "draw"])
     return drawn.select("request_id", "draw", "other_user", "url", "title", "body")
 
 
@@ -191,3 +200,7 @@ def backtest(neighbors: DataFrame, history: DataFrame, members: DataFrame, later
 
     outcomes = reduce(DataFrame.union, map(outcome, ("earliest", "latest")))
     return outcomes.withColumn("hit_rate", F.try_divide("hits", "recommendations"))
+
+
+def _shuffled() -> list[Column | str]:
+    return [F.xxhash64("id", "retrieved_on"), "id", "retrieved_on"]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadkin.concurrency import side_by_side
 from threadkin.functions.times import DAY_SECONDS
-from threadkin.operators import graph, views
+from threadkin.operators import graph, recommend, views
 from threadkin.operators.activity import archived_activity, attach_posts, authored, members_of
 from threadkin.operators.deltas import comment_roster, shared_post_changes
 from threadkin.operators.joins import key_filter
@@ -26,6 +26,9 @@ _VIEW_COLUMNS = """
     user_name string, created_ms bigint, url string, subreddit string, title string, body string,
     id string, retrieved_on bigint, year_month string
 """
+_OFFER_COLUMNS = """
+    user_name string, created_utc bigint, url string, title string, body string, id string, retrieved_on bigint
+"""
 ADJACENCY_COLUMNS = "user_name string, neighbor string, weight bigint"
 _BY_USER_STRONGEST_FIRST = ("user_name", *graph.STRONGEST_FIRST)
 
@@ -47,6 +50,8 @@ POST_DETAILS = Table(
     ("url",),
     views.newest_per_post,
 )
+OFFERS = Table("offers", _OFFER_COLUMNS, ("user_name",), recommend.first_comments)
+FALLBACK_POOL = Table("fallback_pool", _OFFER_COLUMNS, fold=recommend.fallback_pool)
 USER_LISTS = Table("user_lists", "user_name string, position bigint, url string", ("user_name", "position"))
 POST_LISTS = Table("post_lists", "url string, position bigint, user_name string", ("url", "position"))
 MEMBERS = Table(
@@ -67,11 +72,13 @@ STRONGEST = Table("strongest_neighbor", ADJACENCY_COLUMNS, ("user_name",), graph
 QUARANTINE = Table("quarantine", "source_file string, reason string, raw_line string")
 EDGE_CHANGES = Table("edge_changes", "load string, user1 string, user2 string, old_weight bigint, new_weight bigint")
 
-# Views in which the newest row of a key wins, and lists with their owner and item columns.
+# Views in which the newest row of a key wins, selections of comments that spare a recommendation
+# from reading all activity, and lists with their owner and item columns.
 _UPSERTED = (USER_POSTS, POST_USERS, POST_DETAILS)
+_SELECTIONS = (OFFERS, FALLBACK_POOL)
 _LISTS = {USER_LISTS: ("user_name", "url"), POST_LISTS: ("url", "user_name")}
 
-VIEWS = (*_UPSERTED, *_LISTS)
+VIEWS = (*_UPSERTED, *_SELECTIONS, *_LISTS)
 ALL_TABLES = (ACTIVITY, MEMBERS, GRAPH, STRONGEST, MONTHLY_GRAPH, *VIEWS)
 
 # A table can be kept current only together with the one it is computed from.
@@ -252,4 +259,6 @@ def monthly_adjacency(activity: DataFrame) -> DataFrame:
 
 
 def _view_rows(view: Table, activity: DataFrame) -> DataFrame:
-    return views.list_entries(activity, *_LISTS[view]) if view in _LISTS else view.fold(views.stamped(activity))
+    if view in _LISTS:
+        return views.list_entries(activity, *_LISTS[view])
+    return view.fold(views.stamped(activity) if view in _UPSERTED else activity)

@@ -1,7 +1,5 @@
 """What the recommendation page shows, computed for whole tables of requests from the stored layers."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,7 @@ from threadkin.operators.activity import on_posts_of
 from threadkin.operators.ego import ego_documents
 from threadkin.operators.joins import key_filter
 from threadkin.operators.neighbors import top_neighbors
-from threadkin.plans.batch_layer import ACTIVITY, GRAPH, MEMBERS, BatchLayer
+from threadkin.plans.batch_layer import FALLBACK_POOL, GRAPH, MEMBERS, OFFERS, BatchLayer
 from threadkin.sinks.documents import write_documents
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table, Transform
@@ -33,6 +31,9 @@ USER_PICKS = Table(
     ("user_name", "rank"),
 )
 
+# The batch tables that answering requests needs. With ``GRAPH`` as well, it has no neighbors to compute.
+SOURCES = (MEMBERS, OFFERS, FALLBACK_POOL)
+
 
 def single_request(spark: SparkSession, user_name: str | None) -> DataFrame:
     """A table of requests with one row."""
@@ -67,17 +68,16 @@ def answer_requests(live: LiveLayer, requests: DataFrame | str, output: str) ->
 
     of_neighbors = key_filter(neighbors.selectExpr("neighbor AS user_name"), "user_name")
     titles = live.store.read(live_views.TITLES)
-    offers = recommend.layered_offers(batch.read(ACTIVITY, of_neighbors), of_neighbors(live_activity), titles)
+    offers = recommend.layered_offers(batch.read(OFFERS, of_neighbors), of_neighbors(live_activity), titles)
     picks = recommend.recommend(neighbors, offers, of_askers(members))
 
-    def write_fallbacks() -> None:
-        cold, history = recommend.cold_requests(requests, neighbors), batch.read(ACTIVITY)
-        # Choosing the pool reads all activity, which is not worth it when nobody needs a draw.
-        store.replace(FALLBACKS, recommend.fallback(cold, history.limit(0) if cold.isEmpty() else history))
-
-    store, answers = Store(spark, output), recommend.answers(requests, neighbors, picks)
+    store, cold = Store(spark, output), recommend.cold_requests(requests, neighbors)
+    writers = [
+        lambda: store.replace(ANSWERS, recommend.answers(requests, neighbors, picks)),
+        lambda: store.replace(FALLBACKS, recommend.fallback(cold, batch.read(FALLBACK_POOL))),
+    ]
     with store.transaction():
-        side_by_side(spark, [partial(store.replace, ANSWERS, answers), write_fallbacks])
+        side_by_side(spark, writers)
     return store
 
 

@@ -31,7 +31,16 @@ CACHE = ServingTable("cache", "key string, value string", ("key",))
 PAGE_ENTRIES = 1000
 
 # The batch tables that an export reads.
-SOURCES = (batch.MEMBERS, batch.GRAPH, batch.STRONGEST, *batch.VIEWS)
+SOURCES = (
+    batch.MEMBERS,
+    batch.GRAPH,
+    batch.STRONGEST,
+    batch.USER_POSTS,
+    batch.POST_USERS,
+    batch.POST_DETAILS,
+    batch.USER_LISTS,
+    batch.POST_LISTS,
+)
 
 
 def export_batch_layer(layer: BatchLayer, wide: Destination, cache: Destination) -> None:

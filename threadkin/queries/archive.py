@@ -1,4 +1,7 @@
-"""Loading the archive and recordings of the feed."""
+"""Loading the archive and recordings of the feed.
+
+Raw input is the site's table of lines, unless the query is given the location of the files themselves.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +14,17 @@ from threadkin.plans import ingest, recordings
 from threadkin.plans.batch_layer import ACTIVITY
 from threadkin.queries.definitions import with_terms
 from threadkin.queries.site import Site
-from threadkin.sources.archive import read_archive
+from threadkin.sources.archive import read_archive, read_submissions
 from threadkin.storage.store import Store
 from threadkin.streaming.replay import spans
 
 
-def archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_ingest(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Load the raw monthly lines into a typed table and a quarantine, and account for every line."""
     site = Site(spark, data_dir)
-    ledger = ingest.line_ledger(ingest.ingest_archive(spark, site.location("archive_lines"), site.output("ingest")))
+    store = ingest.ingest_archive(spark, files or site.location("archive_lines"), site.output("ingest"))
     fields = ("id", "author", "created_utc", "subreddit", "link_id", "body", "score", "ups", "controversiality")
-    return ledger.select("line_id", "year_month", "status", *fields)
+    return ingest.line_ledger(store).select("line_id", "year_month", "status", *fields)
 
 
 ARCHIVE_INGEST_SQL = with_terms("""
@@ -36,9 +39,12 @@ ARCHIVE_INGEST_SQL = with_terms("""
 """)
 
 
-def distinct_users_per_month(spark: SparkSession, data_dir: str, from_month: str = "2014_12") -> DataFrame:
+def distinct_users_per_month(
+    spark: SparkSession, data_dir: str, from_month: str = "2014_12", files: str | None = None
+) -> DataFrame:
     """Count the users and the unreadable lines of each raw monthly file, from a month on."""
-    return reports.monthly_users(read_archive(spark, Site(spark, data_dir).location("archive_lines"), from_month))
+    archive = files or Site(spark, data_dir).location("archive_lines")
+    return reports.monthly_users(read_archive(spark, archive, from_month))
 
 
 DISTINCT_USERS_PER_MONTH_SQL = with_terms("""
@@ -85,11 +91,11 @@ COMMENT_ACTIVITY_SQL = with_terms("""
 """)
 
 
-def assign_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_posts(spark: SparkSession, data_dir: str, pool_json: str | None = None) -> DataFrame:
     """Give each comment a post drawn evenly and repeatably from the start of the submission pool."""
     site = Site(spark, data_dir)
     comments = site.comments.where(is_user("author")).select("id", "author").distinct()
-    return sampling.assign_posts(comments, site.submissions)
+    return sampling.assign_posts(comments, read_submissions(spark, pool_json or site.location("submissions")))
 
 
 def subreddit_comments(spark: SparkSession, data_dir: str, subreddit_id: str = "t5_zz0000") -> DataFrame:
@@ -118,11 +124,11 @@ BUCKETED_JSON_EXPORT_SQL = with_terms("""
 """)
 
 
-def replay_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+def replay_publish(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Publish the recorded feeds as JSON messages, at most 1,000 of each second."""
     site = Site(spark, data_dir)
     sent = recordings.publish_recordings(
-        spark, site.location("replay_lines"), site.output("messages"), site.output("quarantine")
+        spark, files or site.location("replay_lines"), site.output("messages"), site.output("quarantine")
     )
     return sent.select("line_id", "position", "id", "author", "created_utc", "url", "title", "body")
 

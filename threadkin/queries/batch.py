@@ -16,10 +16,10 @@ from threadkin.sinks.serving import Folder
 from threadkin.storage.store import Store
 
 
-def batch_layer_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild every batch table from the raw monthly lines, and return each month's stored graph."""
+def batch_layer_build(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
+    """Rebuild every batch table from the raw lines, or from monthly ``files``, and return each month's graph."""
     site = Site(spark, data_dir)
-    archive, pool = site.location("archive_lines"), site.location("submissions")
+    archive, pool = files or site.location("archive_lines"), site.location("submissions")
     layer = build_from_archive(spark, archive, pool, site.output("batch"))
     return layer.read(tables.MONTHLY_GRAPH).select("year_month", "user_name", "neighbor", "weight")
 
@@ -56,10 +56,11 @@ REFRESH_MONTHLY_VIEWS_SQL = with_terms(f"""
 """)
 
 
-def daily_incremental_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the layer up to the newest crawl day, merge that day in, and return the edges that rose."""
+def daily_incremental_batch(spark: SparkSession, data_dir: str, day: int | None = None) -> DataFrame:
+    """Store the layer up to a crawl day, by default the newest, merge that in, and return the edges that rose."""
     site = Site(spark, data_dir)
-    day = site.comments.agg(F.zeroifnull(F.max(day_of("retrieved_on")))).first()[0]
+    if day is None:
+        day = site.comments.agg(F.zeroifnull(F.max(day_of("retrieved_on")))).first()[0]
     earlier = site.history.where(F.col("retrieved_on") < day * DAY_SECONDS)
     layer = site.batch_layer([tables.MEMBERS, tables.GRAPH, tables.USER_POSTS, tables.POST_USERS], earlier)
     return merge_crawl_day(layer, site.comments, site.submissions, day)

@@ -8,7 +8,7 @@ from threadkin.operators import recommend
 from threadkin.operators.activity import members_around, on_shared_posts
 from threadkin.operators.neighbors import top_neighbors
 from threadkin.plans import front_end
-from threadkin.plans.batch_layer import ACTIVITY, GRAPH, MEMBERS
+from threadkin.plans.batch_layer import GRAPH, MEMBERS
 from threadkin.queries.definitions import with_terms
 from threadkin.queries.site import Site
 from threadkin.storage.scratch import materialize
@@ -17,7 +17,7 @@ from threadkin.storage.scratch import materialize
 def recommend_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store both layers, then answer every page request with one unseen post from each close neighbor."""
     site = Site(spark, data_dir)
-    layers = site.both_layers([ACTIVITY, MEMBERS], weighting=None)
+    layers = site.both_layers(front_end.SOURCES, weighting=None)
     return front_end.answer_requests(layers, site.requests, site.output("answers")).read(front_end.ANSWERS)
 
 

@@ -9,7 +9,7 @@ from threadkin.operators.activity import on_shared_posts, past_month, since_mont
 from threadkin.operators.graph import neighbors_of
 from threadkin.operators.neighbors import top_neighbors
 from threadkin.plans import front_end, recordings
-from threadkin.plans.batch_layer import ACTIVITY, GRAPH, MEMBERS
+from threadkin.plans.batch_layer import GRAPH, MEMBERS
 from threadkin.queries.definitions import with_terms
 from threadkin.queries.site import Site
 from threadkin.sources import schemas
@@ -181,7 +181,7 @@ ROUTE_COLD_START_SQL = with_terms("""
 def format_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON list that the page shows for every request, over both layers and including the fallback."""
     site = Site(spark, data_dir)
-    layers = site.both_layers([ACTIVITY, MEMBERS, GRAPH], "distinct")
+    layers = site.both_layers([*front_end.SOURCES, GRAPH], "distinct")
     answered = front_end.answer_requests(layers, site.requests, site.output("answers"))
     return front_end.request_pages(answered, site.requests)
 
