@@ -18,7 +18,7 @@ from threadkin.queries.site import Site
 from threadkin.queries.stream_graph import stream_checkpoint_resume
 from threadkin.queries.stream_views import stream_heavy_hitters
 from threadkin.streaming import alerts, edges, monitoring, page_requests, sessions, views
-from threadkin.streaming.job import StreamJob
+from threadkin.streaming.job import StreamJob, stateful_settings
 from threadkin.streaming.live_layer import EXTRAS, LiveLayer, start_live_graph
 from threadkin.streaming.replay import Replay, spans
 
@@ -92,7 +92,8 @@ def test_the_recovery_drill_really_replays_a_micro_batch(site, monkeypatch):
 @pytest.mark.parametrize("name", STATEFUL)
 def test_stateful_streams_survive_a_crash_after_the_commit(site, tmp_path, name):
     operator, step, table, order = STATEFUL[name]
-    replay, restarted = Replay(site.feed), partial(StreamJob, site.spark, str(tmp_path), [step], state_partitions=2)
+    replay, untouched = Replay(site.feed), site.spark.conf.getAll
+    restarted = partial(StreamJob, site.spark, str(tmp_path), [step], stateful_settings(2))
     before_crash, rest = spans(site.feed, order, 2)
 
     def crash():
@@ -104,6 +105,7 @@ def test_stateful_streams_survive_a_crash_after_the_commit(site, tmp_path, name)
     replay.deliver(rest)
     restarted().catch_up(operator(replay.stream))
     assert_matches_query(restarted().read(table), site, name)
+    assert site.spark.conf.getAll == untouched
 
 
 def test_a_running_live_job_stops_at_a_rollover_and_its_successor_takes_over(site, tmp_path):

@@ -13,7 +13,7 @@ from threadkin.sources import schemas
 from threadkin.sources.archive import read_submissions
 from threadkin.storage.scratch import materialize, scratch_path
 from threadkin.storage.store import Store, Table, Transform
-from threadkin.streaming.job import Step, StreamJob
+from threadkin.streaming.job import Step, StreamJob, stateful_settings
 from threadkin.streaming.live_layer import LiveLayer
 from threadkin.streaming.replay import Replay
 
@@ -29,6 +29,7 @@ class Site:
         self.data_dir = str(data_dir).rstrip("/")
 
     def location(self, table: str) -> str:
+        """Where a table is."""
         return f"{self.data_dir}/{table}.parquet"
 
     def output(self, label: str) -> str:
@@ -37,30 +38,37 @@ class Site:
 
     @cached_property
     def comments(self) -> DataFrame:
+        """The loaded archive, one row per crawl of a comment."""
         return self._read("archive_comments", _LOADED_COMMENT)
 
     @cached_property
     def submissions(self) -> DataFrame:
+        """The pool of posts."""
         return read_submissions(self.spark, self.location("submissions"))
 
     @cached_property
     def feed(self) -> DataFrame:
+        """A decoded comment feed, with the order and time of arrival."""
         return self._read("live_comments", schemas.FEED_COMMENT)
 
     @cached_property
     def topic(self) -> DataFrame:
+        """Raw records of a comment topic."""
         return self._read("topic_messages", schemas.TOPIC_RECORD)
 
     @cached_property
     def requests(self) -> DataFrame:
+        """Visits to the recommendation page."""
         return self._read("page_requests", schemas.PAGE_REQUEST)
 
     @cached_property
     def focus_users(self) -> DataFrame:
+        """The accounts that an analyst wants to look at."""
         return self._read("focus_users", "user_name string")
 
     @cached_property
     def authored(self) -> DataFrame:
+        """The archived comments that still have an author."""
         return authored(self.comments)
 
     @cached_property
@@ -120,7 +128,7 @@ class Site:
         replay = Replay(self.narrow_feed(details))
         useful = max(self.spark.sparkContext.defaultParallelism, len(self.feed.inputFiles()))
         partitions = min(useful, settings.shuffle_partitions(self.spark))
-        job = StreamJob(self.spark, self.output("stream"), [step], partitions)
+        job = StreamJob(self.spark, self.output("stream"), [step], stateful_settings(partitions))
         return replay.run(job, order, operator(replay.stream))
 
     def _read(self, table: str, schema: StructType | str) -> DataFrame:

@@ -5,9 +5,10 @@ The commit records the batch id, so a micro-batch that Spark delivers again afte
 effect, and readers never see part of one.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from threadkin.storage.store import Store, Table, Transform
 
 DEFAULT_INTERVAL = "10 seconds"
 
+# Streams start one at a time, so that none sees the overrides of another.
+_STARTING = Lock()
+
 
 class MicroBatch:
     """What a step works with: the arriving rows, and the tables as the previous micro-batch left them."""
@@ -84,15 +88,16 @@ Step = Callable[[MicroBatch], None]
 class StreamJob:
     """Keeps the tables of its steps, and the stream's checkpoint, together under ``location``.
 
-    ``state_partitions`` is for streams with stateful operators. These pay for every partition in every
-    micro-batch, and so want fewer than the shuffles of a batch job do.
+    ``overrides`` are Spark settings for the stream alone, such as ``stateful_settings``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, steps: Sequence[Step], state_partitions: int | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, steps: Sequence[Step], overrides: Mapping[str, str] | None = None
+    ):
         self.spark = spark
         self.store = Store(spark, location)
         self.steps = steps
-        self.state_partitions = state_partitions
+        self.overrides = overrides or {}
         self.checkpoint = f"{self.store.root}/_checkpoint"
 
     @property
@@ -118,7 +123,7 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
         # A stream keeps a copy of the settings that are in force while it starts.
-        with _shuffle_partitions(self.spark, self.state_partitions) if self.state_partitions else nullcontext():
+        with _STARTING, _in_force(self.spark, self.overrides):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -149,11 +154,31 @@ class StreamJob:
             raise RuntimeError(f"{self.checkpoint} is missing, so new micro-batches would be taken for replays")
 
 
+def stateful_settings(partitions: int) -> dict[str, str]:
+    """Settings for a stream with stateful operators.
+
+    Their state is kept in RocksDB, since it may outgrow the heap. They pay for every partition in every
+    micro-batch, and so want fewer ``partitions`` than the shuffles of a batch job do.
+    """
+    return {
+        settings.SHUFFLE_PARTITIONS: str(partitions),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    before = settings.shuffle_partitions(spark)
-    spark.conf.set(settings.SHUFFLE_PARTITIONS, count)
+def _in_force(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in overrides}
     try:
+        for key, value in overrides.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.set(settings.SHUFFLE_PARTITIONS, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
