@@ -17,6 +17,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path as a full URI, which means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
