@@ -1,10 +1,10 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.awkward_site import awkward_tables, write_site
 from threadkin import settings
@@ -49,9 +49,35 @@ def strained(spark) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def written_plans(spark) -> Callable:
+    """A block that gathers the physical plan of every frame that is written or checkpointed during it."""
+
+    @contextmanager
+    def block():
+        plans = []
+
+        def recording(method, frame_of):
+            def record(self, *arguments, **options):
+                plans.append(frame_of(self)._jdf.queryExecution().sparkPlan().toString())
+                return method(self, *arguments, **options)
+
+            return record
+
+        frame_type = type(spark.range(0))
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(DataFrameWriter, "parquet", recording(DataFrameWriter.parquet, lambda writer: writer._df))
+            patch.setattr(frame_type, "checkpoint", recording(frame_type.checkpoint, lambda frame: frame))
+            yield plans
+
+    return block
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     return write_site(tmp_path_factory.mktemp("awkward"), awkward_tables())
