@@ -4,20 +4,39 @@ The folder holds the Parquet tables ``documents``, ``benchmark`` and ``pages``.
 writes go to scratch space, and bulky results such as ids and payloads are reported as digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadkin.llm import attribution, decontamination, packing, quality, sharding, token_files, warc
+from threadkin.llm import (
+    attribution,
+    decontamination,
+    line_dedup,
+    near_dedup,
+    packing,
+    pii,
+    quality,
+    sharding,
+    token_files,
+    warc,
+)
+from threadkin.llm.chosen_path import Forest
 from threadkin.llm.frames import read_table, text_or_empty
+from threadkin.llm.pii_examples import labelled_examples
 from threadkin.llm.tokenizing import tokenizer_file
 from threadkin.storage.scratch import materialize, scratch_path
 
+NEAR_DUPLICATE_SIMILARITY = 0.85
 SHARDS = 8
 TRAINING_VOCABULARY = "byte_bpe_50k.json"
 EXPORT_VOCABULARY = "word_bpe_49k.json"
 EXPORT_END_ID = 2
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the smallest id that it reaches through near copies."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"), Forest(NEAR_DUPLICATE_SIMILARITY))
+
+
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every document into one of eight contiguous shards of near-equal bytes."""
     checksum = F.crc32(text_or_empty().cast("binary")).alias("text_crc32")
@@ -32,6 +51,25 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(TRAINING_VOCABULARY))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find personal data in every document, by patterns and by a model trained on the built-in examples."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(spans: Column, kind: str) -> Column:
+        return F.size(F.filter(spans, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    model = pii.train_model(labelled_examples(spark))
+    base = F.filter("spans", lambda span: span.by_pattern)
+    return pii.find_personal_data(read_table(spark, data_dir, "documents"), model).select(
+        "doc_id",
+        *[count(base, kind) for kind in pii.PATTERN_KINDS],
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all token ids as entropy-coded files, and report each document as read back from them."""
     folder, docs = scratch_path(spark, "tokens"), read_table(spark, data_dir, "documents")
@@ -68,6 +106,14 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "record_id")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the runs of lines, and the long lines, that occur earlier in the corpus."""
+    cleaned = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.selectExpr(
+        "doc_id", "text", "bigint(size(removed_lines)) AS n_removed", "concat_ws(',', removed_lines) AS removed_lines"
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quality ledger of all documents, and judge it by the base and the standard policy."""
     entries = materialize(quality.ledger(read_table(spark, data_dir, "documents")))
