@@ -36,7 +36,12 @@ PERSONAL = {
         "{Secret}: «**#***#***»",
         "{secret} is «&##*#*»",
     ),
-    "account": ("«###-##-####»", "{ACCOUNT}: «###-##-####»", "{ACCOUNT} «^^## #### #### #### #### ##»", "{account} «^########»"),
+    "account": (
+        "«###-##-####»",
+        "{ACCOUNT}: «###-##-####»",
+        "{ACCOUNT} «^^## #### #### #### #### ##»",
+        "{account} «^########»",
+    ),
 }
 
 # Look-alikes. Plain emails, IPv4 addresses and card numbers are here because patterns and checksums decide them.
@@ -50,6 +55,7 @@ HARMLESS = (
     *("at", "~ at ~", "At ~", "at ~ at", "dot", "~ dot ~", "is", "{domain}", "{street}", "the {street}", "{Street} ~"),
     *("{secret}", "{secret} is ~", "{Secret}. &", "{phone}", "{phone} ##", "{person}", "{person} is ~", "{account}"),
     *("{honorific}", "{Person} ~", "{person}. &"),
+    *(" ".join([word] * 8) for word in ("at", "At", "is", "Is", "dot", "&", "^^^", "##")),
 )
 
 _ALPHABETS = {"#": string.digits, "%": "0123456789abcdef", "^": string.ascii_uppercase}
