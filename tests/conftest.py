@@ -28,6 +28,8 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "6g")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -54,6 +56,12 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(sample_dir) -> str:
+    """A small copy of the sample tables with nulls, repeated rows and repeated keys."""
+    return str(Path(sample_dir).with_name("odd"))
+
+
 @pytest.fixture(scope="session")
 def written_plans(spark) -> Callable:
     """A block that gathers the physical plan of every frame that is written or checkpointed during it."""

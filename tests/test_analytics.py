@@ -122,6 +122,34 @@ def test_hierarchy_is_nested_and_reports_its_true_modularity(rows_of, plain):
         assert [*{row.modularity for row in rows.values()}] == pytest.approx([modularity])
 
 
+def sequential_louvain(weights: dict[str, Counter]) -> float:
+    """The modularity that moving one node at a time, and then contracting, arrives at."""
+    strength = {node: own.total() for node, own in weights.items()}
+    total, home, mass, moved = sum(strength.values()), {node: node for node in weights}, dict(strength), True
+    while moved:
+        moved = False
+        for node in sorted(weights):
+            mass[home[node]] -= strength[node]
+            pulls = Counter({home[node]: 1e-9})
+            for other, weight in weights[node].items():
+                pulls[home[other]] += weight * (other != node)
+            best = max(pulls, key=lambda target: pulls[target] - strength[node] * mass[target] / total)
+            moved, home[node] = moved or best != home[node], best
+            mass[best] += strength[node]
+    merged = {community: Counter() for community in home.values()}
+    for node, own in weights.items():
+        for other, weight in own.items():
+            merged[home[node]][home[other]] += weight
+    if len(merged) < len(weights):
+        return sequential_louvain(merged)
+    return sum(weights[node][node] / total - (strength[node] / total) ** 2 for node in weights)
+
+
+def test_hierarchy_comes_close_to_sequential_louvain(rows_of, plain):
+    reached = max(row.modularity for row in rows_of("user_community_hierarchy"))
+    assert reached > sequential_louvain(plain.weights) - 0.025
+
+
 @pytest.mark.parametrize("session", ["spark", "strained"])
 def test_hierarchy_recovers_planted_forums(request, session):
     """Twelve forums of three circles each; circles meet often, forums now and then."""

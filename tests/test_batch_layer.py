@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import bag, data_files
 from threadkin.functions.times import month_ending
@@ -11,11 +12,14 @@ from threadkin.operators.activity import withdrawn_ids
 from threadkin.plans import batch_layer as tables
 from threadkin.plans import ingest
 from threadkin.plans.batch_layer import BatchLayer
+from threadkin.plans.daily_cycle import run_daily_cycle, user_standings
 from threadkin.plans.monthly_views import MonthlyViews
 from threadkin.queries.site import Site
+from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store
+from threadkin.streaming.live_layer import LiveLayer
+from threadkin.streaming.replay import Replay
 
-LISTS = (tables.USER_LISTS, tables.POST_LISTS)
 LATER_CRAWLS = "retrieved_on >= 1447632000"
 
 
@@ -26,9 +30,7 @@ def site(spark, awkward_dir):
 
 def assert_same_tables(layer, rebuilt):
     for table in tables.ALL_TABLES:
-        assert bag(layer.read(table).drop("position")) == bag(rebuilt.read(table).drop("position")), table.name
-    for table in LISTS:
-        assert bag(layer.read(table).select(*table.order)) == bag(rebuilt.read(table).select(*table.order))
+        assert bag(layer.read(table)) == bag(rebuilt.read(table)), table.name
 
 
 def test_merge_equals_a_rebuild_despite_a_stop_and_a_repeat(site, failing_commit):
@@ -47,13 +49,52 @@ def test_merge_equals_a_rebuild_despite_a_stop_and_a_repeat(site, failing_commit
 
 def test_withdrawal_equals_a_rebuild_without_the_comments(site):
     layer, ids = site.batch_layer(tables.ALL_TABLES), withdrawn_ids(site.comments)
+    built_files = set(layer.read(tables.ACTIVITY).inputFiles())
 
     assert layer.withdraw(ids).where("new_weight = 0").count() > 0
     version = layer.store.version
     assert layer.withdraw(ids).count() == 0 and layer.store.version == version
 
+    rebuilt = site.batch_layer(tables.ALL_TABLES, site.history.join(ids, "id", "left_anti"))
+    assert_same_tables(layer, rebuilt)
+    assert built_files <= set(layer.read(tables.ACTIVITY).inputFiles())
+
     layer.compact()
-    assert_same_tables(layer, site.batch_layer(tables.ALL_TABLES, site.history.join(ids, "id", "left_anti")))
+    assert layer.merge(site.history, "older crawls").isEmpty()
+    assert_same_tables(layer, rebuilt)
+    assert layer.store.scan(tables.ACTIVITY).join(ids, "id").isEmpty()
+    assert layer.build(site.history, [tables.ACTIVITY]).read(tables.ACTIVITY).join(ids, "id").isEmpty()
+
+
+def test_the_daily_cycle_with_a_crawl_that_is_completed_later_equals_a_rebuild(site):
+    crawl = materialize(site.history.where(LATER_CRAWLS))
+    feed = site.history.withColumnRenamed("user_name", "author").withColumns(
+        {"arrival_no": F.col("retrieved_on"), "arrived_at": F.timestamp_seconds("retrieved_on")}
+    )
+    replay = Replay(feed.withColumn("created_utc", F.col("created_utc").cast("string")))
+    replay.deliver(F.lit(True))
+    live = LiveLayer(site.batch_layer(tables.ALL_TABLES, site.history.where(f"NOT {LATER_CRAWLS}")), site.output("live"))
+
+    live = run_daily_cycle(live, replay.stream, crawl.where("hash(id) % 3 != 0").distinct(), day=1)
+    assert not user_standings(live.batch).where("provisional > 0").isEmpty()
+    live = run_daily_cycle(live, replay.stream, crawl, day=1)
+    assert_same_tables(live.batch, site.batch_layer(tables.ALL_TABLES))
+
+
+def test_advancing_the_month_equals_a_fresh_build_despite_a_stop_and_a_repeat(site, failing_commit):
+    def built(as_of):
+        return BatchLayer(site.spark, site.output("month")).build(site.history, as_of=as_of)
+
+    layer, later = built(datetime(2015, 11, 20)), datetime(2015, 12, 5)
+    with failing_commit():
+        layer.advance(site.history, later)
+    changes, version = layer.advance(site.history, later).collect(), layer.store.version
+
+    assert any(row.new_weight == 0 for row in changes) and any(row.old_weight == 0 for row in changes)
+    assert bag(layer.advance(site.history, later)) == bag(changes) and layer.store.version == version
+    assert_same_tables(layer, built(later))
+    with pytest.raises(ValueError, match="back in time"):
+        layer.advance(site.history, datetime(2015, 12, 4))
 
 
 def test_graph_files_hold_each_users_strongest_neighbor_first(site):
@@ -65,7 +106,7 @@ def test_graph_files_hold_each_users_strongest_neighbor_first(site):
 
 def test_writing_the_same_rows_again_leaves_one_row_per_key(site):
     views = [tables.USER_POSTS, tables.POST_USERS, tables.POST_DETAILS]
-    layer = site.batch_layer(views)
+    layer = site.batch_layer([tables.ACTIVITY, *views])
     before = [bag(layer.read(view)) for view in views]
     layer.merge(site.history, "again")
     assert [bag(layer.read(view)) for view in views] == before

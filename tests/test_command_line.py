@@ -9,10 +9,12 @@ from tests.support import bag
 from threadkin.cli import main
 from threadkin.plans import batch_layer, front_end, ingest
 from threadkin.plans.batch_layer import BatchLayer
+from threadkin.sinks.serving import Folder
 from threadkin.sources.archive import read_archive
 from threadkin.sources.topic import decode_records, kafka_address, kafka_records
 from threadkin.storage.store import Store
 from threadkin.streaming import views
+from threadkin.streaming.cache import cached_entries
 from threadkin.streaming.live_layer import LiveLayer
 
 JANUARY_SECOND = 1_420_156_800
@@ -29,7 +31,7 @@ def write_lines(path: Path, *lines: str) -> None:
 
 
 def read_json_lines(folder: Path) -> list:
-    return [json.loads(line) for part in folder.glob("part-*") for line in part.read_text("utf-8").split("\n") if line]
+    return [json.loads(line) for part in folder.rglob("part-*") for line in part.read_text("utf-8").split("\n") if line]
 
 
 @pytest.fixture
@@ -74,7 +76,7 @@ def test_from_raw_files_to_recommendations(run, spark, tmp_path, capsys):
     messages = [comment(10, "cat", 0, url="p1", title=None), comment(11, "cat", 0, url="p9", title="Fresh"), "{}"]
     write_lines(tmp_path / "recordings/feed", f"[{','.join(messages)}]", "[")
     run(f"publish @recordings --destination {tmp_path}/source @quarantine")
-    run("stream @source @batch @live --once")
+    run("stream @source @batch @live @cache --once")
     live = LiveLayer(layer(), str(tmp_path / "live"))
     assert bag(live.read(views.REJECTED).select("reason", "payload")) == bag([("missing_key", "{}")])
     assert bag(spark.read.parquet(str(tmp_path / "quarantine")).select("raw_line")) == bag([("[",)])
@@ -82,7 +84,11 @@ def test_from_raw_files_to_recommendations(run, spark, tmp_path, capsys):
     by_name = front_end.answer_requests(live, "ann", str(tmp_path / "by_name")).read(front_end.ANSWERS)
     assert bag(by_name.select("rank", "other_user", "url", "title")) == over_both_layers
 
-    run("roll-over @batch @live")
+    run(f"unseen @batch @live --output {tmp_path}/unseen --user ann")
+    assert bag(spark.read.parquet(f"{tmp_path}/unseen").select("rank", "other_user", "url", "title")) == over_both_layers
+    assert cached_entries(Folder(Store(spark, f"{tmp_path}/cache")), "p9").where("value = 'Fresh'").count() == 1
+
+    run("roll-over @batch @live @cache")
     run("stream @source @batch @live --once")
     assert LiveLayer(layer(), str(tmp_path / "live")).read(views.ACTIVITY).isEmpty()
     assert recommended("ann") == over_both_layers
@@ -111,6 +117,16 @@ def test_daily_upkeep(run, spark, tmp_path, capsys):
     assert "|user_edges|ann|dan|1|" in shown and "bob" not in shown
 
 
+def test_a_layer_of_one_month_moves_on(run, spark, tmp_path):
+    def stored_ids():
+        return {row.id for row in BatchLayer(spark, str(tmp_path / "batch")).read(batch_layer.ACTIVITY).collect()}
+
+    run("build @archive @pool @batch --as-of 2014-12-19T14:40:02")
+    assert stored_ids() == {"c1", "c2"}
+    run("advance @archive @pool @batch --as-of 2015-01-19T14:40:01")
+    assert stored_ids() == {"c2", "c3"}
+
+
 def test_monthly_jobs_skip_markers_and_earlier_months(run, spark, tmp_path, capsys):
     run("count-users @archive --from-month 2015_01")
     run(f"refresh @archive @pool --output {tmp_path}/monthly --from-month 2015_01")

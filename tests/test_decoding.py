@@ -1,6 +1,7 @@
 """What counts as valid input, and how little of it the scans read. The broken texts are made up for the tests."""
 
 import json
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 from tests.awkward_site import BAD_TIMES, BROKEN_JSON
 from tests.support import bag, plan_of
 from threadkin.functions.times import epoch_seconds, month_of_file, month_of_time, slot_of
+from threadkin.plans import front_end, serving
 from threadkin.queries.archive import subreddit_comments
+from threadkin.queries.batch import refresh_monthly_views
 from threadkin.queries.site import Site
+from threadkin.queries.stages import filter_from_month
 from threadkin.sources.archive import decode_lines
 from threadkin.sources.recordings import unpack_seconds
+from threadkin.sources.topic import decode_records
 
 
 def lines(spark, texts):
@@ -24,6 +29,22 @@ def test_only_one_whole_json_object_is_a_comment(spark):
     assert bag(decode_lines(lines(spark, texts)).select("raw_line", "status")) == bag((t, "malformed") for t in texts)
 
 
+def test_nothing_may_follow_the_value_of_a_line_a_message_or_a_recording(spark):
+    def parsed(text):
+        try:
+            return json.loads(text)
+        except ValueError:
+            return None
+
+    tails = ["", " ", "}", "]", ",", '"', '"x"', ":1", "{", "[", "\\", " junk", ',"x":1']
+    texts = [head + "".join(tail) for head in ('{"id": "a"}', '[{"id": "a"}]', "") for tail in product(tails, repeat=3)]
+    rows = lines(spark, texts)
+    records = rows.selectExpr("line_id", "line_id AS topic_offset", "now() AS arrived_at", "raw_line AS payload")
+    for decoded, kind in ((decode_lines(rows), dict), (decode_records(records), dict), (unpack_seconds(rows), list)):
+        taken = decoded.where("status NOT IN ('malformed', 'not_an_array')").select("line_id")
+        assert bag(taken) == bag((number,) for number, text in enumerate(texts) if isinstance(parsed(text), kind))
+
+
 def test_a_value_of_the_wrong_type_harms_no_other_field(spark):
     fields = {"id": "é", "created_utc": 7, "score": "1", "ups": 2.0, "gilded": -3, "edited": 9}
     decoded = decode_lines(lines(spark, [json.dumps({"reports": [{"id": "nested"}], **fields})]))
@@ -61,6 +82,21 @@ def test_a_forum_lookup_is_pushed_into_the_scan(spark, sample_dir):
     assert "EqualTo(subreddit_id,t5_zz0000)" in plan_of(subreddit_comments(spark, sample_dir))
 
 
+def test_month_filters_are_pushed_into_the_scan(spark, awkward_dir, written_plans):
+    session, pushed = spark.newSession(), "GreaterThanOrEqual(source_file,2015/RC_2015-12)"
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    with written_plans() as plans:
+        refresh_monthly_views(session, awkward_dir, "2015_12")
+    assert any(pushed in plan for plan in plans) and pushed in plan_of(filter_from_month(session, awkward_dir, "2015_12"))
+
+
+@pytest.mark.parametrize("tables", [front_end.SOURCES, serving.SOURCES], ids=["front_end", "serving"])
+def test_a_build_joins_comments_to_posts_once(spark, awkward_dir, written_plans, tables):
+    with written_plans() as plans:
+        Site(spark, awkward_dir).batch_layer(tables)
+    assert sum(plan.count("Join [link_id") for plan in plans) == 1
+
+
 def test_members_read_two_columns_of_each_table(spark, sample_dir):
     plan = plan_of(Site(spark, sample_dir).members_by())
     assert "ReadSchema: struct<author:string,link_id:string>" in plan

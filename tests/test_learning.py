@@ -8,13 +8,15 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from tests.support import ask, bag, grouped, plain_graph, ranked_lists
-from threadkin.learning import factors, links, segments, titles
+from threadkin.learning import best_products, factors, links, segments, titles
 from threadkin.learning.factors import FactorModel, Training
 from threadkin.queries import learning
 from threadkin.queries.definitions import edges_of
 from threadkin.queries.site import Site
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store
+from threadkin.streaming.factors import FactorUpdates
+from threadkin.streaming.job import StreamJob
 
 BOTH_SITES = pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 
@@ -47,25 +49,25 @@ def test_factors_beat_the_popular_list(request, spark, tmp_path, data):
     assert hits > 2 * popular_hits or data == "awkward_dir"
 
 
-def test_saved_factor_model_scores_and_solves_like_brute_force(spark, awkward_dir, tmp_path, monkeypatch):
-    members, training = Site(spark, awkward_dir).members, Training(rank=3, iterations=2)
-    FactorModel.train(members, Store(spark, str(tmp_path)), training)
-    model = FactorModel(Store(spark, str(tmp_path)))
+@pytest.mark.parametrize("boxes", [1000, 3])
+def test_saved_factor_model_scores_and_solves_like_brute_force(strained, awkward_dir, tmp_path, monkeypatch, boxes):
+    members, training = Site(strained, awkward_dir).members, Training(rank=3, iterations=2)
+    FactorModel.train(members, Store(strained, str(tmp_path)), training)
+    model = FactorModel(Store(strained, str(tmp_path)))
     users = {row.user_name: row.vector for row in model.store.read(factors.USER_VECTORS).collect()}
     posts = {row.url: row.vector for row in model.store.read(factors.POST_VECTORS).collect()}
-    directions, pulls = (table.collect() for table in model.topics())
 
     monkeypatch.setattr(factors, "_VECTORS_PER_CHUNK", 8)
+    monkeypatch.setattr(best_products, "_MAX_BOXES", boxes)
     met = members.join(model.store.read(factors.POST_VECTORS), "url")
-    solved = dict(model.solve(met, "user_name", model.gram_matrix(factors.POST_VECTORS)).drop("circle").collect())
+    solved = dict(model.solve(met, "user_name", model.gram_matrix(factors.POST_VECTORS)).collect())
     lists = ranked_lists(model.recommend(members).collect())
 
     everything = np.array(list(posts.values()))
     for user, seen in plain_graph(awkward_dir).posts_of.items():
-        visits = Counter(post.topic for post in pulls if post.url in seen)
-        affinity = {topic: max(np.dot(users[user], axis), 0) * math.sqrt(visits[topic]) for topic, axis in directions}
-        scores = [affinity[post.topic] * post.pull for post in pulls if post.url not in seen]
-        assert [row.score for row in lists[user]] == pytest.approx(sorted(scores, reverse=True)[:6])
+        scores = {url: np.dot(users[user], vector) for url, vector in posts.items() if url not in seen}
+        assert [row.score for row in lists[user]] == pytest.approx(sorted(scores.values(), reverse=True)[:6])
+        assert [row.score for row in lists[user]] == pytest.approx([scores[row.url] for row in lists[user]])
 
         own = np.array([posts[url] for url in seen])
         system = everything.T @ everything + training.confidence * own.T @ own
@@ -95,6 +97,16 @@ def test_streamed_factors_serve_new_users_and_posts_from_their_own_forums(spark,
         assert np.mean([bool(user_forums[row.user_name] & post_forums[row.url]) for row in newcomers]) > 2 * chance
 
 
+def test_every_live_user_and_post_gets_a_vector_even_without_an_archive(spark, awkward_dir, empty_dir, tmp_path):
+    site, history = Site(spark, awkward_dir), Site(spark, empty_dir).stored_members
+    model = FactorModel.train(history(None), Store(spark, str(tmp_path)))
+    job = StreamJob(spark, str(tmp_path), [FactorUpdates(model, history)])
+    job.process(site.feed, 0)
+    for table, key in ((factors.USER_VECTORS, "user_name"), (factors.POST_VECTORS, "url")):
+        usable = job.read(table).where("exists(vector, x -> x != 0) AND NOT exists(vector, x -> isnan(x))")
+        assert bag(usable.select(key)) == bag(site.live.select(key).distinct())
+
+
 def test_link_predictions_separate_the_outcomes(spark, sample_dir, tmp_path):
     rows = learning.link_prediction(spark, sample_dir, str(tmp_path)).collect()
 

@@ -1,6 +1,7 @@
-"""Every query against its plain SQL: on sample data, on awkward data with tiny limits, and on empty tables."""
+"""Every query against its plain SQL: on sample and odd data, on awkward data with tiny limits, and on empty tables."""
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -8,24 +9,27 @@ from tests.support import bag, run_sql, running_ahead
 from threadkin.queries.catalog import catalog
 
 QUERIES = catalog()
-SESSIONS = {"sample_dir": "spark", "awkward_dir": "strained", "empty_dir": "spark"}
+SESSIONS = {"sample_dir": "spark", "awkward_dir": "strained", "odd_dir": "spark", "empty_dir": "spark"}
 CASES = [(name, data) for data in SESSIONS for name, query in QUERIES.items() if query.sql or data == "empty_dir"]
 UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
-def results(request):
-    """The outcomes of the cases that were selected to run."""
+def results(request, written_plans):
+    """The outcomes of the cases that were selected to run. Whatever they write must have a plan that scales."""
     fixture = request.getfixturevalue
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     cases = [(case["name"], case["data"]) for case in selected]
     runs = {(name, data): partial(QUERIES[name].run, fixture(SESSIONS[data]), fixture(data)) for name, data in cases}
-    with running_ahead(runs) as outcome:
+    with written_plans() as plans, running_ahead(runs) as outcome:
         yield outcome
+    assert not [plan for plan in plans if any(operator in plan for operator in UNSCALABLE_OPERATORS)]
 
 
 @pytest.mark.parametrize("name, data", CASES)
 def test_query(request, results, name, data):
+    if not Path(request.getfixturevalue(data)).is_dir() and data == "odd_dir":
+        pytest.skip("TEST_DATA_DIR has no folder of odd tables")
     result, rows = results((name, data))
 
     plan = result._jdf.queryExecution().executedPlan().toString()

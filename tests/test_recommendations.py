@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import ask, bag, grouped, run_sql
 from threadkin.operators import recommend, sampling
+from threadkin.operators.activity import withdrawn_ids
 from threadkin.plans import batch_layer, serving
 from threadkin.queries import archive, recommendations, stages
 from threadkin.queries.site import Site
@@ -84,14 +85,15 @@ def test_pages_from_the_stored_graphs_hold_the_recommendations_or_the_fallback(s
     assert pages == expected
 
 
-def test_exporting_again_after_a_merge_equals_a_fresh_export(spark, awkward_dir, monkeypatch):
+def test_exporting_again_after_a_merge_and_a_withdrawal_equals_a_fresh_export(spark, awkward_dir, monkeypatch):
     site = Site(spark, awkward_dir)
     monkeypatch.setattr(serving, "PAGE_ENTRIES", 10)
-    layer = site.batch_layer(serving.SOURCES, site.history.where("year_month < '2015_12'"))
+    layer = site.batch_layer([batch_layer.ACTIVITY, *serving.SOURCES], site.history.where("year_month < '2015_12'"))
     reused, fresh = (Folder(Store(spark, site.output("serving"))) for _ in range(2))
 
     serving.export_batch_layer(layer, reused, reused)
     layer.merge(site.history.where("year_month = '2015_12'"), "december")
+    layer.withdraw(withdrawn_ids(site.comments))
     for folder in (reused, fresh):
         serving.export_batch_layer(layer, folder, folder)
 
@@ -107,9 +109,13 @@ def test_exporting_again_after_a_merge_equals_a_fresh_export(spark, awkward_dir,
 
 def test_a_connector_receives_the_rows_and_its_options(spark, tmp_path):
     rows = spark.sql("VALUES ('neighbor:ann', '2 bob')").toDF("key", "value")
-    Connector("json", {"path": str(tmp_path)}, key_option="key.column").upsert({serving.CACHE: rows})
+    connector = Connector(spark, "json", {"path": str(tmp_path)}, key_option="key.column")
+    connector.upsert({serving.CACHE: rows})
     assert bag(spark.read.json(str(tmp_path))) == bag(rows)
 
+    connector.synchronize({serving.CACHE: rows.withColumn("key", F.lit("neighbor:cat"))})
+    assert bag(spark.read.json(str(tmp_path))) - bag(rows) == bag([("neighbor:cat", "2 bob"), ("neighbor:ann", None)])
+
 
 def test_wide_tables_are_keyed_without_the_weight():
     columns = "user_name text, neighbor text, weight bigint, PRIMARY KEY (user_name, neighbor)"

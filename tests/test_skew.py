@@ -3,13 +3,14 @@
 from functools import partial
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import PlainGraph, bag, grouped, plan_of, running_ahead
-from threadkin.operators import graph, neighbors
+from threadkin.operators import graph, neighbors, nominations
 from threadkin.operators.joins import key_filter, lookup_join, tiled_join
 from threadkin.operators.ranking import list_heads, number_rows, running_totals, top_per_group
 from threadkin.storage.scratch import materialize
@@ -69,6 +70,29 @@ def test_top_neighbors_do_not_pair_up_a_huge_crowd(spark):
     assert bag(top.groupBy("rank", "weight").count()) == bag([(1, 2, 100_000), (2, 1, 100_000), (3, 1, 100_000)])
 
 
+def test_top_neighbors_on_many_overlapping_crowds_verify_only_a_fraction_of_the_pairs(spark, monkeypatch):
+    rng, session = np.random.default_rng(0), spark.newSession()
+    session.conf.set("spark.threadkin.crowdSize", 20)
+    seats = rng.random((4000, 200)) < np.minimum(rng.zipf(1.8, (4000, 1)), 150) / 200
+    rows = [(f"p{post}", f"u{user:04d}") for user, post in zip(*np.nonzero(seats))]
+    members, verified = materialize(session.createDataFrame(rows, "url string, user_name string")), []
+    verify = nominations.with_shared_posts
+    monkeypatch.setattr(
+        nominations, "with_shared_posts", lambda pairs, *rest: verified.append(pairs.count()) or verify(pairs, *rest)
+    )
+
+    found = bag(neighbors.top_neighbors(members))
+
+    weights = (seats.astype("float32") @ seats.T).astype(int) * ~np.eye(4000, dtype=bool)
+    closest = np.argsort(weights, axis=1, kind="stable")[:, :-7:-1]
+    assert found == bag(
+        (f"u{user:04d}", place + 1, f"u{other:04d}", weights[user, other])
+        for (user, place), other in np.ndenumerate(closest)
+        if weights[user, other]
+    )
+    assert 0 < sum(verified) < weights.sum() / 20
+
+
 def test_a_hot_keys_matches_are_spread_over_tasks(spark):
     rows = materialize(spark.range(3000, numPartitions=1).selectExpr("'hot' AS url", "id"))
     matches = tiled_join(rows, rows, "url")

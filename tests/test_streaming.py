@@ -1,5 +1,6 @@
 """Streaming jobs under replays, crashes, restarts and unkind cuts of the stream."""
 
+import json
 from collections import Counter
 from functools import partial
 
@@ -7,18 +8,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import ask, bag, run_sql
+from tests.support import ask, bag, plan_of, run_sql
 from threadkin.operators.graph import one_direction
 from threadkin.plans import batch_layer
 from threadkin.plans.batch_layer import BatchLayer
 from threadkin.plans.front_end import ANSWERS, SOURCES, answer_requests, merged_adjacency
+from threadkin.plans.recordings import publish_feed
 from threadkin.queries.catalog import catalog
 from threadkin.queries.definitions import edges_of
 from threadkin.queries.site import Site
 from threadkin.queries.stream_graph import stream_checkpoint_resume
 from threadkin.queries.stream_views import stream_heavy_hitters
+from threadkin.sinks.serving import Folder
+from threadkin.sources.topic import decode_records, subscribe
+from threadkin.storage.store import Store
 from threadkin.streaming import alerts, edges, monitoring, page_requests, sessions, views
-from threadkin.streaming.job import StreamJob, stateful_settings
+from threadkin.streaming.cache import LIVE_CACHE, cached_entries
+from threadkin.streaming.job import StreamJob
 from threadkin.streaming.live_layer import EXTRAS, LiveLayer, start_live_graph
 from threadkin.streaming.replay import Replay, spans
 
@@ -28,6 +34,7 @@ ON_THEIR_OWN = {
     "stream_user_posts_view": (views.upsert_user_posts, views.USER_POSTS),
     "stream_post_users_view": (views.upsert_post_users, views.POST_USERS),
     "stream_trending_posts": (monitoring.rank_trending_posts, monitoring.TRENDING),
+    "stream_micro_batches": (monitoring.count_slot_figures, monitoring.SLOT_FIGURES),
     "stream_user_sessions": (sessions.update_sessions, sessions.SESSIONS),
     "stream_in_batch_edges": (edges.log_slot_edges, edges.SLOT_EDGES),
     "stream_running_weights": (edges.update_running_totals, edges.RUNNING_TOTALS),
@@ -37,10 +44,8 @@ WITH_HISTORY = {
     "stream_edge_deltas": (edges.log_edge_sources, edges.EDGE_LOG),
 }
 STATEFUL = {
-    "stream_dedup_comments": (views.first_deliveries, views.log_first_deliveries, views.FIRST_DELIVERIES, "arrival_no"),
-    "stream_micro_batches": (
-        monitoring.slot_figures, monitoring.upsert_slot_figures, monitoring.SLOT_FIGURES, "arrived_at"
-    ),
+    "stream_dedup_comments": (views.log_first_deliveries, views.FIRST_DELIVERIES, "arrival_no"),
+    "stream_micro_batches": (monitoring.count_slot_figures, monitoring.SLOT_FIGURES, "arrived_at"),
 }
 
 
@@ -58,7 +63,7 @@ def assert_matches_query(rows, site, name):
 def test_shuffled_replayed_and_empty_micro_batches_change_nothing(site, tmp_path, name):
     step, table = (ON_THEIR_OWN | WITH_HISTORY)[name]
     restarted = partial(
-        StreamJob, site.spark, str(tmp_path), [partial(step, site.members) if name in WITH_HISTORY else step]
+        StreamJob, site.spark, str(tmp_path), [partial(step, site.stored_members) if name in WITH_HISTORY else step]
     )
     lot = F.pmod(F.xxhash64("arrival_no"), F.lit(3))
     for batch_id, part in enumerate([2, -1, 0, 1]):
@@ -70,7 +75,7 @@ def test_shuffled_replayed_and_empty_micro_batches_change_nothing(site, tmp_path
 @pytest.mark.parametrize("requests_first", [True, False])
 def test_answers_do_not_depend_on_which_stream_is_ahead(site, tmp_path, requests_first):
     both = page_requests.comments_and_requests(site.feed, site.requests)
-    step = partial(page_requests.answer_due_requests, site.members)
+    step = partial(page_requests.answer_due_requests, site.stored_members)
     job = StreamJob(site.spark, str(tmp_path), [step])
     for batch_id, are_requests in enumerate([requests_first, not requests_first]):
         job.process(both.where(F.col("request_id").isNotNull() == are_requests), batch_id)
@@ -91,9 +96,9 @@ def test_the_recovery_drill_really_replays_a_micro_batch(site, monkeypatch):
 
 @pytest.mark.parametrize("name", STATEFUL)
 def test_stateful_streams_survive_a_crash_after_the_commit(site, tmp_path, name):
-    operator, step, table, order = STATEFUL[name]
-    replay, untouched = Replay(site.feed), site.spark.conf.getAll
-    restarted = partial(StreamJob, site.spark, str(tmp_path), [step], stateful_settings(2))
+    step, table, order = STATEFUL[name]
+    replay = Replay(site.feed)
+    restarted = partial(StreamJob, site.spark, str(tmp_path), [step])
     before_crash, rest = spans(site.feed, order, 2)
 
     def crash():
@@ -101,15 +106,14 @@ def test_stateful_streams_survive_a_crash_after_the_commit(site, tmp_path, name)
 
     replay.deliver(before_crash)
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
-        restarted().start(operator(replay.stream), interval=None, on_commit=crash).awaitTermination()
+        restarted().start(replay.stream, interval=None, on_commit=crash).awaitTermination()
     replay.deliver(rest)
-    restarted().catch_up(operator(replay.stream))
+    restarted().catch_up(replay.stream)
     assert_matches_query(restarted().read(table), site, name)
-    assert site.spark.conf.getAll == untouched
 
 
 def test_a_running_live_job_stops_at_a_rollover_and_its_successor_takes_over(site, tmp_path):
-    batch, replay = site.batch_layer([batch_layer.MEMBERS, batch_layer.GRAPH]), Replay(site.topic)
+    batch, replay = site.batch_layer([batch_layer.ACTIVITY, batch_layer.MEMBERS, batch_layer.GRAPH]), Replay(site.topic)
     start = partial(start_live_graph, site.spark, replay.inbox, batch.store.root, str(tmp_path), extras=())
     first, second = spans(site.topic, "arrived_at", 2)
 
@@ -127,6 +131,49 @@ def test_a_running_live_job_stops_at_a_rollover_and_its_successor_takes_over(sit
     assert bag(weights) == bag(ask(site.data_dir, f"FROM {rebuilt}"))
 
 
+def test_a_message_counts_however_far_behind_its_partition_is(site, tmp_path):
+    job = StreamJob(site.spark, str(tmp_path), [monitoring.count_slot_figures])
+    replay = Replay(site.feed.withColumn("arrived_at", F.expr("timestamp_seconds(1451606400 - 3600 * arrival_no)")))
+    replay.run(job, "arrival_no")
+    assert job.read(monitoring.SLOT_FIGURES).agg(F.sum("messages")).first()[0] == site.feed.count()
+
+
+def test_a_folder_delivers_messages_in_the_order_in_which_they_were_written(spark, tmp_path):
+    session, topic = spark.newSession(), tmp_path / "topic"
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    message = dict.fromkeys(["id", "name", "author", "created_utc", "subreddit", "subreddit_id", "ups", "body", "url"], "1")
+    feed = session.range(400).toDF("arrival_no").withColumns({name: F.lit(value) for name, value in message.items()})
+    publish_feed(feed.withColumn("title", F.expr("string(399 - arrival_no)")), str(topic))
+    by_hand = [json.dumps(message | {"url": "2", "title": title}) for title in ("Old title", "New title")]
+    (topic / "more.txt").write_text("\r\n".join(by_hand))
+
+    job = StreamJob(spark, str(tmp_path / "job"), [views.log_decoded, views.upsert_titles])
+    job.catch_up(decode_records(subscribe(spark, str(topic))))
+    received = job.read(views.DECODED).where("url = '1'").orderBy("arrival_no").collect()
+    assert [int(row.title) for row in received] == list(range(399, -1, -1))
+    assert bag(job.read(views.TITLES).select("url", "title")) == bag([("1", "0"), ("2", "New title")])
+
+
+def test_the_cache_survives_a_replay_is_read_by_key_and_empties_at_a_rollover(site, tmp_path):
+    cache = Folder(Store(site.spark, str(tmp_path / "cache")))
+    batch = site.batch_layer([batch_layer.ACTIVITY, batch_layer.MEMBERS])
+    live = LiveLayer(batch, str(tmp_path / "live"), cache=cache)
+    first, second = (site.feed.where(part) for part in spans(site.feed, "arrival_no", 2))
+
+    def crash_after_the_export(_):
+        raise InterruptedError
+
+    live.process(first, 0)
+    with pytest.raises(InterruptedError):
+        live.apply([*live.steps, crash_after_the_export], second, batch_id=1)
+    live.process(second, 1)
+
+    assert_matches_query(cache.read(LIVE_CACHE), site, "stream_serving_export")
+    assert "EqualTo(row_key,bot)" in plan_of(cached_entries(cache, "bot"))
+    live.roll_over()
+    assert cache.read(LIVE_CACHE).isEmpty()
+
+
 def test_readers_never_see_half_a_micro_batch(site, tmp_path, failing_commit):
     live = LiveLayer(site.batch_layer([batch_layer.MEMBERS]), str(tmp_path), extras=["user_posts"])
     with failing_commit():
@@ -177,7 +224,7 @@ def test_rollovers_lose_and_repeat_nothing(site, tmp_path, failing_commit):
 
 
 def test_comments_that_reach_both_layers_count_once_in_recommendations(site, tmp_path):
-    live = site.both_layers([*SOURCES, batch_layer.GRAPH], "distinct")
+    live = site.both_layers([*SOURCES, batch_layer.ACTIVITY, batch_layer.GRAPH], "distinct")
     assert live.complements_batch_graph
 
     unknown = {

@@ -4,7 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ from threadkin.plans.ingest import ingest_archive, line_ledger
 from threadkin.plans.monthly_views import MonthlyViews
 from threadkin.queries.catalog import catalog
 from threadkin.session import start_session
-from threadkin.sinks.serving import Folder, cassandra, redis
+from threadkin.sinks.serving import Destination, Folder, cassandra, redis
 from threadkin.sources import schemas
 from threadkin.sources.archive import accepted, read_archive, read_submissions
 from threadkin.storage.store import Store
@@ -52,8 +52,14 @@ def count_users(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def build(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the whole batch layer."""
-    build_from_archive(spark, args.archive, args.pool, args.batch, args.random_posts)
+    """Rebuild the batch layer, from the whole archive or from the month up to --as-of."""
+    build_from_archive(spark, args.archive, args.pool, args.batch, args.random_posts, args.as_of)
+
+
+def advance(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move the batch layer on to the month up to --as-of. The archive need hold only the new files."""
+    activity = archived_activity(accepted(read_archive(spark, args.archive)), read_submissions(spark, args.pool))
+    return BatchLayer(spark, args.batch).advance(activity, args.as_of)
 
 
 def refresh(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -88,7 +94,7 @@ def list_unused(spark: SparkSession, args: Namespace) -> None:
 def export(spark: SparkSession, args: Namespace) -> None:
     """Upsert the batch layer into Cassandra and Redis, or into folders of the same layout."""
     if args.keyspace:
-        destinations = cassandra(args.keyspace), redis()
+        destinations = cassandra(spark, args.keyspace), redis(spark)
     else:
         destinations = Folder(Store(spark, f"{args.folder}/wide")), Folder(Store(spark, f"{args.folder}/cache"))
     serving.export_batch_layer(BatchLayer(spark, args.batch), *destinations)
@@ -113,13 +119,14 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep the live layer current from the comment topic."""
     interval = None if args.once else args.interval
     options = dict(option.split("=", 1) for option in args.option)
-    job = start_live_graph(spark, args.source, args.batch, args.live, args.weighting, interval, args.extras, **options)
+    layers, cache = (args.batch, args.live), _live_cache(spark, args)
+    job = start_live_graph(spark, args.source, *layers, args.weighting, interval, args.extras, cache, **options)
     job.awaitTermination()
 
 
 def roll_over(spark: SparkSession, args: Namespace) -> None:
     """Fold the live layer into the batch layer and empty it. Stop the stream first."""
-    LiveLayer(BatchLayer(spark, args.batch), args.live).roll_over()
+    LiveLayer(BatchLayer(spark, args.batch), args.live, cache=_live_cache(spark, args)).roll_over()
 
 
 def recommend(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -128,6 +135,13 @@ def recommend(spark: SparkSession, args: Namespace) -> DataFrame:
     return front_end.request_pages(front_end.answer_requests(live, requests, args.output), requests)
 
 
+def unseen(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List all posts of users' closest neighbors that they have not seen, over both layers."""
+    live = LiveLayer(BatchLayer(spark, args.batch), args.live)
+    front_end.all_unseen_posts(live, _requests(spark, args)).write.parquet(args.output)
+    return spark.read.parquet(args.output)
+
+
 def ego_graphs(spark: SparkSession, args: Namespace) -> None:
     """Write users' two-hop graphs as JSON lines."""
     front_end.export_ego_graphs(BatchLayer(spark, args.batch), _requests(spark, args), args.output)
@@ -154,6 +168,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _live_cache(spark: SparkSession, args: Namespace) -> Destination | None:
+    if args.cache is None:
+        return None
+    return redis(spark) if args.cache == "redis" else Folder(Store(spark, args.cache))
+
+
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.requests is None:
         return front_end.single_request(spark, args.user)
@@ -180,6 +200,10 @@ def _add_batch_commands(command: Callable[..., argparse.ArgumentParser]) -> None
     command(ingest, "archive", "output")
     building = command(build, "archive", "pool", "batch")
     building.add_argument("--random-posts", action="store_true", help="draw posts from the pool, ignoring link_id")
+    for windowed in (building, command(advance, "archive", "pool", "batch")):
+        windowed.add_argument(
+            "--as-of", required=windowed is not building, type=datetime.fromisoformat, help="end of the month, in UTC"
+        )
     for by_month in (command(count_users, "archive"), command(refresh, "archive", "pool", "output")):
         by_month.add_argument("--from-month", type=checked_month, metavar="YYYY_MM", help="skip earlier months")
     merging = command(merge_day, "archive", "pool", "batch")
@@ -203,12 +227,14 @@ def _add_feed_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     streaming.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between micro-batches")
     streaming.add_argument("--once", action="store_true", help="process what has arrived, then stop")
     streaming.add_argument("--option", action="append", default=[], metavar="KEY=VALUE", help="option of the source")
-    command(roll_over, "batch", "live")
+    for caching in (streaming, command(roll_over, "batch", "live")):
+        caching.add_argument("--cache", help="redis, or a folder: where the front end reads the live entries")
 
 
 def _add_reading_commands(command: Callable[..., argparse.ArgumentParser]) -> None:
     for_users = [
         command(recommend, "batch", "live", "output"),
+        command(unseen, "batch", "live", "output"),
         command(ego_graphs, "batch", "output"),
         command(look_up, "batch"),
     ]

@@ -4,18 +4,27 @@ Text is parsed into Spark's VARIANT type rather than with ``from_json``, because
 an absent key from a null one and the number 12 from the string "12".
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from threadkin.functions.columns import opaque
+# Made anew in every process, so no input can contain it.
+_END_MARK = uuid.uuid4().hex
 
 
 def parse_document(text: Column | str) -> Column:
     """The JSON value that makes up the whole text, or null. Use it once per ``select``."""
-    # The parser stops after the first complete value. Inside a frame, trailing text is an error.
-    framed = F.concat(F.lit('[{"document":'), text, F.lit("}]"))
-    return opaque(F.try_variant_get(F.try_parse_json(framed), "$[0].document", "variant"))
+
+    def first_if_complete(frame: Column) -> Column:
+        is_complete = F.try_variant_get(frame, "$[1]", "string") == _END_MARK
+        return F.when(is_complete, F.try_variant_get(frame, "$[0]", "variant"))
+
+    # The parser stops after the first complete value. Only if that is the whole text does the mark follow it.
+    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    # As a generator, the text is parsed once per row however many columns and filters use it.
+    return F.explode_outer(F.transform(F.array(framed), first_if_complete))
 
 
 def is_object(document: Column | str) -> Column:

@@ -1,11 +1,4 @@
-"""User and post vectors learned by implicit-feedback ALS, and recommendations from them.
-
-Scoring every user against every post is quadratic, and a few dozen dimensions cannot tell millions of
-small communities apart anyway. So users and posts also get a ``circle`` by label propagation, and the
-posts of a circle whose vectors point the same way form a *topic*. A score is the product of two
-projections on the topic's direction: the user's affinity and the post's ``pull``. Each topic then
-ranks its posts the same way for everybody, and a user needs only the heads of their own topics.
-"""
+"""User and post vectors learned by implicit-feedback ALS, and recommendations from them."""
 
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -16,31 +9,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.concurrency import side_by_side
-from threadkin.functions.vectors import dot, unit
+from threadkin.learning.best_products import best_unseen
 from threadkin.operators.graph import PAGE_SIZE
 from threadkin.operators.joins import lookup_join
-from threadkin.operators.ranking import first_per_key, latest_per_key, list_heads, number_rows, top_per_group
-from threadkin.operators.recommend import unseen
+from threadkin.operators.ranking import latest_per_key, number_rows
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table
 
 USER_VECTORS = Table(
     "user_vectors",
-    "user_name string, vector array<float>, circle bigint, version bigint",
-    fold=partial(latest_per_key, key=["user_name"], version=["version"]),
+    "user_name string, vector array<float>, version bigint",
+    ("user_name",),
+    partial(latest_per_key, key=["user_name"], version=["version"]),
 )
 POST_VECTORS = Table(
     "post_vectors",
-    "url string, vector array<float>, circle bigint, version bigint",
-    fold=partial(latest_per_key, key=["url"], version=["version"]),
+    "url string, vector array<float>, version bigint",
+    ("url",),
+    partial(latest_per_key, key=["url"], version=["version"]),
 )
 
-# A topic that holds every post and scores zero. It fills up the lists of users with too few others.
-_ANY_TOPIC = 0
-
 # Vectors that are condensed at a time when a user or post is solved for.
 _VECTORS_PER_CHUNK = 2000
 
+# Small enough that a newcomer hardly moves a post on which the model knows anybody.
+_STARTING_SCALE = 0.01
+
 
 @dataclass(frozen=True)
 class Training:
@@ -50,7 +44,6 @@ class Training:
     confidence: float = 40.0
     regularization: float = 3.0
     iterations: int = 5
-    circle_iterations: int = 3
     seed: int = 1
 
 
@@ -59,12 +52,11 @@ class FactorModel:
 
     def __init__(self, store: Store):
         self.store = store
-        self.is_trained = "training" in store.notes
         self.training = Training(**store.notes.get("training", {}))
 
     @classmethod
     def train(cls, members: DataFrame, store: Store, training: Training = Training()) -> "FactorModel":
-        """Learn from stored ``members`` and save the model. Without members it stays untrained."""
+        """Learn from stored ``members`` and save the model. Without members it has no vectors yet."""
         spark = store.spark
         if members.isEmpty():
             return cls(store)
@@ -81,64 +73,39 @@ class FactorModel:
             userCol="user_no",
             itemCol="post_no",
         ).setNumBlocks(spark.sparkContext.defaultParallelism)
-        ratings = links.withColumn("rating", F.lit(1.0))
-        fitted, (user_circles, post_circles) = side_by_side(
-            spark, [partial(als.fit, ratings), partial(_circles, links, training.circle_iterations)]
-        )
+        fitted = als.fit(links.withColumn("rating", F.lit(1.0)))
 
-        def save(table: Table, factors: DataFrame, circles: DataFrame, names: DataFrame, number: str) -> None:
-            rows = factors.toDF(number, "vector").join(circles, number).join(names, number)
-            store.replace(table, rows.withColumn("version", F.lit(0)))
+        def save(table: Table, factors: DataFrame, names: DataFrame, number: str) -> None:
+            store.replace(table, factors.toDF(number, "vector").join(names, number).withColumn("version", F.lit(0)))
 
         writers = [
-            partial(save, USER_VECTORS, fitted.userFactors, user_circles, users, "user_no"),
-            partial(save, POST_VECTORS, fitted.itemFactors, post_circles, posts, "post_no"),
+            partial(save, USER_VECTORS, fitted.userFactors, users, "user_no"),
+            partial(save, POST_VECTORS, fitted.itemFactors, posts, "post_no"),
         ]
         with store.transaction(training=asdict(training)):
             side_by_side(spark, writers)
         return cls(store)
 
-    def topics(self) -> tuple[DataFrame, DataFrame]:
-        """Each ``topic`` with its mean ``direction``, and each ``url`` with its ``topic`` and ``pull``."""
-        strongest_axis = F.array_position("vector", F.array_max("vector"))
-        posts = self.store.read(POST_VECTORS).withColumn("topic", F.xxhash64("circle", strongest_axis))
-        total = F.array(*[F.expr(f"sum(vector[{axis}])") for axis in range(self.training.rank)])
-        totals = posts.groupBy("topic").agg(total.alias("total"))
-        directions = materialize(totals.select("topic", unit("total").alias("direction")))
-        pulls = posts.join(directions, "topic").select("url", "topic", _projection().alias("pull"))
-        return directions, materialize(pulls)
-
     def recommend(self, members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
-        """The ``k`` best unseen posts of each user in ``members``.
-
-        A user's affinity to a topic also grows with the square root of their posts in it.
-        """
-        directions, pulls = self.topics()
-        with_any_topic = F.explode(F.array("topic", F.lit(_ANY_TOPIC)))
-        posts = pulls.withColumn("topic", with_any_topic)
-        visited = (
-            members.join(pulls, "url", "left")
-            .withColumn("topic", with_any_topic)
-            .groupBy("user_name", "topic")
-            .agg(F.count("*").alias("seen"))
-            .join(self.store.read(USER_VECTORS), "user_name", "left")
-            .join(directions, "topic", "left")
-            .select("user_name", "topic", "seen", (_projection() * F.sqrt("seen")).alias("affinity"))
-        )
-        candidates = list_heads(visited, F.col("seen") + k, posts, ["topic"], ["pull desc", "url"])
-        scores = candidates.groupBy("url", "user_name").agg(F.expr("max(affinity * pull) AS score"))
-        best = top_per_group(unseen(scores, members), ["user_name"], ["score desc", "url"], k)
-        return best.select("user_name", "rank", "url", "score")
+        """For each user in ``members``, the ``k`` unseen posts whose vectors have the greatest product with theirs."""
+        users = self.store.read(USER_VECTORS).join(members, "user_name", "left_semi")
+        return best_unseen(materialize(users), self.store.read(POST_VECTORS), members, self.training.rank, k)
 
     def gram_matrix(self, table: Table) -> np.ndarray:
         """The sum of the outer products of a table's vectors; it has ``rank`` rows."""
         rank = self.training.rank
         entries = self.store.read(table).select(F.posexplode("vector").alias("axis", "x"), "vector")
         sums = entries.groupBy("axis").agg(*[F.expr(f"sum(double(x) * vector[{axis}])") for axis in range(rank)])
-        return np.array([row[1:] for row in sums.orderBy("axis").take(rank)])
+        return np.array([row[1:] for row in sums.orderBy("axis").take(rank)] or np.zeros((rank, rank)))
+
+    def starting_vector(self, name: str) -> Column:
+        """A repeatable random vector for somebody the model has never met, as training itself starts from."""
+        axes = F.sequence(F.lit(1), F.lit(self.training.rank))
+        draws = F.transform(axes, lambda axis: F.hash(name, axis) / 2**31 * _STARTING_SCALE)
+        return draws.cast("array<float>")
 
     def solve(self, met: DataFrame, key: str, gram: np.ndarray) -> DataFrame:
-        """One training half-step: each ``key``'s new vector and circle, from those of everything it ``met``.
+        """One training half-step: each ``key``'s new vector, from those of everything it ``met``.
 
         A hot key's vectors are split into chunks, and a QR decomposition condenses each chunk to a
         square matrix with the same normal equations. A trailing 1 carries the sum and the count along.
@@ -160,7 +127,7 @@ class FactorModel:
 
         chunk = F.pmod(F.xxhash64("url", "user_name"), F.ceil(F.col("count") / _VECTORS_PER_CHUNK))
         stacked = F.flatten(F.collect_list("flat")).alias("flat")
-        vectors = (
+        return (
             lookup_join(met, met.groupBy(key).count(), key)
             .withColumn("flat", F.array_append(F.col("vector").cast("array<double>"), 1.0))
             .withColumn("chunk", chunk)
@@ -172,34 +139,9 @@ class FactorModel:
             .agg(stacked)
             .select(key, solve("flat").alias("vector"))
         )
-        return vectors.join(_commonest_circle(met, key), key)
-
-
-def _projection() -> Column:
-    return F.greatest(dot("vector", "direction"), F.lit(0.0))
 
 
 def _numbered(members: DataFrame, name: str, number: str) -> DataFrame:
     """ALS needs 32-bit numbers, so these are gapless."""
     numbered = number_rows(members.select(name).distinct(), [], [name], number)
     return materialize(numbered.withColumn(number, F.col(number).cast("int")))
-
-
-def _circles(links: DataFrame, iterations: int) -> tuple[DataFrame, DataFrame]:
-    """Every user starts a circle of their own. Posts and users then take turns joining the commonest around."""
-
-    def of_posts(users: DataFrame) -> DataFrame:
-        return _commonest_circle(lookup_join(links, users, "user_no"), "post_no")
-
-    def of_users(posts: DataFrame) -> DataFrame:
-        return _commonest_circle(lookup_join(links, posts, "post_no"), "user_no")
-
-    posts = _commonest_circle(links.withColumn("circle", F.xxhash64("user_no")), "post_no")
-    for _ in range(iterations - 1):
-        posts = of_posts(of_users(posts))
-    posts = materialize(posts)
-    return of_users(posts), posts
-
-
-def _commonest_circle(met: DataFrame, key: str) -> DataFrame:
-    return first_per_key(met.groupBy(key, "circle").count(), [key], ["count desc", "circle"]).drop("count")

@@ -18,11 +18,11 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``SLICE_BYTES`` in ``column``. A longer value stays whole."""
+def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes in ``column``. A longer value stays whole."""
     for batch in batches:
         if batch.num_rows:
-            part = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // SLICE_BYTES
+            part = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // size
             for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]):
                 yield batch.slice(start, end - start)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadkin.llm.batches import bounds_of, slices
 from threadkin.llm.frames import one_per_id, spread, texts
-from threadkin.llm.tokenizing import shared_encoder
+from threadkin.llm.tokenizing import BATCH_BYTES, shared_encoder
 from threadkin.storage.scratch import materialize
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
@@ -38,7 +38,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, costs: Mapping[int, float] |
     encoder = shared_encoder(docs.sparkSession, tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=BATCH_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": encoder().count(batch["text"]) + 1})
 
     return pack(texts(one_per_id(docs)).mapInArrow(count, "doc_id long, n_tokens long"), costs)

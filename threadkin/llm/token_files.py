@@ -28,7 +28,7 @@ from threadkin.llm.frames import one_per_id, spread, texts
 from threadkin.llm.rans import Coder, scaled_frequencies
 from threadkin.llm.sharding import prefix_sums
 from threadkin.llm.shared_files import CorruptFileError, folder_uri, new_file, open_file
-from threadkin.llm.tokenizing import shared_encoder
+from threadkin.llm.tokenizing import BATCH_BYTES, shared_encoder
 from threadkin.storage.scratch import materialize, scratch_path
 
 BLOCK_TOKENS = 1 << 20
@@ -111,7 +111,7 @@ def _tokenized(corpus: DataFrame, tokenizer: str, end_id: int, id_type: np.dtype
     encoder = shared_encoder(corpus.sparkSession, tokenizer)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=BATCH_BYTES):
             ids, bounds, _ = encoder().encode(batch["text"])
             ended = np.insert(ids.astype(id_type), bounds[1:], end_id)
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": _binary(ended, bounds + np.arange(len(bounds)))})

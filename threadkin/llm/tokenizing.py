@@ -7,6 +7,7 @@ A tokenizer that fails a probe of that property gets its texts uncut.
 
 import os
 from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -21,6 +22,9 @@ from threadkin.llm.batches import bounds_of, ranges, strings_between, utf8_bytes
 # Beyond this size, a worker forgets the later half of the pieces that it has met.
 MEMO_BYTES = 24 * 1024 * 1024
 
+# Every batch looks through the whole memo, so callers that can afford it should pass this much text at once.
+BATCH_BYTES = 8 * 1024 * 1024
+
 _PIECES_PER_CALL = 2000
 
 # Bytes that start a character other than white space. C2 and E1 to E3 start the non-ASCII spaces.
@@ -129,16 +133,30 @@ class Encoder:
     def _learn(self, pieces: pa.Array) -> None:
         ids, spans, bounds = [self._ids], [self._spans], [self._bounds]
         for first in range(0, len(pieces), _PIECES_PER_CALL):
-            words = pieces.slice(first, _PIECES_PER_CALL).to_pylist()
-            tokens = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(tokens.ids, np.uint32))
-            lengths = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(words))
-            bounds.append(bounds[-1][-1] + np.cumsum(lengths))
+            tokens = self._tokenized(pieces.slice(first, _PIECES_PER_CALL))
+            ids.append(tokens.ids)
+            bounds.append(bounds[-1][-1] + tokens.bounds[1:])
             if self._offsets:
-                spans.append(np.array(tokens.offsets, np.int32).reshape(-1, 2))
+                spans.append(tokens.spans)
         self._known = pa.concat_arrays([self._known, pieces])
         self._ids, self._spans, self._bounds = np.concatenate(ids), np.concatenate(spans), np.concatenate(bounds)
 
+    def _tokenized(self, pieces: pa.Array) -> Encoded:
+        """The library's tokens for each piece. It pays per string, so a piece that begins with a cut joins the one before."""
+        data, bounds = utf8_bytes(pieces)
+        second_byte = data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+        joins = (data[bounds[:-1]] == ord(" ")) & _STARTS_WORD[second_byte] & self._cuts_words
+        firsts = np.append(0, np.flatnonzero(~joins[1:]) + 1)
+        strings = strings_between(data, np.append(bounds[firsts], bounds[-1])).to_pylist()
+        tokens = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
+
+        chars = bounds_of(pc.utf8_length(pieces).to_numpy())
+        spans = np.fromiter(chain.from_iterable(tokens.offsets), np.int64).reshape(-1, 2)
+        string_start = chars[firsts][np.array(tokens.word_ids, np.int64)]
+        piece = np.searchsorted(chars, string_start + np.maximum(spans[:, 1], 1)) - 1
+        spans = (spans + (string_start - chars[piece])[:, None]).astype(np.int32)
+        return Encoded(np.array(tokens.ids, np.uint32), bounds_of(np.bincount(piece, minlength=len(pieces))), spans)
+
     def _forget_after(self, count: int) -> None:
         """The pieces met first stay, since frequent words turn up early."""
         self._known, self._bounds = self._known.slice(0, count), self._bounds[: count + 1]

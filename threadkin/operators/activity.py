@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from threadkin.functions.names import DELETED, is_user
 from threadkin.functions.times import checked_month, epoch_seconds, month_ending, month_of_file, slot_of
-from threadkin.operators.joins import key_filter, lookup_join
+from threadkin.operators.joins import KeyFilter, key_filter, lookup_join
 from threadkin.operators.ranking import latest_per_key
 from threadkin.storage.scratch import checkpoint
 
@@ -88,14 +88,14 @@ def on_shared_posts(members: DataFrame) -> DataFrame:
     return with_post_sizes(members).where(F.col("users") > 1)
 
 
-def on_posts_of(users: DataFrame, members: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows a table to the posts that any of ``users`` is a member of."""
-    return key_filter(checkpoint(key_filter(users, "user_name")(members).select("url").distinct()), "url")
+def on_posts_of(users: DataFrame, fetch_members: Callable[[KeyFilter], DataFrame]) -> KeyFilter:
+    """Narrows a table to the posts that any of ``users`` is a member of."""
+    return key_filter(checkpoint(fetch_members(key_filter(users, "user_name")).select("url").distinct()), "url")
 
 
 def members_around(users: DataFrame, members: DataFrame) -> DataFrame:
     """The members of these users' posts, computed once. For a few users this only scans the rest."""
-    return checkpoint(on_posts_of(users, members)(members))
+    return checkpoint(on_posts_of(users, lambda only: only(members))(members))
 
 
 def timed(activity: DataFrame) -> DataFrame:
@@ -108,6 +108,12 @@ def since_month(rows: DataFrame, month: str) -> DataFrame:
     return rows.where(F.col("year_month") >= checked_month(month))
 
 
+def filed_since(comments: DataFrame, month: str) -> DataFrame:
+    """The same for loaded comments, whose ``source_file`` is exactly ``YYYY/RC_YYYY-MM``. It reaches the scan."""
+    year, number = checked_month(month).split("_")
+    return comments.where(F.col("source_file") >= f"{year}/RC_{year}-{number}")
+
+
 def past_month(rows: DataFrame, as_of: datetime) -> DataFrame:
     """The rows written in the calendar month that ends with ``as_of``, wherever they were filed."""
     start, end = month_ending(as_of)

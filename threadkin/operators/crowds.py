@@ -7,10 +7,12 @@ Each crowd is therefore only a bit in a per-user mask, ``crowds``:
 * Users who meet only in crowds are interchangeable with all others of the same mask, so they are
   counted or compared mask by mask.
 
-A mask has room for 63 crowds. Any further large posts count as ordinary and are joined in tiles.
+A mask has room for 63 crowds. Any further large posts count as ordinary and are joined in tiles. Where
+there are that many, or users hardly share masks, top neighbors are found in ``nominations`` instead.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,7 @@ from threadkin.operators.joins import tiled_join
 from threadkin.storage.scratch import checkpoint
 
 _MASK_BITS = 63
+_FEW_MASKS = 1024
 
 
 def common_crowds(one: str, other: str) -> Column:
@@ -39,14 +42,29 @@ class CrowdSplit:
         self.bits = {url: 1 << place for place, url in enumerate(largest_crowds(members, by))}
         self.traits, self.by = list(traits), list(by)
         self.carried = [*traits, "crowds"] if self.bits else self.traits
-        self.ordinary = members
-        if self.bits:
-            user, in_crowd = [*by, "user_name"], F.col("url").isin(*self.bits)
-            bit = F.map_from_arrays(F.lit(list(self.bits)), self._all_bits())[F.col("url")]
-            masks = members.where(in_crowd).groupBy(*user, *traits).agg(F.bit_or(bit).alias("crowds"))
-            self.crowd_goers = checkpoint(masks)
-            marked = members.where(~in_crowd).join(self.crowd_goers.select(*user, "crowds"), user, "left")
-            self.ordinary = checkpoint(marked.fillna({"crowds": 0}))
+        self._members, self._user, self._in_crowd = members, [*by, "user_name"], F.col("url").isin(*self.bits)
+
+    @cached_property
+    def crowd_goers(self) -> DataFrame:
+        """The users who are in any crowd, each with their mask."""
+        bit = F.map_from_arrays(F.lit(list(self.bits)), self._all_bits())[F.col("url")]
+        users = self._members.where(self._in_crowd).groupBy(*self._user, *self.traits)
+        return checkpoint(users.agg(F.bit_or(bit).alias("crowds")))
+
+    @cached_property
+    def ordinary(self) -> DataFrame:
+        """The members of all other posts, each with their mask."""
+        if not self.bits:
+            return self._members
+        masks = self.crowd_goers.select(*self._user, "crowds")
+        return checkpoint(self._members.where(~self._in_crowd).join(masks, self._user, "left").fillna({"crowds": 0}))
+
+    @property
+    def has_few_masks(self) -> bool:
+        """Whether the masks cover all crowds, and are few enough to be compared pair by pair."""
+        if 2 ** len(self.bits) <= _FEW_MASKS:
+            return True
+        return len(self.bits) < _MASK_BITS and self.crowd_goers.select("crowds").distinct().count() <= _FEW_MASKS
 
     def listed(self, users: DataFrame | None = None) -> DataFrame:
         """Neighbors met on an ordinary post, with the full ``weight`` and the ``crowd_weight`` in it."""

@@ -1,6 +1,8 @@
 """Joins that stay balanced when one post or one account holds a large share of the rows."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,19 +17,47 @@ _ROW_OVERHEAD_BYTES = 48
 # A hot key's rows may all be in one task. Beyond this many copies of each, they are shuffled apart first.
 _MAX_COPIES_IN_PLACE = 32
 
+# Parquet skips pages for each value of an IN list only up to the length in this setting.
+_PUSHED_LIST_LENGTH = "spark.sql.parquet.pushdown.inFilterThreshold"
+_KEYS_PER_LIST = 128
 
-def key_filter(rows: DataFrame, *columns: str) -> Callable[[DataFrame], DataFrame]:
-    """A function that narrows any table to the keys found in these ``columns`` of ``rows``.
+# Listing more than a handful of keys pays only if the table has more pages, of about this size, than that.
+_ALWAYS_LISTED = 10
+_PAGE_BYTES = 4096
 
-    The keys are measured once. A handful become a predicate that reaches the Parquet scan, a small
-    set is broadcast so that the table is not shuffled, and a large one is joined in the usual way.
+
+@dataclass(frozen=True)
+class KeyFilter:
+    """Narrows any table to a measured set of keys. Make one with ``key_filter``.
+
+    Keys that are few for the table become a predicate that reaches the Parquet scan. In a table that is
+    sorted by them, only their pages are then read, however large it is. Otherwise a small set is
+    broadcast, so that the table is not shuffled, and a large one is joined in the usual way.
     """
-    keys = rows.select(*columns).dropna().distinct()
-    count, sized_keys = _measured(keys)
-    if len(columns) == 1 and count <= settings.LISTED_KEYS.of(rows.sparkSession):
-        listed = [key for (key,) in keys.take(count)]
-        return lambda table: table.where(F.col(columns[0]).isin(listed))
-    return lambda table: lookup_join(table, sized_keys, columns, "left_semi").select(*table.columns)
+
+    columns: tuple[str, ...]
+    count: int
+    keys: DataFrame
+    literals: Callable[[], list[str]] | None
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        if self.literals and (self.count <= _ALWAYS_LISTED or _estimated_bytes(table) > self.count * _PAGE_BYTES):
+            table.sparkSession.conf.set(_PUSHED_LIST_LENGTH, _KEYS_PER_LIST)
+            return table.where(_is_among(self.columns[0], self.literals()))
+        return lookup_join(table, self.keys, self.columns, "left_semi").select(*table.columns)
+
+    def on(self, column: str) -> "KeyFilter":
+        """The same keys, looked for in another column."""
+        return replace(self, columns=(column,), keys=self.keys.toDF(column))
+
+
+def key_filter(rows: DataFrame, *columns: str) -> KeyFilter:
+    """A function that narrows any table to the keys found in these text or integer ``columns`` of ``rows``."""
+    spark, keys = rows.sparkSession, rows.select(*columns).dropna().distinct()
+    count, is_small = _measured(keys)
+    is_listed = len(columns) == 1 and is_small and count <= settings.LISTED_KEYS.of(spark)
+    literals = cache(lambda: [_literal(key) for (key,) in sorted(keys.take(count))]) if is_listed else None
+    return KeyFilter(columns, count, F.broadcast(keys) if is_small else keys, literals)
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,7 +82,7 @@ class HotKeys:
         self._most_bands = 0
         if not self._keys.isEmpty():
             self._most_bands = max(self._keys.agg(*map(F.max, self._bands)).first())
-            self._keys = _measured(self._keys)[1]
+            self._keys = F.broadcast(self._keys) if _measured(self._keys)[1] else self._keys
 
     def __bool__(self) -> bool:
         return self._most_bands > 0
@@ -119,8 +149,26 @@ def _dealt_to_tiles(rows: DataFrame, grids: HotKeys, tasks: int, hashed: str, re
     )
 
 
-def _measured(rows: DataFrame) -> tuple[int, DataFrame]:
-    """The number of rows, and the rows with a broadcast hint if their measured size allows it."""
+def _measured(rows: DataFrame) -> tuple[int, bool]:
+    """The number of rows, and whether their size allows a broadcast."""
     row_bytes = F.octet_length(F.concat_ws("", *rows.columns)) + _ROW_OVERHEAD_BYTES
     count, size = rows.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
-    return count, F.broadcast(rows) if size <= settings.BROADCAST_BYTES.of(rows.sparkSession) else rows
+    return count, size <= settings.BROADCAST_BYTES.of(rows.sparkSession)
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _literal(key: str | int) -> str:
+    """SQL for a key. Hexadecimal text needs no escaping."""
+    return f"string(X'{key.encode().hex()}')" if isinstance(key, str) else f"{int(key)}L"
+
+
+def _is_among(column: str, ordered: list[str]) -> str:
+    """SQL for a search tree over short IN lists, which stays shallow and tests each row against only one."""
+    if len(ordered) <= _KEYS_PER_LIST:
+        return f"{column} IN ({', '.join(ordered)})" if ordered else "false"
+    half = len(ordered) // 2
+    lower, upper = _is_among(column, ordered[:half]), _is_among(column, ordered[half:])
+    return f"({column} < {ordered[half]} AND {lower} OR {column} >= {ordered[half]} AND {upper})"

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadkin.functions.names import ordered_pair
 from threadkin.operators.activity import with_post_counts, with_post_sizes
 from threadkin.operators.crowds import CrowdSplit, common_crowds
-from threadkin.operators.graph import PAGE_SIZE, co_comment_edges, co_comment_pairs, one_per_weight
+from threadkin.operators.graph import PAGE_SIZE, co_comment_edges, one_per_weight
 from threadkin.operators.joins import lookup_join
+from threadkin.operators.nominations import top_by_nomination, with_shared_posts
 from threadkin.operators.ranking import list_heads, top_per_group
 from threadkin.storage.scratch import checkpoint, materialize
 
@@ -21,8 +21,15 @@ def top_neighbors(
     ties: str = "neighbor desc",
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``k`` heaviest neighbors of the given users, or of everybody, within each ``by`` group."""
-    best = _best(CrowdSplit(members, by=by), users, k, F.col("weight"), [ties])
+    """The ``k`` heaviest neighbors of the given users, or of everybody, within each ``by`` group.
+
+    A few crowds are compared mask by mask, and many by nomination. Both are exact.
+    """
+    split = CrowdSplit(members, by=by)
+    if split.has_few_masks:
+        best = _best(split, users, k, F.col("weight"), [ties])
+    else:
+        best = top_by_nomination(members, users, k, ties, by)
     return best.select(*by, "user_name", "rank", "neighbor", "weight")
 
 
@@ -42,8 +49,7 @@ def suggested_users(members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
 
     A path counts as much as its weaker tie; ``score`` adds up the ``paths`` to one stranger.
     """
-    split = CrowdSplit(members)
-    top = materialize(_best(split, None, k, F.col("weight"), ["neighbor desc"]))
+    top = materialize(top_neighbors(members, k=k))
     onward = top.selectExpr("user_name AS neighbor", "neighbor AS suggested", "weight AS onward_weight")
     reached = (
         top.join(onward, "neighbor")
@@ -51,7 +57,8 @@ def suggested_users(members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
         .groupBy("user_name", "suggested")
         .agg(F.count("*").alias("paths"), F.sum(F.least("weight", "onward_weight")).alias("score"))
     )
-    strangers = _never_met(split, reached.select("*", *ordered_pair("user_name", "suggested")))
+    checked = with_shared_posts(materialize(reached.withColumn("neighbor", F.col("suggested"))), members)
+    strangers = checked.where("shared = 0")
     ranked = top_per_group(strangers, ["user_name"], ["score desc", "suggested desc"], k)
     return ranked.select("user_name", "rank", "suggested", "paths", "score")
 
@@ -143,14 +150,3 @@ def _best_in_crowds(split: CrowdSplit, users: DataFrame | None, k: int, order: S
     offered = met.select("a.crowds", *split.by, *names.values(), F.col("crowd_weight").alias("weight"))
     per_mask = top_per_group(offered, [*mask, "weight"], order, k + 1).drop("rank")
     return lookup_join(asking, per_mask, mask).where("user_name != neighbor").drop("crowds")
-
-
-def _never_met(split: CrowdSplit, pairs: DataFrame) -> DataFrame:
-    """Those of the given pairs ``user1 < user2`` that share no post."""
-    met = co_comment_pairs(split.ordinary).selectExpr("a.user_name AS user1", "b.user_name AS user2")
-    apart = pairs.join(met, ["user1", "user2"], "left_anti")
-    if not split.bits:
-        return apart
-    for end in (1, 2):
-        apart = apart.join(split.crowd_goers.toDF(f"user{end}", f"crowds{end}"), f"user{end}", "left")
-    return apart.where("coalesce(crowds1 & crowds2, 0) = 0").select(*pairs.columns)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from threadkin.functions.times import epoch_millis
 from threadkin.operators.activity import timed
-from threadkin.operators.joins import lookup_join
 from threadkin.operators.ranking import latest_per_key, number_rows
 
 _VERSION = ("id", "retrieved_on")
@@ -40,17 +39,11 @@ def newest_per_post(rows: DataFrame) -> DataFrame:
 def list_entries(activity: DataFrame, owner: str, item: str) -> DataFrame:
     """Each owner's items in time order, repeats kept, as one row per ``position``.
 
-    Lists are rows and not arrays, because one post can hold a large share of all comments.
+    Lists are rows and not arrays, because one post can hold a large share of all comments. Entries
+    keep their sort key, so stored ones can be numbered again together with late comments.
     """
-    entries = timed(activity).select(owner, "created_utc", "id", item)
-    return number_rows(entries, [owner], ["created_utc", "id", item], "position").select(owner, "position", item)
-
-
-def behind_stored(entries: DataFrame, stored: DataFrame, owner: str) -> DataFrame:
-    """Shift the positions of new entries so that they continue their owners' stored lists."""
-    lengths = stored.groupBy(owner).agg(F.count("*").alias("_length"))
-    shifted = F.col("position") + F.coalesce("_length", F.lit(0))
-    return lookup_join(entries, lengths, owner, "left").withColumn("position", shifted).drop("_length")
+    order = ["created_utc", "id", item, "retrieved_on"]
+    return number_rows(timed(activity).select(owner, *order), [owner], order, "position")
 
 
 def as_arrays(entries: DataFrame, by: Sequence[str], item: str, name: str) -> DataFrame:

@@ -1,27 +1,32 @@
 """The batch layer: stored views and the co-comment graph over the whole archive.
 
-It is built once from the raw files and then kept current by merging each day's crawl into it and
-by taking withdrawn comments back out. Every one of these changes is a single commit.
+It is built once from the raw files and then kept current: by merging crawls and streamed comments, by
+taking withdrawn comments back out and, if it is limited to a month, by moving that month on. Every
+change is a single commit that only appends, and leaves all tables equal to a rebuild.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from threadkin.concurrency import side_by_side
-from threadkin.functions.times import DAY_SECONDS
+from threadkin.functions.times import DAY_SECONDS, month_ending
 from threadkin.operators import graph, recommend, views
-from threadkin.operators.activity import archived_activity, attach_posts, authored, members_of
+from threadkin.operators.activity import archived_activity, attach_posts, authored, members_of, past_month
 from threadkin.operators.deltas import comment_roster, shared_post_changes
 from threadkin.operators.joins import key_filter
-from threadkin.operators.ranking import sum_per_key
+from threadkin.operators.ranking import latest_per_key, sum_per_key
 from threadkin.operators.sampling import assign_posts
 from threadkin.sources.archive import accepted, read_archive, read_submissions, rejected
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table, Transform
 
+# A streamed comment is *provisional* until a crawl replaces it. Its retrieved_on is this far before any crawl's.
+_NOT_CRAWLED = -(2**62)
+
 _VIEW_COLUMNS = """
     user_name string, created_ms bigint, url string, subreddit string, title string, body string,
     id string, retrieved_on bigint, year_month string
@@ -31,6 +36,13 @@ _OFFER_COLUMNS = """
 """
 ADJACENCY_COLUMNS = "user_name string, neighbor string, weight bigint"
 _BY_USER_STRONGEST_FIRST = ("user_name", *graph.STRONGEST_FIRST)
+_ENTRY_COLUMNS = "created_utc bigint, id string, retrieved_on bigint, revision bigint"
+
+
+def _latest_revision(*key: str, value: str) -> Transform:
+    """The fold of a table whose keys are rewritten. A row without ``value`` deletes its key."""
+    return lambda rows: latest_per_key(rows, key, ["revision"]).where(F.col(value).isNotNull())
+
 
 ACTIVITY = Table(
     "activity",
@@ -52,13 +64,24 @@ POST_DETAILS = Table(
 )
 OFFERS = Table("offers", _OFFER_COLUMNS, ("user_name",), recommend.first_comments)
 FALLBACK_POOL = Table("fallback_pool", _OFFER_COLUMNS, fold=recommend.fallback_pool)
-USER_LISTS = Table("user_lists", "user_name string, position bigint, url string", ("user_name", "position"))
-POST_LISTS = Table("post_lists", "url string, position bigint, user_name string", ("url", "position"))
+USER_LISTS = Table(
+    "user_lists",
+    f"user_name string, position bigint, url string, {_ENTRY_COLUMNS}",
+    ("user_name", "position"),
+    _latest_revision("user_name", "position", value="url"),
+)
+POST_LISTS = Table(
+    "post_lists",
+    f"url string, position bigint, user_name string, {_ENTRY_COLUMNS}",
+    ("url", "position"),
+    _latest_revision("url", "position", value="user_name"),
+)
 MEMBERS = Table(
     "members",
     "url string, user_name string, comments bigint",
     ("url", "user_name"),
     partial(sum_per_key, key=("url", "user_name")),
+    also_by="user_name",
 )
 GRAPH = Table("graph", ADJACENCY_COLUMNS, _BY_USER_STRONGEST_FIRST, partial(sum_per_key, key=("user_name", "neighbor")))
 MONTHLY_GRAPH = Table(
@@ -68,15 +91,26 @@ MONTHLY_GRAPH = Table(
     partial(sum_per_key, key=("year_month", "user_name", "neighbor")),
     by_month=True,
 )
-STRONGEST = Table("strongest_neighbor", ADJACENCY_COLUMNS, ("user_name",), graph.single_strongest)
+STRONGEST = Table(
+    "strongest_neighbor",
+    f"{ADJACENCY_COLUMNS}, revision bigint",
+    ("user_name",),
+    _latest_revision("user_name", value="neighbor"),
+)
+# The comments that may never return, and the rows that readers skip until a compaction drops them.
+WITHDRAWN = Table("withdrawn", "id string")
+REMOVED = Table("removed", "id string, retrieved_on bigint")
 QUARANTINE = Table("quarantine", "source_file string, reason string, raw_line string")
-EDGE_CHANGES = Table("edge_changes", "load string, user1 string, user2 string, old_weight bigint, new_weight bigint")
+EDGE_CHANGES = Table(
+    "edge_changes", "load string, revision bigint, user1 string, user2 string, old_weight bigint, new_weight bigint"
+)
 
 # Views in which the newest row of a key wins, selections of comments that spare a recommendation
 # from reading all activity, and lists with their owner and item columns.
 _UPSERTED = (USER_POSTS, POST_USERS, POST_DETAILS)
 _SELECTIONS = (OFFERS, FALLBACK_POOL)
 _LISTS = {USER_LISTS: ("user_name", "url"), POST_LISTS: ("url", "user_name")}
+_OF_WHOLE_ROWS = (ACTIVITY, *_UPSERTED, *_SELECTIONS)
 
 VIEWS = (*_UPSERTED, *_SELECTIONS, *_LISTS)
 ALL_TABLES = (ACTIVITY, MEMBERS, GRAPH, STRONGEST, MONTHLY_GRAPH, *VIEWS)
@@ -86,7 +120,7 @@ _COMPUTED_FROM = {GRAPH: MEMBERS, STRONGEST: GRAPH, MONTHLY_GRAPH: ACTIVITY}
 
 
 class BatchLayer:
-    """The batch tables at one location. A layer may keep any subset of ``ALL_TABLES``."""
+    """The batch tables at one location. A layer keeps any subset of ``ALL_TABLES``; changing it needs ``ACTIVITY``."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
@@ -101,77 +135,92 @@ class BatchLayer:
         """A table that the layer must have, optionally narrowed to some keys."""
         if table not in self.store:
             raise LookupError(f"the batch layer at {self.store.root} has no table {table.name}")
-        return self.store.read(table, only)
+        return self.store.folded(table, self._scan(table, only)).drop("revision")
 
     def build(
-        self, activity: DataFrame, tables: Sequence[Table] = ALL_TABLES, rejects: DataFrame | None = None
+        self,
+        activity: DataFrame,
+        tables: Sequence[Table] = ALL_TABLES,
+        rejects: DataFrame | None = None,
+        as_of: datetime | None = None,
     ) -> "BatchLayer":
-        """Replace whatever the layer holds by ``tables``, computed from ``activity``."""
+        """Replace whatever the layer holds by ``tables``, from all ``activity`` or its month up to ``as_of``.
+
+        The activity is computed once, however many tables need it. Earlier withdrawals stay in force.
+        """
         for table, source in _COMPUTED_FROM.items():
             if table in tables and source not in tables:
                 raise ValueError(f"{table.name} can only be stored together with {source.name}")
-        with self.store.transaction(revision=self.revision + 1, loads=[]):
+        withdrawn = self.store.read(WITHDRAWN) if WITHDRAWN in self.store else None
+        activity = self._not_withdrawn(past_month(activity, as_of) if as_of else activity)
+        with self.store.transaction(revision=self.revision + 1, window=list(month_ending(as_of)) if as_of else None):
             self.store.clear()
             if ACTIVITY in tables:
                 self.store.replace(ACTIVITY, activity)
                 activity = self.read(ACTIVITY)
+            elif len({*tables} & {MEMBERS, *VIEWS}) > 1:
+                needed = {"created_utc", *(name for table in tables for name in table.schema.names)}
+                activity = materialize(activity.select(*[name for name in activity.columns if name in needed]))
             writers = [partial(self._rebuild_view, view, activity) for view in VIEWS if view in tables]
             if MEMBERS in tables:
                 writers.append(partial(self._build_graph, activity, tables))
             if MONTHLY_GRAPH in tables:
                 writers.append(lambda: self.store.replace(MONTHLY_GRAPH, monthly_adjacency(activity), clustered=True))
-            if rejects is not None:
-                writers.append(partial(self.store.replace, QUARANTINE, rejects))
+            kept = {QUARANTINE: rejects, WITHDRAWN: withdrawn}
+            writers += [partial(self.store.replace, table, rows) for table, rows in kept.items() if rows is not None]
             side_by_side(self.spark, writers)
         return self
 
     def merge(self, activity: DataFrame, load: str, **notes) -> DataFrame:
-        """Add new activity to every table the layer keeps, and return the edges whose weight rose.
+        """Add activity to every table, and return the edges that merges named ``load`` have changed.
 
-        Only increments are written; lists grow at their ends. ``load`` names this activity and is
-        committed with it, so merging the same load again only repeats its report.
+        Rows are recognized by ``id`` and ``retrieved_on``, so a load may be repeated or completed
+        later. A crawled comment replaces its provisional rows. Withdrawn comments stay out, and so do
+        those from before the layer's month, if it has one.
         """
-        if not self.revision:
-            raise LookupError(f"no batch layer has been built at {self.store.root}")
-        loads = self.store.notes["loads"]
-        if load not in loads:
-            activity = materialize(activity)
-            with self.store.transaction(revision=self.revision + 1, loads=[*loads, load], **notes):
-                increments = self._weight_increments(activity, +1, load)
-                increments |= {view: self._view_increment(view, activity) for view in VIEWS if view in self.store}
-                if ACTIVITY in self.store:
-                    increments[ACTIVITY] = activity
-                if STRONGEST in self.store:
-                    raised = increments[EDGE_CHANGES].selectExpr("user1", "user2", "new_weight AS weight")
-                    increments[STRONGEST] = graph.single_strongest(graph.both_directions(raised))
-                self._append(increments)
+        self._take_in(activity, load, notes)
+        return self._edge_changes(load)
+
+    def advance(self, activity: DataFrame, as_of: datetime) -> DataFrame:
+        """Move the layer to the month that ends with ``as_of``, and return the edges that this changed.
+
+        Older rows expire, and those of ``activity`` that lie in the month and are missing are added.
+        Advancing to the same moment again changes nothing.
+        """
+        window = list(month_ending(as_of))
+        if window < (self.store.notes.get("window") or window):
+            raise ValueError("a layer cannot move back in time; rebuild it instead")
+        expired = self.read(ACTIVITY).where(F.col("created_utc").isNull() | (F.col("created_utc") <= window[0]))
+        load = f"until-{window[1]}"
+        self._take_in(past_month(activity, as_of), load, {"window": window}, expired)
         return self._edge_changes(load)
 
     def withdraw(self, ids: DataFrame) -> DataFrame:
-        """Take the comments with these ids out of every table, and return the edges that weakened.
+        """Take the comments with these ids out of every table for good, and return the edges that weakened.
 
-        Weights are lowered by negative increments, and an edge that reaches zero disappears. Tables
-        that hold the comments' text are rewritten. Ids that are already gone change nothing.
+        Only their users' and posts' entries are computed again. Their text stays in the files, unread,
+        until ``compact``. Ids that were withdrawn before change nothing.
         """
-        load = f"withdrawal-{self.revision + 1}"
-        ids, activity = materialize(ids), self.read(ACTIVITY)
-        removed = materialize(activity.join(ids, "id", "left_semi").select("year_month", "url", "user_name"))
-        first_month = removed.agg(F.min("year_month")).first()[0]
-        if first_month is not None:
+        load, activity = f"withdrawal-{self.revision + 1}", self.read(ACTIVITY)
+        ids = materialize(self._not_withdrawn(ids.select("id").dropna().distinct()))
+        if not ids.isEmpty():
             with self.store.transaction(revision=self.revision + 1):
-                self._append(self._weight_increments(removed, -1, load))
-                remaining = activity.where(F.col("year_month") >= first_month).join(ids, "id", "left_anti")
-                self.store.replace(ACTIVITY, remaining, first_month)
-                stale = [view for view in VIEWS if view in self.store]
-                side_by_side(self.spark, [partial(self._rebuild_view, view, self.read(ACTIVITY)) for view in stale])
-                if STRONGEST in self.store:
-                    self.store.replace(STRONGEST, graph.single_strongest(self.read(GRAPH)))
+                self.store.append(WITHDRAWN, ids)
+                self._change(activity.limit(0), _departing(key_filter(ids, "id")(activity)), load)
         return self._edge_changes(load)
 
     def compact(self) -> None:
-        """Fold all increments into their tables, so that reading needs no further shuffle."""
+        """Fold all increments and removals into their tables, so that reading needs no further shuffle."""
+
+        def compact_table(table: Table) -> None:
+            if REMOVED in self.store and table in _OF_WHOLE_ROWS:
+                self.store.replace(table, self.read(table))
+            else:
+                self.store.compact(table)
+
         with self.store.transaction():
-            side_by_side(self.spark, [partial(self.store.compact, table) for table in ALL_TABLES])
+            side_by_side(self.spark, [partial(compact_table, table) for table in ALL_TABLES if table in self.store])
+            self.store.clear(REMOVED)
 
     def lookup(self, users: DataFrame) -> DataFrame:
         """For these users: their posts, everybody on those posts, and their edges, as one keyed list."""
@@ -182,68 +231,139 @@ class BatchLayer:
         user_edges = self.read(GRAPH, asked).selectExpr("'user_edges'", "*")
         return user_posts.union(post_users).union(user_edges).toDF("kind", "lookup_key", "item", "amount")
 
+    def _scan(self, table: Table, only: Transform | None = None) -> DataFrame:
+        rows = self.store.scan(table, only)
+        if REMOVED in self.store and table in _OF_WHOLE_ROWS:
+            return _by_identity(rows, self.store.read(REMOVED), "left_anti")
+        return rows
+
+    def _not_withdrawn(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.store.read(WITHDRAWN), "id", "left_anti") if WITHDRAWN in self.store else rows
+
+    def _revised(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("revision", F.lit(self.revision + 1))
+
     def _build_graph(self, activity: DataFrame, tables: Sequence[Table]) -> None:
         self.store.replace(MEMBERS, members_of(activity))
         if GRAPH in tables:
             self.store.replace(GRAPH, graph.adjacency_of(self.read(MEMBERS)), clustered=True)
         if STRONGEST in tables:
-            self.store.replace(STRONGEST, graph.single_strongest(self.read(GRAPH)))
+            self.store.replace(STRONGEST, self._revised(graph.single_strongest(self.read(GRAPH))))
 
     def _rebuild_view(self, view: Table, activity: DataFrame) -> None:
-        self.store.replace(view, _view_rows(view, activity))
-
-    def _view_increment(self, view: Table, activity: DataFrame) -> DataFrame:
-        rows = _view_rows(view, activity)
-        if view not in _LISTS:
-            return rows
-        owner, _ = _LISTS[view]
-        return views.behind_stored(rows, self.read(view, key_filter(activity, owner)), owner)
-
-    def _weight_increments(self, activity: DataFrame, sign: int, load: str) -> dict[Table, DataFrame]:
-        """What to append to the members and graphs when ``activity`` is added (+1) or removed (-1)."""
-        if MEMBERS not in self.store and MONTHLY_GRAPH not in self.store:
-            return {}
-
-        def change(*by: str) -> DataFrame:
-            return members_of(activity, by).withColumn("comments", F.col("comments") * sign)
-
-        on_posts = key_filter(activity, "url")
-        increments = {MEMBERS: change()} if MEMBERS in self.store else {}
-        if GRAPH in self.store:
-            roster = materialize(comment_roster(self.read(MEMBERS, on_posts), change()))
-            edges = materialize(shared_post_changes(roster))
-            increments[GRAPH] = graph.both_directions(edges)
-            increments[EDGE_CHANGES] = self._old_and_new_weights(edges).withColumn("load", F.lit(load))
+        self.store.replace(view, self._revised(_view_rows(view, activity)))
+
+    def _take_in(self, activity: DataFrame, load: str, notes: dict, expired: DataFrame | None = None) -> None:
+        """Work out which rows come and which go, and commit that together with the ``notes``."""
+        if not self.revision:
+            raise LookupError(f"no batch layer has been built at {self.store.root}")
+        if window := (self.store.notes | notes).get("window"):
+            activity = activity.where(F.col("created_utc") > window[0])
+        offered = materialize(self._not_withdrawn(activity).select(*ACTIVITY.schema.names))
+        known = _departing(self.read(ACTIVITY, key_filter(offered, "id")))
+        added, removed = offered, known.limit(0)
+        if not known.isEmpty():
+            added = materialize(_missing(offered, known))
+            removed = known.where(is_provisional()).join(offered.where(~is_provisional()), "id", "left_semi")
+        if expired is not None:
+            removed = _departing(_by_identity(self.read(ACTIVITY), removed.unionByName(expired, True), "left_semi"))
+        if self.store.notes | notes != self.store.notes or not (added.isEmpty() and removed.isEmpty()):
+            with self.store.transaction(revision=self.revision + 1, **notes):
+                self._change(added, removed, load)
+
+    def _change(self, added: DataFrame, removed: DataFrame, load: str) -> None:
+        """Bring every table in line with activity that has gained and lost these rows."""
+        has_losses = not removed.isEmpty()
+        signed = added.withColumn("comments", F.lit(1)).unionByName(removed.withColumn("comments", F.lit(-1)), True)
+        updates = [partial(self._change_graph, signed, load)] if MEMBERS in self.store else []
         if MONTHLY_GRAPH in self.store:
-            by = ["year_month"]
-            roster = materialize(comment_roster(members_of(self.read(ACTIVITY, on_posts), by), change(*by), by))
-            increments[MONTHLY_GRAPH] = graph.both_directions(shared_post_changes(roster, by))
-        return increments
+            updates.append(partial(self._change_monthly_graph, signed, self.read(ACTIVITY)))
+
+        self.store.append(ACTIVITY, added)
+        if has_losses:
+            self.store.append(REMOVED, removed.select(*REMOVED.schema.names).distinct())
+        for view in (view for view in VIEWS if view in self.store):
+            if view in _LISTS:
+                updates.append(partial(self._renumber, view, added, removed))
+            elif has_losses:
+                updates.append(partial(self._refill, view, added, removed))
+            else:
+                updates.append(partial(self.store.append, view, _view_rows(view, added)))
+        side_by_side(self.spark, updates)
+
+    def _change_graph(self, signed: DataFrame, load: str) -> None:
+        change, stored = _member_changes(signed), self.read(MEMBERS, key_filter(signed, "url"))
+        if GRAPH not in self.store:
+            return self.store.append(MEMBERS, change)
+        edges = materialize(shared_post_changes(materialize(comment_roster(stored, change))))
+        increments = graph.both_directions(edges)
+        touched = key_filter(increments, "user_name")
+        old = graph.one_direction(self.read(GRAPH, touched)).withColumnRenamed("weight", "old_weight")
+        report = edges.join(old, ["user1", "user2"], "left").fillna({"old_weight": 0})
+        report = report.withColumns({"new_weight": F.col("old_weight") + F.col("weight"), "load": F.lit(load)})
+        appends = {MEMBERS: change, GRAPH: increments, EDGE_CHANGES: self._revised(report)}
+        side_by_side(self.spark, [partial(self.store.append, table, rows) for table, rows in appends.items()])
+        if STRONGEST in self.store:
+            strongest = graph.single_strongest(self.read(GRAPH, touched))
+            self._rewrite(STRONGEST, self.read(STRONGEST, touched), strongest)
+
+    def _change_monthly_graph(self, signed: DataFrame, earlier_activity: DataFrame) -> None:
+        by = ["year_month"]
+        stored = members_of(key_filter(signed, "url")(earlier_activity), by)
+        roster = materialize(comment_roster(stored, _member_changes(signed, by), by))
+        self.store.append(MONTHLY_GRAPH, graph.both_directions(shared_post_changes(roster, by)))
+
+    def _renumber(self, lists: Table, added: DataFrame, removed: DataFrame) -> None:
+        """Put the touched owners' lists back in time order."""
+        owner, item = _LISTS[lists]
+        old = materialize(self.read(lists, key_filter(added.select(owner).union(removed.select(owner)), owner)))
+        staying = _by_identity(old, removed, "left_anti").drop("position")
+        self._rewrite(lists, old, views.list_entries(staying.union(added.select(*staying.columns)), owner, item))
+
+    def _rewrite(self, table: Table, old: DataFrame, new: DataFrame) -> None:
+        """Append only the keys whose rows differ, those that are gone as rows without values."""
+        key, values = list(table.order), old.drop(*table.order).columns
+        both = new.join(old.select(*key, F.struct(*values).alias("old")), key, "full")
+        self.store.append(table, self._revised(both.where(~F.struct(*values).eqNullSafe(F.col("old")))))
+
+    def _refill(self, view: Table, added: DataFrame, removed: DataFrame) -> None:
+        """Add the new rows to a view, and the older ones that move up where it has lost some."""
+        if view is FALLBACK_POOL and not _by_identity(self.store.scan(view), removed, "left_semi").isEmpty():
+            return self._rebuild_view(view, self.read(ACTIVITY))
+        self.store.append(view, _view_rows(view, added))
+        if view.order:
+            touched, columns = key_filter(removed, view.order[0]), view.schema.names
+            due = _view_rows(view, self.read(ACTIVITY, touched)).select(*columns)
+            self.store.append(view, due.exceptAll(self._scan(view, touched).select(*columns)))
+
+    def _edge_changes(self, load: str) -> DataFrame:
+        pairs = self.store.read(EDGE_CHANGES).where(F.col("load") == load).groupBy("user1", "user2")
+        first, last = F.min_by("old_weight", "revision"), F.max_by("new_weight", "revision")
+        return pairs.agg(first.alias("old_weight"), last.alias("new_weight")).where("old_weight != new_weight")
 
-    def _old_and_new_weights(self, changes: DataFrame) -> DataFrame:
-        stored = self.read(GRAPH, key_filter(changes.selectExpr("user1 AS user_name"), "user_name"))
-        old = graph.one_direction(stored).withColumnRenamed("weight", "old_weight")
-        both = changes.join(old, ["user1", "user2"], "left").fillna({"old_weight": 0})
-        return both.withColumn("new_weight", F.col("old_weight") + F.col("weight"))
 
-    def _append(self, increments: dict[Table, DataFrame]) -> None:
-        side_by_side(self.spark, [partial(self.store.append, table, rows) for table, rows in increments.items()])
+def provisional_since(seconds: str) -> Column:
+    """The ``retrieved_on`` of a comment that was streamed at this time and has not been crawled yet."""
+    return F.col(seconds) + _NOT_CRAWLED
 
-    def _edge_changes(self, load: str) -> DataFrame:
-        return self.store.read(EDGE_CHANGES).where(F.col("load") == load).drop("load")
+
+def is_provisional() -> Column:
+    """Whether a stored row came from the stream."""
+    return F.coalesce(F.col("retrieved_on") < _NOT_CRAWLED // 2, F.lit(False))
 
 
 def build_from_archive(
-    spark: SparkSession, archive: str, pool: str, output: str, random_posts: bool = False
+    spark: SparkSession, archive: str, pool: str, output: str, random_posts: bool = False, as_of: datetime | None = None
 ) -> BatchLayer:
     """Rebuild all batch tables from raw monthly files, keeping rejected lines in a quarantine table.
 
-    With ``random_posts``, comments get a post drawn from the pool instead of the one they name.
+    With ``random_posts``, comments get a post drawn from the pool instead of the one they name. With
+    ``as_of``, the layer holds only the month that ends then.
     """
     decoded = materialize(read_archive(spark, archive))
     comments, submissions = authored(accepted(decoded)), read_submissions(spark, pool)
     activity = assign_posts(comments, submissions) if random_posts else attach_posts(comments, submissions)
-    return BatchLayer(spark, output).build(activity, rejects=rejected(decoded))
+    return BatchLayer(spark, output).build(activity, rejects=rejected(decoded), as_of=as_of)
 
 
 def merge_crawl_day(layer: BatchLayer, comments: DataFrame, submissions: DataFrame, day: int) -> DataFrame:
@@ -262,3 +382,30 @@ def _view_rows(view: Table, activity: DataFrame) -> DataFrame:
     if view in _LISTS:
         return views.list_entries(activity, *_LISTS[view])
     return view.fold(views.stamped(activity) if view in _UPSERTED else activity)
+
+
+def _departing(activity: DataFrame) -> DataFrame:
+    """What must be known of stored rows in order to take them out, computed once."""
+    return materialize(activity.select("id", "retrieved_on", "year_month", "url", "user_name"))
+
+
+def _by_identity(rows: DataFrame, others: DataFrame, how: str, *carried: str) -> DataFrame:
+    """Join on ``id`` and ``retrieved_on``, which may be null."""
+    others = others.selectExpr("id AS other_id", "retrieved_on AS other_crawl", *carried)
+    joined = rows.join(others, F.expr("id = other_id AND retrieved_on <=> other_crawl"), how)
+    return joined.select(*rows.columns, *carried)
+
+
+def _missing(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """The offered rows that are not stored yet. Exact copies count, but a streamed row never follows its crawl."""
+    streamed = offered.where(is_provisional()).join(known.where(~is_provisional()), "id", "left_anti")
+    wanted = offered.where(~is_provisional()).unionByName(streamed)
+    stored = known.groupBy("id", "retrieved_on").count()
+    copy_no = F.row_number().over(Window.partitionBy("id", "retrieved_on").orderBy("url", "user_name"))
+    further_copies = _by_identity(wanted, stored, "inner", "count").withColumn("copy_no", copy_no).where("copy_no > count")
+    return _by_identity(wanted, stored, "left_anti").union(further_copies.select(*wanted.columns))
+
+
+def _member_changes(signed: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    key = [*by, "url", "user_name"]
+    return sum_per_key(signed.select(*key, "comments"), key)

@@ -7,12 +7,12 @@ from threadkin.concurrency import side_by_side
 from threadkin.operators import graph, recommend
 from threadkin.operators.activity import on_posts_of
 from threadkin.operators.ego import ego_documents
-from threadkin.operators.joins import key_filter
+from threadkin.operators.joins import KeyFilter, key_filter, lookup_join, tiled_join
 from threadkin.operators.neighbors import top_neighbors
-from threadkin.plans.batch_layer import FALLBACK_POOL, GRAPH, MEMBERS, OFFERS, BatchLayer
+from threadkin.plans.batch_layer import FALLBACK_POOL, GRAPH, MEMBERS, OFFERS, POST_DETAILS, BatchLayer
 from threadkin.sinks.documents import write_documents
 from threadkin.storage.scratch import materialize
-from threadkin.storage.store import Store, Table, Transform
+from threadkin.storage.store import Store, Table
 from threadkin.streaming import views as live_views
 from threadkin.streaming.live_layer import LiveLayer
 
@@ -40,7 +40,7 @@ def single_request(spark: SparkSession, user_name: str | None) -> DataFrame:
     return spark.range(1, numPartitions=1).toDF("request_id").withColumn("user_name", F.lit(user_name).cast("string"))
 
 
-def merged_adjacency(live: LiveLayer, only: Transform | None = None) -> DataFrame:
+def merged_adjacency(live: LiveLayer, only: KeyFilter | None = None) -> DataFrame:
     """The stored batch and live graphs added up, optionally for some users only."""
     return graph.merge_layers(live.batch.read(GRAPH, only), live.adjacency(only))
 
@@ -50,26 +50,17 @@ def answer_requests(live: LiveLayer, requests: DataFrame | str, output: str) ->
 
     ``ANSWERS`` gets one unseen post from each of the user's closest neighbors. A request without a
     name or without neighbors is marked there, and gets random comments in ``FALLBACKS``.
-
-    Neighbors come from the two stored graphs where those add up, and otherwise from the stored members.
     """
     spark, batch = live.spark, live.batch
     if isinstance(requests, str):
         requests = single_request(spark, requests)
-    live_activity = live.store.read(live_views.ACTIVITY)
-    members = batch.read(MEMBERS).select("url", "user_name").union(live_activity.select("url", "user_name"))
-
     of_askers = key_filter(requests, "user_name")
-    if GRAPH in batch.store and live.complements_batch_graph:
-        neighbors = materialize(graph.strongest(merged_adjacency(live, of_askers)))
-    else:
-        members = materialize(on_posts_of(requests, members)(members).distinct())
-        neighbors = materialize(top_neighbors(members, requests))
-
-    of_neighbors = key_filter(neighbors.selectExpr("neighbor AS user_name"), "user_name")
-    titles = live.store.read(live_views.TITLES)
-    offers = recommend.layered_offers(batch.read(OFFERS, of_neighbors), of_neighbors(live_activity), titles)
-    picks = recommend.recommend(neighbors, offers, of_askers(members))
+    neighbors = _closest(live, requests, of_askers)
+    of_neighbors = key_filter(neighbors, "neighbor").on("user_name")
+    their_comments = live.store.read(live_views.ACTIVITY, of_neighbors)
+    titles = live.store.read(live_views.TITLES, key_filter(their_comments, "url"))
+    offers = recommend.layered_offers(batch.read(OFFERS, of_neighbors), their_comments, titles)
+    picks = recommend.recommend(neighbors, offers, live.members_of_both_layers(of_askers))
 
     store, cold = Store(spark, output), recommend.cold_requests(requests, neighbors)
     writers = [
@@ -81,6 +72,28 @@ def answer_requests(live: LiveLayer, requests: DataFrame | str, output: str) ->
     return store
 
 
+def all_unseen_posts(live: LiveLayer, users: DataFrame | str) -> DataFrame:
+    """Every post of a user's closest neighbors that the user lacks, for a table of users or a single name.
+
+    With a batch layer of one month, these are the unseen posts of the past month. Everything is
+    fetched by key. The title is the latest live one, or else that of the batch layer's ``POST_DETAILS``.
+    """
+    if isinstance(users, str):
+        users = single_request(live.spark, users)
+    of_askers = key_filter(users, "user_name")
+    neighbors = _closest(live, users, of_askers)
+    theirs = live.members_of_both_layers(key_filter(neighbors, "neighbor").on("user_name"))
+    candidates = tiled_join(neighbors, materialize(theirs.toDF("url", "neighbor").distinct()), "neighbor")
+    posts = materialize(recommend.unseen(candidates, live.members_of_both_layers(of_askers)))
+
+    on_posts = key_filter(posts, "url")
+    archived = live.batch.read(POST_DETAILS, on_posts).selectExpr("url", "title AS archived_title")
+    titled = recommend.attach_titles(posts, live.store.read(live_views.TITLES, on_posts))
+    return lookup_join(titled, archived, "url", "left").selectExpr(
+        "user_name", "neighbor AS other_user", "url", "rank", "weight", "coalesce(title, archived_title) AS title"
+    )
+
+
 def request_pages(answered: Store, requests: DataFrame) -> DataFrame:
     """The JSON list to show for each request: its picks, the fallback's draws, or nothing if all is seen."""
     draws = answered.read(FALLBACKS).withColumnRenamed("draw", "rank")
@@ -114,3 +127,11 @@ def export_ego_graphs(batch: BatchLayer, users: DataFrame, output: str) -> DataF
     documents = materialize(ego_documents(own.union(onward), users))
     write_documents(documents, "center", output)
     return documents
+
+
+def _closest(live: LiveLayer, users: DataFrame, of_users: KeyFilter) -> DataFrame:
+    """From the two stored graphs where those add up, and otherwise from the stored members."""
+    if GRAPH in live.batch.store and live.complements_batch_graph:
+        return materialize(graph.strongest(merged_adjacency(live, of_users)))
+    around = live.members_of_both_layers(on_posts_of(users, live.members_of_both_layers))
+    return materialize(top_neighbors(materialize(around.distinct()), users))

@@ -53,20 +53,23 @@ def describe_recording(spark: SparkSession, location: str) -> DataFrame:
 
 
 def publish_recordings(
-    spark: SparkSession, recordings: str, destination: str, quarantine: str, per_second: int = MESSAGES_PER_SECOND
+    spark: SparkSession,
+    recordings: str,
+    destination: str,
+    quarantine: str,
+    per_second: int | None = MESSAGES_PER_SECOND,
 ) -> DataFrame:
-    """Publish the first ``per_second`` messages of every recorded second, and return what was sent.
+    """Publish the first ``per_second`` messages of every recorded second, or all, and return what was sent.
 
     Lines that are not one JSON array are added to the ``quarantine`` table.
     """
     unpacked = materialize(unpack_seconds(read_numbered_lines(spark, recordings), per_second))
     broken = rejected(unpacked).select("line_id", "source_file", "reason", "raw_line")
-    side_by_side(
-        spark, [partial(publish, accepted(unpacked), destination), partial(broken.write.parquet, quarantine, "append")]
-    )
+    send = partial(publish, accepted(unpacked), destination, ["line_id", "position"])
+    side_by_side(spark, [send, partial(broken.write.parquet, quarantine, "append")])
     return message_fields(accepted(unpacked).select("line_id", "position", "payload"))
 
 
 def publish_feed(feed: DataFrame, destination: str) -> None:
     """Publish decoded comments directly, without recording them first."""
-    publish(feed.select(compact_json(F.struct(*_RECORDED)).alias("payload")), destination)
+    publish(feed.withColumn("payload", compact_json(F.struct(*_RECORDED))), destination, ["arrival_no"])

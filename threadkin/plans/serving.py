@@ -4,7 +4,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from threadkin.functions.names import weighted_name
 from threadkin.operators.graph import strongest
@@ -49,7 +48,7 @@ def export_batch_layer(layer: BatchLayer, wide: Destination, cache: Destination)
     The cache's keys are ``posts:<page>:<user>``, ``users:<page>:<url>`` and ``neighbor:<user>``. A list
     is set page by page and never appended to, so no value grows without bound and no retry repeats entries.
 
-    Upserts remove nothing, so after a withdrawal load into empty stores and switch the front end over.
+    Keys that the layer no longer has, after a withdrawal or once their month is over, stop being served.
     """
     graph = layer.read(batch.GRAPH)
     sources = {
@@ -59,7 +58,7 @@ def export_batch_layer(layer: BatchLayer, wide: Destination, cache: Destination)
         EDGES: graph,
         TOP_NEIGHBORS: strongest(graph),
     }
-    wide.upsert({table: rows.select(*StructType.fromDDL(table.columns).names) for table, rows in sources.items()})
+    wide.synchronize({table: rows.select(*table.names) for table, rows in sources.items()})
 
     best = layer.read(batch.STRONGEST).select(
         F.concat(F.lit("neighbor:"), "user_name"), weighted_name("weight", "neighbor")
@@ -67,7 +66,7 @@ def export_batch_layer(layer: BatchLayer, wide: Destination, cache: Destination)
     lists = _pages(layer.read(batch.USER_LISTS), "posts", "user_name", "url").union(
         _pages(layer.read(batch.POST_LISTS), "users", "url", "user_name")
     )
-    cache.upsert({CACHE: lists.union(best)})
+    cache.synchronize({CACHE: lists.union(best)})
 
 
 def create_statements(keyspace: str) -> list[str]:

@@ -1,20 +1,24 @@
 """Building the batch layer's views and keeping them current."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadkin.functions.times import DAY_SECONDS, day_of
-from threadkin.operators.activity import withdrawn_ids
+from threadkin.operators.activity import archived_activity, filed_since, withdrawn_ids
 from threadkin.operators.views import as_arrays
 from threadkin.plans import batch_layer as tables
 from threadkin.plans import serving
-from threadkin.plans.batch_layer import build_from_archive, merge_crawl_day
+from threadkin.plans.batch_layer import BatchLayer, build_from_archive, merge_crawl_day
 from threadkin.plans.monthly_views import MonthlyViews
 from threadkin.queries.definitions import edges_of, with_terms
 from threadkin.queries.site import Site
 from threadkin.sinks.serving import Folder
 from threadkin.storage.store import Store
 
+_VIEWS_AND_GRAPH = (tables.ACTIVITY, tables.MEMBERS, tables.GRAPH, tables.USER_POSTS, tables.POST_USERS)
+
 
 def batch_layer_build(spark: SparkSession, data_dir: str, files: str | None = None) -> DataFrame:
     """Rebuild every batch table from the raw lines, or from monthly ``files``, and return each month's graph."""
@@ -41,7 +45,8 @@ def refresh_monthly_views(
     site = Site(spark, data_dir)
     views = MonthlyViews(spark, site.output("monthly"))
     views.refresh(site.history.where(F.col("retrieved_on") < first_built_at))
-    return views.refresh(site.history, from_month).sizes()
+    recent = archived_activity(filed_since(site.comments, from_month), site.submissions)
+    return views.refresh(recent, from_month).sizes()
 
 
 REFRESH_MONTHLY_VIEWS_SQL = with_terms(f"""
@@ -62,8 +67,7 @@ def daily_incremental_batch(spark: SparkSession, data_dir: str, day: int | None
     if day is None:
         day = site.comments.agg(F.zeroifnull(F.max(day_of("retrieved_on")))).first()[0]
     earlier = site.history.where(F.col("retrieved_on") < day * DAY_SECONDS)
-    layer = site.batch_layer([tables.MEMBERS, tables.GRAPH, tables.USER_POSTS, tables.POST_USERS], earlier)
-    return merge_crawl_day(layer, site.comments, site.submissions, day)
+    return merge_crawl_day(site.batch_layer(_VIEWS_AND_GRAPH, earlier), site.comments, site.submissions, day)
 
 
 DAILY_INCREMENTAL_BATCH_SQL = with_terms(f"""
@@ -88,6 +92,27 @@ GRAPH_RETRACTIONS_SQL = with_terms(f"""
 """)
 
 
+def rolling_batch_layer(
+    spark: SparkSession,
+    data_dir: str,
+    built_as_of: datetime = datetime(2015, 12, 31, tzinfo=timezone.utc),
+    as_of: datetime = datetime(2016, 1, 1, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Store one month as the batch layer, move that month on to ``as_of``, and return the edges that changed."""
+    site = Site(spark, data_dir)
+    kept = [*_VIEWS_AND_GRAPH, tables.USER_LISTS, tables.POST_LISTS]
+    layer = BatchLayer(spark, site.output("batch")).build(site.history, kept, as_of=built_as_of)
+    return layer.advance(site.history.where(F.col("created_utc") > int(built_as_of.timestamp())), as_of)
+
+
+ROLLING_BATCH_LAYER_SQL = with_terms(f"""
+    SELECT user1, user2, coalesce(old.weight, 0) AS old_weight, coalesce(later.weight, 0) AS new_weight
+    FROM {edges_of("history WHERE time > 1448841600 AND time <= 1451520000")} old
+    FULL JOIN {edges_of("history WHERE time > 1448928000 AND time <= 1451606400")} later USING (user1, user2)
+    WHERE old_weight <> new_weight
+""")
+
+
 def user_posts_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the posts-by-user view: one row per user and comment time."""
     view = Site(spark, data_dir).batch_layer([tables.USER_POSTS]).read(tables.USER_POSTS)
@@ -106,7 +131,7 @@ def post_users_view(spark: SparkSession, data_dir: str) -> DataFrame:
     site = Site(spark, data_dir)
     newest = site.authored.agg(F.max("year_month")).first()[0]
     in_newest = F.col("year_month").eqNullSafe(newest)
-    layer = site.batch_layer([tables.POST_USERS], site.history.where(~in_newest))
+    layer = site.batch_layer([tables.ACTIVITY, tables.POST_USERS], site.history.where(~in_newest))
     layer.merge(site.history.where(in_newest), f"month-{newest}")
     view = layer.read(tables.POST_USERS)
     return view.select("url", "user_name", "created_ms", "subreddit", "title", "year_month", "body")
@@ -133,7 +158,8 @@ POSTS_BY_USER_SQL = with_terms("""
 
 def users_by_post(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each post's ordered list of commenters, repeats kept, as one row per position."""
-    return Site(spark, data_dir).batch_layer([tables.POST_LISTS]).read(tables.POST_LISTS)
+    entries = Site(spark, data_dir).batch_layer([tables.POST_LISTS]).read(tables.POST_LISTS)
+    return entries.select("url", "position", "user_name")
 
 
 USERS_BY_POST_SQL = with_terms("""

@@ -53,14 +53,14 @@ def stream_factor_updates(spark: SparkSession, data_dir: str, output: str | None
     """
     site = Site(spark, data_dir)
     location = output or site.output("factors")
-    model = FactorModel.train(site.members, Store(spark, location))
-    if model.is_trained:
-        Replay(site.narrow_feed()).run(StreamJob(spark, location, [FactorUpdates(model, site.members)]), "arrival_no")
-        model.store.reload()
+    archived = site.stored_members(None)
+    model = FactorModel.train(archived, Store(spark, location))
+    Replay(site.narrow_feed()).run(StreamJob(spark, location, [FactorUpdates(model, site.stored_members)]), "arrival_no")
+    model.store.reload()
 
     picks = model.recommend(materialize(site.all_members.join(site.live, "user_name", "left_semi")))
     for column, flag in (("user_name", "new_user"), ("url", "new_post")):
-        picks = picks.join(site.members.select(column).distinct().withColumn(flag, F.lit(False)), column, "left")
+        picks = picks.join(archived.select(column).distinct().withColumn(flag, F.lit(False)), column, "left")
     return picks.fillna(True).select("user_name", "rank", "url", "score", "new_user", "new_post")
 
 

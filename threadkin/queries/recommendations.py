@@ -8,10 +8,12 @@ from threadkin.operators import recommend
 from threadkin.operators.activity import members_around, on_shared_posts
 from threadkin.operators.neighbors import top_neighbors
 from threadkin.plans import front_end
-from threadkin.plans.batch_layer import GRAPH, MEMBERS
+from threadkin.plans.batch_layer import GRAPH, MEMBERS, POST_DETAILS, BatchLayer
 from threadkin.queries.definitions import with_terms
 from threadkin.queries.site import Site
 from threadkin.storage.scratch import materialize
+from threadkin.streaming.live_layer import LiveLayer
+from threadkin.streaming.replay import Replay
 
 
 def recommend_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,6 +136,34 @@ RECOMMEND_RECENT_UNSEEN_SQL = with_terms("""
 """)
 
 
+def recommend_from_stored_layers(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2016, 1, 1, tzinfo=timezone.utc)
+) -> DataFrame:
+    """Store the month up to ``as_of``, stream the feed on top, and serve the focus users all unseen posts."""
+    site = Site(spark, data_dir)
+    batch = BatchLayer(spark, site.output("batch")).build(site.history, [MEMBERS, GRAPH, POST_DETAILS], as_of=as_of)
+    live = LiveLayer(batch, site.output("live"))
+    Replay(site.feed).run(live, "arrival_no")
+    return front_end.all_unseen_posts(live, site.focus_users)
+
+
+RECOMMEND_FROM_STORED_LAYERS_SQL = with_terms("""
+    WITH stored AS (FROM history WHERE time > 1448928000 AND time <= 1451606400),
+    m AS (SELECT url, author FROM stored UNION SELECT url, author FROM live),
+    near AS (
+        SELECT a.author AS user_name, b.author AS other_user, count(*) AS weight,
+               row_number() OVER (PARTITION BY a.author ORDER BY count(*) DESC, b.author DESC) AS rank
+        FROM m a JOIN m b ON a.url = b.url AND a.author <> b.author
+        WHERE a.author IN (SELECT user_name FROM focus_users) GROUP BY a.author, b.author QUALIFY rank <= 6),
+    details AS (
+        FROM stored QUALIFY row_number() OVER (PARTITION BY url ORDER BY time DESC, id DESC, retrieved_on DESC) = 1)
+    SELECT user_name, other_user, theirs.url, rank, weight, coalesce(t.title, d.title) AS title
+    FROM near JOIN m theirs ON theirs.author = other_user
+    ANTI JOIN m own ON own.url = theirs.url AND own.author = user_name
+    LEFT JOIN live_titles t ON t.url = theirs.url LEFT JOIN details d ON d.url = theirs.url
+""")
+
+
 def recommend_weighted_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested user's six unseen posts with the greatest summed weight of close neighbors."""
     site = Site(spark, data_dir)

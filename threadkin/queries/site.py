@@ -1,19 +1,18 @@
 """The site's tables in one folder, and the inputs that most queries derive from them."""
 
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from threadkin import settings
 from threadkin.operators.activity import archived_activity, authored, live_activity, members_of, thread_members
-from threadkin.plans.batch_layer import BatchLayer
+from threadkin.plans.batch_layer import MEMBERS, BatchLayer
 from threadkin.sources import schemas
 from threadkin.sources.archive import read_submissions
 from threadkin.storage.scratch import materialize, scratch_path
-from threadkin.storage.store import Store, Table, Transform
-from threadkin.streaming.job import Step, StreamJob, stateful_settings
+from threadkin.storage.store import Store, Table
+from threadkin.streaming.job import History, Step, StreamJob
 from threadkin.streaming.live_layer import LiveLayer
 from threadkin.streaming.replay import Replay
 
@@ -86,6 +85,11 @@ class Site:
         """The archive's members, computed once."""
         return materialize(self.members_by())
 
+    @cached_property
+    def stored_members(self) -> History:
+        """The archive's members in a batch layer, from which streaming steps fetch them by key."""
+        return partial(self.batch_layer([MEMBERS]).read, MEMBERS)
+
     @cached_property
     def all_members(self) -> DataFrame:
         """The members of archive and feed together, computed once."""
@@ -123,13 +127,5 @@ class Site:
         """Replay the whole feed by ``order`` into a job of one step."""
         return Replay(self.narrow_feed(details)).run(StreamJob(self.spark, self.output("stream"), [step]), order)
 
-    def streamed_through(self, operator: Transform, step: Step, order: str, details: Sequence[str] = ()) -> StreamJob:
-        """The same through a stateful stream ``operator``, with a state partition per core or input file."""
-        replay = Replay(self.narrow_feed(details))
-        useful = max(self.spark.sparkContext.defaultParallelism, len(self.feed.inputFiles()))
-        partitions = min(useful, settings.shuffle_partitions(self.spark))
-        job = StreamJob(self.spark, self.output("stream"), [step], stateful_settings(partitions))
-        return replay.run(job, order, operator(replay.stream))
-
     def _read(self, table: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.location(table))

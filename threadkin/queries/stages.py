@@ -5,7 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from threadkin.operators import recommend
-from threadkin.operators.activity import on_shared_posts, past_month, since_month
+from threadkin.operators.activity import authored, filed_since, on_shared_posts, past_month
 from threadkin.operators.graph import neighbors_of
 from threadkin.operators.neighbors import top_neighbors
 from threadkin.plans import front_end, recordings
@@ -42,7 +42,7 @@ DROP_DELETED_AUTHORS_SQL = with_terms(_AUTHORED)
 
 def filter_from_month(spark: SparkSession, data_dir: str, from_month: str = "2015_11") -> DataFrame:
     """The comments that a refresh from a month on would read."""
-    return since_month(Site(spark, data_dir).authored, from_month)
+    return authored(filed_since(Site(spark, data_dir).comments, from_month))
 
 
 FILTER_FROM_MONTH_SQL = with_terms(f"{_AUTHORED} AND year_month >= '2015_11'")
@@ -114,10 +114,10 @@ PUBLISH_COMMENTS_SQL = f"SELECT {', '.join(schemas.MESSAGE.names)} FROM live_com
 
 
 def stream_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the recorded feeds, subscribe to the destination, and return the usable comments received."""
+    """Publish the recorded feeds whole, subscribe to the destination, and return the usable comments received."""
     site = Site(spark, data_dir)
     topic = site.output("messages")
-    recordings.publish_recordings(spark, site.location("replay_lines"), topic, site.output("quarantine"))
+    recordings.publish_recordings(spark, site.location("replay_lines"), topic, site.output("quarantine"), None)
     job = StreamJob(spark, site.output("received"), [views.log_decoded, views.quarantine_rejected])
     job.catch_up(decode_records(subscribe(spark, topic)))
     return job.read(views.DECODED).select(*schemas.MESSAGE.names)
@@ -125,7 +125,7 @@ def stream_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_COMMENTS_SQL = with_terms(f"""
     SELECT {_MESSAGE_FIELDS} FROM recorded
-    WHERE position < 1000 AND list_has_all(json_keys(message), {schemas.MESSAGE.names})
+    WHERE list_has_all(json_keys(message), {schemas.MESSAGE.names})
       AND (message ->> 'author') <> '[deleted]'
 """)
 

@@ -152,8 +152,7 @@ STREAM_RUNNING_WEIGHTS_SQL = with_terms(f"""
 def stream_history_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every arriving comment, strengthen its author's ties to all commenters on their archived posts."""
     site = Site(spark, data_dir)
-    history = site.batch_layer([MEMBERS]).read(MEMBERS)
-    return site.streamed(partial(edges.add_history_weights, history), "arrival_no").read(edges.GRAPH)
+    return site.streamed(partial(edges.add_history_weights, site.stored_members), "arrival_no").read(edges.GRAPH)
 
 
 STREAM_HISTORY_EDGES_SQL = with_terms(_history_edges("live"))
@@ -162,7 +161,7 @@ STREAM_HISTORY_EDGES_SQL = with_terms(_history_edges("live"))
 def stream_both_layer_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same through the author's earlier posts in both the archive and the feed."""
     site = Site(spark, data_dir)
-    return site.streamed(partial(edges.add_both_layer_weights, site.members), "arrived_at").read(edges.GRAPH)
+    return site.streamed(partial(edges.add_both_layer_weights, site.stored_members), "arrived_at").read(edges.GRAPH)
 
 
 STREAM_BOTH_LAYER_EDGES_SQL = with_terms("""
@@ -181,7 +180,7 @@ STREAM_BOTH_LAYER_EDGES_SQL = with_terms("""
 def stream_edge_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every ten seconds' exact graph increments, split by where the other user came from."""
     site = Site(spark, data_dir)
-    return site.streamed(partial(edges.log_edge_sources, site.members), "arrived_at").read(edges.EDGE_LOG)
+    return site.streamed(partial(edges.log_edge_sources, site.stored_members), "arrived_at").read(edges.EDGE_LOG)
 
 
 STREAM_EDGE_DELTAS_SQL = with_terms("""

@@ -4,14 +4,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadkin.operators.neighbors import top_neighbors
+from threadkin.plans.batch_layer import MEMBERS
 from threadkin.queries.definitions import with_terms
 from threadkin.queries.site import Site
+from threadkin.sinks.serving import Folder
 from threadkin.sources import schemas
 from threadkin.sources.topic import decode_records, subscribe
-from threadkin.storage.scratch import materialize
+from threadkin.storage.store import Store
 from threadkin.streaming import alerts, monitoring, page_requests, sessions, views
+from threadkin.streaming.cache import LIVE_CACHE
 from threadkin.streaming.job import StreamJob
+from threadkin.streaming.live_layer import LiveLayer
 from threadkin.streaming.replay import Replay, spans
 
 
@@ -36,8 +39,7 @@ DECODE_MESSAGES_SQL = with_terms("""
 
 def stream_micro_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load and delay of every ten seconds of arrival time."""
-    job = Site(spark, data_dir).streamed_through(monitoring.slot_figures, monitoring.upsert_slot_figures, "arrived_at")
-    return job.read(monitoring.SLOT_FIGURES)
+    return Site(spark, data_dir).streamed(monitoring.count_slot_figures, "arrival_no").read(monitoring.SLOT_FIGURES)
 
 
 STREAM_MICRO_BATCHES_SQL = with_terms("""
@@ -101,7 +103,7 @@ STREAM_POST_USERS_VIEW_SQL = with_terms("""
 def stream_dedup_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each comment on only once, although the feed sends messages again."""
     site = Site(spark, data_dir)
-    job = site.streamed_through(views.first_deliveries, views.log_first_deliveries, "arrival_no", site.feed.columns)
+    job = site.streamed(views.log_first_deliveries, "arrival_no", site.feed.columns)
     return job.read(views.FIRST_DELIVERIES).select("id", "arrival_no", "author", "created_utc", "url", "title")
 
 
@@ -151,7 +153,7 @@ def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_neighbor_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert users when a close neighbor first comments on a post that is new to them."""
     site = Site(spark, data_dir)
-    step = partial(alerts.alert_followers, site.members, materialize(top_neighbors(site.members)))
+    step = partial(alerts.alert_followers, site.stored_members, alerts.stored_followers(site.stored_members(None)))
     return site.streamed(step, "arrival_no", ["title"]).read(alerts.ALERTS)
 
 
@@ -168,7 +170,7 @@ def stream_request_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer a stream of page requests with each user's six closest neighbors at that moment."""
     site = Site(spark, data_dir)
     feed, visits = Replay(site.narrow_feed()), Replay(site.requests)
-    step = partial(page_requests.answer_due_requests, site.members)
+    step = partial(page_requests.answer_due_requests, site.stored_members)
     job = StreamJob(spark, site.output("requests"), [step])
     for comments, asked in zip(spans(site.feed, "arrived_at"), spans(site.requests, "requested_at")):
         feed.deliver(comments)
@@ -192,3 +194,23 @@ STREAM_REQUEST_NEIGHBORS_SQL = with_terms("""
     WHERE greatest(a.slot, b.slot) < floor(epoch(requested_at) / 10) * 10
     GROUP BY request_id, user_name, b.author QUALIFY rank <= 6
 """)
+
+
+def stream_serving_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the live weights, titles and lists to a cache with every micro-batch, and read the cache back."""
+    site = Site(spark, data_dir)
+    cache = Folder(Store(spark, site.output("cache")))
+    Replay(site.feed).run(LiveLayer(site.batch_layer([MEMBERS]), site.output("live"), cache=cache), "arrival_no")
+    return cache.read(LIVE_CACHE)
+
+
+STREAM_SERVING_EXPORT_SQL = with_terms("""
+    SELECT 'live_weight' AS table_name, user_name AS row_key, neighbor AS item_key,
+           CAST(m.weight - coalesce(h.weight, 0) AS VARCHAR) AS value
+    FROM merged_adjacency m LEFT JOIN adjacency h USING (user_name, neighbor) WHERE m.weight > coalesce(h.weight, 0)
+    UNION ALL SELECT 'live_title', url, '', title FROM live_titles
+    UNION ALL SELECT 'live_user_list', author,
+                     CAST(row_number() OVER (PARTITION BY author ORDER BY arrival_no) - 1 AS VARCHAR), url FROM live
+    UNION ALL SELECT 'live_post_list', url,
+                     CAST(row_number() OVER (PARTITION BY url ORDER BY arrival_no) - 1 AS VARCHAR), author FROM live
+""")

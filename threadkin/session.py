@@ -13,6 +13,10 @@ DEFAULTS = {
     # Every micro-batch runs the same few hundred generated classes, and leaves checkpoints behind.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets streams share those classes with the session that started them.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python line behind every column costs more than building the column.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -33,8 +33,8 @@ CROWD_SIZE = Setting("spark.threadkin.crowdSize", 1000)
 # Largest measured frame that is sent to every executor.
 BROADCAST_BYTES = Setting("spark.threadkin.broadcastBytes", 32 * 1024 * 1024)
 
-# Up to this many lookup keys become a filter that the Parquet scan can skip row groups with.
-LISTED_KEYS = Setting("spark.threadkin.listedKeys", 10)
+# Up to this many lookup keys become a filter that the Parquet scan can skip pages with.
+LISTED_KEYS = Setting("spark.threadkin.listedKeys", 32_768)
 
-# A streaming job merges the files of this many micro-batches, to keep them few.
-COMPACT_EVERY = Setting("spark.threadkin.compactEvery", 30)
+# A streaming job merges the files of this many micro-batches, then this many merged ones, and so on.
+COMPACT_EVERY = Setting("spark.threadkin.compactEvery", 8)

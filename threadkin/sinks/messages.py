@@ -1,16 +1,20 @@
 """Publishing keyless UTF-8 JSON messages where a stream can subscribe to them."""
 
+import time
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadkin.sources.topic import kafka_address
+from threadkin.sources.topic import LINES_PER_FILE, PUBLICATION_PREFIX, kafka_address
 
 
-def publish(messages: DataFrame, destination: str) -> None:
-    """Send each ``payload`` to ``kafka://brokers/topic``, or add it to a folder of JSON lines."""
-    writer = messages.select(F.col("payload").alias("value")).write.mode("append")
+def publish(messages: DataFrame, destination: str, order: Sequence[str]) -> None:
+    """Send each ``payload``, by ``order``, to ``kafka://brokers/topic`` or to a folder of JSON lines."""
+    writer = messages.orderBy(*order).select(F.col("payload").alias("value")).write.mode("append")
     if address := kafka_address(destination):
         brokers, topic = address
         writer.format("kafka").option("kafka.bootstrap.servers", brokers).option("topic", topic).save()
     else:
-        writer.text(destination)
+        publication = f"{destination}/{PUBLICATION_PREFIX}{time.time_ns() // 1_000_000}"
+        writer.option("maxRecordsPerFile", LINES_PER_FILE).text(publication)

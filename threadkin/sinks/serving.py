@@ -5,13 +5,18 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from threadkin.concurrency import side_by_side
 from threadkin.operators.ranking import latest_per_key
+from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table
 
+# The column under which a store with single keys gets a key of several columns, as a JSON list.
+_JOINT_KEY = "joint_key"
+
 
 @dataclass(frozen=True)
 class ServingTable:
@@ -21,62 +26,97 @@ class ServingTable:
     columns: str
     key: Sequence[str]
 
+    @property
+    def names(self) -> list[str]:
+        return StructType.fromDDL(self.columns).names
+
 
 class Destination(Protocol):
     def upsert(self, tables: Mapping[ServingTable, DataFrame]) -> None:
         """Insert or replace the given rows by their keys."""
 
+    def synchronize(self, tables: Mapping[ServingTable, DataFrame]) -> None:
+        """The same, and stop serving all other keys of these tables."""
+
+    def read(self, table: ServingTable) -> DataFrame:
+        """What is served. A filter on the partition key reaches the store."""
+
 
 @dataclass(frozen=True)
 class Connector:
     """A store behind a Spark data source whose appends are upserts. Its jar must be on the class path.
 
-    ``key_option`` names the option through which the source is told the key column, if it needs that.
+    ``key_option`` names the option through which the source is told its one key column, if it needs that.
     """
 
+    spark: SparkSession
     format: str
     options: Mapping[str, str] = field(default_factory=dict)
     key_option: str | None = None
 
     def upsert(self, tables: Mapping[ServingTable, DataFrame]) -> None:
         for table, rows in tables.items():
-            options = {**self.options, "table": table.name}
-            if self.key_option:
-                options[self.key_option] = table.key[0]
-            # Rows in key order let a connector batch its writes by partition.
-            rows.sortWithinPartitions(*table.key).write.format(self.format).options(**options).mode("append").save()
+            self._write(table, rows)
+
+    def synchronize(self, tables: Mapping[ServingTable, DataFrame]) -> None:
+        """Data sources cannot delete, so a stale key is written without values and with a second to live."""
+        for table, rows in tables.items():
+            self._write(table, rows)
+            stale = materialize(self.read(table).select(*table.key).join(rows, list(table.key), "left_anti"))
+            self._write(table, rows.limit(0).unionByName(stale, allowMissingColumns=True), ttl="1")
+
+    def read(self, table: ServingTable) -> DataFrame:
+        return self.spark.read.format(self.format).options(**self._options(table)).load().select(*table.names)
+
+    def _write(self, table: ServingTable, rows: DataFrame, **options: str) -> None:
+        options |= self._options(table)
+        if _JOINT_KEY in options.values():
+            rows = rows.withColumn(_JOINT_KEY, F.to_json(F.array(*table.key)))
+        # Rows in key order let a connector batch its writes by partition.
+        rows.sortWithinPartitions(*table.key).write.format(self.format).options(**options).mode("append").save()
 
+    def _options(self, table: ServingTable) -> dict[str, str]:
+        key = {self.key_option: table.key[0] if len(table.key) == 1 else _JOINT_KEY} if self.key_option else {}
+        return {**self.options, **key, "table": table.name}
 
-def cassandra(keyspace: str) -> Connector:
+
+def cassandra(spark: SparkSession, keyspace: str) -> Connector:
     """A keyspace, through the Spark Cassandra Connector."""
-    return Connector("org.apache.spark.sql.cassandra", {"keyspace": keyspace})
+    return Connector(spark, "org.apache.spark.sql.cassandra", {"keyspace": keyspace})
 
 
-def redis() -> Connector:
+def redis(spark: SparkSession) -> Connector:
     """A cache, through Spark-Redis."""
-    return Connector("org.apache.spark.sql.redis", key_option="key.column")
+    return Connector(spark, "org.apache.spark.sql.redis", key_option="key.column")
 
 
 class Folder:
-    """Parquet tables with the same upsert rule, for bulk loaders and for checking a load."""
+    """Parquet tables with the same rules, sorted by key, for bulk loaders and for checking a load."""
 
     def __init__(self, store: Store):
         self.store = store
 
     def upsert(self, tables: Mapping[ServingTable, DataFrame]) -> None:
-        version = F.lit(self.store.version + 1)
-        writers = [
-            partial(self.store.append, _stored(table), rows.withColumn("version", version))
-            for table, rows in tables.items()
-        ]
-        with self.store.transaction():
-            side_by_side(self.store.spark, writers)
+        self._load(tables, keep_others=True)
+
+    def synchronize(self, tables: Mapping[ServingTable, DataFrame]) -> None:
+        self._load(tables, keep_others=False)
 
     def read(self, table: ServingTable) -> DataFrame:
         return self.store.read(_stored(table)).drop("version")
 
+    def _load(self, tables: Mapping[ServingTable, DataFrame], keep_others: bool) -> None:
+        def write(table: Table, rows: DataFrame) -> None:
+            self.store.append(table, rows.withColumn("version", F.lit(self.store.version + 1)))
+            self.store.compact_in_tiers(table)
+
+        self.store.reload()
+        with self.store.transaction():
+            for table in () if keep_others else tables:
+                self.store.clear(_stored(table))
+            side_by_side(self.store.spark, [partial(write, _stored(table), rows) for table, rows in tables.items()])
+
 
 def _stored(table: ServingTable) -> Table:
-    return Table(
-        table.name, f"{table.columns}, version bigint", fold=partial(latest_per_key, key=table.key, version=["version"])
-    )
+    newest = partial(latest_per_key, key=table.key, version=["version"])
+    return Table(table.name, f"{table.columns}, version bigint", tuple(table.key), newest)

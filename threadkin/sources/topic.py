@@ -15,6 +15,11 @@ from threadkin.sources.lines import is_table
 # Messages that arrive in the same millisecond are ordered by this many low values of their offset.
 _OFFSETS_PER_MILLISECOND = 1_000_000
 
+# Each publication is a folder named for its time in milliseconds. Spark numbers the files in it by task and turn.
+PUBLICATION_PREFIX = "published-"
+LINES_PER_FILE = 10_000
+_PUBLISHED_FILE = rf"/{PUBLICATION_PREFIX}([0-9]+)/part-([0-9]+)-[^/]*c([0-9]+)\.txt\z"
+
 
 def kafka_address(location: str) -> tuple[str, str] | None:
     """Brokers and topic of ``kafka://host:port,host:port/topic``; None for any other location."""
@@ -26,7 +31,8 @@ def subscribe(spark: SparkSession, source: str, **options: str) -> DataFrame:
     """Stream topic records from Kafka, a ``.parquet`` folder of records, or a folder of JSON lines.
 
     ``options`` go to Spark's reader, for example ``startingOffsets`` or ``maxFilesPerTrigger``.
-    JSON lines have no partition or offset, and arrive when their file was written.
+    JSON lines keep the order in which they were published. Files from other writers arrive when they
+    were written, line by line, and must each fit in memory.
     """
     reader = spark.readStream.options(**options)
     if address := kafka_address(source):
@@ -35,13 +41,7 @@ def subscribe(spark: SparkSession, source: str, **options: str) -> DataFrame:
         return kafka_records(reader.load())
     if is_table(source):
         return reader.schema(schemas.TOPIC_RECORD).parquet(source)
-    return reader.text(source).select(
-        F.lit(None).cast("bigint").alias("topic_offset"),
-        F.lit(None).cast("bigint").alias("topic_partition"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.lit(None).cast("string").alias("message_key"),
-        F.col("value").alias("payload"),
-    )
+    return _line_records(reader.text(source, wholetext=True, recursiveFileLookup=True))
 
 
 def kafka_records(rows: DataFrame) -> DataFrame:
@@ -78,3 +78,20 @@ def decode_records(records: DataFrame) -> DataFrame:
         .withColumn("payload", F.when(F.col("status") != "ok", F.col("payload")))
         .drop("document")
     )
+
+
+def _line_records(files: DataFrame) -> DataFrame:
+    """Whole files as one record per line. The tasks of a publication arrive a millisecond apart."""
+    millis, task, turn = (F.regexp_extract("_metadata.file_path", _PUBLISHED_FILE, n).try_cast("long") for n in (1, 2, 3))
+    lines = files.where("value != ''").select(
+        (F.zeroifnull(turn) * LINES_PER_FILE).alias("first_offset"),
+        F.coalesce(F.timestamp_millis(millis + task), "_metadata.file_modification_time").alias("arrived_at"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n\z", ""), r"\r?\n")).alias("line", "payload"),
+    )
+    return lines.selectExpr(
+        "first_offset + line AS topic_offset",
+        "bigint(NULL) AS topic_partition",
+        "arrived_at",
+        "string(NULL) AS message_key",
+        "payload",
+    )

@@ -28,11 +28,6 @@ class Files:
         """The paths that match a glob pattern, in order."""
         return [match.getPath().toString() for match in self._system.globStatus(self._path(pattern))]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches a glob pattern."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:

@@ -7,6 +7,7 @@ leaves nothing visible and can simply be run again. Nothing is ever overwritten
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -16,17 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from threadkin import settings
 from threadkin.functions.columns import sort_keys
+from threadkin.operators.joins import KeyFilter
 from threadkin.storage.files import Files
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Small pages with long bounds, so that a lookup in a sorted table reads little beyond its own rows.
+_FOR_LOOKUPS = {"parquet.page.row.count.limit": 1000, "parquet.columnindex.truncate.length": 256}
+
 
 @dataclass(frozen=True)
 class Table:
     """Declares a stored table.
 
-    ``order`` is the sort order on disk, which lets lookups by its first column skip row groups.
+    ``order`` is the sort order on disk, which lets lookups by its first column skip all other pages.
+    ``also_by`` keeps a second copy for lookups by another column.
     ``fold`` turns appended rows into one row per key when the table is read, so an upsert or an
     increment writes only the new rows. ``by_month`` partitions the files by ``year_month``.
     """
@@ -36,6 +43,7 @@ class Table:
     order: tuple[str, ...] = ()
     fold: Transform | None = None
     by_month: bool = False
+    also_by: str | None = None
 
     @cached_property
     def schema(self) -> StructType:
@@ -53,8 +61,8 @@ class Store:
 
     def reload(self) -> None:
         """Move to the latest commit, forgetting uncommitted writes."""
-        latest = self.files.last_match(f"{self.root}/_commits/*.json")
-        commit = json.loads(self.files.read_text(latest)) if latest else {}
+        latest = self._latest_version()
+        commit = json.loads(self.files.read_text(self._commit_file(latest))) if latest else {}
         self.version: int = commit.get("version", 0)
         self.notes: dict = commit.get("notes", {})
         # Per table, its current writes, each with the month from which it has been replaced, if any.
@@ -65,14 +73,18 @@ class Store:
 
     def read(self, table: Table, only: Transform | None = None) -> DataFrame:
         """The table's rows; none if it was never written. ``only`` selects keys before they are folded."""
-        rows = only(self.scan(table)) if only else self.scan(table)
-        if table.fold and self._is_split(table):
-            rows = table.fold(rows)
-        return rows.select(*table.schema.names)
+        return self.folded(table, self.scan(table, only))
 
-    def scan(self, table: Table) -> DataFrame:
-        """The table's rows as they were written, without folding."""
-        return self._scan(table, self._writes.get(table.name, {}))
+    def scan(self, table: Table, only: Transform | None = None) -> DataFrame:
+        """The table's rows as they were written, from the copy that suits the keys."""
+        from_copy = isinstance(only, KeyFilter) and only.columns == (table.also_by,)
+        rows = self._scan(table, self._writes.get(table.name, {}), from_copy)
+        return only(rows) if only else rows
+
+    def folded(self, table: Table, scanned: DataFrame) -> DataFrame:
+        """Scanned rows as one row per key."""
+        rows = table.fold(scanned) if table.fold and self._is_split(table) else scanned
+        return rows.select(*table.schema.names)
 
     @contextmanager
     def transaction(self, **notes) -> Iterator[None]:
@@ -82,7 +94,7 @@ class Store:
             self.version += 1
             self.notes |= notes
             commit = {"version": self.version, "notes": self.notes, "tables": self._writes}
-            self.files.publish_text(f"{self.root}/_commits/{self.version:012d}.json", json.dumps(commit))
+            self.files.publish_text(self._commit_file(self.version), json.dumps(commit))
         except BaseException:
             self.reload()
             raise
@@ -118,9 +130,16 @@ class Store:
             self.compact(table)
         else:
             # Not folded, since a row that cancels or retires an older one must stay.
-            merged = self._write(table, self._scan(table, dict(writes[-count:])), clustered=True)
+            merged = self._write(table, self._scan(table, dict(writes[-count:])), clustered=False)
             self._writes[table.name] = dict(writes[:-count]) | {merged: None}
 
+    def compact_in_tiers(self, table: Table) -> None:
+        """For a table that every commit appends to: keep its writes, and a lookup's cost, logarithmic in the commits."""
+        period, commits = max(settings.COMPACT_EVERY.of(self.spark), 2), self.version + 1
+        while commits % period == 0:
+            self.compact_recent(table, period)
+            commits //= period
+
     def new_folder(self, label: str) -> str:
         """An unused path for something that is no table, such as a model. Publish it through a note."""
         return f"{self.root}/{label}/{uuid.uuid4().hex}"
@@ -130,9 +149,9 @@ class Store:
         current = {f"write={write}" for writes in self._writes.values() for write in writes}
         return [path for path in self.files.matches(f"{self.root}/*/write=*") if path.rpartition("/")[2] not in current]
 
-    def clear(self) -> None:
-        """Start over without any table."""
-        self._writes = {}
+    def clear(self, table: Table | None = None) -> None:
+        """Go on without this table, or without any."""
+        self._writes = {name: writes for name, writes in self._writes.items() if table and name != table.name}
 
     def _write(self, table: Table, rows: DataFrame, clustered: bool) -> str:
         write = f"w{uuid.uuid4().hex}"
@@ -141,20 +160,44 @@ class Store:
         if table.order:
             sort = rows.sortWithinPartitions if clustered else rows.orderBy
             rows = sort(*months, *sort_keys(table.order))
-        rows.write.partitionBy(*months).parquet(f"{self.root}/{table.name}/write={write}")
+        options = _FOR_LOOKUPS if table.order else {}
+        rows.write.options(**options).partitionBy(*months).parquet(f"{self._folder(table)}/write={write}")
+        if table.also_by:
+            written = self._scan(table, {write: None})
+            resorted = (written.sortWithinPartitions if clustered else written.orderBy)(table.also_by)
+            resorted.write.options(**_FOR_LOOKUPS).parquet(f"{self._folder(table, copy=True)}/write={write}")
         return write
 
-    def _scan(self, table: Table, writes: dict[str, str | None]) -> DataFrame:
+    def _scan(self, table: Table, writes: dict[str, str | None], from_copy: bool = False) -> DataFrame:
         if not writes:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in table.schema]
             return self.spark.range(0).select(*nulls).limit(0)
-        folder = f"{self.root}/{table.name}"
-        reader = self.spark.read.schema(table.schema).option("basePath", folder)
+        folder = self._folder(table, from_copy)
+        # The dictionary filter would decode a dictionary for every listed key.
+        options = {"basePath": folder, "parquet.filter.dictionary.enabled": False}
+        reader = self.spark.read.schema(table.schema).options(**options)
         rows = reader.parquet(*[f"{folder}/write={write}" for write in writes])
         for write, until in writes.items():
             if until and "write" in rows.columns:
                 rows = rows.where((F.col("write") != write) | (F.col("year_month") < until))
         return rows.drop("write")
 
+    def _folder(self, table: Table, copy: bool = False) -> str:
+        return f"{self.root}/{table.name}" + (f"_by_{table.also_by}" if copy else "")
+
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:012d}.json"
+
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so the last is found by probing instead of listing them all."""
+
+        def is_missing(version: int) -> bool:
+            return not self.files.exists(self._commit_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
     def _is_split(self, table: Table) -> bool:
         return len(self._writes.get(table.name, {})) > 1

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.operators.joins import key_filter
+from threadkin.operators.neighbors import top_neighbors
 from threadkin.operators.ranking import first_per_key, list_heads
-from threadkin.storage.scratch import checkpoint
-from threadkin.storage.store import Table
-from threadkin.streaming.job import MicroBatch
+from threadkin.storage.scratch import checkpoint, materialize, scratch_path
+from threadkin.storage.store import Store, Table
+from threadkin.streaming.job import History, MicroBatch
 
-VISITS = Table("visits", "url string, user_name string")
+VISITS = Table("visits", "url string, user_name string", ("url",))
 ALERTS = Table(
-    "alerts", "user_name string, other_user string, rank bigint, url string, title string, arrival_no bigint"
+    "alerts",
+    "user_name string, other_user string, rank bigint, url string, title string, arrival_no bigint",
+    ("other_user",),
 )
+FOLLOWERS = Table("followers", "user_name string, neighbor string, rank bigint", ("neighbor",))
 
 _FOLLOWING = ["user_name", "other_user"]
 _SEEN_BEFORE = """
@@ -21,7 +25,13 @@ _SEEN_BEFORE = """
 """
 
 
-def alert_followers(history: DataFrame, neighbors: DataFrame, batch: MicroBatch) -> None:
+def stored_followers(members: DataFrame) -> DataFrame:
+    """Everybody's closest neighbors, stored for lookups by the neighbor."""
+    spark = members.sparkSession
+    return Store(spark, scratch_path(spark, FOLLOWERS.name)).save(FOLLOWERS, materialize(top_neighbors(members)))
+
+
+def alert_followers(history: History, neighbors: DataFrame, batch: MicroBatch) -> None:
     """Send each user at most one alert per neighbor, for the first comment that is news to them.
 
     A bot has many followers and many posts, and pairing them all would be quadratic. But a follower
@@ -33,7 +43,7 @@ def alert_followers(history: DataFrame, neighbors: DataFrame, batch: MicroBatch)
     # Who has each of the posts, and from which arrival on; null stands for before this micro-batch.
     known = checkpoint(
         visits.selectExpr("url", "user_name", "arrival_no AS known_since")
-        .union(batch.on_posts(history).selectExpr("url", "user_name", "NULL"))
+        .union(history(batch.on_posts).selectExpr("url", "user_name", "NULL"))
         .union(batch.read(VISITS, batch.on_posts).selectExpr("url", "user_name", "NULL"))
     )
 

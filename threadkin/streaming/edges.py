@@ -1,7 +1,7 @@
 """Steps that turn arriving comments into edge weights.
 
-``history`` is always the batch layer's members. It is narrowed to the posts at hand for every
-micro-batch and never collected. Weights are stored as increments and add up when they are read.
+``history`` fetches the batch layer's members by key, so a micro-batch reads only those of the posts
+and users at hand. Weights are stored as increments and add up when they are read.
 No result depends on where the stream is cut or on the order in which its parts arrive.
 """
 
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from threadkin.concurrency import side_by_side
 from threadkin.operators import deltas
-from threadkin.operators.activity import members_around, members_of, on_posts_of
-from threadkin.operators.joins import key_filter
+from threadkin.operators.activity import members_of, on_posts_of
+from threadkin.operators.joins import KeyFilter, key_filter
 from threadkin.operators.ranking import sum_per_key
 from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Table
-from threadkin.streaming.job import MicroBatch
+from threadkin.streaming.job import History, MicroBatch
 
 _PAIR = ["user1", "user2"]
 _SLOT = ["slot"]
@@ -30,10 +30,15 @@ def _newest_totals(rows: DataFrame) -> DataFrame:
 
 
 # The live users of each post and posts of each user, as comment counts per slot and micro-batch.
-MEMBERS = Table("members", "slot bigint, url string, user_name string, comments bigint")
-GRAPH = Table("graph", "user1 string, user2 string, weight bigint", fold=partial(sum_per_key, key=_PAIR))
+MEMBERS = Table("members", "slot bigint, url string, user_name string, comments bigint", ("url",), also_by="user_name")
+GRAPH = Table(
+    "graph", "user1 string, user2 string, weight bigint", ("user1",), partial(sum_per_key, key=_PAIR), also_by="user2"
+)
 SLOT_EDGES = Table(
-    "slot_edges", "slot bigint, user1 string, user2 string, weight bigint", fold=partial(sum_per_key, key=_SLOT + _PAIR)
+    "slot_edges",
+    "slot bigint, user1 string, user2 string, weight bigint",
+    ("slot",),
+    partial(sum_per_key, key=_SLOT + _PAIR),
 )
 EDGE_LOG = Table(
     "edge_log",
@@ -43,42 +48,45 @@ EDGE_LOG = Table(
 RUNNING_TOTALS = Table(
     "running_totals",
     "user1 string, user2 string, weight bigint, active_slots bigint, last_slot bigint",
-    fold=_newest_totals,
+    ("user1",),
+    _newest_totals,
 )
 
 
-def add_shared_posts(history: DataFrame, batch: MicroBatch) -> None:
+def add_shared_posts(history: History, batch: MicroBatch) -> None:
     """Add one for each post that a pair newly shares, so that batch plus live weight equals a rebuild."""
-    known = batch.on_posts(history).unionByName(batch.read(MEMBERS, batch.on_posts).drop("slot"))
+    known = history(batch.on_posts).unionByName(batch.read(MEMBERS, batch.on_posts).drop("slot"))
     roster = checkpoint(deltas.comment_roster(known, log_members(batch)))
     batch.append(GRAPH, deltas.shared_post_changes(roster))
 
 
-def add_activity_weights(history: DataFrame, batch: MicroBatch) -> None:
+def add_activity_weights(history: History, batch: MicroBatch) -> None:
     """Let every comment strengthen all its author's archived ties, and ties within its slot."""
     sources = [partial(_history_gains, history, batch.activity), partial(_same_slot_gains, batch)]
     archived, same_slot = side_by_side(history.sparkSession, sources)
     batch.append(GRAPH, sum_per_key(archived.where("user1 != user2").unionByName(same_slot.drop("slot")), _PAIR))
 
 
-def add_history_weights(history: DataFrame, batch: MicroBatch) -> None:
+def add_history_weights(history: History, batch: MicroBatch) -> None:
     """The archived ties of ``add_activity_weights`` alone, including each author's tie to themself."""
     batch.append(GRAPH, _history_gains(history, batch.activity))
 
 
-def add_both_layer_weights(history: DataFrame, batch: MicroBatch) -> None:
+def add_both_layer_weights(history: History, batch: MicroBatch) -> None:
     """Let every comment strengthen its author's ties through archived posts and those of earlier slots."""
     arrivals = checkpoint(log_members(batch))
-    live = batch.read(MEMBERS)
-    before, since = live.where(F.col("slot") < batch.first_slot), live.where(F.col("slot") >= batch.first_slot)
+    since = batch.read(MEMBERS).where(F.col("slot") >= batch.first_slot)
     # Stored comments that the arrivals precede have counted too little, and are counted anew.
-    overtaken = live.where(F.col("slot") > batch.first_slot)
+    overtaken = since.where(F.col("slot") > batch.first_slot)
     out_of_order = not overtaken.isEmpty()
     walkers = arrivals.unionByName(overtaken) if out_of_order else arrivals
 
-    settled, recent = history.unionByName(before.drop("slot")), since.unionByName(arrivals)
-    on_their_posts = on_posts_of(walkers, settled.unionByName(recent.drop("slot")))
-    settled = checkpoint(sum_per_key(on_their_posts(settled), ["url", "user_name"]))
+    def fetch_settled(only: KeyFilter) -> DataFrame:
+        return history(only).unionByName(batch.read(MEMBERS, only).where(F.col("slot") < batch.first_slot).drop("slot"))
+
+    recent = since.unionByName(arrivals)
+    on_their_posts = on_posts_of(walkers, lambda only: fetch_settled(only).unionByName(only(recent).drop("slot")))
+    settled = checkpoint(sum_per_key(fetch_settled(on_their_posts), ["url", "user_name"]))
     gains = deltas.both_layer_gains(walkers, settled, recent)
     if out_of_order:
         counted = deltas.both_layer_gains(overtaken, settled, since)
@@ -105,9 +113,9 @@ def update_running_totals(batch: MicroBatch) -> None:
     batch.append(RUNNING_TOTALS, added.unionByName(so_far).groupBy(*_PAIR).agg(*totals).toDF(*_PAIR, *_TOTALS))
 
 
-def log_edge_sources(history: DataFrame, batch: MicroBatch) -> None:
+def log_edge_sources(history: History, batch: MicroBatch) -> None:
     """Log each slot's exact increments, split by whether the other user came in it, earlier or in history."""
-    roster = deltas.join_roster(batch.on_posts(history), batch.read(MEMBERS, batch.on_posts), log_members(batch))
+    roster = deltas.join_roster(history(batch.on_posts), batch.read(MEMBERS, batch.on_posts), log_members(batch))
     changes = deltas.gains_by_source(checkpoint(roster))
     batch.append(EDGE_LOG, changes)
 
@@ -119,11 +127,22 @@ def log_members(batch: MicroBatch) -> DataFrame:
     return members
 
 
+def members_so_far(history: History, batch: MicroBatch) -> History:
+    """Log the micro-batch's members, and fetch from them and both layers alike. History has no ``slot``."""
+    arriving = log_members(batch)
+
+    def fetch(only: KeyFilter) -> DataFrame:
+        live = batch.read(MEMBERS, only).unionByName(only(arriving))
+        return history(only).unionByName(live, allowMissingColumns=True)
+
+    return fetch
+
+
 def _same_slot_gains(batch: MicroBatch) -> DataFrame:
     """A micro-batch may begin in the middle of a slot, so the stored part of that slot is paired too."""
     begun = batch.read(MEMBERS).where(F.col("slot") >= batch.first_slot)
     return deltas.same_slot_gains(checkpoint(deltas.comment_roster(begun, log_members(batch), _SLOT)))
 
 
-def _history_gains(history: DataFrame, activity: DataFrame) -> DataFrame:
-    return deltas.history_gains(members_of(activity), members_around(activity, history))
+def _history_gains(history: History, activity: DataFrame) -> DataFrame:
+    return deltas.history_gains(members_of(activity), checkpoint(history(on_posts_of(activity, history))))

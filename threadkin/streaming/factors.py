@@ -1,13 +1,12 @@
 """A step that keeps a trained factor model current, so that newcomers need not wait for the next training."""
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.learning.factors import POST_VECTORS, USER_VECTORS, FactorModel
 from threadkin.operators.joins import key_filter, lookup_join
 from threadkin.storage.scratch import checkpoint
-from threadkin.streaming.edges import MEMBERS, log_members
-from threadkin.streaming.job import MicroBatch
+from threadkin.streaming.edges import members_so_far
+from threadkin.streaming.job import History, MicroBatch
 
 
 class FactorUpdates:
@@ -15,26 +14,25 @@ class FactorUpdates:
 
     Run it in a job at the model's own location, so that the new vectors are upserted into the model.
     The Gram matrices, which a few vectors barely move, stay as they were when the job started.
-    A post whose users are all unknown gets its vector once a known user joins it.
+    A user whom the model has never met starts from a random vector, so every post and user gets one.
     """
 
-    def __init__(self, model: FactorModel, history: DataFrame):
+    def __init__(self, model: FactorModel, history: History):
         self._model = model
-        self._history = history.select("url", "user_name")
+        self._history = history
         self._user_gram = model.gram_matrix(USER_VECTORS)
         self._post_gram = model.gram_matrix(POST_VECTORS)
 
     def __call__(self, batch: MicroBatch) -> None:
-        live = batch.read(MEMBERS).unionByName(log_members(batch))
-        members = self._history.union(live.select("url", "user_name"))
-        version = F.lit(batch.version)
+        members, version = members_so_far(self._history, batch), F.lit(batch.version)
 
-        audiences = checkpoint(batch.on_posts(members).distinct())
-        met = lookup_join(audiences, batch.read(USER_VECTORS, key_filter(audiences, "user_name")), "user_name")
+        audiences = checkpoint(members(batch.on_posts).select("url", "user_name").distinct())
+        met = lookup_join(audiences, batch.read(USER_VECTORS, key_filter(audiences, "user_name")), "user_name", "left")
+        met = met.withColumn("vector", F.coalesce("vector", self._model.starting_vector("user_name")))
         posts = checkpoint(self._model.solve(checkpoint(met), "url", self._user_gram).withColumn("version", version))
         batch.append(POST_VECTORS, posts)
 
-        visits = checkpoint(batch.on_users(members).distinct())
+        visits = checkpoint(members(batch.on_users).select("url", "user_name").distinct())
         current = POST_VECTORS.fold(batch.read(POST_VECTORS, key_filter(visits, "url")).unionByName(posts))
         users = self._model.solve(checkpoint(lookup_join(visits, current, "url")), "user_name", self._post_gram)
         batch.append(USER_VECTORS, users.withColumn("version", version))

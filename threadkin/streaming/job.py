@@ -3,30 +3,27 @@
 A job is a list of *steps*: plain functions that look at a ``MicroBatch`` and queue rows for tables.
 The commit records the batch id, so a micro-batch that Spark delivers again after a crash has no
 effect, and readers never see part of one.
+
+Steps read earlier state only by key, from tables that are sorted by that key and merged in tiers. A
+micro-batch therefore costs what it holds, and not what the history or the stream so far holds.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
-from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadkin import settings
 from threadkin.concurrency import side_by_side
 from threadkin.operators.activity import live_activity
-from threadkin.operators.joins import key_filter
+from threadkin.operators.joins import KeyFilter, key_filter
 from threadkin.sources.archive import accepted
 from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Store, Table, Transform
 
 DEFAULT_INTERVAL = "10 seconds"
 
-# Streams start one at a time, so that none sees the overrides of another.
-_STARTING = Lock()
-
 
 class MicroBatch:
     """What a step works with: the arriving rows, and the tables as the previous micro-batch left them."""
@@ -35,6 +32,7 @@ class MicroBatch:
         self._arriving = rows
         self._store = store
         self.writes: dict[Table, Callable[[], None]] = {}
+        self._appended: dict[Table, DataFrame] = {}
         self.notes = dict(store.notes)
         # Rises with every commit, so it can serve as the version of upserted rows.
         self.version = store.version + 1
@@ -60,12 +58,12 @@ class MicroBatch:
         return self.activity.agg(F.min("slot")).first()[0]
 
     @cached_property
-    def on_posts(self) -> Transform:
+    def on_posts(self) -> KeyFilter:
         """Narrows a table to the posts that were commented on."""
         return key_filter(self.activity, "url")
 
     @cached_property
-    def on_users(self) -> Transform:
+    def on_users(self) -> KeyFilter:
         """Narrows a table to the users who commented."""
         return key_filter(self.activity, "user_name")
 
@@ -75,8 +73,14 @@ class MicroBatch:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Queue rows for a table. Steps that share a table queue the same rows, which are written once."""
+        self._appended[table] = rows
         self.writes[table] = partial(self._store.append, table, rows)
 
+    def appended(self, table: Table) -> DataFrame:
+        """The rows that an earlier step has queued for a table, computed once for both uses."""
+        self.append(table, checkpoint(self._appended[table]))
+        return self._appended[table]
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Queue the whole new content of a small table."""
         self.writes[table] = partial(self._store.replace, table, rows)
@@ -84,20 +88,17 @@ class MicroBatch:
 
 Step = Callable[[MicroBatch], None]
 
+# Fetches the batch layer's members for some posts, for some users, or all of them.
+History = Callable[[KeyFilter | None], DataFrame]
 
-class StreamJob:
-    """Keeps the tables of its steps, and the stream's checkpoint, together under ``location``.
 
-    ``overrides`` are Spark settings for the stream alone, such as ``stateful_settings``.
-    """
+class StreamJob:
+    """Keeps the tables of its steps, and the stream's checkpoint, together under ``location``."""
 
-    def __init__(
-        self, spark: SparkSession, location: str, steps: Sequence[Step], overrides: Mapping[str, str] | None = None
-    ):
+    def __init__(self, spark: SparkSession, location: str, steps: Sequence[Step]):
         self.spark = spark
         self.store = Store(spark, location)
         self.steps = steps
-        self.overrides = overrides or {}
         self.checkpoint = f"{self.store.root}/_checkpoint"
 
     @property
@@ -122,9 +123,7 @@ class StreamJob:
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(process).trigger(**trigger)
-        # A stream keeps a copy of the settings that are in force while it starts.
-        with _STARTING, _in_force(self.spark, self.overrides):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+        return writer.option("checkpointLocation", self.checkpoint).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the checkpoint, then return."""
@@ -145,40 +144,8 @@ class StreamJob:
             step(batch)
         with self.store.transaction(**batch.notes | notes):
             side_by_side(self.spark, batch.writes.values())
-            period = settings.COMPACT_EVERY.of(self.spark)
-            if batch.version % period == 0:
-                side_by_side(self.spark, [partial(self.store.compact_recent, table, period) for table in batch.writes])
+            side_by_side(self.spark, [partial(self.store.compact_in_tiers, table) for table in batch.writes])
 
     def _prepare_checkpoint(self) -> None:
         if self.last_batch_id >= 0 and not self.store.files.exists(self.checkpoint):
             raise RuntimeError(f"{self.checkpoint} is missing, so new micro-batches would be taken for replays")
-
-
-def stateful_settings(partitions: int) -> dict[str, str]:
-    """Settings for a stream with stateful operators.
-
-    Their state is kept in RocksDB, since it may outgrow the heap. They pay for every partition in every
-    micro-batch, and so want fewer ``partitions`` than the shuffles of a batch job do.
-    """
-    return {
-        settings.SHUFFLE_PARTITIONS: str(partitions),
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    }
-
-
-@contextmanager
-def _in_force(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in overrides}
-    try:
-        for key, value in overrides.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadkin.functions.times import month_of_time
 from threadkin.operators.graph import both_directions
-from threadkin.operators.neighbors import top_neighbors
+from threadkin.operators.joins import KeyFilter
 from threadkin.operators.ranking import sum_per_key
-from threadkin.plans.batch_layer import MEMBERS, BatchLayer
+from threadkin.plans.batch_layer import MEMBERS, BatchLayer, provisional_since
+from threadkin.sinks.serving import Destination
 from threadkin.sources.topic import decode_records, subscribe
-from threadkin.storage.scratch import materialize
-from threadkin.storage.store import Transform
 from threadkin.streaming import alerts, edges, monitoring, sessions, views
+from threadkin.streaming.cache import LIVE_CACHE, export_changes
 from threadkin.streaming.job import DEFAULT_INTERVAL, MicroBatch, Step, StreamJob
 
 # "distinct" counts newly shared posts, in the batch graph's own unit. The other two count comments,
@@ -26,17 +26,20 @@ WEIGHTINGS = {
     "both_layers": edges.add_both_layer_weights,
 }
 
-# Further tables that the layer can keep. Each entry makes a step, given the batch layer's members.
-EXTRAS: dict[str, Callable[[DataFrame], Step]] = {
-    "user_posts": lambda history: views.upsert_user_posts,
-    "post_users": lambda history: views.upsert_post_users,
-    "lists": lambda history: views.extend_lists,
-    "trending": lambda history: monitoring.rank_trending_posts,
-    "frequent_items": lambda history: monitoring.count_frequent_items,
-    "sessions": lambda history: sessions.update_sessions,
-    "running_totals": lambda history: edges.update_running_totals,
-    "edge_log": lambda history: partial(edges.log_edge_sources, history),
-    "alerts": lambda history: partial(alerts.alert_followers, history, materialize(top_neighbors(history))),
+# Further tables that the layer can keep. Each entry makes a step for a layer.
+EXTRAS: dict[str, Callable[["LiveLayer"], Step]] = {
+    "user_posts": lambda live: views.upsert_user_posts,
+    "post_users": lambda live: views.upsert_post_users,
+    "lists": lambda live: views.extend_lists,
+    "slot_figures": lambda live: monitoring.count_slot_figures,
+    "trending": lambda live: monitoring.rank_trending_posts,
+    "frequent_items": lambda live: monitoring.count_frequent_items,
+    "sessions": lambda live: sessions.update_sessions,
+    "running_totals": lambda live: edges.update_running_totals,
+    "edge_log": lambda live: partial(edges.log_edge_sources, live.history),
+    "alerts": lambda live: partial(
+        alerts.alert_followers, live.history, alerts.stored_followers(live.batch.read(MEMBERS))
+    ),
 }
 LOOKUP_VIEWS = ("user_posts", "post_users")
 
@@ -49,22 +52,30 @@ class LiveLayer(StreamJob):
     """
 
     def __init__(
-        self, batch: BatchLayer, location: str, weighting: str | None = "distinct", extras: Sequence[str] = ()
+        self,
+        batch: BatchLayer,
+        location: str,
+        weighting: str | None = "distinct",
+        extras: Sequence[str] = (),
+        cache: Destination | None = None,
     ):
-        """Without a ``weighting``, no live graph is kept."""
+        """Without a ``weighting``, no live graph is kept. A ``cache`` gets what each micro-batch changes."""
+        if cache and not weighting:
+            raise ValueError("a cache needs the live graph")
         if weighting is not None and weighting not in WEIGHTINGS:
             raise ValueError(f"unknown weighting {weighting!r}; choose from {', '.join(WEIGHTINGS)}")
         self.batch = batch
-        self.history = batch.read(MEMBERS)
+        self.history = partial(batch.read, MEMBERS)
         self._history_revision = batch.revision
-        self._location, self._weighting, self._extras = location.rstrip("/"), weighting, extras
+        self._location, self._weighting, self._extras, self._cache = location.rstrip("/"), weighting, extras, cache
         self._handover = batch.store.notes.get("live", {})
         self.generation = self._handover.get("generation", 0)
 
         steps = [self._check_still_current, views.quarantine_rejected, views.log_activity, views.upsert_titles]
-        if weighting:
-            steps.append(partial(WEIGHTINGS[weighting], self.history))
-        steps += [EXTRAS[name](self.history) for name in extras]
+        steps.append(partial(WEIGHTINGS[weighting], self.history) if weighting else edges.log_members)
+        steps += [EXTRAS[name](self) for name in dict.fromkeys([*extras, "lists"] if cache else extras)]
+        if cache:
+            steps.append(partial(export_changes, cache))
         super().__init__(batch.spark, self._folder(self.generation), steps)
 
     @property
@@ -83,10 +94,18 @@ class LiveLayer(StreamJob):
             return notes.get("first_revision", self.batch.revision) == self.batch.revision
         return notes["weighting"] is not None
 
-    def adjacency(self, only: Transform | None = None) -> DataFrame:
-        """The live weights in both directions, optionally narrowed to some users."""
-        rows = both_directions(self.store.scan(edges.GRAPH))
-        return sum_per_key(only(rows) if only else rows, ["user_name", "neighbor"])
+    def adjacency(self, users: KeyFilter | None = None) -> DataFrame:
+        """The live weights in both directions, of everybody or fetched by key for some ``users``."""
+        if users is None:
+            return sum_per_key(both_directions(self.store.scan(edges.GRAPH)), ["user_name", "neighbor"])
+        forward, backward = (self.store.scan(edges.GRAPH, users.on(end)) for end in ("user1", "user2"))
+        rows = forward.union(backward.select("user2", "user1", "weight")).toDF("user_name", "neighbor", "weight")
+        return sum_per_key(rows, ["user_name", "neighbor"])
+
+    def members_of_both_layers(self, only: KeyFilter) -> DataFrame:
+        """Who is on which post in either layer, fetched by post or by user. Pairs may repeat."""
+        pair = ["url", "user_name"]
+        return self.history(only).select(*pair).union(self.store.read(edges.MEMBERS, only).select(*pair))
 
     def user_totals(self) -> DataFrame:
         """Per live author: their ``comments``, distinct ``posts`` and the ``live_weight`` of all their edges."""
@@ -102,14 +121,17 @@ class LiveLayer(StreamJob):
         """Fold this generation into the batch layer and return the next, empty one. Stop the stream first.
 
         The weights are derived anew against the batch layer as it is now, so they are exact whatever
-        the weighting was. All of it is one commit, so a rollover that stopped can be run again.
+        the weighting was. The comments are provisional there, until a crawl of their ids replaces them.
+        All of it is one commit, so a rollover that stopped can be run again.
         """
         self.store.reload()
-        as_archived = self.store.read(views.ACTIVITY).select(
-            "*",
-            F.col("slot").alias("retrieved_on"),
-            month_of_time("slot").alias("year_month"),
-            *[F.lit(None).cast("bigint").alias(name) for name in ("score", "controversiality")],
+        as_archived = self.store.read(views.ACTIVITY).withColumns(
+            {
+                "id": F.coalesce("id", F.concat(F.lit("arrival-"), "arrival_no")),
+                "retrieved_on": provisional_since("slot"),
+                "year_month": month_of_time("slot"),
+                **dict.fromkeys(("score", "controversiality"), F.lit(None).cast("bigint")),
+            }
         )
         has_run = self.store.files.exists(self.checkpoint)
         handover = {
@@ -117,8 +139,12 @@ class LiveLayer(StreamJob):
             "batch_id": self.last_batch_id,
             "resume_from": self.generation if has_run else self._handover.get("resume_from"),
         }
-        self.batch.merge(as_archived, f"live-{self.generation}", live=handover)
-        return LiveLayer(self.batch, self._location, self._weighting, self._extras)
+        if self.batch.store.notes.get("live", {}) == self._handover:
+            self.batch.merge(as_archived, f"live-{self.generation}", live=handover)
+        successor = LiveLayer(self.batch, self._location, self._weighting, self._extras, self._cache)
+        if self._cache and successor.store.version == 0:
+            self._cache.synchronize({LIVE_CACHE: self.spark.createDataFrame([], LIVE_CACHE.columns)})
+        return successor
 
     def _check_still_current(self, batch: MicroBatch) -> None:
         """Fail a micro-batch that would land in a past generation or mix two weightings."""
@@ -151,14 +177,12 @@ def start_live_graph(
     weighting: str = "distinct",
     interval: str | None = DEFAULT_INTERVAL,
     extras: Sequence[str] = LOOKUP_VIEWS,
+    cache: Destination | None = None,
     **source_options: str,
 ) -> StreamingQuery:
     """Subscribe to raw messages and keep the live layer at ``output`` current.
 
-    Without an ``interval``, the job stops once it has caught up. With one, it keeps the batch layer's
-    members cached on the executors, since every micro-batch looks through them.
+    Without an ``interval``, the job stops once it has caught up.
     """
-    live = LiveLayer(BatchLayer(spark, batch_layer), output, weighting, extras)
-    if interval:
-        live.history.persist()
+    live = LiveLayer(BatchLayer(spark, batch_layer), output, weighting, extras, cache)
     return live.start(decode_records(subscribe(spark, source, **source_options)), interval)

@@ -22,12 +22,21 @@ TOLERATED_DELAY_SECONDS = 120
 # With this many counters per kind, no count is too low by more than 1/2000 of the stream.
 COUNTERS = 2000
 
+_SLOT_COUNTS = ("messages", "kept", "users", "posts", "late")
+
+
+def _slot_totals(rows: DataFrame) -> DataFrame:
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in _SLOT_COUNTS]
+    return rows.groupBy("slot").agg(*counts, F.max("max_delay").alias("max_delay"))
+
+
 SLOT_FIGURES = Table(
     "slot_figures",
     "slot bigint, messages bigint, kept bigint, users bigint, posts bigint, late bigint, max_delay bigint",
-    fold=partial(latest_per_key, key=["slot"], version=["messages"]),
+    fold=_slot_totals,
 )
-WINDOW_VISITORS = Table("window_visitors", "window_start bigint, url string, user_name string")
+SIGHTINGS = Table("sightings", "slot bigint, kind string, item string", ("slot",))
+WINDOW_VISITORS = Table("window_visitors", "window_start bigint, url string, user_name string", ("window_start",))
 TRENDING = Table(
     "trending",
     "window_start bigint, rank bigint, url string, users bigint, version bigint",
@@ -36,38 +45,26 @@ TRENDING = Table(
 FREQUENT_ITEMS = Table("frequent_items", "kind string, item string, comments bigint")
 
 
-def slot_figures(feed: DataFrame, keep_open: str = "1 hour") -> DataFrame:
-    """A streaming aggregate of each arrival slot's messages, users, posts and delay.
+def count_slot_figures(batch: MicroBatch) -> None:
+    """Add to each arrival slot's messages, users, posts and delay.
 
-    The watermark is on arrival and not on comment time, so late comments are counted and not dropped.
-    A slot's state is released once messages arrive that are ``keep_open`` newer.
+    A slot never closes, so a message counts however far behind its partition is. Users and posts are
+    counted by their first sightings in the slot.
     """
     delay = slot_of("arrived_at") - epoch_seconds("created_utc")
-    rows = feed.select(
-        F.timestamp_seconds(slot_of("arrived_at")).alias("slot_start"),
-        (is_user("author") & F.col("url").isNotNull()).alias("kept"),
-        F.when(delay > 0, delay).alias("delay"),
-        "author",
-        "url",
-    ).withWatermark("slot_start", keep_open)
-    # Streams have no distinct aggregates, so users and posts are counted by their first sightings.
-    sightings = rows.where("kept").selectExpr("slot_start", "stack(2, 'user', author, 'post', url) AS (kind, item)")
-    first_sightings = sightings.dropDuplicates().drop("item")
-    counted = rows.select("slot_start", "kept", "delay").unionByName(first_sightings, allowMissingColumns=True)
-    figures = counted.groupBy("slot_start").agg(
-        F.count("kept").alias("messages"),
-        F.count_if("kept").alias("kept"),
-        F.count_if(F.col("kind") == "user").alias("users"),
-        F.count_if(F.col("kind") == "post").alias("posts"),
-        F.count("delay").alias("late"),
-        F.max("delay").alias("max_delay"),
+    messages = batch.rows.select(
+        slot_of("arrived_at").alias("slot"),
+        F.lit(1).alias("messages"),
+        (is_user("author") & F.col("url").isNotNull()).cast("int").alias("kept"),
+        (delay > 0).cast("int").alias("late"),
+        F.when(delay > 0, delay).alias("max_delay"),
     )
-    return figures.withColumn("slot", F.unix_seconds("slot_start"))
-
-
-def upsert_slot_figures(batch: MicroBatch) -> None:
-    """Store a stream of ``slot_figures``."""
-    batch.append(SLOT_FIGURES, batch.rows)
+    sighted = batch.activity.selectExpr("slot", "stack(2, 'user', user_name, 'post', url) AS (kind, item)").distinct()
+    known = batch.read(SIGHTINGS, key_filter(batch.activity, "slot"))
+    first_sightings = checkpoint(sighted.join(known, known.columns, "left_anti"))
+    batch.append(SIGHTINGS, first_sightings)
+    newcomers = first_sightings.selectExpr("slot", "int(kind = 'user') AS users", "int(kind = 'post') AS posts")
+    batch.append(SLOT_FIGURES, _slot_totals(messages.unionByName(newcomers, allowMissingColumns=True)))
 
 
 def rank_trending_posts(batch: MicroBatch, k: int = PAGE_SIZE) -> None:

@@ -12,8 +12,8 @@ from threadkin.operators.joins import key_filter, lookup_join
 from threadkin.operators.neighbors import top_neighbors
 from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Table
-from threadkin.streaming.edges import MEMBERS, log_members
-from threadkin.streaming.job import MicroBatch
+from threadkin.streaming.edges import members_so_far
+from threadkin.streaming.job import History, MicroBatch
 
 WAITING = Table("waiting_requests", "request_id bigint, user_name string, cutoff bigint")
 ANSWERS = Table("answers", "request_id bigint, rank bigint, user_name string, neighbor string, weight bigint")
@@ -26,7 +26,7 @@ def comments_and_requests(feed: DataFrame, requests: DataFrame) -> DataFrame:
     return feed.unionByName(requests, allowMissingColumns=True)
 
 
-def answer_due_requests(history: DataFrame, batch: MicroBatch, feed_has_ended: bool = False) -> None:
+def answer_due_requests(history: History, batch: MicroBatch, feed_has_ended: bool = False) -> None:
     """Answer the requests whose cutoff the comments have reached; all of them once the feed has ended."""
     arriving = batch.rows.where(F.col("request_id").isNotNull())
     requests = batch.read(WAITING).union(arriving.select("request_id", "user_name", slot_of("requested_at")))
@@ -37,16 +37,15 @@ def answer_due_requests(history: DataFrame, batch: MicroBatch, feed_has_ended: b
     batch.replace(WAITING, requests.where(~is_due))
 
     due = requests.where(is_due)
-    live = batch.read(MEMBERS).unionByName(log_members(batch))
-    snapshots = _members_as_of(due, history.unionByName(live, allowMissingColumns=True))
+    snapshots = _members_as_of(due, members_so_far(history, batch))
     batch.append(ANSWERS, lookup_join(due, top_neighbors(snapshots, due, by=["cutoff"]), _QUESTION))
 
 
-def _members_as_of(requests: DataFrame, members: DataFrame) -> DataFrame:
+def _members_as_of(requests: DataFrame, members: History) -> DataFrame:
     """For each cutoff, the members that its users' posts had by then. Those from history have no slot."""
 
     def visible(cutoffs: DataFrame, key: str) -> DataFrame:
-        return lookup_join(key_filter(cutoffs, key)(members), cutoffs, key).where("slot IS NULL OR slot < cutoff")
+        return lookup_join(members(key_filter(cutoffs, key)), cutoffs, key).where("slot IS NULL OR slot < cutoff")
 
     posts = checkpoint(visible(requests.select(*_QUESTION).distinct(), "user_name").select("url", "cutoff").distinct())
     return checkpoint(visible(posts, "url").select("cutoff", "url", "user_name").distinct())

@@ -4,12 +4,12 @@ Spark's session windows need a watermark and cannot count distinct values. Here
 however late it comes, and may join two stored sessions into one.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadkin.functions.times import floor_to
 from threadkin.operators.activity import timed
-from threadkin.operators.joins import lookup_join
+from threadkin.operators.joins import key_filter, lookup_join
 from threadkin.operators.ranking import latest_per_key
 from threadkin.storage.scratch import checkpoint
 from threadkin.storage.store import Table
@@ -17,6 +17,9 @@ from threadkin.streaming.job import MicroBatch
 
 GAP_SECONDS = 60
 
+# A user's comments are stored, and fetched, in periods of this length.
+_PERIOD_SECONDS = 600
+
 _SESSION = ["user_name", "session_start"]
 _SPAN = ["user_name", "span"]
 
@@ -26,20 +29,29 @@ def _current_sessions(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, _SESSION, ["version"]).where(F.col("session_end").isNotNull())
 
 
-SESSION_COMMENTS = Table("session_comments", "user_name string, created_utc bigint, id string, url string")
+SESSION_COMMENTS = Table(
+    "session_comments", "period bigint, user_name string, created_utc bigint, id string, url string", ("period",)
+)
 SESSIONS = Table(
     "sessions",
     "user_name string, session_start bigint, session_end bigint, comments bigint, posts bigint, version bigint",
-    fold=_current_sessions,
+    ("user_name",),
+    _current_sessions,
 )
 
 
 def update_sessions(batch: MicroBatch, gap: int = GAP_SECONDS) -> None:
-    """Rewrite the sessions that the arriving comments belong to, and retire those they swallow."""
-    arriving = timed(batch.activity).select(*SESSION_COMMENTS.schema.names)
+    """Rewrite the sessions that the arriving comments belong to, and retire those they swallow.
+
+    Of the stored comments, only those of sessions next to an arrival are read.
+    """
+    arriving = timed(batch.activity).withColumn("period", _period_key(floor_to("created_utc", _PERIOD_SECONDS)))
+    arriving = arriving.select(*SESSION_COMMENTS.schema.names)
     batch.append(SESSION_COMMENTS, arriving)
 
-    stored = batch.read(SESSION_COMMENTS, batch.on_users)
+    adjacent = checkpoint(_adjacent(batch.read(SESSIONS, batch.on_users), arriving, gap))
+    periods = adjacent.withColumn("since", _steps(F.col("session_start"), F.col("session_end"), _PERIOD_SECONDS))
+    stored = batch.read(SESSION_COMMENTS, key_filter(periods.withColumn("period", _period_key("since")), "period"))
     both = stored.withColumn("is_new", F.lit(False)).union(arriving.withColumn("is_new", F.lit(True)))
     comments = both.withColumn("span", floor_to("created_utc", gap))
     spans = checkpoint(_changed_spans(comments, gap))
@@ -49,7 +61,7 @@ def update_sessions(batch: MicroBatch, gap: int = GAP_SECONDS) -> None:
         .groupBy(*_SESSION, "session_end")
         .agg(F.count_distinct("id").alias("comments"), F.count_distinct("url").alias("posts"))
     )
-    old = batch.read(SESSIONS, batch.on_users).selectExpr("user_name", "session_start AS old_start")
+    old = adjacent.selectExpr("user_name", "session_start AS old_start")
     swallowed = (
         old.withColumn("span", floor_to("old_start", gap))
         .join(spans, _SPAN)
@@ -60,6 +72,22 @@ def update_sessions(batch: MicroBatch, gap: int = GAP_SECONDS) -> None:
     batch.append(SESSIONS, changes.withColumn("version", F.lit(batch.version)))
 
 
+def _period_key(start: Column | str) -> Column:
+    return F.xxhash64("user_name", start)
+
+
+def _steps(first: Column, last: Column, step: int) -> Column:
+    """One row for the start of each stretch of ``step`` seconds that overlaps the time from ``first`` to ``last``."""
+    return F.explode(F.sequence(floor_to(first, step), floor_to(last, step), F.lit(step)))
+
+
+def _adjacent(sessions: DataFrame, arriving: DataFrame, gap: int) -> DataFrame:
+    """The sessions that come within ``gap`` of a span in which their user has a new comment."""
+    reach = sessions.withColumn("span", _steps(F.col("session_start") - gap, F.col("session_end") + gap, gap))
+    touched = reach.join(arriving.withColumn("span", floor_to("created_utc", gap)), _SPAN, "left_semi")
+    return touched.select(*_SESSION, "session_end").distinct()
+
+
 def _changed_spans(comments: DataFrame, gap: int) -> DataFrame:
     """The spans of the sessions that have a new comment, each with its session's start and end.
 

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from threadkin.functions.names import is_user
 from threadkin.functions.times import epoch_seconds
-from threadkin.operators.ranking import latest_per_key, number_rows
+from threadkin.operators.joins import KeyFilter, key_filter, lookup_join
+from threadkin.operators.ranking import first_per_key, latest_per_key, number_rows, sum_per_key
 from threadkin.operators.recommend import latest_titles
-from threadkin.operators.views import behind_stored, stamped
+from threadkin.operators.views import stamped
 from threadkin.sources import schemas
 from threadkin.sources.archive import rejected
-from threadkin.storage.store import Table, Transform
+from threadkin.storage.store import Table
 from threadkin.streaming.job import MicroBatch
 
 _RECORD_COLUMNS = "topic_partition bigint, topic_offset bigint, message_key string"
@@ -25,18 +26,23 @@ _last_arrival = partial(latest_per_key, version=("arrival_no", "id"))
 DECODED = Table("decoded", f"{_RECORD_COLUMNS}, {schemas.FEED_COMMENT}")
 REJECTED = Table("quarantine", f"{_RECORD_COLUMNS}, arrived_at timestamp, reason string, payload string")
 UNTIMED = Table("quarantine_untimed", schemas.FEED_COMMENT)
-FIRST_DELIVERIES = Table("first_deliveries", schemas.FEED_COMMENT)
+FIRST_DELIVERIES = Table("first_deliveries", schemas.FEED_COMMENT, ("id",))
 ACTIVITY = Table(
     "activity",
     """
     arrival_no bigint, slot bigint, id string, user_name string, created_utc bigint, subreddit string,
     subreddit_id string, body string, ups bigint, title string, url string
     """,
+    ("user_name",),
 )
-TITLES = Table("titles", "url string, title string, arrival_no bigint", fold=latest_titles)
-USER_POSTS = Table("user_posts", _VIEW_COLUMNS, fold=partial(_last_arrival, key=("user_name", "created_ms")))
-POST_USERS = Table("post_users", _VIEW_COLUMNS, fold=partial(_last_arrival, key=("url", "user_name")))
+TITLES = Table("titles", "url string, title string, arrival_no bigint", ("url",), latest_titles)
+USER_POSTS = Table("user_posts", _VIEW_COLUMNS, ("user_name",), partial(_last_arrival, key=("user_name", "created_ms")))
+POST_USERS = Table("post_users", _VIEW_COLUMNS, ("url",), partial(_last_arrival, key=("url", "user_name")))
 LISTS = Table("lists", "arrival_no bigint, user_name string, url string, user_position bigint, post_position bigint")
+USER_LIST_LENGTHS = Table(
+    "user_list_lengths", "user_name string, length bigint", ("user_name",), partial(sum_per_key, key=["user_name"])
+)
+POST_LIST_LENGTHS = Table("post_list_lengths", "url string, length bigint", ("url",), partial(sum_per_key, key=["url"]))
 
 
 def log_decoded(batch: MicroBatch) -> None:
@@ -73,35 +79,23 @@ def upsert_post_users(batch: MicroBatch) -> None:
 def extend_lists(batch: MicroBatch) -> None:
     """Give each comment the next place in its user's list of posts and in its post's list of users."""
 
-    def placed(entries: DataFrame, owner: str, touched: Transform, name: str) -> DataFrame:
-        numbered = number_rows(entries, [owner], ["arrival_no"], "position")
-        return behind_stored(numbered, batch.read(LISTS, touched), owner).withColumnRenamed("position", name)
+    def placed(entries: DataFrame, lengths: Table, touched: KeyFilter, name: str) -> DataFrame:
+        (owner,) = lengths.order
+        batch.append(lengths, batch.activity.groupBy(owner).agg(F.count("*").alias("length")))
+        numbered = number_rows(entries, [owner], ["arrival_no"], name)
+        shifted = lookup_join(numbered, batch.read(lengths, touched), owner, "left")
+        return shifted.withColumn(name, F.col(name) + F.zeroifnull("length")).drop("length")
 
     entries = batch.activity.select("arrival_no", "user_name", "url")
-    in_user_lists = placed(entries, "user_name", batch.on_users, "user_position")
-    batch.append(LISTS, placed(in_user_lists, "url", batch.on_posts, "post_position"))
-
-
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each id's earliest row, once. The ids live in Spark's state store and never expire.
-
-    ``dropDuplicates`` would keep an arbitrary row of a micro-batch. An aggregate keeps the right one,
-    but emits it again with every repeat; only in its first micro-batch are the two batch times equal.
-    """
-    per_id = (
-        feed.withColumn("batch_time", F.current_timestamp())
-        .groupBy("id")
-        .agg(
-            F.min_by(F.struct(*feed.columns), F.struct("batch_time", "arrival_no")).alias("earliest"),
-            (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-        )
-    )
-    return per_id.where("is_new").select("earliest.*")
+    in_user_lists = placed(entries, USER_LIST_LENGTHS, batch.on_users, "user_position")
+    batch.append(LISTS, placed(in_user_lists, POST_LIST_LENGTHS, batch.on_posts, "post_position"))
 
 
 def log_first_deliveries(batch: MicroBatch) -> None:
-    """Store a stream of ``first_deliveries``."""
-    batch.append(FIRST_DELIVERIES, batch.rows)
+    """Append each id's earliest row, once. The table is itself the memory of the ids, which never expire."""
+    earliest = first_per_key(batch.comments, ["id"], ["arrival_no"])
+    seen = batch.read(FIRST_DELIVERIES, key_filter(batch.comments, "id"))
+    batch.append(FIRST_DELIVERIES, earliest.join(seen, "id", "left_anti"))
 
 
 def _upsert_timed(batch: MicroBatch, view: Table) -> None:
