@@ -63,7 +63,7 @@ def add_shared_posts(history: History, batch: MicroBatch) -> None:
 def add_activity_weights(history: History, batch: MicroBatch) -> None:
     """Let every comment strengthen all its author's archived ties, and ties within its slot."""
     sources = [partial(_history_gains, history, batch.activity), partial(_same_slot_gains, batch)]
-    archived, same_slot = side_by_side(history.sparkSession, sources)
+    archived, same_slot = side_by_side(batch.activity.sparkSession, sources)
     batch.append(GRAPH, sum_per_key(archived.where("user1 != user2").unionByName(same_slot.drop("slot")), _PAIR))
 
 
