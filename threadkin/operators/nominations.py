@@ -1,8 +1,9 @@
 """Exact top neighbors on a site with very many crowded posts, by nominating candidates and verifying them.
 
-Two users share at most as many crowds as the less active of them is in. Each crowd nominates its members
-in order of that bound, the nominees' true weights are counted, and the search widens only for users whose
-last place a further member could still take (the threshold algorithm of Fagin, Lotem and Naor, 2001).
+Take the crowds from small to large. From the first one that two users share, they can share only as many as
+either has remaining (Xiao et al., 2008). Each crowd nominates its members in order of that bound, and true
+weights are counted only for nominees who could take a user's last place. The search widens only where a further
+member still could (the threshold algorithm of Fagin, Lotem and Naor, 2001).
 
 Where activity is skewed, few users are active enough to matter. If everybody is in equally many crowds and
 nobody shares most of them, the bounds prove nothing, and the search ends up trying every pair.
@@ -20,7 +21,7 @@ from threadkin.operators.ranking import number_rows, top_per_group
 from threadkin.storage.scratch import materialize
 
 # How much deeper into its crowds each round of the search looks.
-_WIDENING = 4
+_WIDENING = 3
 
 
 def with_shared_posts(pairs: DataFrame, members: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +32,9 @@ def with_shared_posts(pairs: DataFrame, members: DataFrame, by: Sequence[str] =
     pair, counts = [*by, "user_name", "neighbor"], members.groupBy(*by, "user_name").count()
     sized = lookup_join(pairs.select(*pair), counts.toDF(*by, "user_name", "own"), ["user_name", *by])
     sized = lookup_join(sized, counts.toDF(*by, "neighbor", "theirs"), ["neighbor", *by])
-    ends = sized.selectExpr(*pair, "if(own < theirs, user_name, neighbor) AS light", "if(own < theirs, neighbor, user_name) AS heavy")
+    ends = sized.selectExpr(
+        *pair, "if(own < theirs, user_name, neighbor) AS light", "if(own < theirs, neighbor, user_name) AS heavy"
+    )
     posts = members.select(*by, "url", "user_name")
     shared = (
         ends.join(posts.toDF(*by, "url", "light"), ["light", *by])
@@ -48,44 +51,41 @@ def top_by_nomination(members: DataFrame, users: DataFrame | None, k: int, ties:
     pair = [*user, "neighbor"]
     crowds = members.groupBy(*post).count().where(F.col("count") > settings.CROWD_SIZE.of(members.sparkSession))
     crowds = materialize(crowds.withColumn("crowd_no", F.monotonically_increasing_id()))
-    seats = _seats(lookup_join(members, crowds, post).selectExpr(*user, "crowd_no AS url", "count"), user)
+    seats = lookup_join(members, crowds, post).selectExpr(*user, "crowd_no AS url", "count")
+    seats = materialize(number_rows(seats, user, ["count desc", "url"], "remaining", start=1).drop("count"))
+    seat = [*post, "remaining"]
+    wins_tie = "neighbor > last" if ties.endswith(" desc") else "neighbor < last"
+    could_win = f"last IS NULL OR bound > weight OR bound = weight AND {wins_tie}"
 
     def improved(best: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Add the pairs' crowds to their ``weight``. One that is nominated as well as listed has its true weight there."""
+        """Let new pairs contend, with their crowds added to their ``weight``."""
         weighed = with_shared_posts(materialize(pairs), seats, by).selectExpr(*pair, "weight + shared AS weight")
-        contenders = best.select(*weighed.columns).union(weighed).groupBy(*pair).agg(F.max("weight").alias("weight"))
-        return materialize(top_per_group(contenders, user, ["weight desc", ties], k))
+        return materialize(top_per_group(best.select(*weighed.columns).union(weighed), user, ["weight desc", ties], k))
+
+    def with_last_place(rows: DataFrame, best: DataFrame) -> DataFrame:
+        return rows.join(best.where(F.col("rank") == k).selectExpr(*user, "weight", "neighbor AS last"), user, "left")
 
+    # A listed neighbor who is nominated again has lost with their full weight, and so loses with a part of it.
     listed = adjacency_of(materialize(lookup_join(members, crowds, post, "left_anti")), users, by=by)
     best = improved(listed.limit(0), listed)
-    searching, reached, depth = seats if users is None else key_filter(users, *user)(seats), 0, k + 2
+    searching = materialize(with_last_place(seats if users is None else key_filter(users, *user)(seats), best))
+    reached, depth = 0, k + 2
     while not searching.isEmpty():
         heads = _heads(seats, searching, post, ties, depth)
-        nominated = tiled_join(searching, heads.where(F.col("rank") > reached), [*post, "crowds"])
-        best = improved(best, nominated.where("user_name != neighbor").selectExpr(*pair, "0L AS weight").distinct())
-
-        frontier = heads.where(F.col("rank") == depth).select(*post, "crowds", "bound", "neighbor")
-        last = best.where(F.col("rank") == k).selectExpr(*user, "weight", "neighbor AS last")
-        wins_tie = "neighbor > last" if ties.endswith(" desc") else "neighbor < last"
-        # Whoever shares that many crowds is in one of any crowds - weight + 1 of them, so the smallest suffice.
-        could_win = f"nth <= crowds - weight + 1 AND (bound > weight OR bound = weight AND {wins_tie})"
-        standing = lookup_join(searching, frontier, [*post, "crowds"]).join(last, user, "left")
-        searching = materialize(standing.where(f"weight IS NULL OR {could_win}").select(*seats.columns))
+        nominated = tiled_join(searching, heads.where(F.col("rank") > reached), seat).where(could_win)
+        pairs = nominated.where("user_name != neighbor").selectExpr(*pair, "0L AS weight").distinct()
+        best = improved(best, pairs.join(best, pair, "left_anti"))
+
+        frontier = lookup_join(searching.select(*seats.columns), heads.where(F.col("rank") == depth), seat)
+        searching = materialize(with_last_place(frontier, best).where(could_win).select(*searching.columns))
         reached, depth = depth, depth * _WIDENING
     return best
 
 
-def _seats(in_crowds: DataFrame, user: list[str]) -> DataFrame:
-    """One row per user and crowd, which is the ``nth`` smallest of the user's ``crowds``."""
-    counts = in_crowds.groupBy(*user).agg(F.count("*").alias("crowds"))
-    numbered = number_rows(in_crowds, user, ["count", "url"], "nth", start=1).drop("count")
-    return materialize(lookup_join(numbered, counts, user))
-
-
 def _heads(seats: DataFrame, searching: DataFrame, post: list[str], ties: str, depth: int) -> DataFrame:
-    """For each crowd and number of ``crowds`` among its searchers, the ``depth`` members with the best ``bound``."""
-    others = seats.selectExpr(*post, "user_name AS neighbor", "crowds AS their_crowds")
-    leaders = top_per_group(others, [*post, "their_crowds"], [ties], depth).drop("rank")
-    bounded = lookup_join(leaders, searching.select(*post, "crowds").distinct(), post)
-    bounded = bounded.withColumn("bound", F.least("crowds", "their_crowds"))
-    return materialize(top_per_group(bounded, [*post, "crowds"], ["bound desc", ties], depth))
+    """For each crowd and number ``remaining`` among its searchers, the ``depth`` members with the best ``bound``."""
+    others = seats.selectExpr(*post, "user_name AS neighbor", "remaining AS their_remaining")
+    leaders = top_per_group(others, [*post, "their_remaining"], [ties], depth).drop("rank")
+    bounded = lookup_join(leaders, searching.select(*post, "remaining").distinct(), post)
+    bounded = bounded.withColumn("bound", F.least("remaining", "their_remaining"))
+    return materialize(top_per_group(bounded, [*post, "remaining"], ["bound desc", ties], depth))
