@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadkin.concurrency import side_by_side
-from threadkin.operators.graph import co_comment_edges, co_comment_pairs
+from threadkin.operators.graph import co_comment_pairs
 from threadkin.operators.joins import lookup_join
+from threadkin.operators.nominations import with_shared_posts
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table
 
@@ -82,12 +83,11 @@ def examples(monthly_members: DataFrame, through_month: str, next_month: str) ->
         .groupBy(*ends)
         .agg(*[F.expr(total).alias(name) for name, total in _TOGETHER.items()])
     )
-    met = co_comment_edges(monthly_members.where(month == next_month))
+    known = materialize(pairs).selectExpr("*", "user1 AS user_name", "user2 AS neighbor")
+    checked = with_shared_posts(known, monthly_members.where(month == next_month))
     # Half-octave steps leave few distinct examples, so training needs only their counts.
     features = {name: F.expr(f"floor(2 * log2(1 + {count})) / 2") for name, count in FEATURES.items()}
-    return pairs.join(met, ["user1", "user2"], "left").withColumns(
-        features | {"met_again": F.col("weight").isNotNull()}
-    )
+    return checked.withColumns(features | {"met_again": F.col("shared") > 0})
 
 
 def train(labeled: DataFrame) -> PipelineModel:
