@@ -1,5 +1,6 @@
 """A micro-batch or a request reads what its own keys need, however much is stored."""
 
+import json
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -15,19 +16,32 @@ from threadkin.streaming.live_layer import LiveLayer
 
 
 @pytest.fixture
-def rows_read(spark):
-    """A block that gathers how many input rows each stage of its jobs read, from Spark's task metrics."""
+def rows_read(spark, tmp_path):
+    """A block that gathers how many input rows each task of its jobs read, from an event log kept meanwhile."""
     context = spark.sparkContext
+    jvm, engine = context._jvm, context._jsc.sc()
+    plain_file = engine.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
 
     @contextmanager
     def block():
-        group, counts, tracker = uuid4().hex, [], context.statusTracker()
+        group, counts = uuid4().hex, []
+        folder = jvm.java.net.URI(tmp_path.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(group, jvm.scala.Option.empty(), folder, plain_file)
+        log.start()
+        engine.addSparkListener(log)
         context.setJobGroup(group, "measured")
-        yield counts
-        context.setLocalProperty("spark.jobGroup.id", None)
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        counts += [context._jsc.sc().statusStore().lastStageAttempt(stage).inputRecords() for stage in stages]
+        try:
+            yield counts
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+            engine.listenerBus().waitUntilEmpty(120_000)
+            engine.removeSparkListener(log)
+            log.stop()
+        events = [json.loads(line) for line in (tmp_path / group).read_bytes().splitlines()]
+        own_jobs = [event for event in events if event.get("Properties", {}).get("spark.jobGroup.id") == group]
+        stages = {stage for job in own_jobs for stage in job.get("Stage IDs", ())}
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event and event["Stage ID"] in stages]
+        counts += [task["Input Metrics"]["Records Read"] for task in tasks]
 
     return block
 
