@@ -3,9 +3,12 @@
 import random
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadkin.storage.scratch import materialize
+
 # Names that the operators use for their own columns.
 CLASHING = ("row", "id", "size", "start", "pos", "line", "kept", "root", "n_words", "n_tokens", "spans", "count", "file")
 
@@ -18,7 +21,12 @@ def prose(seed: int, words: int) -> str:
 def frame(spark: SparkSession, texts: Iterable[str | None] | dict[int, str | None]) -> DataFrame:
     rows = list(texts.items() if isinstance(texts, dict) else enumerate(texts))
     random.Random(0).shuffle(rows)
-    return spark.createDataFrame(rows, "doc_id long, text string").coalesce(3)
+    return _documents(spark, rows)
+
+
+def _documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    doc_ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    return materialize(spark.createDataFrame(pa.table({"doc_id": doc_ids, "text": texts})).coalesce(3))
 
 
 ODD_TEXTS = [
@@ -42,5 +50,5 @@ ODD_BY_ID = {doc_id: text for doc_id, text in ODD_ROWS if doc_id is not None}
 
 
 def odd_frame(spark: SparkSession) -> DataFrame:
-    rows = spark.createDataFrame(ODD_ROWS, "doc_id long, text string").coalesce(3)
+    rows = _documents(spark, ODD_ROWS)
     return rows.withColumns({name: F.lit("clash") for name in CLASHING} | {"lang": F.lit(None).cast("string")})

@@ -1,17 +1,18 @@
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_BY_ID, frame, odd_frame, prose
 from tests.support import bag
-from threadkin.llm import queries
-from threadkin.llm.chosen_path import Forest
+from threadkin.llm import confirmation, queries
+from threadkin.llm.chosen_path import Forest, search_subtree
 from threadkin.llm.linking import components
 from threadkin.llm.near_dedup import drop_near_duplicates, near_duplicates
 from threadkin.llm.shingles import intersection_sizes, minwise_tokens, shingle_set
+from threadkin.storage.scratch import materialize
 
 
 def plain_shingles(text: str | None) -> set[tuple]:
@@ -64,10 +65,35 @@ def test_groups_far_larger_than_a_leaf_match_brute_force(strained):
     for _ in range(40):
         texts.append(edited(texts[-1], 2, rng))
     rng.shuffle(texts)
-    result = near_duplicates(frame(strained, texts), Forest(0.85, leaf_size=16))
+    result = near_duplicates(frame(strained, texts), Forest(0.85, leaf_size=16, task_size=32))
     assert bag(result) == bag(plain_groups(dict(enumerate(texts)), 85))
 
 
+def test_subtrees_inside_a_task_find_their_pairs_and_tie_a_mass_together():
+    rng, forest = np.random.default_rng(5), Forest(0.85, leaf_size=16)
+    sketches = rng.integers(0, 256, (900, 128), np.uint8)
+    sketches[1:600:2] = np.where(rng.random((300, 128)) < 0.85, sketches[:600:2], sketches[1:600:2])
+    sketches[600:] = np.where(rng.random((300, 128)) < 0.95, sketches[600], sketches[600:])
+    members = [sketch.tobytes() for sketch in sketches]
+    firsts = [search_subtree(forest, forest.min_agreement, root, members) for root in range(-7, forest.trees - 7)]
+    assert np.min(firsts, axis=0).tolist() == [min(place - place % 2, 600) for place in range(900)]
+
+
+def test_pages_that_share_only_a_template_are_not_paired_up(spark, monkeypatch):
+    texts = [f"{prose(0, 80)} {prose(seed, 16)}" for seed in range(1, 401)]
+    corpus, compared = frame(spark, [*texts, *(f"{text} more" for text in texts[:3])]), []
+    members = corpus.selectExpr("doc_id", "0L AS cluster", "size(split(text, ' ')) - 4L AS n_shingles", "1 AS centrality")
+    link = confirmation.link_within_tiles
+    monkeypatch.setattr(
+        confirmation, "link_within_tiles", lambda tiles, *rest: compared.append(tiles.count()) or link(tiles, *rest)
+    )
+
+    links = confirmation.Confirmation(corpus, 0.85, 5, band_size=128).links(materialize(members)).collect()
+
+    assert {tuple(sorted(link)) for link in links if link.doc_id != link.other_id} == {(n, 400 + n) for n in range(3)}
+    assert sum(compared) < 1.5 * len(texts)
+
+
 def test_odd_rows(spark):
     docs = odd_frame(spark)
     assert bag(near_duplicates(docs)) == bag(plain_groups(ODD_BY_ID, 80))
@@ -80,10 +106,11 @@ def test_empty_table(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
 
 
-def test_components_of_a_shuffled_chain(spark):
-    ids = random.Random(1).sample(range(1000), 60)
-    links = spark.createDataFrame([*zip(ids, ids[1:], strict=False), (2000, 2001)], "doc_id long, other_id long")
-    assert bag(components(links)) == bag([(2001, 2000), *((own, min(ids)) for own in ids if own != min(ids))])
+def test_components_of_a_shuffled_and_a_sorted_chain(spark):
+    chains = [random.Random(1).sample(range(1000), 60), range(1000, 1100), [2000, 2001]]
+    links = [(5000, 5000), *(link for chain in chains for link in pairwise(chain))]
+    found = components(spark.createDataFrame(links, "doc_id long, other_id long"))
+    assert bag(found) == bag((own, min(chain)) for chain in chains for own in chain)
 
 
 def test_tokens_agree_as_often_as_the_sets_overlap():

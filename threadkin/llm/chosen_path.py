@@ -4,12 +4,14 @@ Each node of a tree draws, on average, 1 / threshold of the MinHash positions, a
 to one child per drawn position, according to its token there. Two documents at the threshold are thus
 expected to share one child at every level, while less similar ones part. Small nodes are compared
 exhaustively on sketches, and independent trees are grown until the target recall is reached.
+
+Spark branches a node until it fits one task, and that task grows the rest of its subtree.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -17,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadkin.llm.linking import every_band, link_within_tiles, own_band
+from threadkin.llm.linking import every_band, link_within_tiles, merged, own_band
 from threadkin.llm.shingles import MINHASHES, mix
 from threadkin.operators.joins import key_filter, lookup_join
 from threadkin.storage.scratch import materialize
@@ -31,15 +33,19 @@ _DESIGN_DEPTH = 3 * _LEVELS_PER_PASS
 
 @dataclass(frozen=True)
 class Forest:
-    """Finds a pair whose similarity is ``threshold`` with probability ``recall``, and more similar ones more surely."""
+    """Finds a pair whose similarity is ``threshold`` with probability ``recall``, and more similar ones more surely.
+
+    A node of up to ``leaf_size`` documents is compared exhaustively, and one of up to ``task_size`` goes to one task.
+    """
 
     threshold: float
     recall: float = 0.9999
     leaf_size: int = 256
+    task_size: int = 16_384
 
     def __post_init__(self):
-        if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1 and self.leaf_size > 1):
-            raise ValueError("threshold must be in [0.5, 1], recall in (0, 1) and leaf_size above 1")
+        if not (0.5 <= self.threshold <= 1 and 0 < self.recall < 1 and 1 < self.leaf_size <= self.task_size):
+            raise ValueError("threshold must be in [0.5, 1], recall in (0, 1) and leaf_size in (1, task_size]")
 
     @property
     def second_draw(self) -> float:
@@ -77,30 +83,65 @@ def candidate_links(sketches: DataFrame, forest: Forest) -> tuple[DataFrame, Dat
     centrality = placed.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
     tiles, links, active = [], [], sketches
     while True:
-        tiles.append(placed.where(F.col("size") <= forest.leaf_size).selectExpr("node AS tile", "doc_id"))
-        large = placed.where(F.col("size") > forest.leaf_size)
+        tiles.append(placed.where(F.col("size") <= forest.task_size).selectExpr("node AS tile", "doc_id"))
+        large = placed.where(F.col("size") > forest.task_size)
         if large.isEmpty():
             break
         active = materialize(key_filter(large, "doc_id")(active))
         judged = _against_pivots(large, active, forest)
-        done = judged.where(F.col("strays") <= forest.leaf_size)
+        done = judged.where(F.col("strays") <= forest.task_size)
         links.append(done.where("near").selectExpr("doc_id", "pivot AS other_id"))
         tiles.append(_stray_tiles(done.where("strays > 0"), forest))
-        mixed = judged.where(F.col("strays") > forest.leaf_size)
+        mixed = judged.where(F.col("strays") > forest.task_size)
         if mixed.isEmpty():
             break
         nodes = mixed.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
         placed = _descend(active.join(nodes, "doc_id"), forest)
 
-    floor = forest.min_agreement
-    leaves = reduce(DataFrame.union, tiles).join(sketches.select("doc_id", "sketch"), "doc_id")
-    found = link_within_tiles(leaves.withColumn("priority", F.lit(0)), "sketch", lambda tile: _agreement(tile) >= floor)
-    return reduce(DataFrame.union, links, found), centrality
+    subtrees = reduce(DataFrame.union, tiles).join(sketches.select("doc_id", "sketch"), "doc_id")
+    found = link_within_tiles(subtrees, "sketch", partial(search_subtree, forest, forest.min_agreement))
+    return reduce(DataFrame.union, links, found.select("doc_id", "other_id")), centrality
+
+
+def search_subtree(forest: Forest, floor: int, root: int, members: list[bytes]) -> np.ndarray:
+    """For each sketch in node ``root``, the place of the first that it reaches by pairs agreeing on ``floor`` bytes."""
+    sketches, first = _matrix(members, np.uint8), np.arange(len(members))
+
+    def candidates(some: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        theirs = sketches[others]
+        agreement = np.array([(theirs == own).sum(axis=1, dtype=np.uint8) for own in sketches[some]], ndmin=2)
+        left, right = np.nonzero(agreement >= floor)
+        return some[left], others[right]
+
+    pending = [(np.int64(root).view(np.uint64), first)]
+    while pending:
+        node, rows = pending.pop()
+        strays = rows[1:]
+        if len(rows) > forest.leaf_size:
+            pivot, near = candidates(rows[:1], rows)
+            first, strays = merged(first, pivot, near), np.setdiff1d(rows, near, assume_unique=True)
+        if len(strays) <= forest.leaf_size:
+            first = merged(first, *candidates(strays, rows))
+            continue
+        rows, children = _children(rows, np.full(len(rows), node), sketches, forest)
+        order = np.argsort(children, kind="stable")
+        children, starts = np.unique(children[order], return_index=True)
+        for child, own in zip(children, np.split(rows[order], starts[1:]), strict=True):
+            if (first[own] != first[own[0]]).any():
+                pending.append((child, own))
+    return first
+
+
+def _children(row: np.ndarray, node: np.ndarray, tokens: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+    """Send each ``row`` of ``tokens`` from its ``node`` one level down. The node's hash decides its draws."""
+    draw = mix(node)
+    forks = draw / 2.0**64 < forest.second_draw
+    row, draw = np.append(row, row[forks]), np.append(draw, mix(~node[forks]))
+    return row, mix(draw) + tokens[row, (draw % np.uint64(MINHASHES)).astype(np.intp)]
 
 
 def _descend(documents: DataFrame, forest: Forest) -> DataFrame:
     """From each document's ``nodes`` to those a pass deeper that it shares, with their ``size`` and ``pivot``."""
-    second_draw = forest.second_draw
 
     def branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,10 +149,7 @@ def _descend(documents: DataFrame, forest: Forest) -> DataFrame:
             row = np.repeat(np.arange(batch.num_rows), batch["nodes"].value_lengths().to_numpy())
             node = batch["nodes"].flatten().to_numpy().view(np.uint64)
             for _ in range(_LEVELS_PER_PASS):
-                first = mix(node)
-                forks = first / 2.0**64 < second_draw
-                row, draw = np.append(row, row[forks]), np.append(first, mix(~node[forks]))
-                node = mix(draw) + tokens[row, (draw % np.uint64(MINHASHES)).astype(np.intp)]
+                row, node = _children(row, node, tokens, forest)
             yield pa.record_batch({"doc_id": batch["doc_id"].take(row), "node": node.view(np.int64)})
 
     members = materialize(documents.select("doc_id", "tokens", "nodes").mapInArrow(branch, "doc_id long, node long"))
@@ -138,15 +176,9 @@ def _against_pivots(large: DataFrame, sketches: DataFrame, forest: Forest) -> Da
 
 def _stray_tiles(members: DataFrame, forest: Forest) -> DataFrame:
     bands = F.when(F.col("near"), F.array(own_band("bands"))).otherwise(every_band("bands"))
-    banded = members.withColumn("bands", F.ceil(F.col("size") / forest.leaf_size)).withColumn("band", F.explode(bands))
+    banded = members.withColumn("bands", F.ceil(F.col("size") / forest.task_size)).withColumn("band", F.explode(bands))
     return banded.select(F.xxhash64("node", "band").alias("tile"), "doc_id")
 
 
 def _matrix(rows: list[bytes], dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(rows), dtype).reshape(-1, MINHASHES)
-
-
-def _agreement(tile: list[bytes]) -> np.ndarray:
-    """For each two sketches, the number of positions at which they are equal."""
-    sketches = _matrix(tile, np.uint8)
-    return np.stack([(sketches == sketch).sum(axis=1, dtype=np.uint8) for sketch in sketches])

@@ -1,20 +1,18 @@
-"""From similarity to groups: spanning links inside bounded tiles, and connected components across them."""
+"""From similarity to groups: components inside bounded tiles, and connected components across them."""
 
-from collections.abc import Callable, Iterator
-from itertools import chain, groupby, islice
-from operator import itemgetter
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from threadkin.llm.batches import slices
-from threadkin.llm.frames import spread
+from threadkin.llm.frames import broadcast_if_small, spread
 from threadkin.storage.scratch import materialize
 
-_LINKS_PER_BATCH = 65_536
-
 
 def own_band(bands: str) -> Column:
     """The one of a group's ``bands`` that a document is hashed to."""
@@ -26,71 +24,78 @@ def every_band(bands: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(bands) - 1)
 
 
-def link_within_tiles(tiles: DataFrame, content: str, similar: Callable[[list], np.ndarray]) -> DataFrame:
-    """Compare the documents of each ``tile`` exhaustively, and return links that span what is connected.
+def link_within_tiles(
+    tiles: DataFrame, content: str, grouped: Callable[[int, list], np.ndarray], order: Sequence[Column] = ()
+) -> DataFrame:
+    """Replace each row's ``content`` by ``other_id``, the first document of its component within its ``tile``.
 
-    ``similar`` turns a tile's ``content`` values into a symmetric boolean matrix. Each document is
-    linked to ``other_id``, the first of its component by ``priority`` and id, so n documents give
-    fewer than n links. Callers bound the size of a tile.
+    ``grouped`` gets a tile and its contents, sorted by ``order`` and id, and gives each one the place of
+    its component's first. So n documents make n links, however alike they are. Callers bound a tile's size.
     """
+    carried = tiles.drop(content).schema
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(slices(batches, content)):
+            tile, contents = rows["tile"].to_numpy(), rows[content].to_pylist()
+            bounds = pairwise([0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1), len(tile)])
+            firsts = np.concatenate([start + grouped(tile[start], contents[start:end]) for start, end in bounds])
+            yield from rows.select(carried.names).append_column("other_id", rows["doc_id"].take(firsts)).to_batches()
 
-    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
-        rows = chain.from_iterable(batch.to_pylist() for batch in slices(batches, content))
-        for _, tile in groupby(rows, itemgetter("tile")):
-            members = {row["doc_id"]: row[content] for row in tile}
-            ids = list(members)
-            for member, first in _spanning_pairs(similar(list(members.values()))):
-                yield ids[member], ids[first]
+    ordered = spread(tiles, "tile").sortWithinPartitions("tile", *order, "doc_id")
+    return ordered.mapInArrow(link, StructType([*carried, StructField("other_id", LongType())]))
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = links(batches)
-        while some := list(islice(found, _LINKS_PER_BATCH)):
-            doc_ids, other_ids = zip(*set(some), strict=True)
-            yield pa.record_batch({"doc_id": doc_ids, "other_id": other_ids})
 
-    ordered = spread(tiles, "tile").sortWithinPartitions("tile", "priority", "doc_id")
-    return ordered.select("tile", "doc_id", content).mapInArrow(compare, "doc_id long, other_id long")
+def merged(first: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each place's ``first`` of its component, after linking the places in ``left`` to those in ``right``."""
+    while (apart := first[left] != first[right]).any():
+        left, right, first = first[left[apart]], first[right[apart]], first.copy()
+        np.minimum.at(first, np.maximum(left, right), np.minimum(left, right))
+        while (first != first[first]).any():
+            first = first[first]
+    return first
 
 
 def components(links: DataFrame) -> DataFrame:
-    """For each linked document that is not the smallest of its component, ``doc_id`` and that smallest ``root``.
+    """For each document that is linked to another, its ``doc_id`` and the smallest id that it reaches, ``root``.
 
-    Every document hooks onto its smallest neighbor, and the resulting trees collapse into their
-    roots. The number of documents left at least halves every two passes.
+    In each round every document points at its smallest neighbor, these pointers jump one step, and all
+    other links move along them (Liu and Tarjan 2019). Links never multiply, even a long chain takes few
+    rounds, and a root's many links are combined before the one shuffle that a round needs.
     """
-    links = _downhill(links)
-    roots = links.selectExpr("doc_id", "other_id AS root").limit(0)
-    while not links.isEmpty():
-        hooked = _collapsed(materialize(links.groupBy("doc_id").agg(F.min("other_id").alias("root"))))
-        roots = _followed(roots, "root", hooked).union(hooked)
-        links = _downhill(_followed(_followed(links, "doc_id", hooked), "other_id", hooked))
-    return materialize(roots)
-
-
-def _spanning_pairs(linked: np.ndarray) -> Iterator[tuple[int, int]]:
-    unseen = np.ones(len(linked), bool)
-    for first in np.flatnonzero(linked.sum(axis=1) > 1):
-        frontier, unseen[first] = [first] if unseen[first] else [], False
-        while len(frontier):
-            frontier = np.flatnonzero(linked[frontier].any(axis=0) & unseen)
-            unseen[frontier] = False
-            yield from ((member, first) for member in frontier)
+    links = materialize(_downhill(links).distinct())
+    root = F.coalesce(F.min("other_id"), "doc_id")
+    has_rivals_or_followers = F.expr("min(other_id) < max(other_id) OR count(other_id) BETWEEN 1 AND count(*) - 1")
+    while True:
+        ends = links.union(links.selectExpr("other_id", "NULL")).groupBy("doc_id")
+        pointers = materialize(ends.agg(root.alias("root"), has_rivals_or_followers.alias("unsettled")))
+        unsettled = pointers.where("unsettled").drop("unsettled")
+        if unsettled.isEmpty():
+            return pointers.drop("unsettled")
+        unsettled = broadcast_if_small(unsettled)
+        moved = (
+            links.join(unsettled.toDF("doc_id", "own"), "doc_id", "left")
+            .join(unsettled.toDF("other_id", "onward"), "other_id", "left")
+            .selectExpr("if(own < other_id, own, doc_id) AS doc_id", "coalesce(onward, other_id) AS other_id")
+        )
+        links = materialize(_downhill(moved))
 
 
 def _downhill(links: DataFrame) -> DataFrame:
-    """Each link once, from the greater id to the smaller."""
+    """The links between different documents, from the greater id to the smaller."""
     oriented = links.selectExpr("greatest(doc_id, other_id) AS doc_id", "least(doc_id, other_id) AS other_id")
-    return materialize(oriented.where("doc_id != other_id").distinct())
-
-
-def _followed(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
-    """The rows with each id in ``column`` replaced by what it points to, if anything."""
-    joined = rows.join(pointers.selectExpr(f"doc_id AS {column}", "root AS target"), column, "left")
-    return joined.withColumn(column, F.coalesce("target", column)).select(*rows.columns)
-
-
-def _collapsed(pointers: DataFrame) -> DataFrame:
-    """Pointer jumping, until every document points at one that points nowhere."""
-    while not pointers.join(pointers.selectExpr("root AS doc_id").distinct(), "doc_id", "left_semi").isEmpty():
-        pointers = materialize(_followed(pointers, "root", pointers))
-    return pointers
+    return oriented.where("doc_id != other_id")
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by ``tile``, regrouped so that no tile is cut."""
+    held, held_tile = [], None
+    for batch in batches:
+        tile = batch["tile"].to_numpy()
+        last_begins = np.searchsorted(tile, tile[-1])
+        if last_begins or (held and held_tile != tile[-1]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last_begins)])
+            held = []
+        held.append(batch.slice(last_begins))
+        held_tile = tile[-1]
+    if held:
+        yield pa.Table.from_batches(held)

@@ -2,39 +2,32 @@
 
 1. Each text becomes a shingle set and MinHash tokens. Of equal sets only one goes on.
 2. A chosen-path forest connects the candidates into clusters (``chosen_path.py``).
-3. Clusters are confirmed on the full sets, so a candidate's text moves once and not once per pair.
+3. Clusters are confirmed on the full sets (``confirmation.py``).
 4. The confirmed links are closed under reachability.
 
 No link is made below the threshold. A link at the threshold is found with the forest's recall.
 """
 
 from collections.abc import Iterator
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from threadkin.llm.batches import slices
 from threadkin.llm.chosen_path import Forest, candidate_links
+from threadkin.llm.confirmation import Confirmation
 from threadkin.llm.frames import broadcast_if_small, one_per_id, texts
-from threadkin.llm.linking import components, every_band, link_within_tiles, own_band
-from threadkin.llm.shingles import intersection_sizes, minwise_tokens, shingle_set
+from threadkin.llm.linking import components
+from threadkin.llm.shingles import minwise_tokens, shingle_set
 from threadkin.operators.joins import lookup_join
-from threadkin.operators.ranking import first_per_key, top_per_group
 from threadkin.storage.scratch import materialize
 
 SHINGLE_WORDS = 5
 DEFAULT_FOREST = Forest(threshold=0.8)
 
-# A band of a cluster has about a leaf's number of documents, or fewer if they have this many shingles.
-_BAND_SHINGLES = 500_000
-
-# The most central documents of a large cluster, which go to all its bands.
-_ANCHORS = 8
-
 
 def near_duplicates(docs: DataFrame, forest: Forest = DEFAULT_FOREST, words: int = SHINGLE_WORDS) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, the smallest id it reaches as ``component_id``, and ``kept``.
@@ -70,11 +63,10 @@ def _grouped(corpus: DataFrame, forest: Forest, words: int) -> tuple[DataFrame,
 
     distinct = worded.join(broadcast_if_small(copies.select("doc_id")), "doc_id", "left_anti")
     candidates, centrality = candidate_links(distinct.select("doc_id", "tokens", "sketch"), forest)
-    clustered = components(candidates).selectExpr("doc_id", "root AS cluster")
     sizes = sketches.select("doc_id", "n_shingles")
-    members = clustered.union(clustered.selectExpr("cluster AS doc_id", "cluster").distinct()).join(sizes, "doc_id")
-    confirmed = _Confirmation(corpus, forest, words).links(materialize(members), centrality)
-    return sizes, components(confirmed.union(copies))
+    members = components(candidates).toDF("doc_id", "cluster").join(sizes, "doc_id").join(centrality, "doc_id")
+    confirmed = Confirmation(corpus, forest.threshold, words, forest.leaf_size).links(materialize(members))
+    return sizes, components(confirmed.union(copies)).where("doc_id != root")
 
 
 def _sketched(corpus: DataFrame, words: int) -> DataFrame:
@@ -93,63 +85,3 @@ def _sketched(corpus: DataFrame, words: int) -> DataFrame:
             )
 
     return corpus.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, tokens binary, sketch binary")
-
-
-class _Confirmation:
-    """Finds exactly what is connected within clusters of candidates, in tiles of bounded size."""
-
-    def __init__(self, corpus: DataFrame, forest: Forest, words: int):
-        self._corpus, self._forest, self._words = corpus, forest, words
-
-    def links(self, members: DataFrame, centrality: DataFrame) -> DataFrame:
-        """Spanning links among the ``members`` of each ``cluster``.
-
-        A small cluster is one tile. A large one is cut into bands that all get its anchors, which
-        ties a mass of near copies together in linear work. Only the strays that this leaves outside
-        the cluster's core still have to meet everybody.
-        """
-        members = materialize(self._banded(members, "bands"))
-        at_home = members.select(_tile(own_band("bands")), "doc_id", F.lit(_ANCHORS + 1).cast("long").alias("priority"))
-        large = members.where("bands > 1")
-        if large.isEmpty():
-            return self._compared(at_home)
-
-        central = large.join(centrality, "doc_id")
-        anchors = top_per_group(central, ["cluster"], ["centrality desc", "doc_id"], _ANCHORS, rank="priority")
-        visiting = anchors.withColumn("band", F.explode(every_band("bands")))
-        first_links = self._compared(at_home.union(visiting.select(_tile(F.col("band")), "doc_id", "priority")))
-
-        linked = first_links.join(large.select("doc_id", "cluster"), "doc_id")
-        hubs = first_per_key(linked.groupBy("cluster", "other_id").count(), ["cluster"], ["count desc", "other_id"])
-        core = lookup_join(first_links, hubs.select("other_id"), "other_id")
-        core = core.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-        strays = materialize(large.join(core, "doc_id", "left_anti"))
-        return first_links if strays.isEmpty() else first_links.union(self._compared(self._stray_tiles(strays, large)))
-
-    def _stray_tiles(self, strays: DataFrame, members: DataFrame) -> DataFrame:
-        """A grid in which each band of a cluster's strays meets each band of its members."""
-        strays = self._banded(strays, "stray_bands")
-        hosts = lookup_join(members, strays.select("cluster", "stray_bands").distinct(), "cluster")
-        rows = strays.withColumn("row", own_band("stray_bands")).withColumn("band", F.explode(every_band("bands")))
-        columns = hosts.withColumn("row", F.explode(every_band("stray_bands"))).withColumn("band", own_band("bands"))
-        grid = rows.unionByName(columns)
-        return grid.select(_tile(F.col("row"), F.col("band")), "doc_id", F.lit(0).alias("priority"))
-
-    def _banded(self, members: DataFrame, name: str) -> DataFrame:
-        load = F.greatest(F.count("*") / self._forest.leaf_size, F.sum("n_shingles") / _BAND_SHINGLES)
-        return lookup_join(members, members.groupBy("cluster").agg(F.ceil(load).alias(name)), "cluster")
-
-    def _compared(self, tiles: DataFrame) -> DataFrame:
-        words, threshold = self._words, Fraction(self._forest.threshold).limit_denominator(10_000)
-
-        def similar(tile: list[str]) -> np.ndarray:
-            common = intersection_sizes([shingle_set(text, words) for text in tile])
-            union = common.diagonal()[:, None] + common.diagonal() - common
-            return threshold.denominator * common >= threshold.numerator * union
-
-        with_texts = self._corpus.join(broadcast_if_small(materialize(tiles)), "doc_id")
-        return materialize(link_within_tiles(with_texts, "text", similar))
-
-
-def _tile(*place: Column) -> Column:
-    return F.xxhash64("cluster", *place).alias("tile")
