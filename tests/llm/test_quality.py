@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import ODD_ROWS, frame, odd_frame, prose
 from tests.support import bag, plan_of
 from threadkin.llm import quality, queries
+from threadkin.llm.blocklist import learn_blocked_words
 from threadkin.llm.frames import read_table
 
 MEASURED = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -19,7 +20,7 @@ SPOILED = {
     "shouting": prose(3, 40).upper(),
     "stuttering": " ".join(f"{word} {word}" for word in prose(4, 20).split()),
     "garbled": prose(5, 40).replace("a", "�"),
-    "blocked_words": "Zorblax! " + prose(6, 40),
+    "blocked_words": "Zorblax! (zorblax) " + prose(6, 40),
     "unfinished_lines": prose(7, 40).rstrip("."),
 }
 
@@ -42,7 +43,9 @@ def test_query_matches_brute_force_and_the_labels(spark, sample_dir, sample_text
     )
     judged = result.join(read_table(spark, sample_dir, "labels"), "doc_id")
     assert result.where("base_failed AND kept").isEmpty()
-    assert judged.where("quality = 1 AND NOT base_failed AND NOT kept").isEmpty()
+    good_but_rejected = judged.where("quality = 1 AND NOT base_failed AND NOT kept").collect()
+    assert good_but_rejected
+    assert all(row.toxic and row.failed_bits & quality.BITS["blocked_words"] for row in good_but_rejected)
     assert judged.where("quality = 0").agg(F.avg(F.col("kept").cast("int"))).first()[0] < 0.05
 
 
@@ -64,7 +67,7 @@ def test_overlapping_windows_and_repeated_lines(spark):
 
 
 def test_bits_policies_and_ablations(spark):
-    entries = quality.ledger(frame(spark, [*SPOILED.values(), prose(8, 40)]), blocked_words=["ZORBLAX"])
+    entries = quality.ledger(frame(spark, [*SPOILED.values(), "Zorblax " + prose(8, 40)]), blocked_words=["ZORBLAX"])
     bits = [quality.BITS[rule] for rule in SPOILED]
     assert [row.failed_bits for row in entries.orderBy("doc_id").collect()] == [*bits, 0]
     assert bag(quality.ablations(entries).drop("regained_words")) == bag(
@@ -74,6 +77,20 @@ def test_bits_policies_and_ablations(spark):
     assert bag(moved) == bag([(True, False, 1, 40, quality.BITS["unfinished_lines"])])
 
 
+def test_a_learned_blocklist_catches_unlabelled_abuse_and_nothing_else(spark):
+    # Insults made up for the test. A quarter of the texts have them, and only the first half has labels.
+    texts = {n: f"The {prose(n, 60)}" + " Zorblax, grümp!" * (n % 4 == 0) for n in range(400)}
+    docs = frame(spark, texts | dict.fromkeys(range(400, 420), texts[0]) | {500: None})
+    marks = [(n, int(n % 4 == 0 or n >= 400)) for n in (*range(200), *range(400, 420), 500)]
+    labels = spark.createDataFrame([*marks, (None, 1), (201, None)], "doc_id long, toxic int").coalesce(1)
+
+    words = learn_blocked_words(docs, labels)
+
+    assert words == ["grümp", "zorblax"]
+    assert {row.doc_id for row in quality.keep_good(docs, blocked_words=words).collect()} == {n for n in texts if n % 4}
+    assert learn_blocked_words(docs, labels.where("toxic = 1")) == learn_blocked_words(docs, labels.limit(0)) == []
+
+
 def test_empty_table(spark):
     entries = quality.ledger(frame(spark, []))
     assert entries.count() == quality.ablations(entries).count() == 0

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from threadkin.llm.blocklist import count_listed
 from threadkin.llm.frames import let, text_or_empty
 
 WINDOW_WORDS = 5
@@ -27,7 +28,7 @@ RULES = {
     "shouting": "2 * n_capitals > word_chars",
     "stuttering": "10 * n_stutters > 3 * n_words",
     "garbled": "100 * n_garbled > word_chars",
-    "blocked_words": "100 * n_blocked_words > n_words",
+    "blocked_words": "n_blocked_words > 1 AND 100 * n_blocked_words > n_words",
     "unfinished_lines": "2 * n_finished_lines < n_lines",
     "too_long": "n_words > 100000",
 }
@@ -64,7 +65,7 @@ def ledger(docs: DataFrame, blocked_words: Sequence[str] = ()) -> DataFrame:
 
     Words lie between ASCII white space. A null or empty text measures zero everywhere and is too
     short. Repeated rows and null ids get an entry each; other columns are ignored; an empty table
-    gives an empty ledger. ``blocked_words`` match whatever their case and surrounding punctuation.
+    gives an empty ledger. ``blocked_words`` match whole runs of letters in any case (see ``blocklist.py``).
     """
     return _entries(docs, F.col("doc_id"), blocked_words)
 
@@ -128,7 +129,7 @@ def _measurements(text: Column, blocked_words: Sequence[str]) -> Column:
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_garbled": F.regexp_count(text, F.lit(r"[\x00-\x08\x0E-\x1F\uFFFD]")),
-            "n_blocked_words": _count_listed(words, blocked_words),
+            "n_blocked_words": count_listed(text, blocked_words),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
@@ -160,13 +161,6 @@ def _repeat_words(windows: Column) -> Column:
     return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
 
 
-def _count_listed(words: Column, listed: Sequence[str]) -> Column:
-    if not listed:
-        return F.lit(0)
-    lowered = [word.lower() for word in listed]
-    return F.size(F.filter(words, lambda word: F.lower(F.btrim(word, F.lit(".,;:!?\"'()"))).isin(lowered)))
-
-
 def _patterns(entries: DataFrame) -> DataFrame:
     """The ledger reduced to one row per combination of failures."""
     return entries.groupBy("failed_bits").agg(F.count("*").alias("documents"), F.sum("n_words").alias("words"))

@@ -1,7 +1,7 @@
 """Each operator with its production parameters, as a function of ``(spark, data_dir)``.
 
-The folder holds the Parquet tables ``documents``, ``benchmark`` and ``pages``. Files that a query
-writes go to scratch space, and bulky results such as ids and payloads are reported as digests.
+The folder holds the Parquet tables ``documents``, ``labels``, ``benchmark`` and ``pages``. Files that a
+query writes go to scratch space, and bulky results such as ids and payloads are reported as digests.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +19,7 @@ from threadkin.llm import (
     token_files,
     warc,
 )
+from threadkin.llm.blocklist import corpus_blocklist
 from threadkin.llm.chosen_path import Forest
 from threadkin.llm.frames import read_table, text_or_empty
 from threadkin.llm.pii_examples import labelled_examples
@@ -116,7 +117,8 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quality ledger of all documents, and judge it by the base and the standard policy."""
-    entries = materialize(quality.ledger(read_table(spark, data_dir, "documents")))
+    docs = read_table(spark, data_dir, "documents")
+    entries = materialize(quality.ledger(docs, corpus_blocklist(docs, data_dir)))
     judged = quality.apply_policy(entries).withColumn("base_failed", ~quality.BASE.keeps(F.col("failed_bits")))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *judged.drop(*first).columns)
