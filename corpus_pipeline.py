@@ -4,7 +4,7 @@ Each stage is a function of ``(spark, docs, sf_dir)``. Its result is written as
 as the next stage's ``docs``, so losing an executor never costs more than one stage's work. All stages
 but the last return the columns of ``documents``.
 
-    spark-submit corpus_pipeline.py <folder with documents and benchmark> <output folder>
+    spark-submit corpus_pipeline.py <folder with documents, benchmark and labels> <output folder>
 """
 
 import argparse
@@ -12,6 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadkin.llm.blocklist import corpus_blocklist
 from threadkin.llm.decontamination import drop_contaminated
 from threadkin.llm.frames import read_table
 from threadkin.llm.line_dedup import strip_repeats
@@ -25,8 +26,8 @@ from threadkin.storage.scratch import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard quality policy rejects, null and empty ones among them."""
-    return keep_good(docs)
+    """Drop what the standard quality policy rejects: null, empty, junk and, given labels, abusive ones."""
+    return keep_good(docs, blocked_words=corpus_blocklist(docs, sf_dir))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def main() -> None:
     """Run the stages from the command line, keeping each one's result under its name in the output folder."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("corpus", help="folder with documents.parquet, benchmark.parquet and, if any, labels.parquet")
     parser.add_argument("output", help="new folder for the stages' results")
     arguments = parser.parse_args()
     spark = start_session("corpus-pipeline")
