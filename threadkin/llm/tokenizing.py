@@ -20,10 +20,7 @@ from tokenizers import Tokenizer
 from threadkin.llm.batches import bounds_of, ranges, strings_between, utf8_bytes
 
 # Beyond this size, a worker forgets the later half of the pieces that it has met.
-MEMO_BYTES = 24 * 1024 * 1024
-
-# Every batch looks through the whole memo, so callers that can afford it should pass this much text at once.
-BATCH_BYTES = 8 * 1024 * 1024
+MEMO_BYTES = 16 * 1024 * 1024
 
 _PIECES_PER_CALL = 2000
 
@@ -76,7 +73,8 @@ class Encoder:
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._offsets, self._memo_bytes = offsets, memo_bytes
         self._known = pa.array([], pa.large_string())
-        self._bounds, self._ids, self._spans = np.zeros(1, np.int64), np.zeros(0, np.uint32), np.zeros((0, 2), np.int32)
+        self._ids = np.zeros(0, np.min_scalar_type(self.vocabulary_size - 1))
+        self._bounds, self._spans = np.zeros(1, np.int64), np.zeros((0, 2), np.int32)
         self._cuts_words = True
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False)
         self._cuts_words = self.encode(pa.array([_PROBE])).ids.tolist() == whole.ids
@@ -155,7 +153,8 @@ class Encoder:
         string_start = chars[firsts][np.array(tokens.word_ids, np.int64)]
         piece = np.searchsorted(chars, string_start + np.maximum(spans[:, 1], 1)) - 1
         spans = (spans + (string_start - chars[piece])[:, None]).astype(np.int32)
-        return Encoded(np.array(tokens.ids, np.uint32), bounds_of(np.bincount(piece, minlength=len(pieces))), spans)
+        piece_bounds = bounds_of(np.bincount(piece, minlength=len(pieces)))
+        return Encoded(np.array(tokens.ids, self._ids.dtype), piece_bounds, spans)
 
     def _forget_after(self, count: int) -> None:
         """The pieces met first stay, since frequent words turn up early."""
