@@ -44,30 +44,30 @@ def best_unseen(users: DataFrame, posts: DataFrame, seen: DataFrame, rank: int,
     seen = lookup_join(seen, posts.select("url", "block", "post_no"), "url").groupBy("user_name", "block")
     seen = materialize(seen.agg(F.collect_list("post_no").alias("seen")))
 
-    def most_promising(vectors: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def most_promising(vectors: np.ndarray, askers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         _, _, mean, _ = boxes.value
         return np.arange(len(vectors)), (vectors @ mean.T).argmax(axis=1) * per_box
 
-    def within_reach(vectors: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def within_reach(vectors: np.ndarray, askers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         low, high, _, longest = boxes.value
         by_box = np.maximum(vectors, 0) @ high.T + np.minimum(vectors, 0) @ low.T
         by_length = np.outer(np.linalg.norm(vectors, axis=1), longest)
-        user, box = np.nonzero(np.minimum(by_box, by_length) + _SLACK >= floors[:, None])
+        user, box = np.nonzero(np.minimum(by_box, by_length) + _SLACK >= askers[["floor"]].to_numpy())
         user, block = np.repeat(user, per_box), (box[:, None] * per_box + np.arange(per_box)).ravel()
-        is_new = (block < blocks) & (block != most_promising(vectors, floors)[1][user])
+        is_new = (block < blocks) & (block != askers["block"].to_numpy()[user])
         return user[is_new], block[is_new]
 
-    def scored(askers: DataFrame, choose: Callable) -> DataFrame:
-        visits = _visits(askers, choose).join(seen, ["user_name", "block"], "left")
-        return _best_per_block(materialize(visits), posts, tile_rows, k)
+    def visits(askers: DataFrame, choose: Callable) -> DataFrame:
+        return materialize(_visits(askers, choose).join(seen, ["user_name", "block"], "left"))
 
     def top(scores: DataFrame) -> DataFrame:
         return top_per_group(scores, ["user_name"], _BEST_FIRST, k).select("user_name", "rank", "url", "score")
 
-    users = users.select("user_name", "vector")
-    first = materialize(top(scored(users.withColumn("floor", F.lit(-np.inf)), most_promising)))
+    first_visits = visits(users.select("user_name", "vector", F.lit(-np.inf).alias("floor")), most_promising)
+    first = materialize(top(_best_per_block(first_visits, posts, tile_rows, k)))
     floors = first.where(F.col("rank") == k).selectExpr("user_name", "score AS floor")
-    rest = scored(users.join(floors, "user_name", "left").fillna({"floor": -np.inf}), within_reach)
+    askers = first_visits.drop("floor", "seen").join(floors, "user_name", "left").fillna({"floor": -np.inf})
+    rest = _best_per_block(visits(askers, within_reach), posts, tile_rows, k)
     return top(first.drop("rank").unionByName(rest))
 
 
@@ -89,7 +89,7 @@ def _boxes(posts: DataFrame, per_box: int, rank: int) -> list[np.ndarray]:
 
 
 def _visits(users: DataFrame, choose: Callable) -> DataFrame:
-    """One row per user and ``block`` that ``choose`` picks from their vector and ``floor``."""
+    """One row per user and ``block`` that ``choose`` picks from their vectors and rows."""
 
     def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -121,5 +121,5 @@ def _best_per_block(visits: DataFrame, posts: DataFrame, band_users: int, k: int
     bands = visits.groupBy("block").agg(F.ceil(F.count("*") / band_users).alias("bands"))
     users = lookup_join(visits, bands, "block").withColumn("band", F.pmod(F.xxhash64("user_name"), "bands"))
     copies = lookup_join(posts, bands, "block").withColumn("band", F.expr("explode(sequence(0L, bands - 1))"))
-    tiles = users.groupBy("block", "band").cogroup(copies.groupBy("block", "band"))
+    tiles = users.groupBy("block", "band").cogroup(copies.drop("bands").groupBy("block", "band"))
     return tiles.applyInPandas(score, "user_name string, url string, score double")
