@@ -41,8 +41,10 @@ def test_nothing_may_follow_the_value_of_a_line_a_message_or_a_recording(spark):
     rows = lines(spark, texts)
     records = rows.selectExpr("line_id", "line_id AS topic_offset", "now() AS arrived_at", "raw_line AS payload")
     for decoded, kind in ((decode_lines(rows), dict), (decode_records(records), dict), (unpack_seconds(rows), list)):
-        taken = decoded.where("status NOT IN ('malformed', 'not_an_array')").select("line_id")
-        assert bag(taken) == bag((number,) for number, text in enumerate(texts) if isinstance(parsed(text), kind))
+        taken = decoded.selectExpr("line_id", "status NOT IN ('malformed', 'not_an_array')")
+        # A recorded second without messages is valid, so it gives neither a message nor a reject.
+        values = {n: value for n, value in enumerate(map(parsed, texts)) if (kind, value) != (list, [])}
+        assert bag(taken) == bag((number, isinstance(value, kind)) for number, value in values.items())
 
 
 def test_a_value_of_the_wrong_type_harms_no_other_field(spark):
