@@ -95,7 +95,7 @@ def _visits(users: DataFrame, choose: Callable) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), _USERS_PER_STEP):
                 some = batch.iloc[start : start + _USERS_PER_STEP]
-                user, block = choose(np.stack(some["vector"].tolist()).astype(np.float64), some["floor"].to_numpy())
+                user, block = choose(np.stack(some["vector"].tolist()).astype(np.float64), some)
                 yield some.iloc[user].assign(block=block)
 
     return users.mapInPandas(visit, "user_name string, vector array<float>, floor double, block bigint")
