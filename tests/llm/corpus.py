@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from threadkin.storage.scratch import materialize
 
 # Names that the operators use for their own columns.
-CLASHING = ("row", "id", "size", "start", "pos", "line", "kept", "root", "n_words", "n_tokens", "spans", "count", "file")
+CLASHING = (
+    "row", "id", "size", "start", "pos", "line", "kept", "root", "n_words", "n_tokens", "spans", "count", "file"
+)
 
 
 def prose(seed: int, words: int) -> str:
@@ -43,7 +45,9 @@ ODD_TEXTS = [
 ]
 
 # Besides the odd texts: a null id, a row that is there twice, and an id with two texts.
-ODD_ROWS = [*enumerate(ODD_TEXTS), (None, prose(3, 30)), *[(-5, prose(4, 30))] * 2, (99, "a"), (99, "b " + prose(5, 30))]
+ODD_ROWS = [
+    *enumerate(ODD_TEXTS), (None, prose(3, 30)), *[(-5, prose(4, 30))] * 2, (99, "a"), (99, "b " + prose(5, 30))
+]
 
 # What is left of them for operators that refer to documents by id.
 ODD_BY_ID = {doc_id: text for doc_id, text in ODD_ROWS if doc_id is not None}

@@ -45,7 +45,9 @@ def test_tokens_that_cross_several_tiny_sections(spark, byte_vocabulary, rule):
 
 
 def test_lead_paragraphs_and_fields(spark, byte_vocabulary):
-    places = count_by_paragraph(frame(spark, ["One. Two.\n\nThree\n"]), byte_vocabulary).select("section", "start", "end")
+    places = count_by_paragraph(frame(spark, ["One. Two.\n\nThree\n"]), byte_vocabulary).select(
+        "section", "start", "end"
+    )
     assert bag(places) == bag([("lead", 0, 5), ("paragraph", 5, 10), ("paragraph", 10, 11), ("paragraph", 11, 17)])
     posts = spark.createDataFrame([(1, "Hello world", None)], "doc_id long, title string, text string")
     counts = count_by_field(posts, ["title", "text"], byte_vocabulary).select("section", "n_tokens")
@@ -53,7 +55,9 @@ def test_lead_paragraphs_and_fields(spark, byte_vocabulary):
 
 
 def test_odd_rows_and_empty_table(spark, byte_vocabulary):
-    tokenizer, rows = Tokenizer.from_file(byte_vocabulary), count_by_paragraph(odd_frame(spark), byte_vocabulary).collect()
+    tokenizer, rows = Tokenizer.from_file(byte_vocabulary), count_by_paragraph(
+        odd_frame(spark), byte_vocabulary
+    ).collect()
     expected = [(doc_id, len(tokenizer.encode(text or "", add_special_tokens=False))) for doc_id, text in ODD_ROWS]
     assert bag((row.doc_id, row.doc_tokens) for row in rows if row.section == "lead") == bag(expected)
     assert sum(row.n_tokens for row in rows) == sum(count for _, count in expected)

@@ -10,7 +10,9 @@ from threadkin.llm import queries
 from threadkin.llm.decontamination import drop_contaminated, find_contamination
 
 ITEMS = "item_id long, text string"
-ODD_ITEMS = [(10, prose(2, 14)), (9, prose(2, 25)), (9, "ONE!"), (3, None), (4, "?!"), (None, prose(3, 12)), (5, "école")]
+ODD_ITEMS = [
+    (10, prose(2, 14)), (9, prose(2, 25)), (9, "ONE!"), (3, None), (4, "?!"), (None, prose(3, 12)), (5, "école")
+]
 
 
 def plain_words(text: str | None) -> list[str]:
@@ -47,12 +49,16 @@ def test_query_matches_brute_force(spark, sample_dir, sample_texts):
 
 @pytest.mark.parametrize("automaton_bytes", [10_000, 150])
 def test_odd_rows_with_the_benchmark_in_one_part_or_several(spark, automaton_bytes):
-    found = find_contamination(odd_frame(spark), spark.createDataFrame(ODD_ITEMS, ITEMS), automaton_bytes=automaton_bytes)
+    found = find_contamination(
+        odd_frame(spark), spark.createDataFrame(ODD_ITEMS, ITEMS), automaton_bytes=automaton_bytes
+    )
     assert bag(found.drop("spans")) == bag(plain_findings(ODD_ROWS, ODD_ITEMS))
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
-    benchmark = spark.createDataFrame([("q1", "What is red?", "A rosé")], "item_id string, question string, answer string")
+    benchmark = spark.createDataFrame(
+        [("q1", "What is red?", "A rosé")], "item_id string, question string, answer string"
+    )
     text = "🙂 So -- WHAT  is,\nred?! Not a rosés but (a rosé); somewhat is red."
     (found,) = find_contamination(frame(spark, [text]), benchmark, fields=["question", "answer"]).collect()
     assert [text[span.start : span.end] for span in found.spans] == ["WHAT  is,\nred", "a rosé"]

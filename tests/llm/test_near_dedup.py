@@ -82,7 +82,9 @@ def test_subtrees_inside_a_task_find_their_pairs_and_tie_a_mass_together():
 def test_pages_that_share_only_a_template_are_not_paired_up(spark, monkeypatch):
     texts = [f"{prose(0, 80)} {prose(seed, 16)}" for seed in range(1, 401)]
     corpus, compared = frame(spark, [*texts, *(f"{text} more" for text in texts[:3])]), []
-    members = corpus.selectExpr("doc_id", "0L AS cluster", "size(split(text, ' ')) - 4L AS n_shingles", "1 AS centrality")
+    members = corpus.selectExpr(
+        "doc_id", "0L AS cluster", "size(split(text, ' ')) - 4L AS n_shingles", "1 AS centrality"
+    )
     link = confirmation.link_within_tiles
     monkeypatch.setattr(
         confirmation, "link_within_tiles", lambda tiles, *rest: compared.append(tiles.count()) or link(tiles, *rest)

@@ -10,7 +10,9 @@ from threadkin.llm.packing import SEQUENCE_LENGTHS, best_fit, downsized, pack, p
 
 
 def token_counts(texts: dict[int, str | None], vocabulary: str) -> dict[int, int]:
-    whole = Tokenizer.from_file(vocabulary).encode_batch([text or "" for text in texts.values()], add_special_tokens=False)
+    whole = Tokenizer.from_file(vocabulary).encode_batch(
+        [text or "" for text in texts.values()], add_special_tokens=False
+    )
     return {doc_id: len(own) + 1 for doc_id, own in zip(texts, whole, strict=True)}
 
 
@@ -62,5 +64,7 @@ def test_ties_and_pools_do_not_depend_on_partitioning(spark):
 
 
 def test_odd_rows_and_empty_table(spark, byte_vocabulary):
-    assert filled_share(pack_documents(odd_frame(spark), byte_vocabulary).collect(), token_counts(ODD_BY_ID, byte_vocabulary))
+    assert filled_share(
+        pack_documents(odd_frame(spark), byte_vocabulary).collect(), token_counts(ODD_BY_ID, byte_vocabulary)
+    )
     assert pack_documents(frame(spark, []), byte_vocabulary).count() == 0

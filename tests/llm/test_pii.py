@@ -70,7 +70,8 @@ def test_viterbi_and_gradients_match_enumerating_all_paths():
 
     best, loss = enumerated(emission, transition)
     assert Crf(["x", "y", "z"], features, emission, transition).viterbi(sequences).tolist() == best
-    truth, nudges = np.eye(3)[gold[sequences.tokens]], [1e-6 * rng.normal(size=own.shape) for own in (emission, transition)]
+    truth = np.eye(3)[gold[sequences.tokens]]
+    nudges = [1e-6 * rng.normal(size=own.shape) for own in (emission, transition)]
     gradients = loss_gradients(sequences, sequences.indicators(features), truth, emission, transition)
     change = enumerated(emission + nudges[0], transition + nudges[1])[1] - loss
     assert change == pytest.approx(sum(map(np.vdot, gradients, nudges)), rel=1e-3)

@@ -35,7 +35,7 @@ _FIRST_BANDS_PER_BAND = 4
 
 
 class Confirmation:
-    """Links documents of a ``corpus`` whose ``words``-word shingles reach the ``threshold``, ``band_size`` at a time."""
+    """Links documents whose ``words``-word shingles reach the ``threshold``, ``band_size`` at a time."""
 
     def __init__(self, corpus: DataFrame, threshold: float, words: int, band_size: int):
         self._corpus, self._words, self._band_size = corpus, words, band_size

@@ -94,7 +94,9 @@ def _segments(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
     in_document, whole_segment = Window.partitionBy("doc_id").orderBy("pos"), Window.partitionBy("doc_id", "segment")
     return materialize(
         lookup_join(lines, line_ids, "digest")
-        .select("doc_id", "pos", "symbol", "is_long", (F.col("pos") - F.row_number().over(in_document)).alias("segment"))
+        .select(
+            "doc_id", "pos", "symbol", "is_long", (F.col("pos") - F.row_number().over(in_document)).alias("segment")
+        )
         .withColumns(
             {
                 "length": F.count("*").over(whole_segment),

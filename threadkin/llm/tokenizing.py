@@ -140,7 +140,7 @@ class Encoder:
         self._ids, self._spans, self._bounds = np.concatenate(ids), np.concatenate(spans), np.concatenate(bounds)
 
     def _tokenized(self, pieces: pa.Array) -> Encoded:
-        """The library's tokens for each piece. It pays per string, so a piece that begins with a cut joins the one before."""
+        """The library's tokens per piece. It pays per string, so a piece that starts a word joins the one before."""
         data, bounds = utf8_bytes(pieces)
         second_byte = data[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
         joins = (data[bounds[:-1]] == ord(" ")) & _STARTS_WORD[second_byte] & self._cuts_words

@@ -88,7 +88,7 @@ def _types(words: pa.Array) -> tuple[np.ndarray, list[list[str]]]:
 
 
 def _features(shape: str, cue: int, digits: int, length: int, is_title: int) -> list[str]:
-    """``shape`` has one character per run of capitals, other letters, digits or equal marks, as in ``(9)`` or ``Aa.``."""
+    """``shape`` has one character per run of capitals, other letters, digits or equal marks, as in ``Aa9.``."""
     core = shape.strip(EDGE_PUNCTUATION)
     return [
         f"core={core[:_SHAPE_CHARS]}",
