@@ -73,7 +73,9 @@ def test_the_daily_cycle_with_a_crawl_that_is_completed_later_equals_a_rebuild(s
     )
     replay = Replay(feed.withColumn("created_utc", F.col("created_utc").cast("string")))
     replay.deliver(F.lit(True))
-    live = LiveLayer(site.batch_layer(tables.ALL_TABLES, site.history.where(f"NOT {LATER_CRAWLS}")), site.output("live"))
+    live = LiveLayer(
+        site.batch_layer(tables.ALL_TABLES, site.history.where(f"NOT {LATER_CRAWLS}")), site.output("live")
+    )
 
     live = run_daily_cycle(live, replay.stream, crawl.where("hash(id) % 3 != 0").distinct(), day=1)
     assert not user_standings(live.batch).where("provisional > 0").isEmpty()

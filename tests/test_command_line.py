@@ -85,7 +85,8 @@ def test_from_raw_files_to_recommendations(run, spark, tmp_path, capsys):
     assert bag(by_name.select("rank", "other_user", "url", "title")) == over_both_layers
 
     run(f"unseen @batch @live --output {tmp_path}/unseen --user ann")
-    assert bag(spark.read.parquet(f"{tmp_path}/unseen").select("rank", "other_user", "url", "title")) == over_both_layers
+    unseen = spark.read.parquet(f"{tmp_path}/unseen")
+    assert bag(unseen.select("rank", "other_user", "url", "title")) == over_both_layers
     assert cached_entries(Folder(Store(spark, f"{tmp_path}/cache")), "p9").where("value = 'Fresh'").count() == 1
 
     run("roll-over @batch @live @cache")

@@ -89,7 +89,9 @@ def test_month_filters_are_pushed_into_the_scan(spark, awkward_dir, written_plan
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
     with written_plans() as plans:
         refresh_monthly_views(session, awkward_dir, "2015_12")
-    assert any(pushed in plan for plan in plans) and pushed in plan_of(filter_from_month(session, awkward_dir, "2015_12"))
+    assert any(pushed in plan for plan in plans) and pushed in plan_of(
+        filter_from_month(session, awkward_dir, "2015_12")
+    )
 
 
 @pytest.mark.parametrize("tables", [front_end.SOURCES, serving.SOURCES], ids=["front_end", "serving"])

@@ -50,7 +50,10 @@ def comments(spark, first, count, on_posts_from=None):
     """Each by a new user, and two to a post."""
     post = f"(id - {first}) DIV 2 + {first if on_posts_from is None else on_posts_from}"
     rows = spark.range(first, first + count, numPartitions=1).selectExpr(
-        "id AS arrival_no", "timestamp_seconds(id) AS arrived_at", "md5(string(id)) AS author", f"sha1(string({post})) AS url"
+        "id AS arrival_no",
+        "timestamp_seconds(id) AS arrived_at",
+        "md5(string(id)) AS author",
+        f"sha1(string({post})) AS url",
     )
     others = ("id", "created_utc", "subreddit", "subreddit_id", "body", "title")
     return rows.withColumns({**dict.fromkeys(others, F.lit("1")), "ups": F.lit(1)})
@@ -89,7 +92,9 @@ def test_a_long_stream_keeps_few_files_and_is_read_by_key(spark, tmp_path, rows_
 
 
 def test_thousands_of_awkward_keys_are_listed_exactly(spark, tmp_path):
-    keys = spark.range(300_000).selectExpr("concat(repeat('é🙂\\\\\\'${x} ', int(id % 3)), sha2(string(id), 256)) AS key")
+    keys = spark.range(300_000).selectExpr(
+        "concat(repeat('é🙂\\\\\\'${x} ', int(id % 3)), sha2(string(id), 256)) AS key"
+    )
     store, table = Store(spark, str(tmp_path)), Table("keys", "key string", ("key",))
     store.save(table, keys)
     wanted = keys.where("hash(key) % 150 = 0")

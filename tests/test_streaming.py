@@ -141,7 +141,9 @@ def test_a_message_counts_however_far_behind_its_partition_is(site, tmp_path):
 def test_a_folder_delivers_messages_in_the_order_in_which_they_were_written(spark, tmp_path):
     session, topic = spark.newSession(), tmp_path / "topic"
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    message = dict.fromkeys(["id", "name", "author", "created_utc", "subreddit", "subreddit_id", "ups", "body", "url"], "1")
+    message = dict.fromkeys(
+        ["id", "name", "author", "created_utc", "subreddit", "subreddit_id", "ups", "body", "url"], "1"
+    )
     feed = session.range(400).toDF("arrival_no").withColumns({name: F.lit(value) for name, value in message.items()})
     publish_feed(feed.withColumn("title", F.expr("string(399 - arrival_no)")), str(topic))
     by_hand = [json.dumps(message | {"url": "2", "title": title}) for title in ("Old title", "New title")]

@@ -402,7 +402,8 @@ def _missing(offered: DataFrame, known: DataFrame) -> DataFrame:
     wanted = offered.where(~is_provisional()).unionByName(streamed)
     stored = known.groupBy("id", "retrieved_on").count()
     copy_no = F.row_number().over(Window.partitionBy("id", "retrieved_on").orderBy("url", "user_name"))
-    further_copies = _by_identity(wanted, stored, "inner", "count").withColumn("copy_no", copy_no).where("copy_no > count")
+    met_again = _by_identity(wanted, stored, "inner", "count")
+    further_copies = met_again.withColumn("copy_no", copy_no).where("copy_no > count")
     return _by_identity(wanted, stored, "left_anti").union(further_copies.select(*wanted.columns))
 
 

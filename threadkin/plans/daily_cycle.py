@@ -24,7 +24,7 @@ def run_daily_cycle(live: LiveLayer, feed: DataFrame, crawl: DataFrame, day: int
 
 
 def user_standings(batch: BatchLayer) -> DataFrame:
-    """Per stored author: ``comments``, how many are ``provisional``, first ``offers``, ``last_url``, ``total_weight``."""
+    """Per author: ``comments``, how many are ``provisional``, first ``offers``, ``last_url``, ``total_weight``."""
     entries = batch.read(USER_LISTS)
     parts = [
         entries.groupBy("user_name").agg(

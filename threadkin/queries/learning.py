@@ -55,7 +55,8 @@ def stream_factor_updates(spark: SparkSession, data_dir: str, output: str | None
     location = output or site.output("factors")
     archived = site.stored_members(None)
     model = FactorModel.train(archived, Store(spark, location))
-    Replay(site.narrow_feed()).run(StreamJob(spark, location, [FactorUpdates(model, site.stored_members)]), "arrival_no")
+    updates = StreamJob(spark, location, [FactorUpdates(model, site.stored_members)])
+    Replay(site.narrow_feed()).run(updates, "arrival_no")
     model.store.reload()
 
     picks = model.recommend(materialize(site.all_members.join(site.live, "user_name", "left_semi")))

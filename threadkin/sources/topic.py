@@ -82,7 +82,9 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def _line_records(files: DataFrame) -> DataFrame:
     """Whole files as one record per line. The tasks of a publication arrive a millisecond apart."""
-    millis, task, turn = (F.regexp_extract("_metadata.file_path", _PUBLISHED_FILE, n).try_cast("long") for n in (1, 2, 3))
+    millis, task, turn = (
+        F.regexp_extract("_metadata.file_path", _PUBLISHED_FILE, n).try_cast("long") for n in (1, 2, 3)
+    )
     lines = files.where("value != ''").select(
         (F.zeroifnull(turn) * LINES_PER_FILE).alias("first_offset"),
         F.coalesce(F.timestamp_millis(millis + task), "_metadata.file_modification_time").alias("arrived_at"),

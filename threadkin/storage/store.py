@@ -134,7 +134,7 @@ class Store:
             self._writes[table.name] = dict(writes[:-count]) | {merged: None}
 
     def compact_in_tiers(self, table: Table) -> None:
-        """For a table that every commit appends to: keep its writes, and a lookup's cost, logarithmic in the commits."""
+        """Keep the writes of a table that every commit appends to, and so a lookup's cost, logarithmic."""
         period, commits = max(settings.COMPACT_EVERY.of(self.spark), 2), self.version + 1
         while commits % period == 0:
             self.compact_recent(table, period)
