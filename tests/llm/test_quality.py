@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 
@@ -66,6 +67,23 @@ def test_overlapping_windows_and_repeated_lines(spark):
     assert bag(quality.ledger(frame(spark, texts)).select(*MEASURED)) == bag(expected)
 
 
+def test_repeats_are_exact_in_texts_of_few_words_and_where_hashes_collide(spark):
+    draw = random.Random(5)
+    parts = ["a", "b", "a", "b", "é", "\xa0", "\x85", *"   \t\n\v\f\r"]
+    texts = ["".join(draw.choices(parts, k=size)) for size in range(0, 900, 9)]
+    texts += [" ".join(draw.choices("abc", k=size)) for size in range(100)]
+    # Among this many different windows, about nine pairs share their 33 bits of hash.
+    texts.append(" ".join(f"w{number}" for number in range(400_000)))
+    expected = [plain_measurements(*item) for item in enumerate(texts)]
+    assert bag(quality.ledger(frame(spark, texts)).select(*MEASURED)) == bag(expected)
+
+
+def test_a_line_is_finished_by_its_last_visible_character(spark):
+    finished = {"one.\ntwo": 1, "one. two": 0, "one! \t\r\n\n«two»\v\f\n三。": 3, "one.\xa0": 0, " \n": 0, ".": 1}
+    entries = quality.ledger(frame(spark, list(finished)))
+    assert bag(entries.select("doc_id", "n_finished_lines")) == bag(enumerate(finished.values()))
+
+
 def test_bits_policies_and_ablations(spark):
     entries = quality.ledger(frame(spark, [*SPOILED.values(), "Zorblax " + prose(8, 40)]), blocked_words=["ZORBLAX"])
     bits = [quality.BITS[rule] for rule in SPOILED]

@@ -5,8 +5,9 @@ bit arithmetic on it and never reads the texts again. Everything here is built-i
 measuring needs no shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,12 @@ from threadkin.llm.frames import let, text_or_empty
 
 WINDOW_WORDS = 5
 
+# The marks with which a finished line ends.
+_CLOSING_MARKS = ".!?…。！？\"'”»"
+
+# A window's sort key is a hash of its words above this many bits for its start, which fit any array index.
+_START_BITS = 31
+
 # Each rule's name, and the condition on the measurements under which it fails. A rule's place is its
 # bit in stored ledgers, so rules are only ever appended.
 RULES = {
@@ -119,12 +126,12 @@ def _measurements(text: Column, blocked_words: Sequence[str]) -> Column:
     def measure(words: Column, lines: Column) -> Column:
         counts = {
             "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
+            "word_chars": F.length(F.array_join(words, "")),
             "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, let(_windows(words), _repeat_words)).otherwise(0),
+            "n_repeat_words": F.when(F.size(words) > WINDOW_WORDS, _repeat_words(words)).otherwise(0),
             "n_lines": F.size(lines),
-            "n_finished_lines": F.regexp_count(text, F.lit(r"""[.!?…。！？"'”»][^\S\n]*+(?:\n|\z)""")),
+            "n_finished_lines": F.size(F.filter(lines, _is_finished)),
             "n_letterless_words": F.size(F.filter(words, lambda word: ~word.rlike(r"\p{L}"))),
             "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
             "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
@@ -133,32 +140,55 @@ def _measurements(text: Column, blocked_words: Sequence[str]) -> Column:
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
-    all_words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    # In Java's patterns, only the space and the characters from tab to carriage return are white space.
+    all_words = F.regexp_extract_all(text, F.lit(r"\S+"), 0)
+    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return let(all_words, lambda words: let(worded_lines, lambda lines: measure(words, lines)))
 
 
-def _windows(words: Column) -> Column:
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    return F.transform(starts, lambda start: F.concat_ws(" ", *[words[start + step] for step in range(WINDOW_WORDS)]))
+def _is_finished(line: Column) -> Column:
+    return F.right(F.rtrim(line, F.lit(" \t\v\f\r")), F.lit(1)).isin(*_CLOSING_MARKS)
 
 
-def _repeat_words(windows: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting brings equal windows together."""
+def _repeat_words(words: Column) -> Column:
+    """How many words lie in a window that occurs twice or more.
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            return entry["window"].isin(F.get(ordered, place - 1)["window"], F.get(ordered, place + 1)["window"])
+    Sorting hashes leaves few suspects. Only their windows are spelled out, and sorted again to compare them exactly.
+    """
+
+    def keys(hashes: Column) -> Column:
+        def key(start: Column) -> Column:
+            parts = [F.shiftright(hashes[start + step], 7 * step) for step in range(WINDOW_WORDS)]
+            return F.shiftleft(reduce(lambda a, b: a.bitwiseXOR(b), parts), _START_BITS).bitwiseOR(start)
+
+        return F.transform(F.sequence(F.lit(0), F.size(hashes) - WINDOW_WORDS), key)
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelled(key: Column) -> Column:
+        start = key.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *[words[start + step] for step in range(WINDOW_WORDS)])
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         own = F.transform(starts, lambda start, place: F.least(F.get(starts, place + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(own, F.lit(0), lambda total, count: total + count)
 
-    placed = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(let(let(F.sort_array(placed), repeated_starts), covered))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    suspects = _with_twins(let(hashes, keys), lambda key: F.shiftright(key, _START_BITS))
+    repeated = _with_twins(F.transform(suspects, spelled), lambda entry: entry["window"])
+    return let(F.sort_array(repeated["start"]), covered)
+
+
+def _with_twins(entries: Column, leading_part: Callable[[Column], Column]) -> Column:
+    """The entries whose ``leading_part`` another one has too, and so lies next to it once they are sorted."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            before, after = (leading_part(F.get(ordered, place + step)) for step in (-1, 1))
+            return (leading_part(entry) == before) | (leading_part(entry) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), among)
 
 
 def _patterns(entries: DataFrame) -> DataFrame:
