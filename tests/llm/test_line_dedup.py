@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -11,13 +12,17 @@ from threadkin.llm.line_dedup import dedup_lines, repeated_runs, strip_repeats
 from threadkin.llm.suffix_array import suffix_array
 
 
-def later_copies(texts: dict[int, str], min_lines: int = 2, min_words: int = 50) -> dict[int, list[int]]:
+def later_copies(
+    texts: dict[int, str], min_lines: int = 2, min_words: int = 5, min_copies: int = 5
+) -> dict[int, list[int]]:
     """Reads texts without blank lines in order, and marks every window that it has seen before."""
     seen, removed = set(), {}
+    copies = Counter(line.strip() for text in texts.values() for line in text.split("\n"))
     for doc_id, text in sorted(texts.items()):
         lines, marked = [line.strip() for line in text.split("\n")], set()
         for pos, line in enumerate(lines):
-            for width in {min_lines, 1 if len(line.split()) >= min_words else min_lines}:
+            counts_alone = len(line.split()) >= min_words or copies[line] >= min_copies
+            for width in {min_lines, 1 if counts_alone else min_lines}:
                 window = tuple(lines[pos : pos + width])
                 if window in seen and len(window) == width:
                     marked.update(range(pos, pos + width))
@@ -78,6 +83,21 @@ def test_blank_lines_go_with_their_run_and_short_lines_stay(spark):
     assert left == {0: texts[0], 1: "\n\nhead\nnew\nend\n", 2: "own\nhead", 3: ""}
 
 
+def test_lone_lines_go_unless_they_are_both_short_and_rare(spark):
+    # Pages and their footer, made up for the test.
+    passage, pages = prose(99, 40), [prose(seed, 8) for seed in range(30)]
+    texts = [f"{page}\nContact us" for page in pages] + [f"Notes\none\n{passage}", f"{passage}\ntwo\nNotes", passage]
+    left = [row.text for row in dedup_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert left == [texts[0], *pages[1:], texts[30], "two\nNotes", ""]
+
+
+def test_a_line_that_counts_alone_does_not_hide_the_longer_run_it_begins(spark):
+    passage = prose(9, 50)
+    docs = frame(spark, [f"{passage}\na", f"{passage}\na", f"{passage}\nb"])
+    assert {row.doc_id: row.removed_lines for row in dedup_lines(docs).collect()} == {0: [], 1: [0, 1], 2: [0]}
+    assert bag(repeated_runs(docs)) == bag([(0, 0, 1, 3), (0, 0, 2, 2)])
+
+
 def test_odd_rows_keep_their_columns_and_only_the_full_copy_goes(spark):
     docs = odd_frame(spark)
     result = strip_repeats(docs)

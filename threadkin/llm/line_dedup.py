@@ -1,7 +1,8 @@
 """Deletes later copies of repeated runs of lines, found with a suffix array over line ids.
 
-A run counts if it has ``min_lines`` lines, or is a single line of ``min_words`` words. A short line
-that merely recurs, such as a heading, stays. Lines are compared without surrounding white space, and
+A run counts if it has ``min_lines`` lines, or is a single line that has ``min_words`` words or occurs
+``min_copies`` times in the corpus. A lone line that is both short and rare, such as a heading that two
+documents share by chance, stays. Lines are compared without surrounding white space, and
 blank lines belong to the line above them. "Later" is by ``doc_id`` and then by position, so runs that
 repeat within a document count too, and the first occurrence of every line always survives.
 
@@ -18,39 +19,47 @@ from threadkin.operators.ranking import running_totals
 from threadkin.storage.scratch import materialize
 
 MIN_LINES = 2
-MIN_WORDS = 50
+MIN_WORDS = 5
+MIN_COPIES = 5
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_copies: int = MIN_COPIES
+) -> DataFrame:
     """The maximal repeated runs: ``doc_id`` and ``first_line`` of the first copy, ``n_lines`` and ``copies``.
 
     A run reaches as far in both directions as all its copies agree.
     """
-    _, intervals = _lcp_intervals(one_per_id(docs), min_lines, min_words)
-    return intervals.where("left_maximal").selectExpr("first.doc_id", "first.pos AS first_line", "n_lines", "copies")
+    _, intervals = _lcp_intervals(one_per_id(docs), min_lines, min_words, min_copies)
+    runs = intervals.where("left_maximal").selectExpr("first.doc_id", "first.pos AS first_line", "n_lines", "copies")
+    return runs.distinct()
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_copies: int = MIN_COPIES
+) -> DataFrame:
     """Per document: ``doc_id``, the ``text`` that is left, and the ``removed_lines``, numbered from 0.
 
     A text that loses nothing, a null or empty one included, comes back unchanged, and one that loses
     all its lines comes back blank. Texts may have any length. Rows without an id are left out and rows
     that share one count once (see ``one_per_id``). Other columns are ignored; no rows give no rows.
     """
-    return _deduplicated(docs, min_lines, min_words).select("row.doc_id", "text", "removed_lines")
+    return _deduplicated(docs, min_lines, min_words, min_copies).select("row.doc_id", "text", "removed_lines")
 
 
-def strip_repeats(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+def strip_repeats(
+    docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS, min_copies: int = MIN_COPIES
+) -> DataFrame:
     """The rows with the ``text`` that ``dedup_lines`` leaves, less those that lost all their lines."""
-    cleaned = _deduplicated(docs, min_lines, min_words).where("NOT emptied")
+    cleaned = _deduplicated(docs, min_lines, min_words, min_copies).where("NOT emptied")
     return cleaned.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
-def _deduplicated(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _deduplicated(docs: DataFrame, min_lines: int, min_words: int, min_copies: int) -> DataFrame:
     docs = one_per_id(docs)
-    removals = materialize(_removals(*_lcp_intervals(docs, min_lines, min_words)))
+    removals = materialize(_removals(*_lcp_intervals(docs, min_lines, min_words, min_copies)))
     removals = broadcast_if_small(removals, 4 * F.size("removed_lines"))
     removed, text = F.col("removed_lines"), F.col("row.text")
 
@@ -75,7 +84,7 @@ def _lines(text: Column) -> Column:
     return F.split(text, r"\n(?=[^\S\n]*+\S)")
 
 
-def _segments(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+def _segments(docs: DataFrame, min_lines: int, min_words: int, min_copies: int) -> DataFrame:
     """The corpus as sequences of line ids, in the form that ``suffix_array`` takes.
 
     No repeat can contain a line that occurs once, so such lines only cut documents into segments.
@@ -89,38 +98,42 @@ def _segments(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         .drop("line")
     )
     repeated = lines.groupBy("digest").count().where("count > 1").sortWithinPartitions("digest")
-    line_ids = repeated.select("digest", F.monotonically_increasing_id().alias("symbol"))
+    line_ids = repeated.select("digest", "count", F.monotonically_increasing_id().alias("symbol"))
 
     in_document, whole_segment = Window.partitionBy("doc_id").orderBy("pos"), Window.partitionBy("doc_id", "segment")
     return materialize(
         lookup_join(lines, line_ids, "digest")
-        .select(
-            "doc_id", "pos", "symbol", "is_long", (F.col("pos") - F.row_number().over(in_document)).alias("segment")
-        )
+        .select("doc_id", "pos", "symbol", (F.col("is_long") | (F.col("count") >= min_copies)).alias("counts_alone"))
+        .withColumn("segment", F.col("pos") - F.row_number().over(in_document))
         .withColumns(
             {
                 "length": F.count("*").over(whole_segment),
                 "remaining": F.max("pos").over(whole_segment) - F.col("pos") + 1,
-                "has_long": F.max("is_long").over(whole_segment),
+                "any_counts": F.max("counts_alone").over(whole_segment),
                 "before": F.lag("symbol").over(along_segment()),
             }
         )
-        .where(F.col("has_long") | (F.col("length") >= min_lines))
-        .drop("has_long")
+        .where(F.col("any_counts") | (F.col("length") >= min_lines))
+        .drop("any_counts")
     )
 
 
-def _lcp_intervals(docs: DataFrame, min_lines: int, min_words: int) -> tuple[DataFrame, DataFrame]:
+def _lcp_intervals(docs: DataFrame, min_lines: int, min_words: int, min_copies: int) -> tuple[DataFrame, DataFrame]:
     """The suffixes with their ``interval``, and the intervals in which several begin with one run that counts.
 
     An interval goes on while the LCP stays at the length that counts. Its least LCP is the run's length.
+    A suffix whose first line counts alone is listed twice: in the interval of all that line's copies, and
+    in the one nested inside it that agrees on ``min_lines`` lines.
     """
-    if min_lines < 1 or min_words < 1:
-        raise ValueError("min_lines and min_words must be positive")
-    opens = F.col("lcp") < F.when(F.col("is_long"), 1).otherwise(min_lines)
-    suffixes = suffix_array(_segments(docs, min_lines, min_words))
-    suffixes = materialize(suffixes.select("doc_id", "pos", "before", "place", "lcp", opens.alias("opens")))
+    if min(min_lines, min_words, min_copies) < 1:
+        raise ValueError("min_lines, min_words and min_copies must be positive")
+    opens = (F.col("lcp") < min_lines).alias("opens")
+    suffixes = suffix_array(_segments(docs, min_lines, min_words, min_copies))
+    suffixes = materialize(suffixes.select("doc_id", "pos", "symbol", "counts_alone", "before", "place", "lcp", opens))
     suffixes = materialize(running_totals(suffixes, [], ["place"], interval=F.col("opens").cast("long")).drop("place"))
+    # Negative numbers keep the intervals of single lines apart from the others.
+    alone = suffixes.where("counts_alone").withColumns({"opens": F.col("lcp") < 1, "interval": -1 - F.col("symbol")})
+    suffixes = suffixes.unionByName(alone).drop("symbol", "counts_alone")
     intervals = suffixes.groupBy("interval").agg(
         F.count("*").alias("copies"),
         F.min(F.when(~F.col("opens"), F.col("lcp"))).alias("n_lines"),
@@ -140,5 +153,5 @@ def _removals(suffixes: DataFrame, intervals: DataFrame) -> DataFrame:
         .withColumn("covered_to", F.max("run_end").over(so_far))
         .where("pos < covered_to")
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list("pos")).alias("removed_lines"))
+        .agg(F.sort_array(F.collect_set("pos")).alias("removed_lines"))
     )

@@ -108,7 +108,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document without the runs of lines, and the long lines, that occur earlier in the corpus."""
+    """Give every document without the runs of lines, and the long or common lines, that occur earlier."""
     cleaned = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"))
     return cleaned.selectExpr(
         "doc_id", "text", "bigint(size(removed_lines)) AS n_removed", "concat_ws(',', removed_lines) AS removed_lines"
