@@ -8,8 +8,8 @@ import pytest
 from tests.llm.corpus import ODD_BY_ID, frame, odd_frame, prose
 from tests.support import bag
 from threadkin.llm import confirmation, queries
-from threadkin.llm.chosen_path import Forest, search_subtree
-from threadkin.llm.linking import components
+from threadkin.llm.chosen_path import Forest, candidate_links, search_subtree
+from threadkin.llm.linking import components, merged
 from threadkin.llm.near_dedup import drop_near_duplicates, near_duplicates
 from threadkin.llm.shingles import intersection_sizes, minwise_tokens, shingle_set
 from threadkin.storage.scratch import materialize
@@ -79,6 +79,21 @@ def test_subtrees_inside_a_task_find_their_pairs_and_tie_a_mass_together():
     assert np.min(firsts, axis=0).tolist() == [min(place - place % 2, 600) for place in range(900)]
 
 
+def test_the_recall_holds_where_leaves_lie_deep(spark):
+    # Most tokens come from one template, so nodes shrink slowly. Each pair differs in 8 of 128 positions.
+    rng, forest, pairs = np.random.default_rng(2), Forest(120 / 128, recall=0.85, leaf_size=2), 1000
+    tokens = np.repeat(rng.random((pairs, 128)) < 0.17, 2, axis=0)
+    tokens[1::2] ^= rng.random((pairs, 128)).argsort(axis=1) < 8
+    rows = [(doc_id, own.astype(np.uint32).tobytes(), own.tobytes()) for doc_id, own in enumerate(tokens)]
+    sketches = materialize(spark.createDataFrame(rows, "doc_id long, tokens binary, sketch binary"))
+
+    links, _ = candidate_links(sketches, forest)
+
+    first = merged(np.arange(2 * pairs), *np.array(links.collect()).T)
+    assert len(set(first)) > 0.9 * pairs
+    assert np.mean(first[::2] == first[1::2]) >= forest.recall
+
+
 def test_pages_that_share_only_a_template_are_not_paired_up(spark, monkeypatch):
     texts = [f"{prose(0, 80)} {prose(seed, 16)}" for seed in range(1, 401)]
     corpus, compared = frame(spark, [*texts, *(f"{text} more" for text in texts[:3])]), []

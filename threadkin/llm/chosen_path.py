@@ -27,7 +27,7 @@ from threadkin.storage.scratch import materialize
 # Documents descend this many levels on their own before a shuffle tells how large their nodes are.
 _LEVELS_PER_PASS = 3
 
-# The recall holds for pairs whose leaf is at most this deep. Nearly all leaves are reached in one pass.
+# Every document gets enough trees for leaves this deep. Nearly all leaves are reached in one pass.
 _DESIGN_DEPTH = 3 * _LEVELS_PER_PASS
 
 
@@ -54,9 +54,13 @@ class Forest:
 
     @property
     def trees(self) -> int:
+        """The trees that every document is in."""
+        return self.trees_for(_DESIGN_DEPTH)
+
+    def trees_for(self, depth: int) -> int:
         """From the chance that the paths shared by a pair die out, by the branching process's generating function."""
         extinct = 0.0
-        for _ in range(_DESIGN_DEPTH):
+        for _ in range(depth):
             lost = 1 - self.threshold * (1 - extinct)
             extinct = lost * (1 - self.second_draw * (1 - lost))
         return math.ceil(math.log(0.9 * (1 - self.recall), extinct)) if extinct else 1
@@ -74,16 +78,37 @@ def candidate_links(sketches: DataFrame, forest: Forest) -> tuple[DataFrame, Dat
 
     ``sketches`` is a stored frame of ``doc_id``, its minwise ``tokens``, and their low bytes as ``sketch``.
 
+    The deeper a pair's leaves, the likelier it parts on the way. So a document joins further trees until
+    it is in as many as its deepest leaf calls for.
+    """
+    roots = F.sequence(F.col("grown") + 1, F.col("wanted")).cast("array<long>")
+    active = sketches.withColumns({"grown": F.lit(0), "wanted": F.lit(forest.trees)})
+    placed = _descend(active.withColumn("nodes", roots), forest)
+    centrality = placed.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
+    links, depths = _search_trees(placed, sketches, forest)
+    while (deepest := depths.agg(F.zeroifnull(F.max("depth"))).first()[0]) > _DESIGN_DEPTH:
+        deep = depths.where(F.col("depth") > _DESIGN_DEPTH).groupBy("doc_id").agg(F.max("depth").alias("depth"))
+        wanted = F.lit([forest.trees_for(depth) for depth in range(deepest + 1)])[F.col("depth")]
+        active = active.join(deep, "doc_id").withColumn("grown", F.col("wanted")).withColumn("wanted", wanted)
+        active = materialize(active.where("wanted > grown").drop("depth"))
+        if active.isEmpty():
+            break
+        further, depths = _search_trees(_descend(active.withColumn("nodes", roots), forest), active, forest)
+        links = links.union(further)
+    return links, centrality
+
+
+def _search_trees(placed: DataFrame, sketches: DataFrame, forest: Forest) -> tuple[DataFrame, DataFrame]:
+    """The links found below the nodes of the first pass, and each ``depth`` that a document reached there.
+
     A mass of near copies never parts, so a large node is also held against one pivot. Whoever is near
     the pivot is connected through it and needs no other comparison. Once few others are left, they
     meet the rest band by band and the node is done; the work is linear in its size.
     """
-    roots = F.sequence(F.lit(1).cast("long"), F.lit(forest.trees))
-    placed = _descend(sketches.withColumn("nodes", roots), forest)
-    centrality = placed.groupBy("doc_id").agg(F.sum("size").alias("centrality"))
-    tiles, links, active = [], [], sketches
+    tiles, links, depths, active, depth = [], [], [], sketches, _LEVELS_PER_PASS
     while True:
-        tiles.append(placed.where(F.col("size") <= forest.task_size).selectExpr("node AS tile", "doc_id"))
+        small = placed.where(F.col("size") <= forest.task_size).selectExpr("node AS tile", "doc_id")
+        tiles.append(small.withColumn("depth", F.lit(depth)))
         large = placed.where(F.col("size") > forest.task_size)
         if large.isEmpty():
             break
@@ -91,21 +116,32 @@ def candidate_links(sketches: DataFrame, forest: Forest) -> tuple[DataFrame, Dat
         judged = _against_pivots(large, active, forest)
         done = judged.where(F.col("strays") <= forest.task_size)
         links.append(done.where("near").selectExpr("doc_id", "pivot AS other_id"))
-        tiles.append(_stray_tiles(done.where("strays > 0"), forest))
+        tiles.append(_stray_tiles(done.where("strays > 0"), forest).withColumn("depth", F.lit(depth)))
         mixed = judged.where(F.col("strays") > forest.task_size)
         if mixed.isEmpty():
             break
         nodes = mixed.groupBy("doc_id").agg(F.collect_list("node").alias("nodes"))
-        placed = _descend(active.join(nodes, "doc_id"), forest)
+        placed, depth = _descend(active.join(nodes, "doc_id"), forest), depth + _LEVELS_PER_PASS
+        depths.append(nodes.select("doc_id", F.lit(depth).alias("depth")))
 
     subtrees = reduce(DataFrame.union, tiles).join(sketches.select("doc_id", "sketch"), "doc_id")
-    found = link_within_tiles(subtrees, "sketch", partial(search_subtree, forest, forest.min_agreement))
-    return reduce(DataFrame.union, links, found.select("doc_id", "other_id")), centrality
+    search = partial(search_subtree, forest, forest.min_agreement)
+    found = link_within_tiles(subtrees, "sketch", search, counters=["depth"]).drop("tile")
+    found = materialize(found.where(f"doc_id != other_id OR depth > {_DESIGN_DEPTH}"))
+    return (
+        reduce(DataFrame.union, links, found.select("doc_id", "other_id")),
+        reduce(DataFrame.union, depths, found.select("doc_id", "depth")),
+    )
 
 
-def search_subtree(forest: Forest, floor: int, root: int, members: list[bytes]) -> np.ndarray:
-    """For each sketch in node ``root``, the place of the first that it reaches by pairs agreeing on ``floor`` bytes."""
-    sketches, first = _matrix(members, np.uint8), np.arange(len(members))
+def search_subtree(
+    forest: Forest, floor: int, root: int, members: list[bytes], depths: np.ndarray | None = None
+) -> np.ndarray:
+    """For each sketch in node ``root``, the place of the first that it reaches by pairs agreeing on ``floor`` bytes.
+
+    The most levels that each one descends are added to its entry in ``depths``.
+    """
+    sketches, first, levels = _matrix(members, np.uint8), np.arange(len(members)), np.zeros(len(members), np.int32)
 
     def candidates(some: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         theirs = sketches[others]
@@ -113,9 +149,9 @@ def search_subtree(forest: Forest, floor: int, root: int, members: list[bytes])
         left, right = np.nonzero(agreement >= floor)
         return some[left], others[right]
 
-    pending = [(np.int64(root).view(np.uint64), first)]
+    pending = [(np.int64(root).view(np.uint64), first, 0)]
     while pending:
-        node, rows = pending.pop()
+        node, rows, level = pending.pop()
         strays = rows[1:]
         if len(rows) > forest.leaf_size:
             pivot, near = candidates(rows[:1], rows)
@@ -123,12 +159,15 @@ def search_subtree(forest: Forest, floor: int, root: int, members: list[bytes])
         if len(strays) <= forest.leaf_size:
             first = merged(first, *candidates(strays, rows))
             continue
+        levels[rows] = np.maximum(levels[rows], level + 1)
         rows, children = _children(rows, np.full(len(rows), node), sketches, forest)
         order = np.argsort(children, kind="stable")
         children, starts = np.unique(children[order], return_index=True)
         for child, own in zip(children, np.split(rows[order], starts[1:]), strict=True):
             if (first[own] != first[own[0]]).any():
-                pending.append((child, own))
+                pending.append((child, own, level + 1))
+    if depths is not None:
+        depths += levels
     return first
 
 

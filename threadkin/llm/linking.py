@@ -25,12 +25,17 @@ def every_band(bands: str) -> Column:
 
 
 def link_within_tiles(
-    tiles: DataFrame, content: str, grouped: Callable[[int, list], np.ndarray], order: Sequence[Column] = ()
+    tiles: DataFrame,
+    content: str,
+    grouped: Callable[..., np.ndarray],
+    order: Sequence[Column] = (),
+    counters: Sequence[str] = (),
 ) -> DataFrame:
     """Replace each row's ``content`` by ``other_id``, the first document of its component within its ``tile``.
 
     ``grouped`` gets a tile and its contents, sorted by ``order`` and id, and gives each one the place of
     its component's first. So n documents make n links, however alike they are. Callers bound a tile's size.
+    It also gets the tile's values of each column in ``counters``, as an array that it may update in place.
     """
     carried = tiles.drop(content).schema
 
@@ -38,7 +43,11 @@ def link_within_tiles(
         for rows in _whole_tiles(slices(batches, content)):
             tile, contents = rows["tile"].to_numpy(), rows[content].to_pylist()
             bounds = pairwise([0, *(np.flatnonzero(tile[1:] != tile[:-1]) + 1), len(tile)])
-            firsts = np.concatenate([start + grouped(tile[start], contents[start:end]) for start, end in bounds])
+            counts = [rows[name].to_numpy().copy() for name in counters]
+            parts = ((start, [own[start:end] for own in (contents, *counts)]) for start, end in bounds)
+            firsts = np.concatenate([start + grouped(tile[start], *part) for start, part in parts])
+            for name, own in zip(counters, counts, strict=True):
+                rows = rows.set_column(rows.schema.get_field_index(name), rows.field(name), pa.array(own))
             yield from rows.select(carried.names).append_column("other_id", rows["doc_id"].take(firsts)).to_batches()
 
     ordered = spread(tiles, "tile").sortWithinPartitions("tile", *order, "doc_id")
