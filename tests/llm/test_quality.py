@@ -1,6 +1,7 @@
 import random
 import re
 from collections import Counter
+from itertools import product
 
 from pyspark.sql import functions as F
 
@@ -109,6 +110,19 @@ def test_a_learned_blocklist_catches_unlabelled_abuse_and_nothing_else(spark):
     assert learn_blocked_words(docs, labels.where("toxic = 1")) == learn_blocked_words(docs, labels.limit(0)) == []
 
 
+def test_few_toxic_examples_need_less_support_but_one_is_not_enough(spark):
+    # Insults made up for the test.
+    docs = frame(spark, ["zorblax grümp", "zorblax!", *(f"page {n}" for n in range(100))])
+    assert learn_blocked_words(docs, docs.selectExpr("doc_id", "doc_id < 2 AS toxic")) == ["zorblax"]
+
+
+def test_a_long_blocklist_is_kept_whole(spark):
+    # Insults made up for the test.
+    insults = ["zor" + "".join(letters) for letters in product("abcdefghijk", repeat=3)]
+    docs = frame(spark, [f"{' '.join(insults) if n < 5 else 'page'} {n}" for n in range(100)])
+    assert learn_blocked_words(docs, docs.selectExpr("doc_id", "doc_id < 5 AS toxic")) == insults
+
+
 def test_empty_table(spark):
     entries = quality.ledger(frame(spark, []))
     assert entries.count() == quality.ablations(entries).count() == 0

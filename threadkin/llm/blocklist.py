@@ -1,5 +1,6 @@
 """The word list behind the ``blocked_words`` quality rule, taken from labelled documents in any language."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +11,19 @@ from threadkin.storage.files import Files
 from threadkin.storage.scratch import materialize
 
 MAX_EXAMPLES = 5000
-MAX_WORDS = 1000
 
-# A listed word is in this many toxic examples, this much likelier in them, and in at most this share of the others.
-_MIN_EXAMPLES = 5
+# A listed word is in this share of the toxic examples, this much likelier in them, and in at most this share of others.
+_MIN_TOXIC_SHARE = 0.005
 _MIN_LIFT = 20
 _MAX_CLEAN_SHARE = 0.001
 
+# Whatever their share, a word needs this many toxic examples, and never more than this many.
+_LEAST_SUPPORT = 2
+_AMPLE_SUPPORT = 5
 
-def learn_blocked_words(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, max_words: int = MAX_WORDS
-) -> list[str]:
-    """The commonest ``max_words`` words that are all but confined to the documents labelled ``toxic``.
+
+def learn_blocked_words(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[str]:
+    """Every word that is all but confined to the documents labelled ``toxic``, the commonest first.
 
     At most ``max_examples`` labels are used, drawn by hash, and equal texts count once. Null ids and
     labels are ignored. Without both toxic and other examples, the list is empty.
@@ -31,14 +33,15 @@ def learn_blocked_words(
     examples = materialize(texts(docs).join(F.broadcast(drawn), "doc_id").select("text", "toxic").distinct())
     counts = F.count_if("toxic").alias("in_toxic"), F.count_if(~F.col("toxic")).alias("in_clean")
     toxic, clean = examples.agg(*counts).first()
+    support = min(max(math.ceil(_MIN_TOXIC_SHARE * toxic), _LEAST_SUPPORT), _AMPLE_SUPPORT)
     telling = (
         examples.select("toxic", F.explode(F.array_distinct(_letter_runs(F.col("text")))).alias("word"))
         .groupBy("word")
         .agg(*counts)
-        .where((F.col("in_toxic") >= _MIN_EXAMPLES) & (F.col("in_clean") <= _MAX_CLEAN_SHARE * clean))
+        .where((F.col("in_toxic") >= support) & (F.col("in_clean") <= _MAX_CLEAN_SHARE * clean))
         .where(F.col("in_toxic") * (clean + 1) >= _MIN_LIFT * toxic * (F.col("in_clean") + 1))
     )
-    return [row.word for row in telling.orderBy(F.desc("in_toxic"), "word").take(max_words)]
+    return [row.word for row in telling.orderBy(F.desc("in_toxic"), "word").collect()]
 
 
 def corpus_blocklist(docs: DataFrame, data_dir: str) -> list[str]:
