@@ -1,7 +1,9 @@
+import json
 import os
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -97,6 +99,31 @@ def empty_dir(tmp_path_factory) -> str:
     return write_site(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def finished_tasks(spark, tmp_path):
+    """A block that gathers the events of all tasks that end during it."""
+    jvm, engine = spark.sparkContext._jvm, spark.sparkContext._jsc.sc()
+    plain_file = engine.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+
+    @contextmanager
+    def block():
+        name, tasks, folder = uuid4().hex, [], jvm.java.net.URI(tmp_path.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(name, jvm.scala.Option.empty(), folder, plain_file)
+        log.start()
+        engine.listenerBus().waitUntilEmpty(120_000)
+        engine.addSparkListener(log)
+        try:
+            yield tasks
+        finally:
+            engine.listenerBus().waitUntilEmpty(120_000)
+            engine.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (tmp_path / name).read_bytes().splitlines())
+        tasks += [event for event in events if "Task Metrics" in event]
+
+    return block
+
+
 @pytest.fixture
 def failing_commit(monkeypatch):
     """A block in which a job is stopped after writing all its files, just before it would commit them."""

@@ -1,16 +1,18 @@
 """Each user's best unseen posts by the exact product of their vectors, without scoring every pair.
 
-Posts that point the same way and are about equally long are put in blocks, and a box around them bounds what
-any of them can score. A user first scores the most promising block. That sets a floor, and only the blocks
-whose bound reaches it are scored as well. The result equals a full ranking; how much work it saves depends on
-how well the vectors cluster.
+No product exceeds that of the two lengths (Teflioudi, Gemulla and Mykytiuk, 2015). Posts are therefore packed,
+longest first, into boxes, and the boxes onto shelves. A user goes through the boxes until the next one is too short
+to reach their floor, the last of their best scores so far. One task takes a whole shelf and a band of its visitors,
+so a user is shuffled once per shelf within reach. The result equals a full ranking; how much work it saves depends
+on how much the lengths differ.
 """
 
-from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from threadkin import settings
@@ -19,107 +21,126 @@ from threadkin.operators.joins import lookup_join
 from threadkin.operators.ranking import number_rows, top_per_group
 from threadkin.storage.scratch import materialize
 
-# Every task gets the boxes. Beyond this many blocks, neighboring ones share a box.
-_MAX_BOXES = 8192
+# The boxes that one shelf holds.
+_MAX_BOXES = 256
 
-# Users whose bounds are computed at a time.
-_USERS_PER_STEP = 256
+# Users who are multiplied by a box at a time, and the most who share one copy of a shelf.
+_USERS_PER_STEP = 1024
+_USERS_PER_BAND = 65_536
 
-# Covers the rounding by which a bound could fall short of a product that it bounds.
-_SLACK = 1e-9
+# Covers the rounding of a product in single precision, relative to the two lengths.
+_SLACK = 1e-4
 
 _BEST_FIRST = ("score desc", "url")
+_SCORES = "user_name string, url string, score double"
 
 
-def best_unseen(users: DataFrame, posts: DataFrame, seen: DataFrame, rank: int, k: int) -> DataFrame:
-    """``user_name``, ``rank``, ``url`` and ``score`` for users and posts with a ``vector`` of ``rank`` numbers."""
+def best_unseen(users: DataFrame, posts: DataFrame, seen: DataFrame, k: int) -> DataFrame:
+    """``user_name``, ``rank``, ``url`` and ``score`` for stored users and for posts, each with a ``vector``."""
     spark = users.sparkSession
-    tile_rows = settings.TILE_ROWS.of(spark)
-    posts = _in_blocks(posts, tile_rows)
-    blocks = posts.agg(F.zeroifnull(F.max("block") + 1)).first()[0]
-    if not blocks:
+    box_size, length = settings.TILE_ROWS.of(spark), F.sqrt(dot("vector", "vector"))
+    numbered = number_rows(posts.select("url", "vector", length.alias("length")), [], ["length desc", "url"], "post_no")
+    posts = materialize(numbered.withColumn("shelf", F.expr(f"int(post_no DIV {box_size * _MAX_BOXES})")))
+    longest = [value for _, value in sorted(posts.groupBy("shelf").agg(F.max("length")).collect())]
+    if not longest:
         return spark.createDataFrame([], "user_name string, rank bigint, url string, score double")
-    per_box = -(-blocks // _MAX_BOXES)
-    boxes = spark.sparkContext.broadcast(_boxes(posts, per_box, rank))
-    seen = lookup_join(seen, posts.select("url", "block", "post_no"), "url").groupBy("user_name", "block")
+    seen = lookup_join(seen, posts.select("url", "shelf", "post_no"), "url").groupBy("user_name", "shelf")
     seen = materialize(seen.agg(F.collect_list("post_no").alias("seen")))
 
-    def most_promising(vectors: np.ndarray, askers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        _, _, mean, _ = boxes.value
-        return np.arange(len(vectors)), (vectors @ mean.T).argmax(axis=1) * per_box
+    def scores(visits: DataFrame) -> DataFrame:
+        return _best_per_shelf(visits, seen, posts, box_size, k)
 
-    def within_reach(vectors: np.ndarray, askers: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        low, high, _, longest = boxes.value
-        by_box = np.maximum(vectors, 0) @ high.T + np.minimum(vectors, 0) @ low.T
-        by_length = np.outer(np.linalg.norm(vectors, axis=1), longest)
-        user, box = np.nonzero(np.minimum(by_box, by_length) + _SLACK >= askers[["floor"]].to_numpy())
-        user, block = np.repeat(user, per_box), (box[:, None] * per_box + np.arange(per_box)).ravel()
-        is_new = (block < blocks) & (block != askers["block"].to_numpy()[user])
-        return user[is_new], block[is_new]
+    def top(scored: DataFrame) -> DataFrame:
+        return top_per_group(scored, ["user_name"], _BEST_FIRST, k).select("user_name", "rank", "url", "score")
 
-    def visits(askers: DataFrame, choose: Callable) -> DataFrame:
-        return materialize(_visits(askers, choose).join(seen, ["user_name", "block"], "left"))
+    users = users.select("user_name", "vector")
+    first = top(scores(users.withColumns({"floor": F.lit(-np.inf), "shelf": F.lit(0)})))
+    if len(longest) == 1:
+        return first
 
-    def top(scores: DataFrame) -> DataFrame:
-        return top_per_group(scores, ["user_name"], _BEST_FIRST, k).select("user_name", "rank", "url", "score")
-
-    first_visits = visits(users.select("user_name", "vector", F.lit(-np.inf).alias("floor")), most_promising)
-    first = materialize(top(_best_per_block(first_visits, posts, tile_rows, k)))
+    first = materialize(first)
     floors = first.where(F.col("rank") == k).selectExpr("user_name", "score AS floor")
-    askers = first_visits.drop("floor", "seen").join(floors, "user_name", "left").fillna({"floor": -np.inf})
-    rest = _best_per_block(visits(askers, within_reach), posts, tile_rows, k)
-    return top(first.drop("rank").unionByName(rest))
-
-
-def _in_blocks(posts: DataFrame, size: int) -> DataFrame:
-    """Number the posts by their strongest axis and then by length, and cut them into blocks."""
-    highest, lowest = F.array_max("vector"), F.array_min("vector")
-    axis = F.when(highest > -lowest, F.array_position("vector", highest)).otherwise(-F.array_position("vector", lowest))
-    described = posts.select("url", "vector", axis.alias("axis"), F.sqrt(dot("vector", "vector")).alias("length"))
-    numbered = number_rows(described, [], ["axis", "length desc", "url"], "post_no")
-    return materialize(numbered.withColumn("block", F.expr(f"post_no DIV {size}")))
-
-
-def _boxes(posts: DataFrame, per_box: int, rank: int) -> list[np.ndarray]:
-    """Per box: the least, greatest and mean value on each axis, and the greatest length."""
-    by_axis = [F.array(*[of(F.col("vector")[axis]) for axis in range(rank)]) for of in (F.min, F.max, F.avg)]
-    boxes = posts.groupBy(F.expr(f"block DIV {per_box} AS box")).agg(*by_axis, F.max("length"))
-    _, *columns = zip(*boxes.orderBy("box").take(_MAX_BOXES))
-    return [np.array(column, np.float64) for column in columns]
-
-
-def _visits(users: DataFrame, choose: Callable) -> DataFrame:
-    """One row per user and ``block`` that ``choose`` picks from their vectors and rows."""
-
-    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for start in range(0, len(batch), _USERS_PER_STEP):
-                some = batch.iloc[start : start + _USERS_PER_STEP]
-                user, block = choose(np.stack(some["vector"].tolist()).astype(np.float64), some)
-                yield some.iloc[user].assign(block=block)
-
-    return users.mapInPandas(visit, "user_name string, vector array<float>, floor double, block bigint")
-
-
-def _best_per_block(visits: DataFrame, posts: DataFrame, band_users: int, k: int) -> DataFrame:
-    """Multiply each block by its visitors. A block with many is copied to bands of them."""
-
-    def score(users: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if users.empty:
-            return pd.DataFrame()
-        block = block.sort_values("url")
-        scores = np.stack(users["vector"].tolist()).astype(np.float64) @ np.stack(block["vector"].tolist()).T
-        column_of = {post_no: column for column, post_no in enumerate(block["post_no"])}
-        for row, seen in users["seen"].dropna().items():
-            scores[row, [column_of[post_no] for post_no in seen]] = np.nan
-        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-        user, place = np.nonzero(np.take_along_axis(scores, best, axis=1) >= users[["floor"]].to_numpy())
-        post = best[user, place]
-        names, urls = users["user_name"].to_numpy()[user], block["url"].to_numpy()[post]
-        return pd.DataFrame({"user_name": names, "url": urls, "score": scores[user, post]})
-
-    bands = visits.groupBy("block").agg(F.ceil(F.count("*") / band_users).alias("bands"))
-    users = lookup_join(visits, bands, "block").withColumn("band", F.pmod(F.xxhash64("user_name"), "bands"))
-    copies = lookup_join(posts, bands, "block").withColumn("band", F.expr("explode(sequence(0L, bands - 1))"))
-    tiles = users.groupBy("block", "band").cogroup(copies.drop("bands").groupBy("block", "band"))
-    return tiles.applyInPandas(score, "user_name string, url string, score double")
+    askers = users.withColumn("length", length).join(floors, "user_name", "left").fillna({"floor": -np.inf})
+    offered = materialize(askers).select("*", F.posexplode(F.lit(longest)).alias("shelf", "longest"))
+    within_reach = offered.where(f"shelf > 0 AND length * longest * {1 + _SLACK} >= floor").drop("length", "longest")
+    return top(first.drop("rank").unionByName(scores(within_reach)))
+
+
+def _best_per_shelf(visits: DataFrame, seen: DataFrame, posts: DataFrame, box_size: int, k: int) -> DataFrame:
+    """Search each shelf for its visitors. A shelf with many is copied to bands of them, each a task of its own."""
+    spark = visits.sparkSession
+    visitors = dict(visits.groupBy("shelf").count().collect())
+    if not visitors:
+        return spark.createDataFrame([], _SCORES)
+    per_core = -(-sum(visitors.values()) // spark.sparkContext.defaultParallelism)
+    band_users = min(max(per_core, _USERS_PER_STEP), _USERS_PER_BAND)
+    shelves, bands = list(visitors), [-(-count // band_users) for count in visitors.values()]
+    *starts, tasks = accumulate(bands, initial=0)
+
+    def of_shelf(values: list[int]) -> Column:
+        return F.map_from_arrays(F.lit(shelves), F.lit(values))[F.col("shelf")]
+
+    def dealt(rows: DataFrame, band: Column) -> GroupedData:
+        tiles = rows.withColumn("band", band).withColumn("task", of_shelf(starts) + F.col("band"))
+        return tiles.drop("shelf", "band").repartitionById(tasks, "task").groupBy("task")
+
+    users = dealt(visits.join(seen, ["user_name", "shelf"], "left"), F.pmod(F.hash("user_name"), of_shelf(bands)))
+    copies = dealt(posts.where(F.col("shelf").isin(shelves)), F.explode(F.sequence(F.lit(0), of_shelf(bands) - 1)))
+    return users.cogroup(copies).applyInPandas(lambda band, shelf: _search(band, shelf, box_size, k), _SCORES)
+
+
+def _search(users: pd.DataFrame, shelf: pd.DataFrame, box_size: int, k: int) -> pd.DataFrame:
+    """The ``k`` best unseen posts on a shelf for each of the users, as far as they reach the user's ``floor``."""
+    if users.empty:
+        return pd.DataFrame()
+    # Posts are indexed in the order of their urls, which settles ties.
+    shelf = shelf.sort_values("url", ignore_index=True)
+    urls, post_nos = shelf["url"].to_numpy(), shelf["post_no"].to_numpy()
+    boxes = [
+        (number, box.index.to_numpy(), np.stack(box["vector"].tolist()).T.copy(), box["length"].max())
+        for number, box in shelf.groupby(post_nos // box_size)
+    ]
+    index_of, found = pd.Series(shelf.index, post_nos), []
+    for start in range(0, len(users), _USERS_PER_STEP):
+        some = users.iloc[start : start + _USERS_PER_STEP].reset_index(drop=True)
+        seen = some["seen"].explode().dropna().astype("int64").sort_values()
+        seen = np.array([seen // box_size, seen.index, index_of.loc[seen]], "int64")
+        floors = some["floor"].to_numpy()
+        scores, posts = _best_in_boxes(np.stack(some["vector"].tolist()).astype(np.float64), floors, seen, boxes, k)
+        user, place = np.nonzero((scores >= floors[:, None]) & (scores > -np.inf))
+        names = some["user_name"].to_numpy()[user]
+        found.append(pd.DataFrame({"user_name": names, "url": urls[posts[user, place]], "score": scores[user, place]}))
+    return pd.concat(found)
+
+
+def _best_in_boxes(
+    vectors: np.ndarray, floors: np.ndarray, seen: np.ndarray, boxes: list[tuple], k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per user, the ``k`` best scores and their posts. The rows of ``seen`` are the box, in order, user and post."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    lengths[lengths == 0] = 1
+    directions, needed = (vectors / lengths[:, None]).astype(np.float32), floors / lengths
+    best, best_posts = np.full((len(vectors), k), -np.inf), np.zeros((len(vectors), k), "int64")
+    searching = np.arange(len(vectors))
+    for number, posts, matrix, longest in boxes:
+        searching = searching[needed[searching] <= longest * (1 + _SLACK)]
+        if not len(searching):
+            break
+        # Single precision only tells who might gain from the box. Their scores are computed in double.
+        gaining = searching[(directions[searching] @ matrix).max(axis=1) + longest * _SLACK >= needed[searching]]
+        scores, rows = vectors[gaining] @ matrix, np.arange(len(gaining))
+        _, seen_by, seen_post = seen[:, slice(*np.searchsorted(seen[0], [number, number + 1]))]
+        hidden = np.isin(seen_by, gaining)
+        scores[np.searchsorted(gaining, seen_by[hidden]), np.searchsorted(posts, seen_post[hidden])] = -np.inf
+
+        contenders, their_posts = [best[gaining]], [best_posts[gaining]]
+        for _ in range(k):
+            column = scores.argmax(axis=1)
+            contenders.append(scores[rows, column])
+            their_posts.append(posts[column])
+            scores[rows, column] = -np.inf
+        contenders, their_posts = np.column_stack(contenders), np.column_stack(their_posts)
+        winners = partial(np.take_along_axis, indices=np.lexsort((their_posts, -contenders))[:, :k], axis=1)
+        best[gaining], best_posts[gaining] = winners(contenders), winners(their_posts)
+        needed[gaining] = np.maximum(floors[gaining], best[gaining, -1]) / lengths[gaining]
+    return best, best_posts

@@ -89,7 +89,7 @@ class FactorModel:
     def recommend(self, members: DataFrame, k: int = PAGE_SIZE) -> DataFrame:
         """For each user in ``members``, the ``k`` unseen posts whose vectors have the greatest product with theirs."""
         users = self.store.read(USER_VECTORS).join(members, "user_name", "left_semi")
-        return best_unseen(materialize(users), self.store.read(POST_VECTORS), members, self.training.rank, k)
+        return best_unseen(materialize(users), self.store.read(POST_VECTORS), members, k)
 
     def gram_matrix(self, table: Table) -> np.ndarray:
         """The sum of the outer products of a table's vectors; it has ``rank`` rows."""
