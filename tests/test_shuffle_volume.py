@@ -69,3 +69,12 @@ def test_users_are_not_shuffled_to_every_box_of_posts(session, finished_tasks, t
 
     assert [[int(row.url) for row in lists[user]] for user in sorted(lists)] == best[:, 1:7].tolist()
     assert shuffled(tasks) < 70 * len(users)
+
+
+def test_solving_shuffles_each_vector_once(session, finished_tasks, tmp_path):
+    vector = F.array(*[F.rand(axis * 100).cast("float") for axis in range(32)])
+    met = session.range(5000).selectExpr("string(id) url", "string(id % 500) user_name").withColumn("vector", vector)
+    met, model = materialize(met), factors.FactorModel(Store(session, str(tmp_path / "model")))
+    with finished_tasks() as tasks:
+        assert len(model.solve(met, "user_name", np.eye(32)).collect()) == 500
+    assert shuffled(tasks, "Bytes") < 1.5 * 5000 * 32 * 4

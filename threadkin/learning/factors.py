@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from threadkin.concurrency import side_by_side
 from threadkin.learning.best_products import best_unseen
 from threadkin.operators.graph import PAGE_SIZE
-from threadkin.operators.joins import lookup_join
+from threadkin.operators.joins import HotKeys
 from threadkin.operators.ranking import latest_per_key, number_rows
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store, Table
@@ -107,8 +107,8 @@ class FactorModel:
     def solve(self, met: DataFrame, key: str, gram: np.ndarray) -> DataFrame:
         """One training half-step: each ``key``'s new vector, from those of everything it ``met``.
 
-        A hot key's vectors are split into chunks, and a QR decomposition condenses each chunk to a
-        square matrix with the same normal equations. A trailing 1 carries the sum and the count along.
+        Every vector is shuffled once. A hot key's are split into chunks, and a QR decomposition condenses each
+        to a square matrix with the same normal equations. A trailing 1 carries the sum and the count along.
         """
         rank, confidence, regularization = self.training.rank, self.training.confidence, self.training.regularization
 
@@ -125,20 +125,20 @@ class FactorModel:
         condense = F.pandas_udf(lambda chunks: chunks.map(condensed), "array<double>")
         solve = F.pandas_udf(lambda stacks: stacks.map(solved), "array<float>")
 
-        chunk = F.pmod(F.xxhash64("url", "user_name"), F.ceil(F.col("count") / _VECTORS_PER_CHUNK))
-        stacked = F.flatten(F.collect_list("flat")).alias("flat")
-        return (
-            lookup_join(met, met.groupBy(key).count(), key)
-            .withColumn("flat", F.array_append(F.col("vector").cast("array<double>"), 1.0))
-            .withColumn("chunk", chunk)
-            .repartition(key, "chunk")
-            .groupBy(key, "chunk")
-            .agg(stacked)
-            .select(key, condense("flat").alias("flat"))
-            .groupBy(key)
-            .agg(stacked)
-            .select(key, solve("flat").alias("vector"))
-        )
+        def stacked(rows: DataFrame, *by: str) -> DataFrame:
+            flat = F.flatten(F.collect_list(F.array_append(F.col("vector").cast("array<double>"), 1.0)))
+            return rows.repartition(*by).groupBy(*by).agg(flat.alias("flat"))
+
+        met = met.withColumn("key_hash", F.xxhash64(key))
+        chunks = met.groupBy("key_hash").agg(F.ceil(F.count("*") / _VECTORS_PER_CHUNK).alias("chunks"))
+        if hot := HotKeys(chunks.where("chunks > 1")):
+            marked = hot.mark(met).withColumn("chunk", F.pmod(F.xxhash64("url", "user_name"), "chunks"))
+            squares = stacked(marked.where("chunks > 1"), key, "chunk").select(key, condense("flat").alias("flat"))
+            of_hot_keys = squares.groupBy(key).agg(F.flatten(F.collect_list("flat")))
+            stacks = stacked(marked.where("chunks = 1"), key).union(of_hot_keys)
+        else:
+            stacks = stacked(met, key)
+        return stacks.select(key, solve("flat").alias("vector"))
 
 
 def _numbered(members: DataFrame, name: str, number: str) -> DataFrame:
