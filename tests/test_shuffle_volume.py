@@ -78,3 +78,12 @@ def test_solving_shuffles_each_vector_once(session, finished_tasks, tmp_path):
     with finished_tasks() as tasks:
         assert len(model.solve(met, "user_name", np.eye(32)).collect()) == 500
     assert shuffled(tasks, "Bytes") < 1.5 * 5000 * 32 * 4
+
+
+def test_link_examples_do_not_shuffle_single_pairs(circles, finished_tasks):
+    months = circles.withColumn("year_month", F.expr("explode(array('2015_01', '2015_02'))"))
+    months = months.where("year_month = '2015_01' OR url = '0'")
+    with finished_tasks() as tasks:
+        found = bag(links.examples(months, "2015_01", "2015_02").groupBy("past_weight", "met_again").count())
+    assert found == bag([(1, True, PAIRS // 4), (1, False, PAIRS * 3 // 4)])
+    assert shuffled(tasks) < PAIRS / 4
