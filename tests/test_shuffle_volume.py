@@ -87,3 +87,16 @@ def test_link_examples_do_not_shuffle_single_pairs(circles, finished_tasks):
         found = bag(links.examples(months, "2015_01", "2015_02").groupBy("past_weight", "met_again").count())
     assert found == bag([(1, True, PAIRS // 4), (1, False, PAIRS * 3 // 4)])
     assert shuffled(tasks) < PAIRS / 4
+
+
+def test_a_new_comment_shuffles_neither_whole_lists_nor_the_graph(session, finished_tasks, tmp_path):
+    tables = [batch_layer.ACTIVITY, batch_layer.MEMBERS, batch_layer.GRAPH, batch_layer.USER_LISTS]
+    layer = batch_layer.BatchLayer(session, str(tmp_path / "layer"))
+    layer.build(activity(session, 0, 20_000, "n % 400", "'hot'"), [*tables, batch_layer.POST_LISTS])
+    with finished_tasks() as merging:
+        layer.merge(activity(session, 20_000, 1, "'new'", "'hot'"), "day")
+    with finished_tasks() as reporting:
+        assert bag(user_standings(layer).select("total_weight")) == {(400,): 401}
+    last = layer.read(batch_layer.POST_LISTS).where("position >= 19999").select("position", "user_name")
+    assert bag(last) == bag([(19_999, "399"), (20_000, "new")])
+    assert shuffled(merging) < 20_000 and shuffled(reporting) < 400 * 399 / 2

@@ -33,7 +33,7 @@ def user_standings(batch: BatchLayer) -> DataFrame:
             F.max_by("url", "position").alias("last_url"),
         ),
         as_arrays(entries.where(F.col("position") < OFFERS_PER_LAYER), ["user_name"], "url", "offers"),
-        batch.read(GRAPH).groupBy("user_name").agg(F.sum("weight").alias("total_weight")),
+        batch.scan(GRAPH).groupBy("user_name").agg(F.sum("weight").alias("total_weight")),
     ]
     standings = reduce(partial(DataFrame.join, on="user_name", how="left"), parts).fillna({"total_weight": 0})
     return standings.select("user_name", "comments", "provisional", "offers", "last_url", "total_weight")
