@@ -100,3 +100,10 @@ def test_a_new_comment_shuffles_neither_whole_lists_nor_the_graph(session, finis
     last = layer.read(batch_layer.POST_LISTS).where("position >= 19999").select("position", "user_name")
     assert bag(last) == bag([(19_999, "399"), (20_000, "new")])
     assert shuffled(merging) < 20_000 and shuffled(reporting) < 400 * 399 / 2
+
+
+def test_both_layer_gains_do_not_shuffle_single_settled_pairs(circles, finished_tasks):
+    arrivals = circles.withColumns({"url": F.col("user_name"), "slot": F.lit(10).cast("bigint")})
+    with finished_tasks() as tasks:
+        assert bag(deltas.both_layer_gains(arrivals, circles, arrivals).groupBy("weight").count()) == {(2, PAIRS): 1}
+    assert shuffled(tasks) < PAIRS / 4
