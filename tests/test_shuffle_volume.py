@@ -107,3 +107,12 @@ def test_both_layer_gains_do_not_shuffle_single_settled_pairs(circles, finished_
     with finished_tasks() as tasks:
         assert bag(deltas.both_layer_gains(arrivals, circles, arrivals).groupBy("weight").count()) == {(2, PAIRS): 1}
     assert shuffled(tasks) < PAIRS / 4
+
+
+def test_a_sweep_of_moves_shuffles_each_arc_once(circles, finished_tasks):
+    labels = materialize(circles.select("user_name", F.monotonically_increasing_id().alias("node")))
+    users = hierarchy._graph_between(labels, circles)
+    rated = users._rated(users.nodes.withColumn("community", F.col("node")), "target <= community")
+    with finished_tasks() as tasks:
+        assert len({row.target for row in rated.collect()}) == 4
+    assert shuffled(tasks) < 1.2 * 2 * PAIRS
