@@ -116,3 +116,9 @@ def test_a_sweep_of_moves_shuffles_each_arc_once(circles, finished_tasks):
     with finished_tasks() as tasks:
         assert len({row.target for row in rated.collect()}) == 4
     assert shuffled(tasks) < 1.2 * 2 * PAIRS
+
+
+def test_stored_edges_take_less_room_than_their_names(session, tmp_path):
+    edges = session.range(50_000).selectExpr("string(id DIV 100) user_name", "md5(string(id)) neighbor", "1L weight")
+    assert batch_layer.BatchLayer(session, str(tmp_path)).store.save(batch_layer.GRAPH, edges).count() == 50_000
+    assert sum(path.stat().st_size for path in data_files(tmp_path)) < 0.75 * 32 * 50_000

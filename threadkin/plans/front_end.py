@@ -12,7 +12,7 @@ from threadkin.operators.neighbors import top_neighbors
 from threadkin.plans.batch_layer import FALLBACK_POOL, GRAPH, MEMBERS, OFFERS, POST_DETAILS, BatchLayer
 from threadkin.sinks.documents import write_documents
 from threadkin.storage.scratch import materialize
-from threadkin.storage.store import Store, Table
+from threadkin.storage.store import DENSE, Store, Table
 from threadkin.streaming import views as live_views
 from threadkin.streaming.live_layer import LiveLayer
 
@@ -104,7 +104,7 @@ def request_pages(answered: Store, requests: DataFrame) -> DataFrame:
 def precompute_recommendations(history: DataFrame, members: DataFrame, output: str) -> DataFrame:
     """Store every user's recommendations from the batch layer alone, keyed by user."""
     picks = recommend.recommend(top_neighbors(members), recommend.batch_offers(history), members)
-    return Store(history.sparkSession, output).save(USER_PICKS, picks)
+    return Store(history.sparkSession, output, DENSE).save(USER_PICKS, picks)
 
 
 def export_recommendations(history: DataFrame, members: DataFrame, users: DataFrame, output: str) -> DataFrame:

@@ -15,7 +15,7 @@ from threadkin.plans.monthly_views import MonthlyViews
 from threadkin.queries.definitions import edges_of, with_terms
 from threadkin.queries.site import Site
 from threadkin.sinks.serving import Folder
-from threadkin.storage.store import Store
+from threadkin.storage.store import DENSE, Store
 
 _VIEWS_AND_GRAPH = (tables.ACTIVITY, tables.MEMBERS, tables.GRAPH, tables.USER_POSTS, tables.POST_USERS)
 
@@ -197,7 +197,7 @@ LOOKUP_BY_KEY_SQL = with_terms("""
 def serving_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the batch layer into folders laid out like the two serving stores, and size what they hold."""
     site = Site(spark, data_dir)
-    wide, cache = Folder(Store(spark, site.output("wide"))), Folder(Store(spark, site.output("cache")))
+    wide, cache = (Folder(Store(spark, site.output(name), DENSE)) for name in ("wide", "cache"))
     serving.export_batch_layer(site.batch_layer(serving.SOURCES), wide, cache)
     return serving.load_report(wide, cache)
 

@@ -15,7 +15,7 @@ from threadkin.learning.factors import FactorModel
 from threadkin.operators.recommend import latest_titles, unseen
 from threadkin.queries.site import Site
 from threadkin.storage.scratch import materialize
-from threadkin.storage.store import Store
+from threadkin.storage.store import DENSE, Store
 from threadkin.streaming.factors import FactorUpdates
 from threadkin.streaming.job import StreamJob
 from threadkin.streaming.replay import Replay
@@ -68,7 +68,7 @@ def stream_factor_updates(spark: SparkSession, data_dir: str, output: str | None
 def link_prediction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For each pair that met before the newest month, the probability that they meet again in it."""
     site = Site(spark, data_dir)
-    store = Store(spark, output or site.output("links"))
+    store = Store(spark, output or site.output("links"), DENSE)
     predictions = links.predict_links(site.members_without_repeats("year_month"), store)
     _log.info(
         "link model saved at %s: area under the ROC curve %s", store.notes["model"], store.notes["area_under_roc"]
