@@ -122,3 +122,25 @@ def test_stored_edges_take_less_room_than_their_names(session, tmp_path):
     edges = session.range(50_000).selectExpr("string(id DIV 100) user_name", "md5(string(id)) neighbor", "1L weight")
     assert batch_layer.BatchLayer(session, str(tmp_path)).store.save(batch_layer.GRAPH, edges).count() == 50_000
     assert sum(path.stat().st_size for path in data_files(tmp_path)) < 0.75 * 32 * 50_000
+
+
+def test_more_meetings_make_more_tasks_and_not_larger_ones(session, circles):
+    session.conf.set("spark.threadkin.taskRows", 4000)
+    sizes = graph.adjacency_of(circles, circles).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in sizes) == 2 * PAIRS and max(size for _, size in sizes) < 2 * 4000
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "neighbor_shared_posts",
+    ],
+)
+def test_neighbor_queries_size_their_tasks_by_the_meetings(session, awkward_dir, finished_tasks, name):
+    session.conf.set("spark.threadkin.taskRows", 50)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    query = catalog()[name]
+    with finished_tasks() as tasks:
+        assert bag(query.run(session, awkward_dir)) == bag(run_sql(awkward_dir, query.sql)[1])
+    readers = [task for task in tasks if task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]]
+    assert max(task["Task Info"]["Index"] for task in readers) >= 8
