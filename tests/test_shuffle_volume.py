@@ -148,3 +148,10 @@ def test_neighbor_queries_size_their_tasks_by_the_meetings(session, awkward_dir,
         assert bag(query.run(session, awkward_dir)) == bag(run_sql(awkward_dir, query.sql)[1])
     readers = [task for task in tasks if task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"]]
     assert max(task["Task Info"]["Index"] for task in readers) >= 8
+
+
+def test_further_gains_join_the_shuffle_of_the_history_gains(session, circles, finished_tasks):
+    further = session.sql("SELECT least(md5('0'), md5('4')) user1, greatest(md5('0'), md5('4')) user2, 5L weight")
+    with finished_tasks() as tasks:
+        found = bag(deltas.history_gains(circles, circles, further).groupBy("weight").count())
+    assert found == bag([(1, 800), (2, PAIRS - 1), (7, 1)]) and shuffled(tasks) < PAIRS / 4
