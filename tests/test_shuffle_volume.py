@@ -155,3 +155,9 @@ def test_further_gains_join_the_shuffle_of_the_history_gains(session, circles, f
     with finished_tasks() as tasks:
         found = bag(deltas.history_gains(circles, circles, further).groupBy("weight").count())
     assert found == bag([(1, 800), (2, PAIRS - 1), (7, 1)]) and shuffled(tasks) < PAIRS / 4
+
+
+def test_history_gains_do_not_shuffle_single_pairs(circles, finished_tasks):
+    with finished_tasks() as tasks:
+        assert bag(deltas.history_gains(circles, circles).groupBy("weight").count()) == bag([(1, 800), (2, PAIRS)])
+    assert shuffled(tasks) < PAIRS / 4
