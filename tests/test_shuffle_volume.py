@@ -161,3 +161,11 @@ def test_history_gains_do_not_shuffle_single_pairs(circles, finished_tasks):
     with finished_tasks() as tasks:
         assert bag(deltas.history_gains(circles, circles).groupBy("weight").count()) == bag([(1, 800), (2, PAIRS)])
     assert shuffled(tasks) < PAIRS / 4
+
+
+def test_members_are_not_shuffled_once_per_cutoff(session, circles, finished_tasks):
+    requests = session.range(100).selectExpr("md5('0') AS user_name", "id AS cutoff")
+    members = circles.withColumn("slot", F.expr("explode(array(NULL, 50L))"))
+    with finished_tasks() as tasks:
+        assert page_requests._members_as_of(requests, lambda only: only(members)).count() == 100 * 200
+    assert shuffled(tasks) < 100 * 200 / 4

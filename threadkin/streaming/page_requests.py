@@ -45,7 +45,9 @@ def _members_as_of(requests: DataFrame, members: History) -> DataFrame:
     """For each cutoff, the members that its users' posts had by then. Those from history have no slot."""
 
     def visible(cutoffs: DataFrame, key: str) -> DataFrame:
-        return lookup_join(members(key_filter(cutoffs, key)), cutoffs, key).where("slot IS NULL OR slot < cutoff")
+        joined = F.when(F.count_if(F.col("slot").isNull()) == 0, F.min("slot")).alias("slot")
+        seats = members(key_filter(cutoffs, key)).groupBy("url", "user_name").agg(joined)
+        return lookup_join(seats, cutoffs, key).where("slot IS NULL OR slot < cutoff")
 
     posts = checkpoint(visible(requests.select(*_QUESTION).distinct(), "user_name").select("url", "cutoff").distinct())
-    return checkpoint(visible(posts, "url").select("cutoff", "url", "user_name").distinct())
+    return checkpoint(visible(posts, "url").select("cutoff", "url", "user_name"))
