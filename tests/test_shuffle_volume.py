@@ -138,6 +138,7 @@ def test_more_meetings_make_more_tasks_and_not_larger_ones(session, circles):
         "exclude_seen_posts",
         "neighbor_posts",
         "recommend_weighted_posts",
+        "recommend_posts",
     ],
 )
 def test_neighbor_queries_size_their_tasks_by_the_meetings(session, awkward_dir, finished_tasks, name):
