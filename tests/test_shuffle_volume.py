@@ -170,3 +170,11 @@ def test_members_are_not_shuffled_once_per_cutoff(session, circles, finished_tas
     with finished_tasks() as tasks:
         assert page_requests._members_as_of(requests, lambda only: only(members)).count() == 100 * 200
     assert shuffled(tasks) < 100 * 200 / 4
+
+
+def test_monthly_views_shuffle_the_texts_once_each(session, finished_tasks, tmp_path):
+    comments = activity(session, 0, 4000, "n", "n", noise("n"))
+    with finished_tasks() as tasks:
+        views = MonthlyViews(session, str(tmp_path / "views")).refresh(comments)
+    assert bag(views.sizes()) == bag([("2015_01", 4000, 4000, 4000, 0, 0)])
+    assert shuffled(tasks, "Bytes") < 3 * 4000 * 1024

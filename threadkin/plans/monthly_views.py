@@ -11,7 +11,7 @@ from threadkin.operators import views
 from threadkin.operators.activity import since_month, timed
 from threadkin.operators.graph import one_direction
 from threadkin.plans import batch_layer
-from threadkin.storage.store import Store, Table
+from threadkin.storage.store import DENSE, Store, Table
 
 ACTIVITY = batch_layer.ACTIVITY
 USER_POSTS = replace(batch_layer.USER_POSTS, fold=None)
@@ -26,7 +26,7 @@ class MonthlyViews:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.store = Store(spark, location)
+        self.store = Store(spark, location, DENSE)
 
     def refresh(self, activity: DataFrame, from_month: str | None = None) -> "MonthlyViews":
         """Rebuild all months, or only those from ``from_month`` (``YYYY_MM``) on, in one commit.
@@ -39,9 +39,11 @@ class MonthlyViews:
             write(ACTIVITY, rows)
             stored = self.store.read(ACTIVITY)
             rows = views.stamped(stored if from_month is None else since_month(stored, from_month))
+            # The ranges in which a view is stored also bring its keys together, so the texts are shuffled once.
+            by_user, by_post = (rows.repartitionByRange(*_MONTH, *view.order) for view in (USER_POSTS, POST_USERS))
             writers = [
-                lambda: write(USER_POSTS, views.newest_per_user_and_time(rows, _MONTH)),
-                lambda: write(POST_USERS, views.newest_per_post_and_user(rows, _MONTH)),
+                lambda: write(USER_POSTS, views.newest_per_user_and_time(by_user, _MONTH), clustered=True),
+                lambda: write(POST_USERS, views.newest_per_post_and_user(by_post, _MONTH), clustered=True),
                 lambda: write(GRAPH, batch_layer.monthly_adjacency(rows), clustered=True),
             ]
             side_by_side(self.spark, writers)
