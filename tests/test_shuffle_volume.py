@@ -186,3 +186,11 @@ def test_batch_views_shuffle_the_texts_once_each(session, finished_tasks, tmp_pa
         layer = batch_layer.BatchLayer(session, str(tmp_path / "layer")).build(comments, views)
     assert [layer.read(view).count() for view in views] == [4000, 4000]
     assert shuffled(tasks, "Bytes") < 3 * 4000 * 1024
+
+
+def test_a_merge_shuffles_only_the_stored_edges_that_change(session, finished_tasks, tmp_path):
+    layer = batch_layer.BatchLayer(session, str(tmp_path / "layer"))
+    layer.build(activity(session, 0, 800, "n", "n % 4"), [batch_layer.ACTIVITY, batch_layer.MEMBERS, batch_layer.GRAPH])
+    with finished_tasks() as tasks:
+        changes = layer.merge(activity(session, 800, 800, "n - 800", "4 + n % 400"), "live")
+    assert bag(changes.select("old_weight", "new_weight")) == {(1, 2): 400} and shuffled(tasks) < PAIRS / 4

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadkin.operators.graph import merge_layers, one_direction
+from threadkin.operators.joins import likely_among
 from threadkin.plans.batch_layer import ACTIVITY, EDGE_CHANGES, GRAPH, MEMBERS
 from threadkin.queries.definitions import edges_of, with_terms
 from threadkin.queries.site import Site
@@ -118,7 +119,8 @@ def live_layer_rollover(
     pair = ["user1", "user2"]
     since = live.read(edges.GRAPH)
     gained = batch.read(EDGE_CHANGES).select(*pair).union(since.select(*pair))
-    return merge_layers(one_direction(batch.store.scan(GRAPH)).join(gained, pair, "left_semi"), since).drop("weight")
+    stored = likely_among(one_direction(batch.store.scan(GRAPH)), gained, pair)
+    return merge_layers(stored.join(gained, pair, "left_semi"), since).drop("weight")
 
 
 LIVE_LAYER_ROLLOVER_SQL = with_terms(f"""
