@@ -194,3 +194,12 @@ def test_a_merge_shuffles_only_the_stored_edges_that_change(session, finished_ta
     with finished_tasks() as tasks:
         changes = layer.merge(activity(session, 800, 800, "n - 800", "4 + n % 400"), "live")
     assert bag(changes.select("old_weight", "new_weight")) == {(1, 2): 400} and shuffled(tasks) < PAIRS / 4
+
+
+def test_suggestions_do_not_shuffle_names_with_every_path(session, finished_tasks):
+    seats = session.range(4000).selectExpr("string(id DIV 10) AS url", f"{noise('pmod(hash(id), 1000)')} AS user_name")
+    members = materialize(seats.distinct())
+    with finished_tasks() as tasks:
+        found = neighbors.suggested_users(members).collect()
+    assert found and all(len(row.suggested) == 1024 and row.suggested != row.user_name for row in found)
+    assert shuffled(tasks, "Bytes") < 8 * 4000 * 1024
