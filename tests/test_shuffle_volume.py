@@ -203,3 +203,14 @@ def test_suggestions_do_not_shuffle_names_with_every_path(session, finished_task
         found = neighbors.suggested_users(members).collect()
     assert found and all(len(row.suggested) == 1024 and row.suggested != row.user_name for row in found)
     assert shuffled(tasks, "Bytes") < 8 * 4000 * 1024
+
+
+def test_texts_are_not_shuffled_with_every_offer(session, finished_tasks):
+    close = session.range(6000).selectExpr("id DIV 6 AS user_name", "id % 6 + 1 AS rank", "id % 1000 AS neighbor")
+    offers = session.range(5000).selectExpr(
+        "id DIV 5 AS user_name", "id % 5 + 1 AS place", "id AS url", "'' AS title", f"{noise('id')} AS body"
+    )
+    with finished_tasks() as tasks:
+        picks = recommend.recommend(close, offers, close.selectExpr("neighbor * 5 AS url", "user_name")).collect()
+    assert len(picks) == 6000 and all(row.url == row.other_user * 5 + 1 for row in picks)
+    assert shuffled(tasks, "Bytes") < 2 * 5000 * 1024
