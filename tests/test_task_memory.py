@@ -12,6 +12,7 @@ from threadkin.storage.scratch import materialize
 TABLE_OF_ALL_PAIRS = re.compile(r"\bHashAggregate\(keys=\[user_name#[^\]]*neighbor#[^\]]*\], functions=\[count")
 NEIGHBOR_QUERIES = [
     "neighbor_shared_posts",
+    "recommendation_documents",
 ]
 
 
@@ -30,3 +31,9 @@ def test_hot_users_and_odd_names_are_counted_exactly(strained):
     members = materialize(strained.createDataFrame([*pairs, ("p0", None)], "url string, user_name string"))
     weights = PlainGraph(pairs).weights
     assert bag(graph.adjacency_of(members)) == bag((a, b, n) for a in weights for b, n in weights[a].items())
+
+
+def test_documents_are_built_without_reading_comment_bodies(spark, awkward_dir, written_plans):
+    with written_plans() as plans:
+        assert not catalog()["recommendation_documents"].run(spark, awkward_dir).isEmpty()
+    assert not any("body#" in plan for plan in plans)

@@ -110,7 +110,7 @@ def precompute_recommendations(history: DataFrame, members: DataFrame, output: s
 def export_recommendations(history: DataFrame, members: DataFrame, users: DataFrame, output: str) -> DataFrame:
     """Write the batch recommendations of those ``users`` who have neighbors as JSON lines."""
     neighbors = materialize(top_neighbors(members, recommend.named(users)))
-    picks = recommend.recommend(neighbors, recommend.batch_offers(history), members)
+    picks = recommend.recommend(neighbors, recommend.batch_offers(history).drop("body"), members)
     documents = materialize(recommend.page_documents(neighbors, picks, "user_name"))
     write_documents(documents, "user_name", output)
     return documents
