@@ -13,6 +13,7 @@ TABLE_OF_ALL_PAIRS = re.compile(r"\bHashAggregate\(keys=\[user_name#[^\]]*neighb
 NEIGHBOR_QUERIES = [
     "neighbor_shared_posts",
     "recommendation_documents",
+    "exclude_seen_posts",
 ]
 
 
@@ -37,3 +38,11 @@ def test_documents_are_built_without_reading_comment_bodies(spark, awkward_dir,
     with written_plans() as plans:
         assert not catalog()["recommendation_documents"].run(spark, awkward_dir).isEmpty()
     assert not any("body#" in plan for plan in plans)
+
+
+def test_offers_are_not_ranked_in_the_tasks_of_a_join(spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = plan_of(catalog()["exclude_seen_posts"].run(session, awkward_dir))
+    below_ranking = re.split(r"WindowGroupLimit \[user_name#\d+\], \[created_utc#.*Partial", plan)[1]
+    assert re.search("Exchange|Join", below_ranking)[0] == "Exchange"
