@@ -14,6 +14,7 @@ NEIGHBOR_QUERIES = [
     "neighbor_shared_posts",
     "recommendation_documents",
     "exclude_seen_posts",
+    "neighbor_posts",
 ]
 
 
