@@ -1,5 +1,7 @@
 """What the heavy jobs shuffle, and how much of it one task gets. All names and texts are made up for the tests."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ from threadkin.queries.catalog import catalog
 from threadkin.storage.scratch import materialize
 from threadkin.storage.store import Store
 from threadkin.streaming import page_requests
+from threadkin.streaming.edges import GRAPH, add_history_weights
+from threadkin.streaming.job import StreamJob
 
 # The pairs in ``circles``.
 PAIRS = 4 * 200 * 199 // 2
@@ -214,3 +218,21 @@ def test_texts_are_not_shuffled_with_every_offer(session, finished_tasks):
         picks = recommend.recommend(close, offers, close.selectExpr("neighbor * 5 AS url", "user_name")).collect()
     assert len(picks) == 6000 and all(row.url == row.other_user * 5 + 1 for row in picks)
     assert shuffled(tasks, "Bytes") < 2 * 5000 * 1024
+
+
+def test_history_weights_are_stored_without_a_shuffle_of_their_pairs(session, circles, finished_tasks, tmp_path):
+    session.conf.set("spark.threadkin.taskRows", 20_000)
+    history = materialize(circles.withColumn("url", F.expr("explode(array(url, concat(url, '/again')))")))
+    feed = circles.selectExpr(
+        "1L arrival_no", "timestamp_seconds(1) arrived_at", "'1' id", "user_name author", "'1' created_utc", "url"
+    )
+    job = StreamJob(session, str(tmp_path / "job"), [partial(add_history_weights, lambda only: only(history))])
+    with finished_tasks() as tasks:
+        job.process(feed, 0)
+    expected = bag([(2, 800), (4, PAIRS)])
+    assert bag(job.read(GRAPH).groupBy("weight").count()) == expected
+    assert shuffled(tasks, "Bytes") < 6 * PAIRS
+
+    with job.store.transaction():
+        job.store.compact(GRAPH)
+    assert bag(job.store.scan(GRAPH).groupBy("weight").count()) == expected
