@@ -15,6 +15,7 @@ NEIGHBOR_QUERIES = [
     "recommendation_documents",
     "exclude_seen_posts",
     "neighbor_posts",
+    "recommend_posts",
 ]
 
 
