@@ -4,9 +4,12 @@ import re
 
 import pytest
 
-from tests.support import PlainGraph, bag, plan_of, run_sql
+from tests.awkward_site import write_site
+from tests.support import PlainGraph, ask, bag, plan_of, run_sql
 from threadkin.operators import graph
+from threadkin.operators.activity import archived_activity, members_of
 from threadkin.queries.catalog import catalog
+from threadkin.queries.site import Site
 from threadkin.storage.scratch import materialize
 
 TABLE_OF_ALL_PAIRS = re.compile(r"\bHashAggregate\(keys=\[user_name#[^\]]*neighbor#[^\]]*\], functions=\[count")
@@ -17,6 +20,42 @@ NEIGHBOR_QUERIES = [
     "neighbor_posts",
     "recommend_posts",
 ]
+COMMENTS = 20_000
+
+
+@pytest.fixture
+def outgrown(spark):
+    """A session with far fewer shuffle partitions than its comments need, which broadcasts nothing by itself."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    session.conf.set("spark.threadkin.taskRows", 5000)
+    return session
+
+
+@pytest.fixture(scope="module")
+def talkative_dir(tmp_path_factory) -> str:
+    """Many comments by few users. Half of them are in one thread, and a third are by one bot."""
+    comments = [
+        {
+            "id": str(n),
+            "retrieved_on": 1,
+            "created_utc": str(n % 997),
+            "author": f"user{n % 101}" if n % 3 else "bot",
+            "link_id": f"t3_{n % 101 % 20 + 1 if n % 2 else 0}",
+        }
+        for n in range(COMMENTS)
+    ]
+    tables = {
+        "archive_comments": comments,
+        "submissions": [{"name": f"t3_{n}", "pool_no": n, "url": f"post{n}", "title": str(n)} for n in range(21)],
+        "page_requests": [{"request_id": n, "user_name": f"user{n}"} for n in range(10)],
+    }
+    return write_site(tmp_path_factory.mktemp("talkative"), tables)
+
+
+def most_rows_in_a_task(tasks) -> int:
+    return max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
 
 
 @pytest.mark.parametrize("name", NEIGHBOR_QUERIES)
@@ -48,3 +87,23 @@ def test_offers_are_not_ranked_in_the_tasks_of_a_join(spark, awkward_dir):
     plan = plan_of(catalog()["exclude_seen_posts"].run(session, awkward_dir))
     below_ranking = re.split(r"WindowGroupLimit \[user_name#\d+\], \[created_utc#.*Partial", plan)[1]
     assert re.search("Exchange|Join", below_ranking)[0] == "Exchange"
+
+
+def test_more_comments_make_more_tasks_for_offers_and_not_larger_ones(outgrown, talkative_dir, finished_tasks):
+    query = catalog()["neighbor_posts"]
+    with finished_tasks() as tasks:
+        offers = bag(query.run(outgrown, talkative_dir))
+    assert offers and offers == bag(run_sql(talkative_dir, query.sql)[1])
+    assert most_rows_in_a_task(tasks) < COMMENTS / 5
+
+
+@pytest.mark.parametrize("tile_rows", [4, 100_000])
+def test_a_spread_join_keeps_every_comment_with_and_without_hot_threads(outgrown, awkward_dir, tile_rows):
+    outgrown.conf.set("spark.threadkin.taskRows", 200)
+    outgrown.conf.set("spark.threadkin.tileRows", tile_rows)
+    site = Site(outgrown, awkward_dir)
+    plain = archived_activity(site.comments, site.submissions)
+    assert site.history.schema == plain.schema and bag(site.history) == bag(plain)
+    assert bag(site.members_by("year_month")) == bag(members_of(plain, ["year_month"]))
+    assert bag(site.all_members) == bag(ask(awkward_dir, "SELECT url, author FROM merged_members"))
+    assert site.history.rdd.getNumPartitions() > 2 and len(site.all_members.inputFiles()) > 2
