@@ -8,11 +8,13 @@ from tests.awkward_site import write_site
 from tests.support import PlainGraph, ask, bag, plan_of, run_sql
 from threadkin.operators import graph
 from threadkin.operators.activity import archived_activity, members_of
+from threadkin.plans.batch_layer import OFFERS, BatchLayer
 from threadkin.queries.catalog import catalog
 from threadkin.queries.site import Site
 from threadkin.storage.scratch import materialize
 
 TABLE_OF_ALL_PAIRS = re.compile(r"\bHashAggregate\(keys=\[user_name#[^\]]*neighbor#[^\]]*\], functions=\[count")
+TABLE_OF_ALL_MEMBERS = re.compile(r"\bHashAggregate\(keys=\[url#\d+, user_name#\d+\], functions=\[\]")
 NEIGHBOR_QUERIES = [
     "neighbor_shared_posts",
     "recommendation_documents",
@@ -107,3 +109,24 @@ def test_a_spread_join_keeps_every_comment_with_and_without_hot_threads(outgrown
     assert bag(site.members_by("year_month")) == bag(members_of(plain, ["year_month"]))
     assert bag(site.all_members) == bag(ask(awkward_dir, "SELECT url, author FROM merged_members"))
     assert site.history.rdd.getNumPartitions() > 2 and len(site.all_members.inputFiles()) > 2
+
+
+def test_stored_offers_are_chosen_without_shuffling_every_text(outgrown, finished_tasks, tmp_path):
+    body = "array_join(transform(sequence(1, 8), n -> sha2(concat(id, ':', n), 512)), '') AS body"
+    columns = ["string(id) id", "1L retrieved_on", "string(id % 80) user_name", "id created_utc", "'' url", "'' title"]
+    # No partition holds more of one user's comments than they may offer, so none can drop any on its own.
+    comments = outgrown.range(4000, numPartitions=10).selectExpr(*columns, body)
+    with finished_tasks() as tasks:
+        layer = BatchLayer(outgrown, str(tmp_path / "layer")).build(comments, [OFFERS])
+    assert bag(layer.read(OFFERS)) == bag(comments.where("created_utc < 400").select(*OFFERS.schema.names))
+    shuffled = sum(task["Task Metrics"]["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert shuffled < 4000 * 1024 / 2
+
+
+def test_members_of_both_layers_are_merged_in_tasks_sized_by_their_rows(outgrown, talkative_dir, written_plans):
+    query = catalog()["recommend_posts"]
+    with written_plans() as plans:
+        answers = bag(query.run(outgrown, talkative_dir))
+    assert answers and answers == bag(run_sql(talkative_dir, query.sql)[1])
+    assert not any(map(TABLE_OF_ALL_MEMBERS.search, plans))
+    assert any(re.search(r"hashpartitioning\(url#\d+, user_name#\d+, \d+\), REPARTITION", plan) for plan in plans)

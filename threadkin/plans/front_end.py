@@ -7,8 +7,9 @@ from threadkin.concurrency import side_by_side
 from threadkin.operators import graph, recommend
 from threadkin.operators.activity import on_posts_of
 from threadkin.operators.ego import ego_documents
-from threadkin.operators.joins import KeyFilter, key_filter, lookup_join, tiled_join
+from threadkin.operators.joins import KeyFilter, key_filter, lookup_join, spread_by, tiled_join
 from threadkin.operators.neighbors import top_neighbors
+from threadkin.operators.ranking import first_per_key
 from threadkin.plans.batch_layer import FALLBACK_POOL, GRAPH, MEMBERS, OFFERS, POST_DETAILS, BatchLayer
 from threadkin.sinks.documents import write_documents
 from threadkin.storage.scratch import materialize
@@ -133,5 +134,7 @@ def _closest(live: LiveLayer, users: DataFrame, of_users: KeyFilter) -> DataFram
     """From the two stored graphs where those add up, and otherwise from the stored members."""
     if GRAPH in live.batch.store and live.complements_batch_graph:
         return materialize(graph.strongest(merged_adjacency(live, of_users)))
-    around = live.members_of_both_layers(on_posts_of(users, live.members_of_both_layers))
-    return materialize(top_neighbors(materialize(around.distinct()), users))
+    around = materialize(live.members_of_both_layers(on_posts_of(users, live.members_of_both_layers)))
+    # Repeats are dropped in tasks sized by the rows, and not beside the sorts of both layers' joins.
+    members = first_per_key(spread_by(around, around.columns, around.count()), around.columns, ["url"])
+    return materialize(top_neighbors(materialize(members), users))
